@@ -26,4 +26,5 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    # A glob lets the file source watch a single-file table as well as a folder of files.
+    return reader.parquet(table_path(base_dir, name) + "*")
