@@ -22,17 +22,19 @@ PAGE_FIELDS = ["page_id", "last_page_id", "item", "item_type", "during_time"]
 def decode_lines(raw: DataFrame) -> DataFrame:
     """Typed view of every app log row, good or bad.
 
-    Adds ``is_record`` and the typed fields; the JSON is parsed once per line
-    and only the fields a query uses are extracted (Catalyst prunes the rest).
+    Adds ``is_record`` and the typed fields.  The JSON is parsed once per
+    line: the fields are built from one parsed value and emitted through a
+    one-row ``inline``, so that later filters on them (such as
+    ``is_record``) stay above the parse instead of being pushed below it,
+    which would inline a fresh parse into every predicate.
     """
-    parsed = raw.select(*[c for c in RAW_COLUMNS if c in raw.columns],
-                        J.parse_json_object("line").alias("_v"))
+    keep = [c for c in RAW_COLUMNS if c in raw.columns]
+    parsed = raw.select(*keep, J.parse_json_object("line").alias("_v"))
     v = F.col("_v")
     mid = J.json_string(v, "$.common.mid")
     ts = J.json_integer(v, "$.ts")
     is_record = v.isNotNull() & mid.isNotNull() & (mid != "") & ts.isNotNull()
-    return parsed.select(
-        *[c for c in RAW_COLUMNS if c in raw.columns],
+    fields = F.struct(
         F.coalesce(is_record, F.lit(False)).alias("is_record"),
         mid.alias("mid"),
         J.json_text(v, "$.common.uid").alias("uid"),
@@ -47,8 +49,17 @@ def decode_lines(raw: DataFrame) -> DataFrame:
         J.json_text(v, "$.page.item").alias("item"),
         J.json_text(v, "$.page.item_type").alias("item_type"),
         J.json_integer(v, "$.page.during_time").alias("during_time"),
-        J.json_array(v, "$.displays").alias("displays"),
+        F.transform(J.json_array(v, "$.displays"), _display).alias("displays"),
     )
+    return parsed.select(*keep, F.inline(F.array(fields)))
+
+
+def _display(d):
+    """One display element as a typed struct (item numbers become their digits)."""
+    return F.struct(J.json_text(d, "$.item").alias("item"),
+                    J.json_text(d, "$.item_type").alias("item_type"),
+                    J.json_text(d, "$.display_type").alias("display_type"),
+                    J.json_integer(d, "$.pos_id").alias("pos_id"))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
@@ -97,14 +108,13 @@ def display_rows(page_recs: DataFrame) -> DataFrame:
     """One row per element of a page record's ``displays``, 1-based ``display_pos``."""
     keep = [c for c in page_recs.columns if c != "displays"]
     exploded = page_recs.select(*keep, F.posexplode("displays").alias("_pos", "_d"))
-    d = F.col("_d")
     return exploded.select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("display_pos"),
-        J.json_text(d, "$.item").alias("display_item"),
-        J.json_text(d, "$.item_type").alias("display_item_type"),
-        J.json_text(d, "$.display_type").alias("display_type"),
-        J.json_integer(d, "$.pos_id").alias("pos_id"),
+        F.col("_d.item").alias("display_item"),
+        F.col("_d.item_type").alias("display_item_type"),
+        F.col("_d.display_type").alias("display_type"),
+        F.col("_d.pos_id").alias("pos_id"),
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import local_date, timestamp_to_ms, window_labels, window_start
 from tidemark.operators import applog, keywords, lateness, visitors
 from tidemark.settings import APP_LOG_TOPIC, SUMMARY_WINDOW_MS
-from tidemark.sources.tables import read_table
+from tidemark.session import materialize
+from tidemark.sources.tables import read_table, spread
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -16,7 +17,13 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _records(spark, base_dir):
-    return applog.records(_raw(spark, base_dir))
+    return applog.records(spread(_raw(spark, base_dir)))
+
+
+def decoded_records(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """Decoded records written once for jobs that read them in several branches."""
+    recs = _records(spark, base_dir)
+    return materialize(recs.select(*columns) if columns else recs, "app-records")
 
 
 def _pages(spark, base_dir):
@@ -25,18 +32,18 @@ def _pages(spark, base_dir):
 
 def app_log_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Launch, page and display rows with corrected new-visitor flags."""
-    return applog.split_records(applog.correct_new_visitors(_records(spark, base_dir)))
+    return applog.split_records(applog.correct_new_visitors(decoded_records(spark, base_dir)))
 
 
 def log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines that are not records, verbatim."""
-    return applog.quarantine(_raw(spark, base_dir))
+    return applog.quarantine(spread(_raw(spark, base_dir)))
 
 
 def new_visitor_correction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each record's claimed and corrected new-visitor flag."""
-    return (applog.correct_new_visitors(_records(spark, base_dir))
-            .select("record_id", "mid", "ts", "claimed", "is_new"))
+    recs = decoded_records(spark, base_dir, ["record_id", "mid", "ts", "claimed"])
+    return applog.correct_new_visitors(recs).select("record_id", "mid", "ts", "claimed", "is_new")
 
 
 def display_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +67,9 @@ def bounce_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visitor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-second visitor summary from pages, unique visits and bounces."""
-    corrected = applog.correct_new_visitors(_records(spark, base_dir))
+    recs = decoded_records(spark, base_dir, ["record_id", "mid", "ts", "claimed", "vc", "ch", "ar",
+                                             "has_start", "last_page_id", "during_time"])
+    corrected = applog.correct_new_visitors(recs)
     page_recs = applog.pages(corrected).select(
         "record_id", "mid", "ts", "vc", "ch", "ar", "is_new", "last_page_id", "during_time")
     visits = visitors.daily_unique_visits(page_recs, extra=visitors.DIMS)
@@ -125,7 +134,7 @@ def device_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows passing each stage of the log split."""
-    return applog.stage_counts(_raw(spark, base_dir))
+    return applog.stage_counts(spread(_raw(spark, base_dir)))
 
 
 def approx_window_devices(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -9,6 +9,7 @@ from tidemark.functions.jsonvalues import exact_text_map
 from tidemark.functions.times import format_local, parse_local, timestamp_to_ms
 from tidemark.operators import applog, dimensions, orders, products
 from tidemark.settings import DAY_MS, LOCAL_OFFSET_MS
+from tidemark.plans.clickstream import decoded_records
 from tidemark.sources.tables import read_table
 
 
@@ -33,7 +34,8 @@ def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-second per-SKU traffic, trade and comment summary with names."""
-    page_recs = applog.pages(applog.records(_t(spark, base_dir, "app_log")))
+    page_recs = applog.pages(decoded_records(spark, base_dir, ["record_id", "ts", "has_start", "page_id",
+                                                               "item", "item_type", "displays"]))
     shown = applog.display_rows(page_recs.select("record_id", "ts", "displays"))
     wide = _order_wide(spark, base_dir)
     paid = orders.payment_wide(_t(spark, base_dir, "payment_info"), wide)
