@@ -8,6 +8,8 @@ from decimal import Decimal
 
 
 def canon(value):
+    if hasattr(value, "asDict"):  # a nested struct compares like a mapping of its fields
+        return canon(value.asDict())
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, Decimal):
@@ -18,13 +20,11 @@ def canon(value):
         return tuple(canon(v) for v in value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(value, "asDict"):
-        return tuple(canon(v) for v in value)
     return value
 
 
 def as_bag(rows) -> Counter:
-    return Counter(canon(tuple(r)) for r in rows)
+    return Counter(tuple(canon(v) for v in r) for r in rows)
 
 
 def assert_same(actual_rows, expected_rows, show: int = 5) -> None:

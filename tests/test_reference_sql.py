@@ -1,0 +1,43 @@
+"""Jobs against their plain-SQL statements, evaluated by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from compare import assert_same
+from tidemark.plans import changes, clickstream, monitoring, reference_sql, warehouse
+
+TABLES = ["app_log", "order_info", "order_detail", "payment_info", "dim_rows", "host_metrics", "service_logs",
+          "alert_rules", "db_changes", "table_routes", "sku_actions"]
+STATEMENTS = reference_sql()
+
+
+def _job(name):
+    for module in (clickstream, changes, warehouse, monitoring):
+        fn = getattr(module, name, None)
+        if fn is not None and fn.__module__ == module.__name__:
+            return fn
+    raise KeyError(name)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
+    return con
+
+
+def _normalize(value):
+    if isinstance(value, dict) and set(value) == {"key", "value"}:
+        return dict(zip(value["key"], value["value"]))
+    return value
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_sql(spark, data_dir, duck, name):
+    expected = [tuple(_normalize(v) for v in row) for row in duck.execute(STATEMENTS[name]).fetchall()]
+    got = _job(name)(spark, f"{data_dir}/sf0.01").collect()
+    assert_same(got, expected)

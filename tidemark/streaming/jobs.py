@@ -21,7 +21,7 @@ from tidemark.operators import alerts, dimensions, orders
 from tidemark.session import run_folder
 from tidemark.settings import SUMMARY_WINDOW_MS
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming import split, state
+from tidemark.streaming import routing, split, state
 
 _EVENT = "event_time"
 
@@ -196,3 +196,29 @@ def outage_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{folder}/alerts"
     _run(_to_folder(events.select(F.lit("outage").alias("type"), "*"), path, f"{folder}/ckpt"))
     return spark.read.parquet(path)
+
+
+def routed_fact_topics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live routing of captured changes; returns the fact changes delivered per topic."""
+    folder = run_folder(spark, "cdc-routing")
+    q = routing.start_routing(stream_table(spark, base_dir, "db_changes"),
+                              lambda: read_table(spark, base_dir, "table_routes"),
+                              f"{folder}/out", f"{folder}/ckpt")
+    _run(q)
+    return routing.read_facts(spark, f"{folder}/out")
+
+
+def _threshold_batch(batch: DataFrame, batch_id: int, rules: DataFrame, path: str) -> None:
+    (alerts.dynamic_threshold_alerts(batch, rules).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live threshold alerts; the rule table is re-read for every micro-batch."""
+    folder = run_folder(spark, "threshold-alerts")
+    path = f"{folder}/alerts"
+    q = (stream_table(spark, base_dir, "host_metrics").writeStream
+         .foreachBatch(lambda df, bid: _threshold_batch(df, bid, read_table(spark, base_dir, "alert_rules"), path))
+         .option("checkpointLocation", f"{folder}/ckpt").trigger(availableNow=True).start())
+    _run(q)
+    return spark.read.parquet(path).drop("batch_id")
