@@ -528,3 +528,10 @@ def cdc_current_tables(base):
             continue
         last[(parts[2], key)] = None if r["op"].upper() == "DELETE" else after
     return [(t, k, row) for (t, k), row in last.items() if row is not None]
+
+
+def host_outage_alerts(base):
+    readings = {(c, h, t): rest for c, h, t, *rest in host_last_readings(base)}
+    out = [("outage", c, h, t, a, f, False, None, *readings[(c, h, t)]) for c, h, t, a, f in outage_firings(base)]
+    out += [("outage", c, h, t, 0, u, True, u, None, None, None, None) for c, h, t, u in outage_recoveries(base)]
+    return out

@@ -80,18 +80,41 @@ def last_readings(times: DataFrame) -> DataFrame:
                          _HOST_BUCKET_MS)
 
 
-def outage_events(firings: DataFrame, recoveries: DataFrame, readings: DataFrame) -> DataFrame:
-    """Outage alerts with the host's last readings, plus one recovery event per silence."""
-    r = readings.withColumnRenamed("timestamp", "trigger_time")
-    alerts = (firings.join(r, HOST + ["trigger_time"], "left")
-              .select(F.lit("outage").alias("type"), *HOST, "trigger_time", "alert_no", "fired_at",
-                      F.lit(False).alias("recover"), F.lit(None).cast("bigint").alias("recover_time"),
-                      *READINGS))
-    back = recoveries.select(F.lit("outage").alias("type"), *HOST, "trigger_time",
-                             F.lit(0).alias("alert_no"), F.col("recover_time").alias("fired_at"),
-                             F.lit(True).alias("recover"), "recover_time",
-                             *[F.lit(None).cast("double").alias(c) for c in READINGS])
-    return alerts.unionByName(back)
+_EVENTS = ("array<struct<alert_no:int,fired_at:bigint,recover:boolean,recover_time:bigint,cpu_used:double,"
+           "mem_used:double,swap_used:double,load5:double>>")
+
+
+def outage_events(times: DataFrame, horizon, delay_ms: int = OUTAGE_DELAY_MS,
+                  limit: int = OUTAGE_LIMIT) -> DataFrame:
+    """Outage alerts with the host's last readings, plus one recovery event per silence.
+
+    One pass: readings are carried forward and the next heartbeat found on
+    the same ``(host, bucket)`` partitioning, then each heartbeat row expands
+    into its alerts and, after a long enough silence, its recovery.
+    """
+    carried = last_readings(times)
+    seq = with_next(carried, HOST, "timestamp", ["timestamp"], ["timestamp"], _HOST_BUCKET_MS)
+    t, u = F.col("timestamp"), F.col("next_timestamp")
+    gap = F.when(u.isNotNull(), u - t - 1).otherwise(horizon - t)
+    # The owed count is its own column: the horizon may be a scalar subquery,
+    # which may not appear inside the higher-order functions below.
+    seq = seq.withColumn("_owed", F.least(F.floor(gap / F.lit(delay_ms)).cast("int"), F.lit(limit + 1)))
+    n = F.col("_owed")
+    nul = F.lit(None).cast("double")
+
+    def alert(k):
+        return F.struct(k.alias("alert_no"), (t + k.cast("bigint") * F.lit(delay_ms)).alias("fired_at"),
+                        F.lit(False).alias("recover"), F.lit(None).cast("bigint").alias("recover_time"),
+                        *[F.col(c).alias(c) for c in READINGS])
+
+    recovery = F.struct(F.lit(0).alias("alert_no"), u.alias("fired_at"), F.lit(True).alias("recover"),
+                        u.alias("recover_time"), *[nul.alias(c) for c in READINGS])
+    none = F.array().cast(_EVENTS)
+    alerts_of = F.when(n >= 1, F.transform(F.sequence(F.lit(1), n), alert)).otherwise(none)
+    events = F.concat(alerts_of, F.when(u - t > F.lit(delay_ms), F.array(recovery)).otherwise(none))
+    return (seq.select(*HOST, t.alias("trigger_time"), F.explode(events).alias("_e"))
+            .select(F.lit("outage").alias("type"), *HOST, "trigger_time", "_e.alert_no", "_e.fired_at",
+                    "_e.recover", "_e.recover_time", *[F.col("_e." + c) for c in READINGS]))
 
 
 ALERT_COLUMNS = ["type", "timestamp", "rule_id", "value", "threshold", "fields", "tags", "recover",

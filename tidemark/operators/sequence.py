@@ -26,23 +26,20 @@ def with_next(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
     Rows are ordered by ``order`` (which starts with the time column ``ts``).
     The last row of a key gets nulls.  Inside a bucket the next row comes from
     ``lead``; the last row of a bucket takes the first row of the key's next
-    non-empty bucket, found on a table with one row per ``(key, bucket)``.
+    non-empty bucket, from a table with one row per ``(key, bucket)`` that is
+    joined on the same ``(key, bucket)`` partitioning the window already uses.
     """
     keys = list(keys)
     b = "_bkt"
-    data = df.withColumn(b, _bucket(ts, bucket_ms))
+    base = df.withColumn(b, _bucket(ts, bucket_ms))
     w = Window.partitionBy(*keys, b).orderBy(*[F.col(c) for c in order])
     nxt = F.struct(*[F.col(c).alias(c) for c in carry])
-    data = (data.withColumn("_rn", F.row_number().over(w))
-            .withColumn("_nx", F.lead(nxt).over(w)))
-    heads = data.filter(F.col("_rn") == 1).select(*keys, b, nxt.alias("_head"))
+    data = base.withColumn("_nx", F.lead(nxt).over(w))
+    heads = base.groupBy(*keys, b).agg(F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                                                      nxt.alias("_c"))).alias("_h"))
     wb = Window.partitionBy(*keys).orderBy(b)
-    following = heads.select(*keys, b, F.lead("_head").over(wb).alias("_nh"))
-    inner = data.filter(F.col("_nx").isNotNull()).withColumn("_n", F.col("_nx"))
-    tails = (data.filter(F.col("_nx").isNull())
-             .join(following, keys + [b], "left")
-             .withColumn("_n", F.col("_nh")).drop("_nh"))
-    out = inner.unionByName(tails)
+    following = heads.select(*keys, b, F.lead(F.col("_h._c")).over(wb).alias("_nh"))
+    out = data.join(following, keys + [b], "left").withColumn("_n", F.coalesce(F.col("_nx"), F.col("_nh")))
     return out.select(*df.columns, *[F.col("_n")[c].alias(prefix + c) for c in carry])
 
 
@@ -56,17 +53,18 @@ def carry_forward(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[
     """
     keys = list(keys)
     b = "_bkt"
-    data = df.withColumn(b, _bucket(ts, bucket_ms))
+    base = df.withColumn(b, _bucket(ts, bucket_ms))
     w = (Window.partitionBy(*keys, b).orderBy(ts)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    data = base
     for c in values:
         data = data.withColumn(c, F.last(c, ignorenulls=True).over(w))
-    ends = data.groupBy(*keys, b).agg(
+    ends = base.groupBy(*keys, b).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ts))).alias(c) for c in values])
     wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     before = ends.select(*keys, b, *[F.last(c, ignorenulls=True).over(wb).alias("_in_" + c)
                                      for c in values])
     joined = data.join(before, keys + [b], "left")
-    return joined.select(*df.columns[:0], *[
+    return joined.select(*[
         F.coalesce(F.col(c), F.col("_in_" + c)).alias(c) if c in values else F.col(c)
         for c in df.columns])

@@ -62,7 +62,8 @@ def daily_unique_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bounce_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entry pages with no further page within ten seconds."""
-    return visitors.bounces(_pages(spark, base_dir))
+    recs = decoded_records(spark, base_dir, ["record_id", "mid", "ts", "has_start", "page_id", "last_page_id"])
+    return visitors.bounces(applog.pages(recs))
 
 
 def visitor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +125,8 @@ def replay_from_time(spark: SparkSession, base_dir: str, from_ms: int = REPLAY_F
 
 def late_page_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page records a ten-second watermark would treat as late."""
-    return lateness.late_records(_pages(spark, base_dir), delay_ms=10_000)
+    recs = decoded_records(spark, base_dir, ["record_id", "mid", "ts", "arrived_at", "has_start"])
+    return lateness.late_records(applog.pages(recs), delay_ms=10_000)
 
 
 def device_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:

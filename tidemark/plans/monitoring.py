@@ -45,9 +45,7 @@ def host_last_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def host_outage_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outage alerts with last readings plus recoveries."""
     m = _metrics(spark, base_dir)
-    times = alerts.host_times(alerts.heartbeats(m))
-    return alerts.outage_events(alerts.outage_firings(times, _horizon(m)), alerts.outage_recoveries(times),
-                                alerts.last_readings(times))
+    return alerts.outage_events(alerts.host_times(alerts.heartbeats(m)), _horizon(m))
 
 
 def threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
