@@ -32,4 +32,4 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "PushedFilters: [IsNotNull(level), EqualTo(level,error)]" in plan
     assert "ReadSchema: struct<type:string,timestamp:bigint,level:string,message:string,tags:map<string,string>>" in plan
     plan = _plan(clickstream.device_page_counts(spark, f"{data_dir}/sf0.001"))
-    assert "ReadSchema: struct<line:string>" in plan
+    assert "ReadSchema: struct<record_id:bigint,line:string>" in plan

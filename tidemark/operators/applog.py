@@ -19,39 +19,51 @@ RAW_COLUMNS = ["record_id", "log_partition", "log_offset", "arrived_at", "line"]
 PAGE_FIELDS = ["page_id", "last_page_id", "item", "item_type", "during_time"]
 
 
-def decode_lines(raw: DataFrame) -> DataFrame:
+def _field_exprs(v) -> dict:
+    """Typed record fields, each built from the parsed line ``v``."""
+    return {
+        "mid": J.json_string(v, "$.common.mid"),
+        "uid": J.json_text(v, "$.common.uid"),
+        "claimed": J.json_text(v, "$.common.is_new"),
+        "vc": J.json_text(v, "$.common.vc"),
+        "ch": J.json_text(v, "$.common.ch"),
+        "ar": J.json_text(v, "$.common.ar"),
+        "ts": J.json_integer(v, "$.ts"),
+        "has_start": J.json_nonempty_object(v, "$.start"),
+        "page_id": J.json_text(v, "$.page.page_id"),
+        "last_page_id": J.json_text(v, "$.page.last_page_id"),
+        "item": J.json_text(v, "$.page.item"),
+        "item_type": J.json_text(v, "$.page.item_type"),
+        "during_time": J.json_integer(v, "$.page.during_time"),
+        "displays": F.transform(J.json_array(v, "$.displays"), _display),
+    }
+
+
+FIELDS = ["mid", "uid", "claimed", "vc", "ch", "ar", "ts", "has_start", "page_id", "last_page_id", "item",
+          "item_type", "during_time", "displays"]
+
+
+def decode_lines(raw: DataFrame, fields=None) -> DataFrame:
     """Typed view of every app log row, good or bad.
 
-    Adds ``is_record`` and the typed fields.  The JSON is parsed once per
-    line: the fields are built from one parsed value and emitted through a
-    one-row ``inline``, so that later filters on them (such as
-    ``is_record``) stay above the parse instead of being pushed below it,
-    which would inline a fresh parse into every predicate.
+    Adds ``is_record`` and the typed ``fields`` (all by default).  The JSON
+    is parsed once per line: the fields are built from one parsed value and
+    emitted through a one-row ``inline``, so that later filters on them (such
+    as ``is_record``) stay above the parse instead of being pushed below it,
+    which would inline a fresh parse into every predicate.  Asking only for
+    the fields a job needs skips the work of the others (display arrays are
+    the costly ones).
     """
     keep = [c for c in RAW_COLUMNS if c in raw.columns]
     parsed = raw.select(*keep, J.parse_json_object("line").alias("_v"))
     v = F.col("_v")
-    mid = J.json_string(v, "$.common.mid")
-    ts = J.json_integer(v, "$.ts")
+    exprs = _field_exprs(v)
+    mid, ts = exprs["mid"], exprs["ts"]
     is_record = v.isNotNull() & mid.isNotNull() & (mid != "") & ts.isNotNull()
-    fields = F.struct(
-        F.coalesce(is_record, F.lit(False)).alias("is_record"),
-        mid.alias("mid"),
-        J.json_text(v, "$.common.uid").alias("uid"),
-        J.json_text(v, "$.common.is_new").alias("claimed"),
-        J.json_text(v, "$.common.vc").alias("vc"),
-        J.json_text(v, "$.common.ch").alias("ch"),
-        J.json_text(v, "$.common.ar").alias("ar"),
-        ts.alias("ts"),
-        J.json_nonempty_object(v, "$.start").alias("has_start"),
-        J.json_text(v, "$.page.page_id").alias("page_id"),
-        J.json_text(v, "$.page.last_page_id").alias("last_page_id"),
-        J.json_text(v, "$.page.item").alias("item"),
-        J.json_text(v, "$.page.item_type").alias("item_type"),
-        J.json_integer(v, "$.page.during_time").alias("during_time"),
-        F.transform(J.json_array(v, "$.displays"), _display).alias("displays"),
-    )
-    return parsed.select(*keep, F.inline(F.array(fields)))
+    wanted = FIELDS if fields is None else [f for f in FIELDS if f in fields]
+    record = F.struct(F.coalesce(is_record, F.lit(False)).alias("is_record"),
+                      *[exprs[f].alias(f) for f in wanted])
+    return parsed.select(*keep, F.inline(F.array(record)))
 
 
 def _display(d):
@@ -64,12 +76,12 @@ def _display(d):
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Lines that cannot become records: ``record_id`` and the line as stored."""
-    return decode_lines(raw).filter(~F.col("is_record")).select("record_id", "line")
+    return decode_lines(raw, fields=[]).filter(~F.col("is_record")).select("record_id", "line")
 
 
-def records(raw: DataFrame) -> DataFrame:
-    """All good records (launches and pages)."""
-    return decode_lines(raw).filter(F.col("is_record")).drop("is_record")
+def records(raw: DataFrame, fields=None) -> DataFrame:
+    """All good records (launches and pages), with the typed ``fields`` (all by default)."""
+    return decode_lines(raw, fields).filter(F.col("is_record")).drop("is_record")
 
 
 def correct_new_visitors(recs: DataFrame, order_cols=("ts", "record_id")) -> DataFrame:
@@ -152,7 +164,7 @@ def stage_counts(raw: DataFrame) -> DataFrame:
     One scan and one global aggregate (partial counts per task), then the
     five counters as rows.
     """
-    d = decode_lines(raw)
+    d = decode_lines(raw, ["has_start", "displays"])
     page = F.col("is_record") & ~F.col("has_start")
     agg = d.agg(
         F.count(F.lit(1)).alias("lines"),

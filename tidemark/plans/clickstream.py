@@ -16,20 +16,23 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "app_log")
 
 
-def _records(spark, base_dir):
-    return applog.records(spread(_raw(spark, base_dir)))
+def _records(spark, base_dir, fields=None):
+    return applog.records(spread(_raw(spark, base_dir)), fields)
+
+
+SEARCH_FIELDS = ["mid", "ts", "last_page_id", "item_type", "item"]
+
+
+def _pages(spark, base_dir, fields):
+    return applog.pages(_records(spark, base_dir, ["has_start", *fields]))
 
 
 def decoded_records(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
     """Decoded records written once for jobs that read them in several branches."""
-    recs = _records(spark, base_dir)
+    recs = _records(spark, base_dir, columns)
     return materialize(recs.select(*columns) if columns else recs, "app-records")
 
 
-def _pages(spark, base_dir):
-    return applog.pages(_records(spark, base_dir))
-
-
 def app_log_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Launch, page and display rows with corrected new-visitor flags."""
     return applog.split_records(applog.correct_new_visitors(decoded_records(spark, base_dir)))
@@ -48,7 +51,7 @@ def new_visitor_correction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def display_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per display element of page records."""
-    shown = applog.display_rows(_pages(spark, base_dir).select(
+    shown = applog.display_rows(_pages(spark, base_dir, ["mid", "ts", "page_id", "displays"]).select(
         "record_id", "mid", "ts", "page_id", "displays"))
     return shown.select("record_id", "display_pos", "mid", "ts", "page_id",
                         F.col("display_item").alias("item"),
@@ -57,7 +60,7 @@ def display_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_unique_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each device's first entry page per local day."""
-    return visitors.daily_unique_visits(_pages(spark, base_dir))
+    return visitors.daily_unique_visits(_pages(spark, base_dir, ["mid", "ts", "last_page_id", "vc", "ch", "ar"]))
 
 
 def bounce_visits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,18 +83,18 @@ def visitor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Phrases typed on search-result pages."""
-    return keywords.search_phrases(_pages(spark, base_dir))
+    return keywords.search_phrases(_pages(spark, base_dir, SEARCH_FIELDS))
 
 
 def search_keyword_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lower-case word tokens of each search phrase."""
-    tokens = keywords.split_keywords(keywords.search_phrases(_pages(spark, base_dir)))
+    tokens = keywords.split_keywords(keywords.search_phrases(_pages(spark, base_dir, SEARCH_FIELDS)))
     return tokens.select("record_id", "token_pos", "ts", "keyword")
 
 
 def keyword_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword occurrences per ten-second window."""
-    tokens = keywords.split_keywords(keywords.search_phrases(_pages(spark, base_dir)))
+    tokens = keywords.split_keywords(keywords.search_phrases(_pages(spark, base_dir, SEARCH_FIELDS)))
     return keywords.keyword_summary(tokens)
 
 
@@ -131,7 +134,7 @@ def late_page_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views per device; partial aggregation absorbs the load-test device."""
-    return _pages(spark, base_dir).groupBy("mid").agg(F.count(F.lit(1)).alias("pv"))
+    return _pages(spark, base_dir, ["mid"]).groupBy("mid").agg(F.count(F.lit(1)).alias("pv"))
 
 
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,7 +144,7 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_window_devices(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct devices per ten-second window."""
-    agg = (_pages(spark, base_dir).withColumn("_w", window_start("ts", SUMMARY_WINDOW_MS))
+    agg = (_pages(spark, base_dir, ["mid", "ts"]).withColumn("_w", window_start("ts", SUMMARY_WINDOW_MS))
            .groupBy("_w")
            .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("approx_devices"),
                 F.count(F.lit(1)).alias("exact_pages")))

@@ -10,6 +10,7 @@ from tidemark.functions.times import format_local, parse_local, timestamp_to_ms
 from tidemark.operators import applog, dimensions, orders, products
 from tidemark.settings import DAY_MS, LOCAL_OFFSET_MS
 from tidemark.plans.clickstream import decoded_records
+from tidemark.session import materialize
 from tidemark.sources.tables import read_table
 
 
@@ -37,7 +38,8 @@ def product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     page_recs = applog.pages(decoded_records(spark, base_dir, ["record_id", "ts", "has_start", "page_id",
                                                                "item", "item_type", "displays"]))
     shown = applog.display_rows(page_recs.select("record_id", "ts", "displays"))
-    wide = _order_wide(spark, base_dir)
+    # The wide order lines feed two branches (orders and payments): build them once.
+    wide = materialize(_order_wide(spark, base_dir), "order-wide")
     paid = orders.payment_wide(_t(spark, base_dir, "payment_info"), wide)
     measures = (products.traffic_measures(page_recs, shown)
                 .unionByName(products.action_measures(_t(spark, base_dir, "sku_actions")))
