@@ -535,3 +535,181 @@ def host_outage_alerts(base):
     out = [("outage", c, h, t, a, f, False, None, *readings[(c, h, t)]) for c, h, t, a, f in outage_firings(base)]
     out += [("outage", c, h, t, 0, u, True, u, None, None, None, None) for c, h, t, u in outage_recoveries(base)]
     return out
+
+
+# --- wide rows and summaries ---------------------------------------------------
+
+def _age(birthday):
+    if birthday is None or not regex.fullmatch(r"\d{4}-\d{2}-\d{2}", birthday):
+        return None
+    try:
+        b = dt.date.fromisoformat(birthday)
+    except ValueError:
+        return None
+    return (dt.date(2026, 6, 18) - b).days // 365
+
+
+def _big(text):
+    return int(text) if text is not None and regex.fullmatch(r"\s*-?[0-9]+\s*", text) else None
+
+
+def order_wide(base):
+    dm = dims(base)
+    out = []
+    for d, o in order_wide_keys(base):
+        u = dm["DIM_USER_INFO"].get(str(o["user_id"])) if o["user_id"] is not None else None
+        p = dm["DIM_BASE_PROVINCE"].get(str(o["province_id"])) if o["province_id"] is not None else None
+        s = dm["DIM_SKU_INFO"].get(str(d["sku_id"])) if d["sku_id"] is not None else None
+        u, p, s = u or {}, p or {}, s or {}
+        spu, tm, c3 = _big(s.get("SPU_ID")), _big(s.get("TM_ID")), _big(s.get("CATEGORY3_ID"))
+        t = dt.datetime.strptime(o["create_time"], "%Y-%m-%d %H:%M:%S")
+        out.append((d["id"], d["order_id"], d["sku_id"], d["order_price"], d["sku_num"], d["sku_name"],
+                    o["province_id"], o["order_status"], o["user_id"], o["total_amount"],
+                    o["activity_reduce_amount"], o["coupon_reduce_amount"], o["original_total_amount"],
+                    o["feight_fee"], None, d["split_activity_amount"], d["split_coupon_amount"],
+                    d["split_total_amount"], o["expire_time"], o["create_time"], o["operate_time"],
+                    t.strftime("%Y-%m-%d"), t.strftime("%H"), p.get("NAME"), p.get("AREA_CODE"), p.get("ISO_CODE"),
+                    p.get("ISO_3166_2"), _age(u.get("BIRTHDAY")), u.get("GENDER"), spu, tm, c3,
+                    dm["DIM_SPU_INFO"].get(str(spu), {}).get("SPU_NAME") if spu is not None else None,
+                    dm["DIM_BASE_TRADEMARK"].get(str(tm), {}).get("TM_NAME") if tm is not None else None,
+                    dm["DIM_BASE_CATEGORY3"].get(str(c3), {}).get("NAME") if c3 is not None else None))
+    return out
+
+
+def payment_wide(base):
+    by = defaultdict(list)
+    for w in order_wide(base):
+        by[w[1]].append(w)
+    out = []
+    for p in rows(base, "payment_info"):
+        pt = parse_local(p["create_time"])
+        if pt is None:
+            continue
+        for w in by.get(p["order_id"], []):
+            ot = parse_local(w[19])
+            if pt - 900_000 <= ot <= pt + 5000:
+                out.append((p["id"], p["subject"], p["payment_type"], p["create_time"], p["callback_time"],
+                            *w[:8], p["user_id"], p["total_amount"], *w[10:18], w[19], *w[23:]))
+    return out
+
+
+def product_summary(base):
+    dm = dims(base)
+    acc = {}
+    zero = Decimal("0")
+
+    def add(sku, ms, **m):
+        stt, edt, _ = win(ms)
+        a = acc.setdefault((stt, edt, sku), {"n": defaultdict(int), "amt": defaultdict(lambda: zero),
+                                             "ids": defaultdict(set), "ts": ms})
+        for k, v in m.items():
+            if k.endswith("_oid"):
+                a["ids"][k].add(v)
+            elif isinstance(v, Decimal):
+                a["amt"][k] += v
+            else:
+                a["n"][k] += v
+        a["ts"] = max(a["ts"], ms)
+
+    for r in pages(base):
+        if r["page_id"] == "good_detail" and r["item_type"] == "sku_id" and _big(r["item"]) is not None \
+                and regex.fullmatch(r"-?[0-9]+", r["item"]):
+            add(int(r["item"]), r["ts"], click_ct=1)
+        for e in r["displays"]:
+            e = e if isinstance(e, dict) else {}
+            item = _text(e.get("item"))
+            if _text(e.get("item_type")) == "sku_id" and item is not None and regex.fullmatch(r"-?[0-9]+", item):
+                add(int(item), r["ts"], display_ct=1)
+    for a in rows(base, "sku_actions"):
+        ms = parse_local(a["create_time"])
+        if ms is None:
+            continue
+        k = a["kind"]
+        if k == "favor":
+            add(a["sku_id"], ms, favor_ct=1)
+        elif k == "cart":
+            add(a["sku_id"], ms, cart_ct=1)
+        elif k == "comment":
+            add(a["sku_id"], ms, comment_ct=1, good_comment_ct=1 if a["appraise"] == "1201" else 0)
+        elif k == "refund":
+            m = {"refund_amount": a["refund_amount"] or zero}
+            if a["order_id"] is not None:
+                m["refund_oid"] = a["order_id"]
+            add(a["sku_id"], ms, **m)
+    for w in order_wide(base):
+        add(w[2], parse_local(w[19]), order_sku_num=w[4] or 0, order_amount=w[9] or zero, order_oid=w[1])
+    for p in payment_wide(base):
+        add(p[7], parse_local(p[3]), payment_amount=p[14] or zero, paid_oid=p[6])
+    out = []
+    for (stt, edt, sku), a in acc.items():
+        s = dm["DIM_SKU_INFO"].get(str(sku), {})
+        spu, tm, c3 = _big(s.get("SPU_ID")), _big(s.get("TM_ID")), _big(s.get("CATEGORY3_ID"))
+        try:
+            price = Decimal(s["PRICE"]).quantize(Decimal("0.01")) if s.get("PRICE") is not None else None
+        except Exception:
+            price = None
+        n, amt, ids = a["n"], a["amt"], a["ids"]
+        out.append((stt, edt, sku, s.get("SKU_NAME"), price, spu,
+                    dm["DIM_SPU_INFO"].get(str(spu), {}).get("SPU_NAME") if spu is not None else None, tm,
+                    dm["DIM_BASE_TRADEMARK"].get(str(tm), {}).get("TM_NAME") if tm is not None else None, c3,
+                    dm["DIM_BASE_CATEGORY3"].get(str(c3), {}).get("NAME") if c3 is not None else None,
+                    n["display_ct"], n["click_ct"], n["favor_ct"], n["cart_ct"], n["order_sku_num"],
+                    amt["order_amount"], len(ids["order_oid"]), amt["payment_amount"], len(ids["paid_oid"]),
+                    len(ids["refund_oid"]), amt["refund_amount"], n["comment_ct"], n["good_comment_ct"], a["ts"]))
+    return out
+
+
+def latest_gauge(base):
+    field = {"cpu": "usedPercent", "mem": "usedPercent", "swap": "usedPercent", "disk": "usedPercent",
+             "load": "load5", "net": "bytesSent"}
+    acc = {}
+    for r in rows(base, "host_metrics"):
+        tags = dict(r["tags"] or [])
+        c, h = tags.get("cluster_name"), tags.get("host_ip")
+        if c is None or h is None:
+            continue
+        f = field.get(r["name"])
+        v = num(dict(r["fields"] or []).get(f)) if f else None
+        a = acc.setdefault((c, h, r["name"]), [0, r["timestamp"], None])
+        a[0] += 1
+        if r["timestamp"] > a[1]:
+            a[1], a[2] = r["timestamp"], v
+        elif r["timestamp"] == a[1] and v is not None and (a[2] is None or v > a[2]):
+            a[2] = v
+    return [(*k, *v) for k, v in acc.items()]
+
+
+def dim_join_changing(base):
+    versions = defaultdict(list)
+    for r in {r["change_id"]: r for r in rows(base, "db_changes")}.values():
+        parts = r["topic"].split(".")
+        if len(parts) < 3 or parts[2] != "user_info":
+            continue
+        op = r["op"].upper()
+        img = image(r["before"] if op == "DELETE" else r["after"])
+        if img.get("id") is None:
+            continue
+        versions[img["id"]].append((int(r["captured_at"].timestamp() * 1000), r["change_id"], op, image(r["after"])))
+    out = []
+    for o in {o["id"]: o for o in rows(base, "order_info")}.values():
+        ms = parse_local(o["create_time"])
+        g = None
+        if ms is not None and o["user_id"] is not None:
+            cands = [v for v in versions.get(str(o["user_id"]), []) if v[0] <= ms]
+            if cands:
+                v = max(cands, key=lambda x: (x[0], x[1]))
+                g = None if v[2] == "DELETE" else v[3].get("gender")
+        out.append((o["id"], o["user_id"], o["create_time"], g))
+    return out
+
+
+def day_bounds(base):
+    out = []
+    for p in {p["id"]: p for p in rows(base, "payment_info")}.values():
+        ms = parse_local(p["create_time"])
+        if ms is None:
+            out.append((p["id"], p["create_time"], None, None, None))
+            continue
+        d = local_text(ms, "%Y-%m-%d")
+        out.append((p["id"], p["create_time"], d + " 00:00:00", d + " 23:59:59", local_text(ms + 7 * 86_400_000)))
+    return out

@@ -30,6 +30,7 @@ def sf(data_dir):
     ("outage_recoveries", M.outage_recoveries),
     ("host_last_readings", M.host_last_readings),
     ("host_outage_alerts", M.host_outage_alerts),
+    ("latest_gauge", M.latest_gauge),
     ("cpu_histogram", M.cpu_histogram),
     ("metric_meter_rate", M.metric_meter_rate),
 ])

@@ -47,8 +47,16 @@ def _dims(spark):
                                   ("DIM_BASE_PROVINCE", "1", {"NAME": "P1"})], DIM)
 
 
-def test_province_summary_against_model(spark, sf):
-    assert_same(W.province_summary(spark, sf).collect(), M.province_summary(sf))
+@pytest.mark.parametrize("name,model", [
+    ("province_summary", M.province_summary),
+    ("order_wide", M.order_wide),
+    ("payment_wide", M.payment_wide),
+    ("product_summary", M.product_summary),
+    ("dim_join_changing", M.dim_join_changing),
+    ("day_bounds", M.day_bounds),
+])
+def test_against_model(spark, sf, name, model):
+    assert_same(getattr(W, name)(spark, sf).collect(), model(sf))
 
 
 def test_payment_wide_count_against_model(spark, sf):
