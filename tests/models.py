@@ -713,3 +713,34 @@ def day_bounds(base):
         d = local_text(ms, "%Y-%m-%d")
         out.append((p["id"], p["create_time"], d + " 00:00:00", d + " 23:59:59", local_text(ms + 7 * 86_400_000)))
     return out
+
+
+def decode_app_log(base):
+    return [(r["record_id"], r["mid"], r["uid"], r["claimed"], r["vc"], r["ch"], r["ar"], r["has_start"],
+             r["page_id"], r["last_page_id"], r["item"], r["item_type"], r["during_time"], len(r["displays"]),
+             r["ts"], line)
+            for r, line in ((d, raw["line"]) for raw in rows(base, "app_log")
+                            for d in [decode(raw["line"])] if d is not None
+                            for _ in [d.update(record_id=raw["record_id"])])]
+
+
+def dim_store_refresh(base):
+    store = {(r["dim_table"], r["id"]): dict(r["attrs"] or []) for r in rows(base, "dim_rows")}
+    for sink, key, attrs in dim_upsert(base):
+        cur = store.setdefault((sink.upper(), key), {})
+        for k, v in attrs.items():
+            if v is not None:
+                cur[k.upper()] = v
+    return [(t, k, a) for (t, k), a in store.items()]
+
+
+def cdc_retractions(base):
+    out = []
+    for cid, db, table, typ, data, before in cdc_normalize(base):
+        if typ in ("read", "insert"):
+            out.append((cid, 1, table, True, data))
+        elif typ == "delete":
+            out.append((cid, 1, table, False, before))
+        elif typ == "update":
+            out += [(cid, 1, table, False, before), (cid, 2, table, True, data)]
+    return out

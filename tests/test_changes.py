@@ -101,3 +101,9 @@ def test_provision_layout(spark):
     out = dimensions.provision_layout(routes).orderBy("column_pos").collect()
     assert [(r.column_pos, r.column_name, r.is_key, r.extend) for r in out] == [
         (1, "id", True, "x"), (2, "a", False, "x"), (3, "b", False, "x")]
+
+
+@pytest.mark.parametrize("name,model", [("dim_store_refresh", M.dim_store_refresh),
+                                        ("cdc_retractions", M.cdc_retractions)])
+def test_store_and_retractions_against_model(spark, sf, name, model):
+    assert_same(getattr(CH, name)(spark, sf).collect(), model(sf))

@@ -149,3 +149,22 @@ def test_replay_from_time(spark):
     raw = spark.createDataFrame(rows, RAW)
     got = sorted(r.log_offset for r in applog.replay_from(raw, 1781712000000).collect())
     assert got == [1, 2]
+
+
+def test_decode_against_model(spark, sf):
+    assert_same(C.decode_app_log(spark, sf).collect(), M.decode_app_log(sf))
+
+
+def test_approx_devices_within_five_percent(spark, sf):
+    exact = {}
+    for r in M.pages(sf):
+        stt = M.win(r["ts"])[0]
+        e = exact.setdefault(stt, [set(), 0])
+        e[0].add(r["mid"])
+        e[1] += 1
+    got = C.approx_window_devices(spark, sf).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        devices, pages = exact[r.stt]
+        assert r.exact_pages == pages
+        assert abs(r.approx_devices - len(devices)) <= 0.05 * len(devices)

@@ -113,3 +113,14 @@ def test_json_omits_nulls(spark):
     wide = orders.order_wide(_order(spark), _lines(spark, [0]), _dims(spark))
     value = orders.encode_json(wide).first().value
     assert '"split_feight_fee"' not in value and '"total_amount":30.50' in value
+
+
+def test_json_values_parse_to_wide_rows(spark, sf):
+    import json
+    cols = W.order_wide(spark, sf).columns
+    got = [json.loads(r.value, parse_float=Decimal) for r in W.encode_order_wide_json(spark, sf).collect()]
+    expected = [{c: v for c, v in zip(cols, row) if v is not None} for row in M.order_wide(sf)]
+    def key(d):
+        return json.dumps(d, sort_keys=True, default=str)
+
+    assert sorted(map(key, got)) == sorted(map(key, expected))

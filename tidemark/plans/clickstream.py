@@ -142,11 +142,16 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return applog.stage_counts(spread(_raw(spark, base_dir)))
 
 
-def approx_window_devices(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct devices per ten-second window."""
+def approx_window_devices(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct devices per ten-second window.
+
+    DataSketches HLL keeps exact coupon lists for small windows and has about
+    0.8 % standard error at ``lg_config_k = 14`` for large ones; the sketches
+    merge, so dashboards can roll windows up without re-reading pages.
+    """
     agg = (_pages(spark, base_dir, ["mid", "ts"]).withColumn("_w", window_start("ts", SUMMARY_WINDOW_MS))
            .groupBy("_w")
-           .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("approx_devices"),
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_config_k)).cast("double").alias("approx_devices"),
                 F.count(F.lit(1)).alias("exact_pages")))
     stt, edt = window_labels("_w")
     return agg.select(stt, edt, "approx_devices", "exact_pages")
