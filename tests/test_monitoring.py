@@ -118,3 +118,25 @@ def test_error_level_is_exact(spark):
     logs = spark.createDataFrame([("app", 1, lvl, "m", {}) for lvl in ["error", "ERROR", " error", None]],
                                  "type string, timestamp long, level string, message string, tags map<string,string>")
     assert [r.level for r in alerts.error_logs(logs).collect()] == ["error"]
+
+
+def test_decode_and_encode_events(spark):
+    from tidemark.functions.events import decode_events, encode_events
+    # Made-up metric and shop records, one with a quoted number and one malformed.
+    lines = spark.createDataFrame([('{"name":"cpu","timestamp":"5","fields":{"usedPercent":"1"},"tags":{}}',),
+                                   ("{bad",)], "value string")
+    (m,) = decode_events(lines, "metric").collect()
+    assert (m.name, m.timestamp, m.fields) == ("cpu", 5, {"usedPercent": "1"})
+    shop = decode_events(spark.createDataFrame([('{"id":3}',)], "value string"), "shop").first()
+    assert (shop.id, shop.status, shop.name) == (3, 0, None)
+    assert encode_events(spark.createDataFrame([(1, None)], "a long, b string")).first().value == b'{"a":1}'
+
+
+def test_text_filter_and_times(spark):
+    from tidemark.operators.columns import filter_text, format_times, parse_times
+    df = spark.createDataFrame([(" \t",), ("a timeout",), (None,), ("ok",)], "m string")
+    assert filter_text(df, "m", blank=True).count() == 2
+    assert [r.m for r in filter_text(df, "m", contains="timeout").collect()] == ["a timeout"]
+    t = spark.createDataFrame([(1781712000000, "20260618000000")], "ms long, txt string")
+    row = parse_times(format_times(t, "ms", "datetime"), "txt", "compact_datetime").first()
+    assert row.ms_text == "2026-06-18 00:00:00" and row.txt_ms == 1781712000000 and row.txt_ms_valid

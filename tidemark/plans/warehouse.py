@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.jsonvalues import exact_text_map
-from tidemark.functions.times import format_local, parse_local, timestamp_to_ms
-from tidemark.operators import applog, dimensions, orders, products
-from tidemark.settings import DAY_MS, LOCAL_OFFSET_MS
+from tidemark.functions.times import parse_local, timestamp_to_ms
+from tidemark.operators import applog, columns, dimensions, orders, products
 from tidemark.plans.clickstream import decoded_records
 from tidemark.session import materialize
 from tidemark.sources.tables import read_table
@@ -142,11 +141,5 @@ SHIFT_DAYS = 7
 
 def day_bounds(spark: SparkSession, base_dir: str, days: int = SHIFT_DAYS) -> DataFrame:
     """Local start and end of day and a shifted time for each payment."""
-    pays = orders.distinct_by_id(_t(spark, base_dir, "payment_info"))
-    ms = parse_local("create_time")
-    day0 = ms - F.pmod(ms + F.lit(LOCAL_OFFSET_MS), F.lit(DAY_MS))
-    fmt = "yyyy-MM-dd HH:mm:ss"
-    return pays.select("id", "create_time",
-                       format_local(day0, fmt).alias("day_start"),
-                       format_local(day0 + F.lit(DAY_MS - 1000), fmt).alias("day_end"),
-                       format_local(ms + F.lit(days * DAY_MS), fmt).alias("shifted"))
+    pays = orders.distinct_by_id(_t(spark, base_dir, "payment_info")).select("id", "create_time")
+    return columns.day_bounds(pays, "create_time", days)
