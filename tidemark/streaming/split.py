@@ -44,8 +44,11 @@ def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
                          f"{out_dir}/quarantine", batch_id)
         recs = decoded.filter(F.col("is_record")).drop("is_record")
         state_dir = f"{out_dir}/_device_state"
-        before = _claimed_before(spark, state_dir, batch_id)
-        claims = recs.filter(F.col("claimed") == "1").join(before, "mid", "left_anti")
+        claims = recs.filter(F.col("claimed") == "1")
+        # Only the state rows of devices claiming in this batch matter: a semi-join
+        # against the batch's (small) device set keeps the growing state unshuffled.
+        seen = _claimed_before(spark, state_dir, batch_id).join(claims.select("mid").distinct(), "mid", "left_semi")
+        claims = claims.join(seen, "mid", "left_anti")
         firsts = (claims.groupBy("mid")
                   .agg(F.min(F.struct("arrived_at", "record_id")).alias("_f"))
                   .select("mid", F.col("_f.record_id").alias("record_id")))
