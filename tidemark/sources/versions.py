@@ -39,3 +39,44 @@ def read_version(spark: SparkSession, base: str, version: int | None = None) ->
     if v is None:
         return None
     return spark.read.parquet(f"{base}/version={v}")
+
+
+def bucket_of(key_cols, buckets: int):
+    """Stable hash bucket of the key columns."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
+
+
+def _latest_per_bucket(spark: SparkSession, base: str, before: int | None) -> dict[int, int]:
+    try:
+        parts = spark.read.parquet(base).select("version", "bucket").distinct()
+    except Exception:  # nothing published yet
+        return {}
+    if before is not None:
+        parts = parts.filter(F.col("version") < before)
+    latest = parts.groupBy("bucket").agg(F.max("version").alias("version"))
+    return {r.bucket: r.version for r in latest.collect()}  # at most one row per bucket
+
+
+def read_buckets(spark: SparkSession, base: str, buckets=None, before: int | None = None) -> DataFrame | None:
+    """Current rows of a bucketed store: per bucket its latest version (below ``before``).
+
+    Only the chosen buckets' folders are read (partition pruning).
+    """
+    latest = _latest_per_bucket(spark, base, before)
+    if buckets is not None:
+        latest = {b: v for b, v in latest.items() if b in set(buckets)}
+    if not latest:
+        return None
+    cond = None
+    for b, v in latest.items():
+        c = (F.col("bucket") == b) & (F.col("version") == v)
+        cond = c if cond is None else cond | c
+    return spark.read.parquet(base).filter(cond).drop("version")
+
+
+def publish_buckets(df: DataFrame, base: str, version: int) -> None:
+    """Write the touched buckets of ``df`` (which has a ``bucket`` column) as ``version``.
+
+    Untouched buckets keep their earlier versions and are not rewritten.
+    """
+    df.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/version={version}")

@@ -5,8 +5,9 @@ Each micro-batch runs in ``foreachBatch``:
 1. the routing rules are re-read, so rule changes apply to later changes;
 2. missing dimension tables get their layout from the rule that first names
    them (written once, never altered);
-3. dimension upserts are merged into the previous store version and
-   published as version ``batch_id``;
+3. dimension upserts are merged into the store: only the hash buckets
+   holding updated keys are read and rewritten, as version ``batch_id``;
+   untouched buckets keep their earlier files;
 4. fact changes go to ``facts/topic=<t>/batch_id=<n>``.
 
 Replaying a batch id rebuilds the same version from the version before it
@@ -26,15 +27,22 @@ from tidemark.sources import versions
 STORE_SCHEMA = "dim_table string, id string, attrs map<string,string>"
 
 
-def _previous_store(spark, base: str, batch_id: int) -> DataFrame:
-    try:
-        published = spark.read.parquet(base)
-        prior = published.filter(F.col("version") < batch_id).select(F.max("version")).first()[0]
-    except Exception:  # first batch
-        prior = None
+STORE_BUCKETS = 16
+
+
+def refresh_store_buckets(spark, updates: DataFrame, base: str, batch_id: int) -> None:
+    """Merge upserted rows into the bucketed dimension store as version ``batch_id``."""
+    upd = (updates.withColumn("dim_table_", F.upper("sink_table"))
+           .withColumn("bucket", versions.bucket_of(["dim_table_", "id"], STORE_BUCKETS)))
+    touched = [r.bucket for r in upd.select("bucket").distinct().collect()]  # at most STORE_BUCKETS values
+    if not touched:
+        return
+    prior = versions.read_buckets(spark, base, touched, before=batch_id)
     if prior is None:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.parquet(f"{base}/version={prior}").select("dim_table", "id", "attrs")
+        prior = spark.createDataFrame([], STORE_SCHEMA)
+    merged = dimensions.refresh_store(prior.select("dim_table", "id", "attrs"), upd.drop("bucket", "dim_table_"))
+    versions.publish_buckets(merged.withColumn("bucket", versions.bucket_of(["dim_table", "id"], STORE_BUCKETS)),
+                             base, batch_id)
 
 
 def provision(spark, layout: DataFrame, base: str) -> None:
@@ -48,10 +56,7 @@ def route_batch(batch: DataFrame, batch_id: int, rules: DataFrame, out_dir: str)
     routed = cdc.routing(batch, rules).persist()
     try:
         provision(spark, dimensions.provision_layout(rules), f"{out_dir}/layouts")
-        store_base = f"{out_dir}/dimensions"
-        updated = dimensions.refresh_store(_previous_store(spark, store_base, batch_id),
-                                           dimensions.upsert_rows(routed))
-        versions.publish_version(updated, store_base, batch_id, bucket_by="id", buckets=8)
+        refresh_store_buckets(spark, dimensions.upsert_rows(routed), f"{out_dir}/dimensions", batch_id)
         facts = cdc.routed_facts(routed).withColumn("batch_id", F.lit(batch_id))
         (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("topic", "batch_id").parquet(f"{out_dir}/facts"))
@@ -68,6 +73,12 @@ def start_routing(changes: DataFrame, load_rules: Callable[[], DataFrame], out_d
     return w.start()
 
 
+def read_store(spark, out_dir: str) -> DataFrame | None:
+    """The current dimension store (latest version of every bucket)."""
+    found = versions.read_buckets(spark, f"{out_dir}/dimensions")
+    return None if found is None else found.select("dim_table", "id", "attrs")
+
+
 def read_facts(spark, out_dir: str) -> DataFrame:
     """Fact changes delivered so far, one row per change."""
     return spark.read.parquet(f"{out_dir}/facts").select("topic", "change_id", "value")
