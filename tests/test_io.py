@@ -102,3 +102,17 @@ def test_live_thresholds_match_batch(spark, data_dir):
 def test_camel_case_names():
     assert jdbc.snake_to_camel("CATEGORY3_ID") == "category3Id"
     assert jdbc.snake_to_camel("sku_name") == "skuName"
+
+
+def test_empty_poll_keeps_rules(spark, tmp_path):
+    at = dt.datetime(2026, 6, 17, 12, 0, tzinfo=dt.timezone.utc)
+    schema = "id int, name string, measurement string, thresholds string, updated_at timestamp"
+    base = str(tmp_path / "rules")
+    first = spark.createDataFrame([(1, "cpu", "usedPercent", "80", at)], schema)
+    assert jobs.poll_rules(spark, first, base, 0).count() == 1
+    empty = spark.createDataFrame([], schema)
+    assert [r.id for r in jobs.poll_rules(spark, empty, base, 1).collect()] == [1]
+    newer = spark.createDataFrame([(2, "mem", "usedPercent", "85", at)], schema)
+    assert sorted(r.id for r in jobs.poll_rules(spark, newer, base, 2).collect()) == [1, 2]
+    # A retried batch 1 sees the rules as they were after batch 0.
+    assert [r.id for r in jobs.poll_rules(spark, empty, base, 1).collect()] == [1]

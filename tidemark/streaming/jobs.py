@@ -21,6 +21,7 @@ from tidemark.operators import alerts, dimensions, orders
 from tidemark.session import run_folder
 from tidemark.settings import SUMMARY_WINDOW_MS
 from tidemark.sources.tables import read_table, stream_table
+from tidemark.sources import versions
 from tidemark.streaming import routing, split, state
 
 _EVENT = "event_time"
@@ -208,9 +209,31 @@ def routed_fact_topics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.read_facts(spark, f"{folder}/out")
 
 
-def _threshold_batch(batch: DataFrame, batch_id: int, rules: DataFrame, path: str) -> None:
+def poll_rules(spark: SparkSession, polled: DataFrame, snapshot_base: str, batch_id: int) -> DataFrame:
+    """The rule set after one poll: new rows added, earlier rows kept.
+
+    An empty or partial poll removes nothing; the merged set is published as
+    version ``batch_id`` so that a retried batch sees the same rules.
+    """
+    prior = None
+    try:
+        last = (spark.read.parquet(snapshot_base).filter(F.col("version") < batch_id)
+                .select(F.max("version")).first()[0])
+    except Exception:  # first poll
+        last = None
+    if last is not None:
+        prior = versions.read_version(spark, snapshot_base, last)
+    merged = polled if prior is None else polled.unionByName(
+        prior.select(*polled.columns).join(polled.select("id"), "id", "left_anti").select(*polled.columns))
+    versions.publish_version(merged, snapshot_base, batch_id)
+    return versions.read_version(spark, snapshot_base, batch_id)
+
+
+def _threshold_batch(batch: DataFrame, batch_id: int, polled: DataFrame, folder: str) -> None:
+    rules = poll_rules(batch.sparkSession, polled, f"{folder}/rules", batch_id)
     (alerts.dynamic_threshold_alerts(batch, rules).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+     .parquet(f"{folder}/alerts"))
 
 
 def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +241,7 @@ def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "threshold-alerts")
     path = f"{folder}/alerts"
     q = (stream_table(spark, base_dir, "host_metrics").writeStream
-         .foreachBatch(lambda df, bid: _threshold_batch(df, bid, read_table(spark, base_dir, "alert_rules"), path))
+         .foreachBatch(lambda df, bid: _threshold_batch(df, bid, read_table(spark, base_dir, "alert_rules"), folder))
          .option("checkpointLocation", f"{folder}/ckpt").trigger(availableNow=True).start())
     _run(q)
     return spark.read.parquet(path).drop("batch_id")
