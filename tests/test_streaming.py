@@ -81,3 +81,17 @@ def test_live_visits_match_batch(spark, data_dir):
     live = jobs.unique_visit_stream(spark, base).select("mid", "visit_date", "record_id")
     batch = C.daily_unique_visits(spark, base).select("mid", "visit_date", "record_id")
     assert_same(live.collect(), batch.collect())
+
+
+def test_live_province_and_payments_match_batch(spark, data_dir):
+    from tidemark.plans import warehouse
+    base = f"{data_dir}/sf0.01"
+    from compare import as_bag
+    live = as_bag(jobs.province_summary_stream(spark, base).collect())
+    batch = as_bag(warehouse.province_summary(spark, base).collect())
+    # Append mode emits a window once the watermark passes it, so only the last window may still be open.
+    assert not live - batch
+    last = max(row[0] for row in batch)
+    assert all(row[0] == last for row in batch - live)
+    paid = jobs.payment_wide_stream(spark, base)
+    assert paid.count() == warehouse.payment_wide(spark, base).count()

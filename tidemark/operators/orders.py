@@ -108,15 +108,25 @@ def payment_wide(payments: DataFrame, wide: DataFrame, before_ms: int = PAYMENT_
     The payment's ``total_amount`` and ``user_id`` replace the order's; both
     creation times are kept.
     """
-    p = payments.select(F.col("id").alias("payment_id"), F.col("order_id").alias("_poid"), "subject",
-                        "payment_type", F.col("create_time").alias("payment_create_time"), "callback_time",
-                        F.col("total_amount").alias("_pay_total"), F.col("user_id").alias("_pay_user"),
-                        parse_local("create_time").alias("_pay_ms"))
+    p = payment_payload(payments.withColumn("_pay_ms", parse_local("create_time")))
     w = wide.withColumn("_order_ms", parse_local("create_time"))
     cond = ((w["order_id"] == p["_poid"])
             & (w["_order_ms"] >= p["_pay_ms"] - F.lit(before_ms))
             & (w["_order_ms"] <= p["_pay_ms"] + F.lit(after_ms)))
-    joined = w.join(p, cond)
+    return payment_columns(w.join(p, cond))
+
+
+def payment_payload(payments: DataFrame) -> DataFrame:
+    """Payment fields renamed for the join with wide order lines."""
+    return payments.select(
+        F.col("id").alias("payment_id"), F.col("order_id").alias("_poid"), "subject", "payment_type",
+        F.col("create_time").alias("payment_create_time"), "callback_time",
+        F.col("total_amount").alias("_pay_total"), F.col("user_id").alias("_pay_user"),
+        *[c for c in payments.columns if c.startswith("_")])
+
+
+def payment_columns(joined: DataFrame) -> DataFrame:
+    """Wide payment columns: the payment's amount and user replace the order's."""
     cols = []
     for c in PAYMENT_WIDE_COLUMNS:
         if c == "total_amount":

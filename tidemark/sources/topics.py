@@ -30,16 +30,17 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, starting: st
                  F.col("partition").cast("int").alias("partition")).alias("metadata"))
 
 
-def sql_view(df: DataFrame, name: str, schema: str, time_ms_expr: str, delay: str = "1 millisecond",
+def sql_view(df: DataFrame, name: str, schema: str, time_ms, delay: str = "1 millisecond",
              value: str = "value") -> DataFrame:
     """Declare a JSON topic as a SQL table with a computed event time and watermark.
 
-    ``time_ms_expr`` is SQL over the decoded fields giving epoch ms.  A zero
-    delay would drop rows whose time equals the watermark in stream-stream
-    joins, so the default is one millisecond.
+    ``time_ms`` (SQL text or a Column over the decoded fields) gives epoch ms.
+    A zero delay would drop rows whose time equals the watermark in
+    stream-stream joins, so the default is one millisecond.
     """
     decoded = df.select(F.from_json(F.col(value), schema).alias("_r")).select("_r.*")
-    timed = decoded.withColumn("event_time", F.timestamp_millis(F.expr(time_ms_expr)))
+    ms = F.expr(time_ms) if isinstance(time_ms, str) else time_ms
+    timed = decoded.withColumn("event_time", F.timestamp_millis(ms))
     if df.isStreaming:
         timed = timed.withWatermark("event_time", delay)
     timed.createOrReplaceTempView(name)

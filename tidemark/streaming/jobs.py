@@ -19,8 +19,10 @@ from tidemark.functions.text import keyword_tokens
 from tidemark.functions.times import local_ntz, parse_local, window_labels
 from tidemark.operators import alerts, dimensions, orders
 from tidemark.session import run_folder
-from tidemark.settings import SUMMARY_WINDOW_MS
+from tidemark.settings import (ORDER_LINE_AFTER_MS, ORDER_LINE_BEFORE_MS, PAYMENT_ORDER_AFTER_MS,
+                               PAYMENT_ORDER_BEFORE_MS, SUMMARY_WINDOW_MS)
 from tidemark.sources.tables import read_table, stream_table
+from tidemark.sources.topics import sql_view
 from tidemark.sources import versions
 from tidemark.streaming import routing, split, state
 
@@ -150,6 +152,10 @@ def keyword_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live order/line interval join; dimensions are read per micro-batch (current at processing time)."""
     folder = run_folder(spark, "order-wide")
+    return spark.read.parquet(_order_wide_to(spark, base_dir, folder)).select("detail_id", "order_id", "value")
+
+
+def _order_wide_to(spark: SparkSession, base_dir: str, folder: str) -> str:
     o = stream_table(spark, base_dir, "order_info")
     d = stream_table(spark, base_dir, "order_detail")
     o = (o.withColumn("_order_ms", parse_local("create_time")).filter(F.col("_order_ms").isNotNull())
@@ -159,8 +165,8 @@ def order_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     od = d.select(F.col("id").alias("detail_id"), "order_id", "sku_id", "order_price", "sku_num", "sku_name",
                   "split_total_amount", "split_activity_amount", "split_coupon_amount", "_det")
     oo = o.select(F.col("id").alias("_oid"), *orders.ORDER_COLUMNS, "_oet")
-    joined = od.join(oo, F.expr("order_id = _oid AND _det BETWEEN _oet - INTERVAL 5 SECONDS "
-                                "AND _oet + INTERVAL 5 SECONDS"))
+    joined = od.join(oo, F.expr(f"order_id = _oid AND _det BETWEEN _oet - INTERVAL {ORDER_LINE_BEFORE_MS} "
+                                f"MILLISECONDS AND _oet + INTERVAL {ORDER_LINE_AFTER_MS} MILLISECONDS"))
     path = f"{folder}/wide"
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
@@ -183,7 +189,7 @@ def order_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     q = (joined.writeStream.foreachBatch(enrich).option("checkpointLocation", f"{folder}/ckpt")
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(path).select("detail_id", "order_id", "value")
+    return path
 
 
 def outage_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,3 +251,65 @@ def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
          .option("checkpointLocation", f"{folder}/ckpt").trigger(availableNow=True).start())
     _run(q)
     return spark.read.parquet(path).drop("batch_id")
+
+
+_WIDE_SCHEMA = ", ".join(
+    f"{c} {t}" for c, t in [
+        ("detail_id", "bigint"), ("order_id", "bigint"), ("sku_id", "bigint"), ("order_price", orders.MONEY),
+        ("sku_num", "bigint"), ("sku_name", "string"), ("province_id", "bigint"), ("order_status", "string"),
+        ("user_id", "bigint"), ("total_amount", orders.MONEY), ("activity_reduce_amount", orders.MONEY),
+        ("coupon_reduce_amount", orders.MONEY), ("original_total_amount", orders.MONEY),
+        ("feight_fee", orders.MONEY), ("split_feight_fee", orders.MONEY), ("split_activity_amount", orders.MONEY),
+        ("split_coupon_amount", orders.MONEY), ("split_total_amount", orders.MONEY), ("expire_time", "string"),
+        ("create_time", "string"), ("operate_time", "string"), ("create_date", "string"),
+        ("create_hour", "string"), ("province_name", "string"), ("province_area_code", "string"),
+        ("province_iso_code", "string"), ("province_3166_2_code", "string"), ("user_age", "int"),
+        ("user_gender", "string"), ("spu_id", "bigint"), ("tm_id", "bigint"), ("category3_id", "bigint"),
+        ("spu_name", "string"), ("tm_name", "string"), ("category3_name", "string")])
+
+
+def _wide_topic(spark: SparkSession, wide_path: str) -> DataFrame:
+    schema = spark.read.parquet(wide_path).schema
+    return spark.readStream.schema(schema).parquet(wide_path)
+
+
+def province_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live province summary: the wide-order topic as a SQL table with event time, windowed in SQL."""
+    folder = run_folder(spark, "province-summary")
+    wide_path = _order_wide_to(spark, base_dir, folder)
+    view = f"wide_orders_{folder.rsplit('-', 1)[-1]}"
+    sql_view(_wide_topic(spark, wide_path), view, _WIDE_SCHEMA, parse_local(F.col("create_time")))
+    summary = spark.sql(f"""
+        SELECT unix_millis(window.start) AS _w, province_id, province_name, province_area_code,
+               province_iso_code, province_3166_2_code,
+               CAST(sum(total_amount) AS DECIMAL(16,2)) AS order_amount,
+               CAST(size(collect_set(order_id)) AS BIGINT) AS order_count,
+               max(unix_millis(event_time)) AS ts
+        FROM {view}
+        GROUP BY window(event_time, '{SUMMARY_WINDOW_MS // 1000} seconds'), province_id, province_name,
+                 province_area_code, province_iso_code, province_3166_2_code""")
+    stt, edt = window_labels("_w")
+    out = summary.select(stt, edt, "province_id", "province_name", "province_area_code", "province_iso_code",
+                         "province_3166_2_code", "order_amount", "order_count", "ts")
+    path = f"{folder}/summary"
+    _run(_to_folder(out, path, f"{folder}/ckpt_summary"))
+    return spark.read.parquet(path)
+
+
+def payment_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live payment-to-wide-order interval join (order within 15 min before to 5 s after the payment)."""
+    folder = run_folder(spark, "payment-wide")
+    wide_path = _order_wide_to(spark, base_dir, folder)
+    wide = sql_view(_wide_topic(spark, wide_path), f"wide_{folder.rsplit('-', 1)[-1]}", _WIDE_SCHEMA,
+                    parse_local(F.col("create_time")))
+    pays = stream_table(spark, base_dir, "payment_info")
+    pays = (pays.withColumn("_pay_ms", parse_local("create_time")).filter(F.col("_pay_ms").isNotNull())
+            .withColumn("_pet", F.timestamp_millis("_pay_ms")).withWatermark("_pet", "1 millisecond"))
+    w = wide.withColumnRenamed("event_time", "_oet")
+    cond = F.expr(f"order_id = _poid AND _oet BETWEEN _pet - INTERVAL {PAYMENT_ORDER_BEFORE_MS} MILLISECONDS "
+                  f"AND _pet + INTERVAL {PAYMENT_ORDER_AFTER_MS} MILLISECONDS")
+    joined = orders.payment_columns(w.join(orders.payment_payload(pays.drop("_pay_ms")), cond))
+    out = orders.encode_json(joined, keys=("payment_id", "detail_id", "order_id"))
+    path = f"{folder}/payments"
+    _run(_to_folder(out, path, f"{folder}/ckpt_pay"))
+    return spark.read.parquet(path)
