@@ -95,3 +95,19 @@ def test_live_province_and_payments_match_batch(spark, data_dir):
     assert all(row[0] == last for row in batch - live)
     paid = jobs.payment_wide_stream(spark, base)
     assert paid.count() == warehouse.payment_wide(spark, base).count()
+
+
+def test_live_outages_are_batch_outages(spark, data_dir):
+    from compare import as_bag
+    from tidemark.plans import monitoring
+    base = f"{data_dir}/sf0.1"
+    cols = ["type", "cluster_name", "host_ip", "trigger_time", "alert_no", "fired_at", "recover", "recover_time",
+            "cpu_used", "mem_used", "swap_used", "load5"]
+    live = as_bag(jobs.outage_alert_stream(spark, base).select(*cols).collect())
+    batch = as_bag(monitoring.host_outage_alerts(spark, base).select(*cols).collect())
+    assert live and not live - batch
+    # Only alerts after each host's last heartbeat stay unfired: the watermark never passes them.
+    last = {}
+    for row in batch:
+        last[row[1:3]] = max(last.get(row[1:3], 0), row[3])
+    assert all(row[3] == last[row[1:3]] for row in batch - live)

@@ -113,7 +113,9 @@ def outages(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
     if state.hasTimedOut:
         owe_until(state.getCurrentWatermarkMs())
     else:
-        rows = pd.concat(list(batches)).sort_values("timestamp")
+        rows = pd.concat(list(batches))
+        # Several heartbeats at one time: the greatest reading of each kind counts.
+        rows = rows.groupby("timestamp", as_index=False)[_READ].max().sort_values("timestamp")
         for r in rows.itertuples(index=False):
             t = int(r.timestamp)
             if last_ts is not None and t <= last_ts:
