@@ -111,3 +111,14 @@ def test_live_outages_are_batch_outages(spark, data_dir):
     for row in batch:
         last[row[1:3]] = max(last.get(row[1:3], 0), row[3])
     assert all(row[3] == last[row[1:3]] for row in batch - live)
+
+
+def test_live_products_are_batch_products(spark, data_dir):
+    from compare import as_bag
+    from tidemark.plans import warehouse
+    base = f"{data_dir}/sf0.01"
+    live = as_bag(jobs.product_summary_stream(spark, base).collect())
+    batch = as_bag(warehouse.product_summary(spark, base).collect())
+    # Windows still open when the input ends stay unemitted; the rest agree row for row.
+    assert sum(live.values()) > 0.9 * sum(batch.values())
+    assert not live - batch

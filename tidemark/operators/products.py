@@ -89,6 +89,11 @@ def product_summary(measures: DataFrame, dim_rows: DataFrame, size_ms: int = SUM
                 F.count_distinct("_paid_oid").alias("paid_order_ct"),
                 F.count_distinct("_refund_oid").alias("refund_order_ct"),
                 F.max("ts").alias("ts")))
+    return name_products(agg, dim_rows, size_ms)
+
+
+def name_products(agg: DataFrame, dim_rows: DataFrame, size_ms: int = SUMMARY_WINDOW_MS) -> DataFrame:
+    """Window labels and product names for summed rows (``_w`` is the window start)."""
     named = enrich_products(agg, dim_rows, with_sku_fields=True)
     stt, edt = window_labels("_w", size_ms)
     return named.select(stt, edt, *[

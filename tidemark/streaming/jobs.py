@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.text import keyword_tokens
 from tidemark.functions.times import local_ntz, parse_local, window_labels
-from tidemark.operators import alerts, dimensions, orders
+from tidemark.operators import alerts, dimensions, orders, products
 from tidemark.session import run_folder
 from tidemark.settings import (ORDER_LINE_AFTER_MS, ORDER_LINE_BEFORE_MS, PAYMENT_ORDER_AFTER_MS,
                                PAYMENT_ORDER_BEFORE_MS, SUMMARY_WINDOW_MS)
@@ -296,10 +296,7 @@ def province_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def payment_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live payment-to-wide-order interval join (order within 15 min before to 5 s after the payment)."""
-    folder = run_folder(spark, "payment-wide")
-    wide_path = _order_wide_to(spark, base_dir, folder)
+def _payment_wide_to(spark: SparkSession, base_dir: str, folder: str, wide_path: str) -> str:
     wide = sql_view(_wide_topic(spark, wide_path), f"wide_{folder.rsplit('-', 1)[-1]}", _WIDE_SCHEMA,
                     parse_local(F.col("create_time")))
     pays = stream_table(spark, base_dir, "payment_info")
@@ -309,7 +306,57 @@ def payment_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     cond = F.expr(f"order_id = _poid AND _oet BETWEEN _pet - INTERVAL {PAYMENT_ORDER_BEFORE_MS} MILLISECONDS "
                   f"AND _pet + INTERVAL {PAYMENT_ORDER_AFTER_MS} MILLISECONDS")
     joined = orders.payment_columns(w.join(orders.payment_payload(pays.drop("_pay_ms")), cond))
-    out = orders.encode_json(joined, keys=("payment_id", "detail_id", "order_id"))
     path = f"{folder}/payments"
-    _run(_to_folder(out, path, f"{folder}/ckpt_pay"))
+    _run(_to_folder(joined, path, f"{folder}/ckpt_pay"))
+    return path
+
+
+def payment_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live payment-to-wide-order interval join (order within 15 min before to 5 s after the payment)."""
+    folder = run_folder(spark, "payment-wide")
+    path = _payment_wide_to(spark, base_dir, folder, _order_wide_to(spark, base_dir, folder))
     return spark.read.parquet(path)
+
+
+def product_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live product summary: traffic, actions, wide orders and payments, 1 s watermarks, then names.
+
+    Windows are summed in append mode; each finished window batch is looked
+    up in the dimension rows current at processing time, after aggregation.
+    """
+    folder = run_folder(spark, "product-summary")
+    split_out = _split(spark, base_dir, folder)
+    wide_path = _order_wide_to(spark, base_dir, folder)
+    pay_path = _payment_wide_to(spark, base_dir, folder, wide_path)
+    split_schema = spark.read.parquet(f"{split_out}/split").schema
+    rows = spark.readStream.schema(split_schema).parquet(f"{split_out}/split")
+    page_recs = rows.filter(F.col("kind") == "page")
+    shown = (rows.filter(F.col("kind") == "display")
+             .select("ts", F.col("item").alias("display_item"), F.col("item_type").alias("display_item_type")))
+    wide = _wide_topic(spark, wide_path).select(F.from_json("value", _WIDE_SCHEMA).alias("_r")).select("_r.*")
+    paid = spark.readStream.schema(spark.read.parquet(pay_path).schema).parquet(pay_path)
+    parts = [products.traffic_measures(page_recs, shown),
+             products.action_measures(stream_table(spark, base_dir, "sku_actions")),
+             products.order_measures(wide), products.payment_measures(paid)]
+    measures = None
+    for part in parts:
+        part = _event_time(part, "ts").withWatermark(_EVENT, "1 second")
+        measures = part if measures is None else measures.unionByName(part)
+    agg = (measures.groupBy(F.window(_EVENT, "10 seconds").alias("_win"), "sku_id")
+           .agg(*[F.sum(m).cast("bigint").alias(m) for m in products.COUNTS],
+                *[F.sum(m).cast(orders.MONEY).alias(m) for m in products.AMOUNTS],
+                F.size(F.collect_set("_order_oid")).cast("bigint").alias("order_ct"),
+                F.size(F.collect_set("_paid_oid")).cast("bigint").alias("paid_order_ct"),
+                F.size(F.collect_set("_refund_oid")).cast("bigint").alias("refund_order_ct"),
+                F.max("ts").alias("ts"))
+           .withColumn("_w", F.unix_millis(F.col("_win.start"))).drop("_win"))
+    path = f"{folder}/summary"
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        named = products.name_products(batch, read_table(batch.sparkSession, base_dir, "dim_rows"))
+        (named.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+    _run(agg.writeStream.outputMode("append").foreachBatch(enrich)
+         .option("checkpointLocation", f"{folder}/ckpt_summary").trigger(availableNow=True).start())
+    return spark.read.parquet(path).drop("batch_id")
