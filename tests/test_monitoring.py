@@ -140,3 +140,9 @@ def test_text_filter_and_times(spark):
     t = spark.createDataFrame([(1781712000000, "20260618000000")], "ms long, txt string")
     row = parse_times(format_times(t, "ms", "datetime"), "txt", "compact_datetime").first()
     assert row.ms_text == "2026-06-18 00:00:00" and row.txt_ms == 1781712000000 and row.txt_ms_valid
+
+
+def test_observed_counters(spark):
+    observed, obs = meters.observe_counts(spark.range(10), "ids", even=F.col("id") % 2 == 0)
+    observed.write.format("noop").mode("overwrite").save()
+    assert obs.get == {"rows": 10, "even": 5}

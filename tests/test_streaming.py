@@ -67,6 +67,8 @@ def test_split_restart_and_retry(spark, tmp_path):
     split.split_batch(first, 0, out)
     assert split.read_split(spark, out).count() == 2
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    counters = spark.read.parquet(f"{out}/counters").groupBy("stage").sum("row_count").collect()
+    assert {r[0]: r[1] for r in counters} == {"lines": 3, "bad": 1, "start": 0, "page": 2, "display": 0}
 
 
 @pytest.mark.parametrize("job", ["visitor_summary_stream", "keyword_summary_stream", "order_wide_stream",

@@ -164,9 +164,13 @@ def stage_counts(raw: DataFrame) -> DataFrame:
     One scan and one global aggregate (partial counts per task), then the
     five counters as rows.
     """
-    d = decode_lines(raw, ["has_start", "displays"])
+    return stage_counts_of(decode_lines(raw, ["has_start", "displays"]))
+
+
+def stage_counts_of(decoded: DataFrame) -> DataFrame:
+    """The five split counters of already decoded lines."""
     page = F.col("is_record") & ~F.col("has_start")
-    agg = d.agg(
+    agg = decoded.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~F.col("is_record")).alias("bad"),
         F.count_if(F.col("is_record") & F.col("has_start")).alias("start"),

@@ -108,3 +108,17 @@ def meter_rate(metrics: DataFrame, tick_ms: int = METER_TICK_MS, window_s: float
     rate = F.exp(-F.col("_off") * decay) * (F.col("_carry") + F.col("_cum"))
     return out.select(*HOST, (F.col("_k") * F.lit(tick_ms)).alias("tick_start"), "event_count",
                       rate.alias("rate_per_sec"))
+
+
+def observe_counts(df: DataFrame, name: str, **conditions):
+    """Attach row counters to ``df`` without an extra job: total rows plus one count per condition.
+
+    Returns the observed DataFrame and the ``Observation`` whose ``get`` holds
+    the counts once an action on that DataFrame has run.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(name)
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    metrics += [F.count_if(cond).alias(key) for key, cond in conditions.items()]
+    return df.observe(obs, *metrics), obs

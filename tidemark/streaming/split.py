@@ -42,6 +42,8 @@ def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     try:
         _write_partition(decoded.filter(~F.col("is_record")).select("record_id", "line"),
                          f"{out_dir}/quarantine", batch_id)
+        # Operational counters of this batch, from the cached decode.
+        _write_partition(applog.stage_counts_of(decoded), f"{out_dir}/counters", batch_id)
         recs = decoded.filter(F.col("is_record")).drop("is_record")
         state_dir = f"{out_dir}/_device_state"
         claims = recs.filter(F.col("claimed") == "1")
