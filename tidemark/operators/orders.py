@@ -67,19 +67,32 @@ WIDE_COLUMNS = [
     "tm_name", "category3_name"]
 
 
+def product_dimension(dim_rows: DataFrame) -> DataFrame:
+    """SKU rows with their family, brand and category names, joined among the dimensions.
+
+    The chain SKU → family/brand/category is resolved on the (small)
+    dimension side first, so the facts need a single lookup by SKU instead
+    of four.
+    """
+    sku = dimension(dim_rows, "DIM_SKU_INFO", {"_dim_sku_name": "SKU_NAME", "_price": "PRICE", "_spu": "SPU_ID",
+                                               "_tm": "TM_ID", "_c3": "CATEGORY3_ID"})
+    sku = sku.select("_dim_id", "_dim_sku_name", "_price",
+                     F.col("_spu").try_cast("bigint").alias("spu_id"), F.col("_tm").try_cast("bigint").alias("tm_id"),
+                     F.col("_c3").try_cast("bigint").alias("category3_id"))
+    for key, table, cols in [("spu_id", "DIM_SPU_INFO", {"spu_name": "SPU_NAME"}),
+                             ("tm_id", "DIM_BASE_TRADEMARK", {"tm_name": "TM_NAME"}),
+                             ("category3_id", "DIM_BASE_CATEGORY3", {"category3_name": "NAME"})]:
+        names = dimension(dim_rows, table, cols).withColumnRenamed("_dim_id", "_name_id")
+        sku = sku.join(names, sku[key].cast("string") == names["_name_id"], "left").drop("_name_id")
+    return sku
+
+
 def enrich_products(facts: DataFrame, dim_rows: DataFrame, with_sku_fields: bool = False) -> DataFrame:
-    """SKU lookup (family, brand, category ids), then the three name lookups."""
-    sku_cols = {"_spu": "SPU_ID", "_tm": "TM_ID", "_c3": "CATEGORY3_ID"}
-    if with_sku_fields:
-        sku_cols.update({"_dim_sku_name": "SKU_NAME", "_price": "PRICE"})
-    out = lookup(facts, dimension(dim_rows, "DIM_SKU_INFO", sku_cols), "sku_id")
-    out = (out.withColumn("spu_id", F.col("_spu").try_cast("bigint"))
-              .withColumn("tm_id", F.col("_tm").try_cast("bigint"))
-              .withColumn("category3_id", F.col("_c3").try_cast("bigint"))
-              .drop("_spu", "_tm", "_c3"))
-    out = lookup(out, dimension(dim_rows, "DIM_SPU_INFO", {"spu_name": "SPU_NAME"}), "spu_id")
-    out = lookup(out, dimension(dim_rows, "DIM_BASE_TRADEMARK", {"tm_name": "TM_NAME"}), "tm_id")
-    return lookup(out, dimension(dim_rows, "DIM_BASE_CATEGORY3", {"category3_name": "NAME"}), "category3_id")
+    """Family, brand and category ids and names (and optionally SKU name and price) by SKU."""
+    dim = product_dimension(dim_rows)
+    if not with_sku_fields:
+        dim = dim.drop("_dim_sku_name", "_price")
+    return lookup(facts, dim, "sku_id")
 
 
 def order_wide(orders: DataFrame, lines: DataFrame, dim_rows: DataFrame,
