@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import TEXT_PATTERN, local_ntz, parse_local
+from tidemark.functions.times import local_ntz, parse_local
 from tidemark.operators.dimensions import dimension, lookup
 from tidemark.settings import (AGE_AS_OF, ORDER_LINE_AFTER_MS, ORDER_LINE_BEFORE_MS,
                                PAYMENT_ORDER_AFTER_MS, PAYMENT_ORDER_BEFORE_MS)
