@@ -33,3 +33,22 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<type:string,timestamp:bigint,level:string,message:string,tags:map<string,string>>" in plan
     plan = _plan(clickstream.device_page_counts(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<record_id:bigint,line:string>" in plan
+
+
+@pytest.mark.parametrize("job", [clickstream.visitor_summary, clickstream.raw_log_archive, clickstream.replay_from_time,
+                                 warehouse.order_time_parts, warehouse.day_bounds, warehouse.dim_join_changing,
+                                 monitoring.window_labels, monitoring.dynamic_threshold_alerts])
+def test_results_do_not_depend_on_session_zone(spark, data_dir, job):
+    def instants(rows):
+        return sorted(tuple(v.timestamp() if hasattr(v, "timestamp") else v for v in r) for r in rows)
+
+    base = f"{data_dir}/sf0.001"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        first = instants(job(spark, base).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        second = instants(job(spark, base).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert first == second
