@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from tidemark.plans import changes as CH
 from tidemark.sources import jdbc, topics, versions
+from tidemark.sources.tables import stream_table
 from tidemark.streaming import jobs, routing
 
 
@@ -116,3 +117,27 @@ def test_empty_poll_keeps_rules(spark, tmp_path):
     assert sorted(r.id for r in jobs.poll_rules(spark, newer, base, 2).collect()) == [1, 2]
     # A retried batch 1 sees the rules as they were after batch 0.
     assert [r.id for r in jobs.poll_rules(spark, empty, base, 1).collect()] == [1]
+
+
+def test_redelivered_changes_route_once(spark, tmp_path):
+    # Made-up change records: record 1 is delivered again in a later file.
+    at = dt.datetime(2026, 6, 17, 12, 0, tzinfo=dt.timezone.utc)
+    schema = "change_id long, topic string, op string, before string, after string, captured_at timestamp"
+    rules = spark.createDataFrame([("o", "insert", "kafka", "dwd_o", "id", None, None, at)],
+                                  "source_table string, operate_type string, sink_type string, sink_table string, "
+                                  "sink_columns string, sink_pk string, sink_extend string, updated_at timestamp")
+    src = tmp_path / "db_changes.parquet"
+    first = spark.createDataFrame([(1, "s.d.o", "CREATE", None, '{"id":1}', at)], schema)
+    first.write.mode("append").parquet(str(src))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        routing.start_routing(stream_table(spark, str(tmp_path), "db_changes"), lambda: rules, out, ckpt) \
+            .awaitTermination()
+
+    run()
+    again = spark.createDataFrame([(1, "s.d.o", "CREATE", None, '{"id":1}', at),
+                                   (2, "s.d.o", "CREATE", None, '{"id":2}', at)], schema)
+    again.write.mode("append").parquet(str(src))
+    run()
+    assert sorted(r.change_id for r in routing.read_facts(spark, out).collect()) == [1, 2]

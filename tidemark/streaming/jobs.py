@@ -42,10 +42,14 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _to_folder(df: DataFrame, path: str, checkpoint: str, mode: str = "append"):
-    return (df.writeStream.format("parquet").option("path", path)
-            .option("checkpointLocation", checkpoint).outputMode(mode)
-            .trigger(availableNow=True).start())
+def _trigger(writer, every: str | None):
+    """Process what is available and stop, or run continuously every ``every``."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
+def _to_folder(df: DataFrame, path: str, checkpoint: str, mode: str = "append", every: str | None = None):
+    return _trigger(df.writeStream.format("parquet").option("path", path)
+                    .option("checkpointLocation", checkpoint).outputMode(mode), every).start()
 
 
 def _split(spark: SparkSession, base_dir: str, folder: str) -> str:
@@ -192,8 +196,11 @@ def _order_wide_to(spark: SparkSession, base_dir: str, folder: str) -> str:
     return path
 
 
-def outage_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live outage alerting: per-host state with event-time timers and a 5 s watermark."""
+def outage_alert_stream(spark: SparkSession, base_dir: str, every: str | None = None) -> DataFrame:
+    """Live outage alerting: per-host state with event-time timers and a 5 s watermark.
+
+    Run continuously with ``every="10 seconds"`` to checkpoint state every ten seconds.
+    """
     folder = run_folder(spark, "outage-alerts")
     beats = alerts.heartbeats(stream_table(spark, base_dir, "host_metrics"))
     beats = _event_time(beats, "timestamp").withWatermark(_EVENT, "5 seconds")
@@ -201,7 +208,7 @@ def outage_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
               .applyInPandasWithState(state.outages, state.OUTAGE_OUT, state.OUTAGE_STATE, "append",
                                       GroupStateTimeout.EventTimeTimeout))
     path = f"{folder}/alerts"
-    _run(_to_folder(events.select(F.lit("outage").alias("type"), "*"), path, f"{folder}/ckpt"))
+    _run(_to_folder(events.select(F.lit("outage").alias("type"), "*"), path, f"{folder}/ckpt", every=every))
     return spark.read.parquet(path)
 
 
@@ -268,6 +275,13 @@ _WIDE_SCHEMA = ", ".join(
         ("spu_name", "string"), ("tm_name", "string"), ("category3_name", "string")])
 
 
+_PAYMENT_SCHEMA = ", ".join(
+    [f"{c} {t}" for c, t in [("payment_id", "bigint"), ("subject", "string"), ("payment_type", "string"),
+                             ("payment_create_time", "string"), ("callback_time", "string"),
+                             ("order_create_time", "string")]]
+    + [part for part in _WIDE_SCHEMA.split(", ") if part.split(" ")[0] in orders.PAYMENT_WIDE_COLUMNS])
+
+
 def _wide_topic(spark: SparkSession, wide_path: str) -> DataFrame:
     schema = spark.read.parquet(wide_path).schema
     return spark.readStream.schema(schema).parquet(wide_path)
@@ -307,7 +321,8 @@ def _payment_wide_to(spark: SparkSession, base_dir: str, folder: str, wide_path:
                   f"AND _pet + INTERVAL {PAYMENT_ORDER_AFTER_MS} MILLISECONDS")
     joined = orders.payment_columns(w.join(orders.payment_payload(pays.drop("_pay_ms")), cond))
     path = f"{folder}/payments"
-    _run(_to_folder(joined, path, f"{folder}/ckpt_pay"))
+    _run(_to_folder(orders.encode_json(joined, keys=("payment_id", "detail_id", "order_id")), path,
+                    f"{folder}/ckpt_pay"))
     return path
 
 
@@ -334,7 +349,8 @@ def product_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     shown = (rows.filter(F.col("kind") == "display")
              .select("ts", F.col("item").alias("display_item"), F.col("item_type").alias("display_item_type")))
     wide = _wide_topic(spark, wide_path).select(F.from_json("value", _WIDE_SCHEMA).alias("_r")).select("_r.*")
-    paid = spark.readStream.schema(spark.read.parquet(pay_path).schema).parquet(pay_path)
+    paid = (_wide_topic(spark, pay_path).select(F.from_json("value", _PAYMENT_SCHEMA).alias("_r"))
+            .select("_r.*"))
     parts = [products.traffic_measures(page_recs, shown),
              products.action_measures(stream_table(spark, base_dir, "sku_actions")),
              products.order_measures(wide), products.payment_measures(paid)]
