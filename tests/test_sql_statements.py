@@ -6,11 +6,11 @@ import duckdb
 import pytest
 
 from compare import assert_same
-from tidemark.plans import changes, clickstream, monitoring, reference_sql, warehouse
+from tidemark.plans import changes, clickstream, monitoring, sql_statements, warehouse
 
 TABLES = ["app_log", "order_info", "order_detail", "payment_info", "dim_rows", "host_metrics", "service_logs",
           "alert_rules", "db_changes", "table_routes", "sku_actions"]
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 def _job(name):

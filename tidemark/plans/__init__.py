@@ -5,7 +5,7 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Plain SQL statements (DuckDB dialect) stating what several jobs return.
 
     Each file in ``plans/sql`` is named after the job it checks and reads the

@@ -24,7 +24,7 @@ BOUNCE_TIMEOUT_MS = 10_000
 OUTAGE_DELAY_MS = 10_000
 OUTAGE_LIMIT = 60
 
-# Fixed reference date for ages: 2026-06-18 00:00:00 at UTC+8.
+# Fixed as-of date for ages: 2026-06-18 00:00:00 at UTC+8.
 AGE_AS_OF = "2026-06-18"
 
 # Machine metric names that count as heartbeats and the field each reports.
