@@ -69,6 +69,17 @@ def payment_measures(paid: DataFrame) -> DataFrame:
                     _paid_oid=F.col("order_id"))
 
 
+def distinct_count(col: str) -> F.Column:
+    """Exact distinct count as the size of a set built with partial aggregation.
+
+    Several ``count(DISTINCT ...)`` in one aggregate make Spark expand every
+    input row once per distinct column before the shuffle; per-group sets are
+    merged map-side instead, and they stay small (the orders of one SKU or
+    province in one ten-second window).
+    """
+    return F.size(F.collect_set(col)).cast("bigint")
+
+
 PRODUCT_COLUMNS = ["stt", "edt", "sku_id", "sku_name", "sku_price", "spu_id", "spu_name", "tm_id", "tm_name",
                    "category3_id", "category3_name", "display_ct", "click_ct", "favor_ct", "cart_ct",
                    "order_sku_num", "order_amount", "order_ct", "payment_amount", "paid_order_ct",
@@ -85,9 +96,9 @@ def product_summary(measures: DataFrame, dim_rows: DataFrame, size_ms: int = SUM
            .groupBy("_w", "sku_id")
            .agg(*[F.sum(m).cast("bigint").alias(m) for m in COUNTS],
                 *[F.sum(m).cast(MONEY).alias(m) for m in AMOUNTS],
-                F.count_distinct("_order_oid").alias("order_ct"),
-                F.count_distinct("_paid_oid").alias("paid_order_ct"),
-                F.count_distinct("_refund_oid").alias("refund_order_ct"),
+                distinct_count("_order_oid").alias("order_ct"),
+                distinct_count("_paid_oid").alias("paid_order_ct"),
+                distinct_count("_refund_oid").alias("refund_order_ct"),
                 F.max("ts").alias("ts")))
     return name_products(agg, dim_rows, size_ms)
 
@@ -112,6 +123,6 @@ def province_summary(wide: DataFrame, size_ms: int = SUMMARY_WINDOW_MS) -> DataF
     agg = (w.withColumn("_w", window_start("_ms", size_ms))
            .groupBy("_w", *PROVINCE_KEYS)
            .agg(F.sum("total_amount").cast(MONEY).alias("order_amount"),
-                F.count_distinct("order_id").alias("order_count"), F.max("_ms").alias("ts")))
+                distinct_count("order_id").alias("order_count"), F.max("_ms").alias("ts")))
     stt, edt = window_labels("_w", size_ms)
     return agg.select(stt, edt, *PROVINCE_KEYS, "order_amount", "order_count", "ts")
