@@ -41,3 +41,23 @@ def test_job_matches_sql(spark, data_dir, duck, name):
     expected = [tuple(_normalize(v) for v in row) for row in duck.execute(STATEMENTS[name]).fetchall()]
     got = _job(name)(spark, f"{data_dir}/sf0.01").collect()
     assert_same(got, expected)
+
+
+HOST_JOBS = ["outage_firings", "outage_recoveries", "host_outage_alerts", "host_last_readings", "cpu_histogram",
+             "metric_meter_rate", "latest_gauge"]
+
+
+@pytest.fixture(scope="module")
+def duck_hosts(data_dir):
+    # The sf0.1 tables hold several hosts and real outages.
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW host_metrics AS SELECT * FROM read_parquet('{data_dir}/sf0.1/host_metrics.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", HOST_JOBS)
+def test_host_jobs_match_sql_with_outages(spark, data_dir, duck_hosts, name):
+    expected = [tuple(_normalize(v) for v in row) for row in duck_hosts.execute(STATEMENTS[name]).fetchall()]
+    assert expected
+    assert_same(_job(name)(spark, f"{data_dir}/sf0.1").collect(), expected)

@@ -8,5 +8,5 @@ x AS (SELECT *, CASE WHEN known AND regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|
                      THEN CAST(v AS DOUBLE) END AS value FROM m),
 t AS (SELECT cluster_name, host_ip, name, "timestamp", count(*) AS n, max(value) AS value FROM x GROUP BY ALL)
 SELECT cluster_name, host_ip, name, CAST(sum(n) AS BIGINT) AS rows_seen, max("timestamp") AS last_timestamp,
-       arg_max(value, "timestamp") AS last_value
+       list(value ORDER BY "timestamp" DESC)[1] AS last_value
 FROM t GROUP BY cluster_name, host_ip, name
