@@ -197,9 +197,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor: int = 10
     row = ["row1", "row2"]
     paths = materialize(_paths(base, window, anchor), "passage-paths")
 
-    nodes = (paths.groupBy("node")
-             .agg(F.count("*").alias("copies"), (F.min("path") != F.max("path")).alias("branches"))
-             .where("copies > 1").drop("copies"))
+    # Written first: Spark can split a hot key of a join only where both sides are plain shuffles.
+    nodes = materialize(
+        paths.groupBy("node")
+        .agg(F.count("*").alias("copies"), (F.min("path") != F.max("path")).alias("branches"))
+        .where("copies > 1").drop("copies"), "passage-nodes")
     live = materialize(paths.join(nodes, "node"), "passage-anchors")
 
     # At a branching anchor, the coordinates of one copy of each path lead back to its text.
@@ -211,10 +213,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor: int = 10
     windows = base.join(sources, row).mapInArrow(
         lambda batches: _window_hashes(batches, window),
         "node bigint, path bigint, copies bigint, step bigint, content bigint")
-    single = (windows.groupBy("node", "content")
-              .agg(F.sum("copies").alias("copies"), F.min("path").alias("path"), F.min("step").alias("step"))
-              .where("copies = 1")
-              .groupBy("node", "path").agg(F.expr("bit_or(shiftleft(1L, int(step)))").alias("single")))
+    single = materialize(
+        windows.groupBy("node", "content")
+        .agg(F.sum("copies").alias("copies"), F.min("path").alias("path"), F.min("step").alias("step"))
+        .where("copies = 1")
+        .groupBy("node", "path").agg(F.expr("bit_or(shiftleft(1L, int(step)))").alias("single")),
+        "passage-windows")
 
     spans = (live.join(single, ["node", "path"], "left")
              .groupBy(row)
