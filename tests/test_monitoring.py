@@ -138,7 +138,7 @@ def test_text_filter_and_times(spark):
     assert filter_text(df, "m", blank=True).count() == 2
     assert [r.m for r in filter_text(df, "m", contains="timeout").collect()] == ["a timeout"]
     t = spark.createDataFrame([(1781712000000, "20260618000000")], "ms long, txt string")
-    row = parse_times(format_times(t, "ms", "datetime"), "txt", "compact_datetime").first()
+    row = parse_times(format_times(t, "ms"), "txt", "yyyyMMddHHmmss").first()
     assert row.ms_text == "2026-06-18 00:00:00" and row.txt_ms == 1781712000000 and row.txt_ms_valid
 
 

@@ -23,9 +23,20 @@ def _col(c) -> Column:
 
 
 def parse_json_object(text) -> Column:
-    """Variant of ``text`` when it is a JSON object, else null."""
+    """Variant of ``text`` when all of it is one JSON object, else null.
+
+    The parser stops at the end of the first value.  So the text is parsed as
+    the first of two array elements: if anything follows the object, the
+    second element, which states the length of the text, isn't in its place.
+    """
     t = _col(text)
-    return F.when(t.rlike(_OBJECT_START), F.try_parse_json(t))
+    mark = F.concat(F.lit("end of "), F.length(t).cast("string"))
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')))
+    # Inside the lambda the parsed value is at hand, so the text is parsed once.
+    whole = F.transform(F.array(pair), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))
+    return F.when(t.rlike(_OBJECT_START), F.get(whole, F.lit(0)))
 
 
 def json_type(var, path: str = "$") -> Column:
@@ -52,7 +63,7 @@ def json_integer(var, path: str) -> Column:
     kind = F.schema_of_variant(sub)
     text = F.try_variant_get(sub, "$", "string")
     return (F.when(kind.isin(_INTEGER_TYPES), F.try_variant_get(sub, "$", "bigint"))
-            .when((kind == "STRING") & text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")))
+            .when((kind == "STRING") & text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint")))
 
 
 def json_nonempty_object(var, path: str) -> Column:
@@ -74,7 +85,9 @@ def exact_text_map(text) -> Column:
     (``10000000.00`` stays ``10000000.00``).  A null, empty or malformed text
     gives an empty map.  ``from_json`` reformats decimals through a double, so
     the raw text of every unquoted number is recovered with one regular
-    expression over the same line and overlaid on the fractional values.
+    expression over the same line and overlaid on the values that a double may
+    have changed.  A nested object can hold the same key, so key and value
+    must both agree.
     """
     t = _col(text)
     parsed = F.from_json(t, "map<string,string>")
@@ -83,8 +96,8 @@ def exact_text_map(text) -> Column:
     pairs = F.arrays_zip(keys.alias("k"), nums.alias("n"))
 
     def fix(k, v):
-        raw = F.try_element_at(F.filter(pairs, lambda p: p["k"] == k), F.lit(1))["n"]
-        return F.when(v.rlike(r"[.eE]") & v.rlike(r"^-?[0-9]"), F.coalesce(raw, v)).otherwise(v)
+        same = F.filter(pairs, lambda p: (p["k"] == k) & (p["n"].try_cast("double") == v.try_cast("double")))
+        return F.when(v.rlike(r"^-?[0-9]+[.eE]|^0\z"), F.coalesce(F.get(same, F.lit(0))["n"], v)).otherwise(v)
 
     exact = F.transform_values(parsed, fix)
     return F.coalesce(exact, F.create_map().cast("map<string,string>"))

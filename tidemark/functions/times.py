@@ -15,26 +15,18 @@ from tidemark.settings import LOCAL_OFFSET_MS, SUMMARY_WINDOW_MS
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 TEXT_PATTERN = "yyyy-MM-dd HH:mm:ss"
-# The nine patterns the time formatter supports (Java DateTimeFormatter syntax).
+# The nine patterns that times are written in, each with the expression that a whole text must match.
+# ``Z`` is the UTC offset as ``+0800``; a final ``.0`` is literal text.
 PATTERNS = {
-    "datetime": "yyyy-MM-dd HH:mm:ss",
-    "datetime_ms": "yyyy-MM-dd HH:mm:ss.SSS",
-    "date": "yyyy-MM-dd",
-    "time": "HH:mm:ss",
-    "compact_datetime": "yyyyMMddHHmmss",
-    "compact_date": "yyyyMMdd",
-    "slash_datetime": "yyyy/MM/dd HH:mm:ss",
-    "month": "yyyy-MM",
-    "iso_utc": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
-}
-# Regular expressions that a text must match in full for each pattern.
-_PATTERN_REGEX = {
-    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
-    "yyyy-MM-dd HH:mm:ss.SSS": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$",
-    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
-    "yyyyMMddHHmmss": r"^\d{14}$",
-    "yyyyMMdd": r"^\d{8}$",
-    "yyyy/MM/dd HH:mm:ss": r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}$",
+    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}\z",
+    "yyyyMMdd": r"^\d{8}\z",
+    "yyyyMMddHHmmss": r"^\d{14}\z",
+    "yyyy-MM-dd HH:mm": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z",
+    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z",
+    "yyyy-MM-dd HH:mm:ss.0": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.0\z",
+    "yyyy-MM-dd HH:mm:ss.SSS": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z",
+    "yyyy-MM-dd HH:mm:ss.SSSZ": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4}\z",
+    "yyyy/MM/dd HH:mm:ss": r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\z",
 }
 
 
@@ -54,7 +46,11 @@ def ntz_to_epoch_ms(ntz, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
 
 def format_local(ms, pattern: str = TEXT_PATTERN, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
     """Render epoch milliseconds as text at a fixed UTC offset."""
-    return F.date_format(local_ntz(ms, offset_ms), pattern)
+    shown = F.date_format(local_ntz(ms, offset_ms), pattern.removesuffix("Z").removesuffix(".0"))
+    if pattern.endswith("Z"):
+        hours, minutes = divmod(abs(offset_ms) // 60_000, 60)
+        return F.concat(shown, F.lit(f"{'-' if offset_ms < 0 else '+'}{hours:02}{minutes:02}"))
+    return F.concat(shown, F.lit(".0")) if pattern.endswith(".0") else shown
 
 
 def local_date(ms, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
@@ -64,14 +60,19 @@ def local_date(ms, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
 
 def parse_local(text, pattern: str = TEXT_PATTERN, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
     """Epoch ms of a local text time; null unless the whole text matches ``pattern``
-    and names a real calendar date and time."""
-    return ntz_to_epoch_ms(parse_local_ntz(text, pattern), offset_ms)
+    and names a real calendar date and time.  An offset in the text overrides ``offset_ms``."""
+    value = parse_local_ntz(text, pattern)
+    if pattern.endswith("Z"):
+        t = _col(text)
+        minutes = F.substring(t, -4, 2).try_cast("int") * 60 + F.substring(t, -2, 2).try_cast("int")
+        return ntz_to_epoch_ms(value, 0) - F.when(F.substring(t, -5, 1) == "-", -minutes).otherwise(minutes) * 60_000
+    return ntz_to_epoch_ms(value, offset_ms)
 
 
 def parse_local_ntz(text, pattern: str = TEXT_PATTERN) -> Column:
     """Strictly parse text to a wall-clock ``TIMESTAMP_NTZ`` (null when invalid)."""
     t = _col(text)
-    regex = _PATTERN_REGEX.get(pattern)
+    regex = PATTERNS.get(pattern)
     if regex is None:
         raise ValueError(f"unsupported parse pattern {pattern!r}")
     digits = F.regexp_replace(t, r"[^0-9]", "")
@@ -80,8 +81,9 @@ def parse_local_ntz(text, pattern: str = TEXT_PATTERN) -> Column:
         return F.substring(digits, start, length).cast("int")
 
     if "HH" in pattern:
-        value = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2))
-        if pattern.endswith(".SSS"):
+        value = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
+                                           part(13, 2) if "ss" in pattern else F.lit(0))
+        if ".SSS" in pattern:
             value = F.timestamp_add("MILLISECOND", part(15, 3), value)
     else:
         value = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), F.lit(0), F.lit(0), F.lit(0))

@@ -151,12 +151,12 @@ def threshold_alerts(metrics: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rule_versions(rules: DataFrame) -> DataFrame:
-    """Validity ranges ``[valid_from, valid_to)`` of each rule version per name (epoch ms).
+    """Validity ranges ``[valid_from, valid_to)`` of each rule version per name (epoch µs).
 
     Versions at one time collapse to the greatest id; a version holds until
     the next one of its name.
     """
-    at = rules.withColumn("_from", F.unix_millis("updated_at"))
+    at = rules.withColumn("_from", F.unix_micros("updated_at"))
     one = (at.groupBy("name", "_from")
            .agg(F.max_by(F.struct("id", "measurement", "thresholds"), "id").alias("_r")))
     w = Window.partitionBy("name").orderBy("_from")
@@ -172,8 +172,9 @@ def dynamic_threshold_alerts(metrics: DataFrame, rules: DataFrame) -> DataFrame:
     the (small, broadcast) table of rule validity ranges.
     """
     v = F.broadcast(rule_versions(rules))
-    cond = ((metrics["name"] == v["_rule_name"]) & (metrics["timestamp"] >= v["valid_from"])
-            & (v["valid_to"].isNull() | (metrics["timestamp"] < v["valid_to"])))
+    at = metrics["timestamp"] * 1000
+    cond = ((metrics["name"] == v["_rule_name"]) & (at >= v["valid_from"])
+            & (v["valid_to"].isNull() | (at < v["valid_to"])))
     return _threshold_test(metrics.join(v, cond).drop("_rule_name", "valid_from", "valid_to"))
 
 

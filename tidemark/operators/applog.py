@@ -138,24 +138,23 @@ def split_records(corrected: DataFrame) -> DataFrame:
     """The three outputs of the log split as one tagged table.
 
     ``kind`` is ``start``, ``page`` or ``display``; page fields are null on
-    launch rows, and ``last_page_id``/``during_time`` on display rows.
+    launch rows, and ``last_page_id``/``during_time`` on display rows.  All rows
+    of a record come out of it at once, so the records are read only once.
     """
-    nul_s = F.lit(None).cast("string")
-    nul_l = F.lit(None).cast("bigint")
-    starts = launches(corrected).select(
-        F.lit("start").alias("kind"), "record_id", F.lit(0).alias("display_pos"), "mid", "is_new",
-        "ts", nul_s.alias("page_id"), nul_s.alias("last_page_id"), nul_s.alias("item"),
-        nul_s.alias("item_type"), nul_l.alias("during_time"))
-    page_recs = pages(corrected)
-    page_rows = page_recs.select(
-        F.lit("page").alias("kind"), "record_id", F.lit(0).alias("display_pos"), "mid", "is_new",
-        "ts", "page_id", "last_page_id", "item", "item_type", "during_time")
-    shown = display_rows(page_recs.select("record_id", "mid", "is_new", "ts", "page_id", "displays"))
-    display_out = shown.select(
-        F.lit("display").alias("kind"), "record_id", "display_pos", "mid", "is_new", "ts", "page_id",
-        nul_s.alias("last_page_id"), F.col("display_item").alias("item"),
-        F.col("display_item_type").alias("item_type"), nul_l.alias("during_time"))
-    return starts.unionByName(page_rows).unionByName(display_out)
+    def row(kind: str, **fields):
+        # One type for all kinds, so that the rows of a record fit one array.
+        types = {"display_pos": "int", "during_time": "bigint"}
+        shared = {"kind": F.lit(kind), "record_id": F.col("record_id"), "mid": F.col("mid"),
+                  "is_new": F.col("is_new"), "ts": F.col("ts"), "display_pos": F.lit(0)} | fields
+        return F.struct(*((shared[c] if c in ("record_id", "ts") else shared.get(c, F.lit(None)).cast(
+            types.get(c, "string"))).alias(c) for c in SPLIT_COLUMNS))
+
+    page_fields = {c: F.col(c) for c in PAGE_FIELDS}
+    shown = F.transform("displays", lambda d, i: row(
+        "display", display_pos=i + 1, page_id=F.col("page_id"), item=d["item"], item_type=d["item_type"]))
+    rows = F.when(F.col("has_start"), F.array(row("start"))).otherwise(
+        F.concat(F.array(row("page", **page_fields)), F.coalesce(shown, F.array())))
+    return corrected.select(F.inline(rows))
 
 
 def stage_counts(raw: DataFrame) -> DataFrame:

@@ -89,8 +89,8 @@ def camel_case(name) -> F.Column:
     """``SKU_NAME`` → ``skuName``: lower-case, then capitalize after each underscore."""
     parts = F.split(F.lower(name), "_")
     head = F.element_at(parts, 1)
-    tail = F.aggregate(F.slice(parts, 2, 1_000_000), F.lit(""),
-                       lambda acc, p: F.concat(acc, F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1_000_000)))
+    tail = F.aggregate(F.slice(parts, 2, F.size(parts)), F.lit(""),
+                       lambda acc, p: F.concat(acc, F.upper(F.substring(p, 1, 1)), F.substring(p, F.lit(2), F.length(p))))
     return F.concat(head, tail)
 
 

@@ -69,17 +69,6 @@ def payment_measures(paid: DataFrame) -> DataFrame:
                     _paid_oid=F.col("order_id"))
 
 
-def distinct_count(col: str) -> F.Column:
-    """Exact distinct count as the size of a set built with partial aggregation.
-
-    Several ``count(DISTINCT ...)`` in one aggregate make Spark expand every
-    input row once per distinct column before the shuffle; per-group sets are
-    merged map-side instead, and they stay small (the orders of one SKU or
-    province in one ten-second window).
-    """
-    return F.size(F.collect_set(col)).cast("bigint")
-
-
 PRODUCT_COLUMNS = ["stt", "edt", "sku_id", "sku_name", "sku_price", "spu_id", "spu_name", "tm_id", "tm_name",
                    "category3_id", "category3_name", "display_ct", "click_ct", "favor_ct", "cart_ct",
                    "order_sku_num", "order_amount", "order_ct", "payment_amount", "paid_order_ct",
@@ -89,16 +78,20 @@ PRODUCT_COLUMNS = ["stt", "edt", "sku_id", "sku_name", "sku_price", "spu_id", "s
 def product_summary(measures: DataFrame, dim_rows: DataFrame, size_ms: int = SUMMARY_WINDOW_MS) -> DataFrame:
     """Sum measures per window and SKU, then look up product names.
 
+    Orders are counted in two steps: one row per window, SKU and order id, then
+    a plain count of the ids.  A measure row carries one kind of id at most.
     Aggregating first means the dimension joins see one row per window and
     SKU instead of one per event.
     """
     agg = (measures.withColumn("_w", window_start("ts", size_ms))
+           .groupBy("_w", "sku_id", "_order_oid", "_paid_oid", "_refund_oid")
+           .agg(*[F.sum(m).alias(m) for m in COUNTS + AMOUNTS], F.max("ts").alias("ts"))
            .groupBy("_w", "sku_id")
            .agg(*[F.sum(m).cast("bigint").alias(m) for m in COUNTS],
                 *[F.sum(m).cast(MONEY).alias(m) for m in AMOUNTS],
-                distinct_count("_order_oid").alias("order_ct"),
-                distinct_count("_paid_oid").alias("paid_order_ct"),
-                distinct_count("_refund_oid").alias("refund_order_ct"),
+                F.count("_order_oid").alias("order_ct"),
+                F.count("_paid_oid").alias("paid_order_ct"),
+                F.count("_refund_oid").alias("refund_order_ct"),
                 F.max("ts").alias("ts")))
     return name_products(agg, dim_rows, size_ms)
 
@@ -121,8 +114,10 @@ def province_summary(wide: DataFrame, size_ms: int = SUMMARY_WINDOW_MS) -> DataF
     """Distinct orders and summed order amounts per window and province."""
     w = wide.withColumn("_ms", parse_local("create_time"))
     agg = (w.withColumn("_w", window_start("_ms", size_ms))
+           .groupBy("_w", *PROVINCE_KEYS, "order_id")
+           .agg(F.sum("total_amount").alias("total_amount"), F.max("_ms").alias("_ms"))
            .groupBy("_w", *PROVINCE_KEYS)
            .agg(F.sum("total_amount").cast(MONEY).alias("order_amount"),
-                distinct_count("order_id").alias("order_count"), F.max("_ms").alias("ts")))
+                F.count("order_id").alias("order_count"), F.max("_ms").alias("ts")))
     stt, edt = window_labels("_w", size_ms)
     return agg.select(stt, edt, *PROVINCE_KEYS, "order_amount", "order_count", "ts")

@@ -9,7 +9,7 @@ from tidemark.functions.times import local_date, timestamp_to_ms, window_labels,
 from tidemark.operators import applog, keywords, lateness, visitors
 from tidemark.settings import APP_LOG_TOPIC, SUMMARY_WINDOW_MS
 from tidemark.session import materialize
-from tidemark.sources.tables import read_table, spread
+from tidemark.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _records(spark, base_dir, fields=None):
-    return applog.records(spread(_raw(spark, base_dir)), fields)
+    return applog.records(_raw(spark, base_dir), fields)
 
 
 SEARCH_FIELDS = ["mid", "ts", "last_page_id", "item_type", "item"]
@@ -30,7 +30,7 @@ def _pages(spark, base_dir, fields):
 def decoded_records(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
     """Decoded records written once for jobs that read them in several branches."""
     recs = _records(spark, base_dir, columns)
-    return materialize(recs.select(*columns) if columns else recs, "app-records")
+    return materialize(recs.select(*columns) if columns else recs.drop("line"), "app-records")
 
 
 def app_log_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def app_log_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines that are not records, verbatim."""
-    return applog.quarantine(spread(_raw(spark, base_dir)))
+    return applog.quarantine(_raw(spark, base_dir))
 
 
 def new_visitor_correction(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,9 +73,9 @@ def visitor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-second visitor summary from pages, unique visits and bounces."""
     recs = decoded_records(spark, base_dir, ["record_id", "mid", "ts", "claimed", "vc", "ch", "ar",
                                              "has_start", "last_page_id", "during_time"])
-    corrected = applog.correct_new_visitors(recs)
-    page_recs = applog.pages(corrected).select(
-        "record_id", "mid", "ts", "vc", "ch", "ar", "is_new", "last_page_id", "during_time")
+    # Corrected once: pages, visits and bounces all read the saved rows.
+    page_recs = materialize(applog.pages(applog.correct_new_visitors(recs)).select(
+        "record_id", "mid", "ts", "vc", "ch", "ar", "is_new", "last_page_id", "during_time"), "corrected-pages")
     visits = visitors.daily_unique_visits(page_recs, extra=visitors.DIMS)
     bounced = visitors.bounces(page_recs, keep=visitors.DIMS)
     return visitors.visitor_summary(visitors.visitor_measures(page_recs, visits, bounced))
@@ -139,7 +139,7 @@ def device_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows passing each stage of the log split."""
-    return applog.stage_counts(spread(_raw(spark, base_dir)))
+    return applog.stage_counts(_raw(spark, base_dir))
 
 
 def approx_window_devices(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:

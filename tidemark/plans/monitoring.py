@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import is_blank, mentions
-from tidemark.functions.times import PATTERNS, format_local, window_start
+from tidemark.functions.times import PATTERNS, TEXT_PATTERN, format_local, parse_local, window_start
 from tidemark.operators import alerts, meters
 from tidemark.settings import SUMMARY_WINDOW_MS
 from tidemark.sources.tables import read_table
@@ -80,11 +80,11 @@ def window_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     ts = _metrics(spark, base_dir).select("timestamp").distinct()
     start = window_start("timestamp", SUMMARY_WINDOW_MS)
     return ts.select("timestamp",
-                     format_local("timestamp", PATTERNS["datetime"]).alias("local_time"),
-                     format_local("timestamp", PATTERNS["datetime_ms"]).alias("local_ms"),
-                     format_local(start, PATTERNS["datetime"]).alias("window_stt"),
-                     format_local(start + F.lit(SUMMARY_WINDOW_MS), PATTERNS["datetime"]).alias("window_edt"),
-                     format_local("timestamp", PATTERNS["iso_utc"], offset_ms=0).alias("utc_iso"))
+                     format_local("timestamp", TEXT_PATTERN).alias("local_time"),
+                     format_local("timestamp", "yyyy-MM-dd HH:mm:ss.SSS").alias("local_ms"),
+                     format_local(start, TEXT_PATTERN).alias("window_stt"),
+                     format_local(start + F.lit(SUMMARY_WINDOW_MS), TEXT_PATTERN).alias("window_edt"),
+                     format_local("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", offset_ms=0).alias("utc_iso"))
 
 
 def latest_gauge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,3 +101,11 @@ def cpu_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 def metric_meter_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events per five-second tick and their one-minute weighted rate per host."""
     return meters.meter_rate(_metrics(spark, base_dir))
+
+
+def time_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every metric time in each supported text pattern, and read back from it."""
+    times = read_table(spark, base_dir, "host_metrics").select("timestamp").distinct()
+    shown = [F.struct(F.lit(p).alias("pattern"), format_local("timestamp", p).alias("formatted")) for p in PATTERNS]
+    read = F.coalesce(*(F.when(F.col("pattern") == p, parse_local("formatted", p)) for p in PATTERNS))
+    return times.select("timestamp", F.inline(F.array(*shown))).withColumn("parsed_ms", read)

@@ -98,7 +98,7 @@ def dim_join_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_versions(changes: DataFrame, table: str = "user_info") -> DataFrame:
-    """Versions of each row of a captured table with validity ranges (epoch ms).
+    """Versions of each row of a captured table with validity ranges (epoch µs).
 
     A version starts at its capture time; at one capture time the greatest
     ``change_id`` wins; it holds until the row's next version.
@@ -106,7 +106,7 @@ def user_versions(changes: DataFrame, table: str = "user_info") -> DataFrame:
     op = F.upper(F.col("op"))
     c = (changes.dropDuplicates(["change_id"])
          .filter(F.split_part(F.col("topic"), F.lit("."), F.lit(3)) == table)
-         .select("change_id", op.alias("_op"), timestamp_to_ms("captured_at").alias("valid_from"),
+         .select("change_id", op.alias("_op"), F.unix_micros("captured_at").alias("valid_from"),
                  exact_text_map("after").alias("_after"), exact_text_map("before").alias("_before")))
     keyed = c.withColumn("_id", F.when(F.col("_op") == "DELETE", F.col("_before")["id"])
                          .otherwise(F.col("_after")["id"])).filter(F.col("_id").isNotNull())
@@ -120,10 +120,10 @@ def user_versions(changes: DataFrame, table: str = "user_info") -> DataFrame:
 def dim_join_changing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders with the user's gender as known from the change stream at order time."""
     ords = orders.distinct_by_id(_t(spark, base_dir, "order_info")) \
-        .withColumn("_ms", parse_local("create_time"))
+        .withColumn("_at", parse_local("create_time") * 1000)
     v = user_versions(_t(spark, base_dir, "db_changes"))
-    cond = ((ords["user_id"].cast("string") == v["_id"]) & (ords["_ms"] >= v["valid_from"])
-            & (v["valid_to"].isNull() | (ords["_ms"] < v["valid_to"])))
+    cond = ((ords["user_id"].cast("string") == v["_id"]) & (ords["_at"] >= v["valid_from"])
+            & (v["valid_to"].isNull() | (ords["_at"] < v["valid_to"])))
     out = ords.join(v, cond, "left")
     gender = F.when(F.col("_op") != "DELETE", F.col("_after")["gender"])
     return out.select("id", "user_id", "create_time", gender.alias("user_gender"))

@@ -28,17 +28,3 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A glob lets the file source watch a single-file table as well as a folder of files.
     return reader.parquet(table_path(base_dir, name) + "*")
-
-
-def spread(df: DataFrame, by: str = "record_id", min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread an under-partitioned scan over the cluster's cores by a unique column.
-
-    A table stored as one large row group scans in one task; costly per-row
-    work (JSON parsing) would then run on a single core.  Hashing a unique
-    column needs no sort (unlike a round-robin repartition).  Large tables
-    arrive in many files and are left untouched.
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n, by)
-    return df

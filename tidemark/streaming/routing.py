@@ -65,15 +65,14 @@ def route_batch(batch: DataFrame, batch_id: int, rules: DataFrame, out_dir: str)
 
 
 def start_routing(changes: DataFrame, load_rules: Callable[[], DataFrame], out_dir: str, checkpoint: str,
-                  available_now: bool = True, redelivery_window: str = "1 hour"):
+                  available_now: bool = True):
     """Start routing a stream of raw change records; ``load_rules`` is called per batch.
 
-    A record delivered again within ``redelivery_window`` of its capture time
-    (same ``change_id``) is dropped by streaming deduplication, so each change
-    is routed once even when its copies land in different micro-batches.
+    Each change is routed once, however late it or its copies (same
+    ``change_id``) arrive.  So the stream remembers all ids it has seen; use the
+    RocksDB state store, which keeps them on disk.
     """
-    unique = (changes.withWatermark("captured_at", redelivery_window)
-              .dropDuplicatesWithinWatermark(["change_id"]))
+    unique = changes.dropDuplicates(["change_id"])
     w = (unique.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: route_batch(df, bid, load_rules(), out_dir)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
