@@ -8,15 +8,15 @@ from math import log2
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.language_id import code_length, context_tree, identify_languages, learn_languages
+from tidemark.llm.language_id import LanguageCoder, context_tree, identify_languages, learn_languages
 
 
 def test_code_length():
-    tree = context_tree({b"ab": 1}, order=1)
+    coder = LanguageCoder([context_tree({b"ab": 1}, order=1)], order=1)
     # "a" after a space: once of 2 with the escape; "b" after "a" and the space after "b" alike.
-    assert code_length(b"ab", tree, 1) == pytest.approx(3)
+    assert coder.bits([b"ab"])[0] == pytest.approx(3)
     # "c" was never seen: escapes after the space and after nothing, then any byte; then the space after nothing.
-    assert code_length(b"c", tree, 1) == pytest.approx(1 + log2(6 / 3) + 8 + log2(6 / 1))
+    assert coder.bits([b"c"])[0] == pytest.approx(1 + log2(6 / 3) + 8 + log2(6 / 1))
 
 
 def test_held_out_texts(spark, data_dir):

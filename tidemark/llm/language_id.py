@@ -41,20 +41,44 @@ def context_tree(counts: dict[bytes, int], order: int = ORDER) -> dict[bytes, di
     return tree
 
 
-def code_length(word: bytes, tree: dict[bytes, dict], order: int = ORDER) -> float:
-    """Bits that a word and the space behind it cost with a tree."""
-    text, bits = b" " + word + b" ", 0.0
-    for i in range(1, len(text)):
-        for start in range(max(0, i - order), i + 1):
-            after = tree.get(text[start:i])
-            if after is not None:
-                if (cost := after.get(text[i])) is not None:
-                    bits += cost
-                    break
-                bits += after[None]
-        else:
-            bits += 8  # any byte at all
-    return bits
+def byte_bits(run: bytes, tree: dict[bytes, dict]) -> float:
+    """Bits of the last byte of a run after the ones before it."""
+    byte, bits = run[-1], 0.0
+    for start in range(len(run)):
+        after = tree.get(run[start:-1])
+        if after is not None:
+            if (cost := after.get(byte)) is not None:
+                return bits + cost
+            bits += after[None]
+    return bits + 8  # any byte at all
+
+
+class LanguageCoder:
+    """Code lengths in all languages at once.
+
+    What a byte costs depends on the few bytes before it only, so each such
+    run is looked up in the trees once, and each word is added up once.  A
+    worker keeps what it has learned from one task to the next.
+    """
+
+    def __init__(self, trees: list[dict[bytes, dict]], order: int = ORDER):
+        self.trees, self.order = trees, order
+        self.runs = Memo(self._run_bits)
+        self.words = Memo(self._word_bits)
+
+    def __reduce__(self):
+        return LanguageCoder, (self.trees, self.order)
+
+    def _run_bits(self, run: bytes) -> tuple[float, ...]:
+        return tuple(byte_bits(run, tree) for tree in self.trees)
+
+    def _word_bits(self, word: bytes) -> tuple[float, ...]:
+        text, runs, order = b" " + word + b" ", self.runs, self.order
+        return tuple(map(sum, zip(*[runs[text[max(0, i - order):i + 1]] for i in range(1, len(text))])))
+
+    def bits(self, text: list[bytes]) -> np.ndarray:
+        """Bits of a whole text in each language."""
+        return np.array([self.words[word] for word in text]).sum(axis=0)
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 400, words_per_text: int = 5000,
@@ -85,40 +109,24 @@ def identify_languages(docs: DataFrame, languages: dict[str, dict], key: str = "
     without a letter are ``und`` with score 0.  Repeated rows come back as
     often; other columns are ignored.
     """
-    names = [*languages, UNDETERMINED]
-    trees = docs.sparkSession.sparkContext.broadcast(list(languages.values()))
+    names = list(languages)
+    coder = docs.sparkSession.sparkContext.broadcast(LanguageCoder(list(languages.values())))
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs: list[list[float]] = []
-
-        def place(word: bytes) -> int:
-            costs.append([code_length(word, tree) for tree in trees.value])
-            return len(costs) - 1
-
-        places = Memo(place, 300_000)
         for batch in chunks(batches):
-            if len(costs) > 600_000:  # forgotten words leave their costs behind
-                places.clear()
-                costs.clear()
             best, scores = [], []
-            rows = []
             for text in batch.column("text").to_pylist():
-                known = languages_known and text and LETTER.search(text)
-                rows.append([places[w] for w in words(text.lower())] if known else None)
-            table = np.array(costs or [[0.0]])
-            for row in rows:
-                if not row:
+                if not (languages and text and LETTER.search(text)):
                     best.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                bits = table[row].sum(axis=0)
+                bits = coder.value.bits(words(text.lower()))
                 lead = (bits - bits.min()) / 8  # neighbouring bytes tell much the same
                 best.append(names[int(bits.argmin())])
                 scores.append(float(1 / np.exp2(-np.minimum(lead, 1000)).sum()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best), pa.array(scores)],
                                              names=["key", "text", "lang_pred", "score"])
 
-    languages_known = bool(languages)
     rows = docs.select(docs[key].alias("key"), "text")
     return rows.mapInArrow(identified, f"key {rows.schema['key'].dataType.simpleString()}, text string, "
                                        "lang_pred string, score double").withColumnRenamed("key", key)
