@@ -99,11 +99,13 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str], levels: int = 3)
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of phrases that two texts have in common, 0 to 1, estimated from their fingerprints."""
-    def pairs(use) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), F.lit(2 * BINS), F.lit(2)), F.lit(0), lambda n, i: n + F.when(
-            use(F.substring(a, i, F.lit(2)), F.substring(b, i, F.lit(2))), 1).otherwise(0))
-
-    equal = pairs(lambda x, y: (x == y) & (x != "00"))
-    either = pairs(lambda x, y: (x != "00") | (y != "00"))
+    def counted(n: Column, pair: Column) -> Column:
+        """Adds 1 for a filled bin and ``2 * BINS`` for one that agrees."""
+        return n + F.when(pair["x"] == pair["y"], F.when(pair["x"] == 0, 0).otherwise(2 * BINS + 1)).otherwise(1)
+
+    # Latin-1 reads each byte of a fingerprint as one character.
+    codes = lambda c: F.transform(F.split(F.decode(F.unhex(c), "ISO-8859-1"), ""), F.ascii)
+    total = F.aggregate(F.arrays_zip(codes(a).alias("x"), codes(b).alias("y")), F.lit(0), counted)
+    equal, filled = F.floor(total / (2 * BINS)), total % (2 * BINS)
     # From the share of the union to the share of both texts' phrases.
-    return F.when(a == b, 1.0).otherwise(2.0 * equal / (equal + either))
+    return F.when(a == b, 1.0).otherwise(2.0 * equal / (equal + filled))
