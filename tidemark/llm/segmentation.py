@@ -33,8 +33,10 @@ class Pieces:
         model = SentencePieceProcessor(model_file=path)
         n = model.get_piece_size()
         plain = [i for i in range(n) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+        plain_pieces = list(map(model.id_to_piece, plain))
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.scores = {model.id_to_piece(i): -model.get_score(i) for i in plain}
+        self.neighbours = {piece[i:i + 2] for piece in plain_pieces for i in range(len(piece) - 1)}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(n) if model.is_byte(i)}
         self.text = [b""] * n
         for piece, i in self.ids.items():
@@ -42,25 +44,31 @@ class Pieces:
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
 
+    def parts(self, unit: str) -> list[str]:
+        """``unit`` cut between characters that no piece has side by side, so that no merge can join them."""
+        marked, joined = unit.replace(" ", SPACE_MARK), self.neighbours
+        cuts = [0, *(i for i in range(1, len(unit)) if marked[i - 1:i + 1] not in joined), len(unit)]
+        return [unit[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def merge(self, unit: str, dropout: float, seed: int) -> list[int]:
-        """Ids of one unit.  A candidate merge is named by the characters it spans."""
+        """Ids of one part.  A candidate merge is named by the characters it spans."""
         # A mark in the text itself is written in bytes, or it would come back as a space.
         symbols = ["" if c == SPACE_MARK else SPACE_MARK if c == " " else c for c in unit]
-        raw = {i: c for i, c in enumerate(unit) if symbols[i] not in self.ids}
+        raw = {i: unit[i] for i, s in enumerate(symbols) if s not in self.ids}
         end = list(range(1, len(unit) + 1))  # of the symbol that starts here
         begin = list(range(len(unit)))  # of the symbol that ends just behind here
         key = xxhash.xxh64_intdigest(unit.encode("utf-8", "surrogatepass"), seed)
         limit = int(dropout * (1 << 32))
-        scores, agenda = self.scores, []
+        scores = self.scores
 
         def candidate(left: int, right: int) -> tuple | None:
             piece = symbols[left] + symbols[right]
             score = scores.get(piece)
-            if score is None or left in raw or right in raw:
+            if score is None or raw and (left in raw or right in raw):
                 return None
             stop = end[right]
-            drawn = (key ^ (left * 0x9E3779B97F4A7C15 + stop * 0xC2B2AE3D27D4EB4F)) * 0xD6E8FEB86659FD93
-            return None if (drawn >> 31 & 0xFFFFFFFF) < limit else (score, left, right, stop, piece)
+            drawn = (key ^ (left * 0x9E3779B1 + stop * 0x85EBCA77)) * 0xC2B2AE3D
+            return None if (drawn >> 30 & 0xFFFFFFFF) < limit else (score, left, right, stop, piece)
 
         agenda = [c for i in range(len(unit) - 1) if (c := candidate(i, i + 1))]
         heapify(agenda)
@@ -91,7 +99,8 @@ def _pieces(path: str) -> Pieces:
 @lru_cache(maxsize=16)
 def _units(path: str, dropout: float, seed: int) -> Memo:
     pieces = _pieces(path)
-    return Memo(lambda unit: np.array(pieces.merge(unit, dropout, seed), "<i4").tobytes(), 150_000)
+    merged = Memo(lambda part: np.array(pieces.merge(part, dropout, seed), "<i4").tobytes())
+    return Memo(lambda unit: b"".join([merged[part] for part in pieces.parts(unit)]), 200_000)
 
 
 def encode_text(text: str | None, path: str, dropout: float = 0.1, seed: int = 0) -> np.ndarray:
