@@ -139,8 +139,8 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spell = _pieces(path).text.__getitem__
         for batch in batches:
-            decoded = [b"".join(map(spell, ids or ()))[1:].decode("utf-8", "surrogatepass")
-                       for ids in (row.as_py() for row in batch.column("ids"))]
+            lists = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch.column("ids"))
+            decoded = [b"".join(map(spell, ids))[1:].decode("utf-8", "surrogatepass") for ids in lists]
             yield batch.append_column("decoded", pa.array(decoded, pa.string()))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
