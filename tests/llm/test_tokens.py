@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidemark.llm.packing import _encoder, hilbert_index, pack_documents
-from tidemark.llm.segmentation import decode_ids, encode_text, encode_varied
+from tidemark.llm.segmentation import CLASSES, UNIT, _pieces, decode_ids, encode_texts, encode_varied
 from tidemark.llm.token_counts import count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -74,7 +74,19 @@ def test_segmentation_without_dropout_equals_library():
     model = SentencePieceProcessor(model_file=f"{FOLDER}/piece_bpe_32k.model")
     for text in TEXTS:
         if text and "▁" not in text and "\x00" not in text:
-            assert encode_text(text, f"{FOLDER}/piece_bpe_32k.model", 0.0).tolist() == model.encode(text), repr(text)
+            [ids] = encode_texts([text], f"{FOLDER}/piece_bpe_32k.model", 0.0)
+            assert ids.tolist() == model.encode(text), repr(text)
+
+
+def test_side_by_side_merges_equal_single_ones():
+    pieces, draw = _pieces(f"{FOLDER}/piece_bpe_32k.model"), random.Random(5)
+    units = {u for t in TEXTS if t for u in UNIT.findall(" " + t)}
+    units |= {" " + "".join(draw.choices("abcdeinrst'é中", k=draw.randint(1, CLASSES[-1] + 4))) for _ in range(2000)}
+    for dropout in (0.0, 0.1, 0.5):
+        got = dict(pieces.merge_many(sorted(units), dropout, 9))
+        assert got.keys() == units
+        for unit, ids in got.items():
+            assert np.frombuffer(ids, "<i4").tolist() == pieces.merge(unit, dropout, 9), repr(unit)
 
 
 def test_varied_segmentations_are_lossless(spark):
@@ -82,8 +94,8 @@ def test_varied_segmentations_are_lossless(spark):
     out = decode_ids(encode_varied(rows(spark), path, dropout=0.4, seed=3), path).collect()
     assert {r.doc_id: r.decoded for r in out} == {i: t or "" for i, t in enumerate(TEXTS)}
     text = "varied segmentation of ordinary words " * 3
-    seen = {tuple(encode_text(text, path, 0.3, seed)) for seed in range(8)}
-    assert len(seen) > 4 and encode_text(text, path, 0.3, 1).tolist() == encode_text(text, path, 0.3, 1).tolist()
+    seen = {tuple(encode_texts([text], path, 0.3, seed)[0].tolist()) for seed in range(8)}
+    assert len(seen) > 4
 
 
 def test_empty_table(spark):

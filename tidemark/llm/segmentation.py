@@ -9,6 +9,8 @@ of them decode to the same text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -19,11 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.batches import Memo, chunks
+from tidemark.llm.batches import chunks
 
 SPACE_MARK = "▁"
 #: Merges never join a word to a space behind it, so these units are independent.
 UNIT = re.compile(r" *[^ ]+| +")
+#: Units up to the last length are merged side by side, in classes of similar length and so many at once.
+CLASSES, ROWS = (6, 8, 10, 12, 16, 32), 4096
+REMEMBERED = 400_000
 
 
 class Pieces:
@@ -33,31 +38,37 @@ class Pieces:
         model = SentencePieceProcessor(model_file=path)
         n = model.get_piece_size()
         plain = [i for i in range(n) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        plain_pieces = list(map(model.id_to_piece, plain))
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.scores = {model.id_to_piece(i): -model.get_score(i) for i in plain}
-        self.neighbours = {piece[i:i + 2] for piece in plain_pieces for i in range(len(piece) - 1)}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(n) if model.is_byte(i)}
         self.text = [b""] * n
         for piece, i in self.ids.items():
             self.text[i] = piece.replace(SPACE_MARK, " ").encode("utf-8")
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
-
-    def parts(self, unit: str) -> list[str]:
-        """``unit`` cut between characters that no piece has side by side, so that no merge can join them."""
-        marked, joined = unit.replace(" ", SPACE_MARK), self.neighbours
-        cuts = [0, *(i for i in range(1, len(unit)) if marked[i - 1:i + 1] not in joined), len(unit)]
-        return [unit[a:b] for a, b in zip(cuts, cuts[1:])]
+        # Every merge as ``left id * size + right id``, sorted, with its result; a last row stands for "none".
+        # The id n stands for all characters that the model doesn't have; they are written in bytes.
+        self.unknown, self.size = n, n + 1
+        merges = sorted((self.ids[piece[:i]] * self.size + self.ids[piece[i:]], whole, self.scores[piece])
+                        for piece, whole in self.ids.items() for i in range(1, len(piece))
+                        if piece[:i] in self.ids and piece[i:] in self.ids)
+        pairs, results, scores = zip(*merges, (self.size ** 2, 0, np.inf))
+        self.pairs = np.array(pairs, np.int64)
+        self.results, self.costs = np.array(results, np.int32), np.array(scores, np.float32)
+        self.letters = np.full(0x110000, n, np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = i
+        # A mark in the text itself is written in bytes, or it would come back as a space.
+        self.letters[ord(" ")], self.letters[ord(SPACE_MARK)] = self.letters[ord(SPACE_MARK)], n
 
     def merge(self, unit: str, dropout: float, seed: int) -> list[int]:
-        """Ids of one part.  A candidate merge is named by the characters it spans."""
-        # A mark in the text itself is written in bytes, or it would come back as a space.
+        """Ids of one unit.  A candidate merge is named by the characters it spans."""
         symbols = ["" if c == SPACE_MARK else SPACE_MARK if c == " " else c for c in unit]
         raw = {i: unit[i] for i, s in enumerate(symbols) if s not in self.ids}
         end = list(range(1, len(unit) + 1))  # of the symbol that starts here
         begin = list(range(len(unit)))  # of the symbol that ends just behind here
-        key = xxhash.xxh64_intdigest(unit.encode("utf-8", "surrogatepass"), seed)
+        key = _unit_key(unit, seed)
         limit = int(dropout * (1 << 32))
         scores = self.scores
 
@@ -90,6 +101,86 @@ class Pieces:
             at = end[at]
         return out
 
+    def merge_many(self, units: list[str], dropout: float, seed: int) -> Iterator[tuple[str, bytes]]:
+        """Units with their ids as ``merge`` gives them, little-endian 32-bit.
+
+        The agenda of each unit is one row of a table; every step takes the
+        best candidate of all rows at once.  Long units are merged one by one.
+        """
+        classes = defaultdict(list)
+        for unit in units:
+            classes[bisect_left(CLASSES, len(unit))].append(unit)
+        for unit in classes.pop(len(CLASSES), ()):
+            yield unit, np.array(self.merge(unit, dropout, seed), "<i4").tobytes()
+        for i, members in classes.items():
+            for at in range(0, len(members), ROWS):
+                yield from self._merge_class(members[at:at + ROWS], CLASSES[i], dropout, seed)
+
+    def _merge_class(self, units: list[str], width: int, dropout: float, seed: int) -> Iterator[tuple[str, bytes]]:
+        text = "".join([u.ljust(width) for u in units]).encode("utf-32-le", "surrogatepass")
+        symbols = self.letters[np.frombuffer(text, "<u4").reshape(-1, width)]
+        length = np.array([len(u) for u in units])
+        keys = np.array([_unit_key(u, seed) for u in units], np.uint64)
+        merged, left = self._merge_rows(symbols, length, keys, int(dropout * (1 << 32)))
+        ids, ends = merged.astype("<i4").tobytes(), (4 * (np.arange(len(units)) * width + left)).tolist()
+        found = [ids[i:end] for i, end in zip(range(0, len(ids), 4 * width), ends)]
+        for i in np.flatnonzero((merged == self.unknown).any(axis=1)):
+            found[i] = self._in_bytes(units[i], merged[i, :left[i]].tolist())
+        return zip(units, found)
+
+    def _in_bytes(self, unit: str, ids: list[int]) -> bytes:
+        """``ids`` with each unknown character in bytes, as ids."""
+        raw = (c.encode("utf-8", "surrogatepass") for c in unit if self.letters[ord(c)] == self.unknown)
+        spelled = [[self.bytes[b] for b in next(raw)] if i == self.unknown else [i] for i in ids]
+        return np.array([i for part in spelled for i in part], "<i4").tobytes()
+
+    def _merge_rows(self, symbols: np.ndarray, length: np.ndarray, keys: np.ndarray,
+                    limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of every row after all merges, and how many they are."""
+        rows, width = symbols.shape
+        out, left = symbols.copy(), length.copy()
+        column = np.arange(width)
+        start = np.tile(np.arange(width + 1), (rows, 1))  # of each symbol, and the end of the last one
+        which = np.arange(rows)
+
+        def candidates(row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Cost and result of joining the symbols ``at`` and ``at + 1``; infinite if they can't be."""
+            pair = symbols[row, at].astype(np.int64) * self.size + symbols[row, at + 1]
+            found = np.searchsorted(self.pairs, pair)
+            span = start[row, at] * 0x9E3779B1 + start[row, at + 2] * 0x85EBCA77
+            drawn = (keys[which[row]] ^ span.astype(np.uint64)) * np.uint64(0xC2B2AE3D)
+            skipped = (drawn >> np.uint64(30) & np.uint64(0xFFFFFFFF)) < np.uint64(limit)
+            no = (self.pairs[found] != pair) | (at + 1 >= left[which[row]]) | skipped
+            return np.where(no, np.inf, self.costs[found]), self.results[found]
+
+        costs, results = np.full((rows, width), np.inf, np.float32), np.zeros((rows, width), np.int32)
+        row, at = np.nonzero(column[1:] < length[:, None])
+        costs[row, at], results[row, at] = candidates(row, at)
+        while len(which):
+            best = costs.argmin(axis=1)
+            go = np.isfinite(costs[np.arange(len(which)), best])
+            out[which[~go]] = symbols[~go]
+            which, best = which[go], best[go]
+            row = np.arange(len(which))
+            # The two symbols become one, and all behind them move up.
+            take = column + (column > best[:, None])
+            joined = results[go][row, best]
+            start = np.take_along_axis(start[go], np.column_stack([take, np.full(len(row), width)]), 1)
+            take = np.minimum(take, width - 1)
+            symbols, costs, results = (np.take_along_axis(a[go], take, 1) for a in (symbols, costs, results))
+            symbols[row, best] = joined
+            left[which] -= 1
+            costs[:, -1] = np.inf
+            for near in (best - 1, best):
+                inside = np.flatnonzero((near >= 0) & (near < width - 1))
+                at = near[inside]
+                costs[inside, at], results[inside, at] = candidates(inside, at)
+        return out, left
+
+
+def _unit_key(unit: str, seed: int) -> int:
+    return xxhash.xxh64_intdigest(unit.encode("utf-8", "surrogatepass"), seed)
+
 
 @lru_cache(maxsize=2)
 def _pieces(path: str) -> Pieces:
@@ -97,17 +188,20 @@ def _pieces(path: str) -> Pieces:
 
 
 @lru_cache(maxsize=16)
-def _units(path: str, dropout: float, seed: int) -> Memo:
-    pieces = _pieces(path)
-    merged = Memo(lambda part: np.array(pieces.merge(part, dropout, seed), "<i4").tobytes())
-    return Memo(lambda unit: b"".join([merged[part] for part in pieces.parts(unit)]), 200_000)
+def _known_units(path: str, dropout: float, seed: int) -> dict[str, bytes]:
+    """Ids of the units that this worker has met."""
+    return {}
 
 
-def encode_text(text: str | None, path: str, dropout: float = 0.1, seed: int = 0) -> np.ndarray:
-    """Ids of one text; without dropout those that the model's own library gives."""
-    if not text:
-        return np.zeros(0, np.int32)
-    return np.frombuffer(b"".join(map(_units(path, dropout, seed).__getitem__, UNIT.findall(" " + text))), "<i4")
+def encode_texts(texts: list[str | None], path: str, dropout: float = 0.1, seed: int = 0) -> list[np.ndarray]:
+    """Ids of each text; without dropout those that the model's own library gives."""
+    known = _known_units(path, dropout, seed)
+    if len(known) > REMEMBERED:
+        known.clear()
+    units = [UNIT.findall(" " + text) if text else [] for text in texts]
+    new = list(set().union(*units) - known.keys())
+    known.update(_pieces(path).merge_many(new, dropout, seed))
+    return [np.frombuffer(b"".join(map(known.__getitem__, u)), "<i4") for u in units]
 
 
 def encode_varied(docs: DataFrame, path: str, dropout: float = 0.1, seed: int = 0, variants: int = 2,
@@ -123,8 +217,12 @@ def encode_varied(docs: DataFrame, path: str, dropout: float = 0.1, seed: int =
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             texts = batch.column("text").to_pylist()
-            ids = [encode_text(t, path, dropout, seed * variants + xxhash.xxh64_intdigest(
-                (t or "").encode("utf-8", "surrogatepass"), seed) % variants) for t in texts]
+            variant = np.array([_unit_key(t or "", seed) % variants for t in texts])
+            ids = [None] * len(texts)
+            for v in range(variants):
+                chosen = np.flatnonzero(variant == v)
+                for i, found in zip(chosen, encode_texts([texts[i] for i in chosen], path, dropout, seed * variants + v)):
+                    ids[i] = found
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["key", "text", "ids"])
