@@ -28,7 +28,7 @@ SPACE_MARK = "▁"
 UNIT = re.compile(r" *[^ ]+| +")
 #: Units up to the last length are merged side by side, in classes of similar length and so many at once.
 CLASSES, ROWS = (6, 8, 10, 12, 16, 32), 4096
-REMEMBERED = 400_000
+REMEMBERED = 80_000
 
 
 class Pieces:
@@ -41,11 +41,6 @@ class Pieces:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.scores = {model.id_to_piece(i): -model.get_score(i) for i in plain}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(n) if model.is_byte(i)}
-        self.text = [b""] * n
-        for piece, i in self.ids.items():
-            self.text[i] = piece.replace(SPACE_MARK, " ").encode("utf-8")
-        for value, i in self.bytes.items():
-            self.text[i] = bytes([value])
         # Every merge as ``left id * size + right id``, sorted, with its result; a last row stands for "none".
         # The id n stands for all characters that the model doesn't have; they are written in bytes.
         self.unknown, self.size = n, n + 1
@@ -187,6 +182,14 @@ def _pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
+@lru_cache(maxsize=2)
+def _spelling(path: str) -> list[bytes]:
+    """What each piece writes."""
+    model = SentencePieceProcessor(model_file=path)
+    return [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(SPACE_MARK, " ").encode("utf-8")
+            for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
+
+
 @lru_cache(maxsize=16)
 def _known_units(path: str, dropout: float, seed: int) -> dict[str, bytes]:
     """Ids of the units that this worker has met."""
@@ -196,11 +199,12 @@ def _known_units(path: str, dropout: float, seed: int) -> dict[str, bytes]:
 def encode_texts(texts: list[str | None], path: str, dropout: float = 0.1, seed: int = 0) -> list[np.ndarray]:
     """Ids of each text; without dropout those that the model's own library gives."""
     known = _known_units(path, dropout, seed)
-    if len(known) > REMEMBERED:
-        known.clear()
     units = [UNIT.findall(" " + text) if text else [] for text in texts]
-    new = list(set().union(*units) - known.keys())
-    known.update(_pieces(path).merge_many(new, dropout, seed))
+    used = set().union(*units)
+    if len(known) > REMEMBERED:  # the words in use again are the frequent ones
+        for unit in known.keys() - used:
+            del known[unit]
+    known.update(_pieces(path).merge_many(list(used - known.keys()), dropout, seed))
     return [np.frombuffer(b"".join(map(known.__getitem__, u)), "<i4") for u in units]
 
 
@@ -235,7 +239,7 @@ def encode_varied(docs: DataFrame, path: str, dropout: float = 0.1, seed: int =
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     """``encoded`` with the text that its ``ids`` spell as ``decoded``; empty for no ids."""
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = _pieces(path).text.__getitem__
+        spell = _spelling(path).__getitem__
         for batch in batches:
             lists = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch.column("ids"))
             decoded = [b"".join(map(spell, ids))[1:].decode("utf-8", "surrogatepass") for ids in lists]
