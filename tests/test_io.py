@@ -53,6 +53,23 @@ def test_versions_publish_and_read(spark, tmp_path):
     versions.publish_version(spark.createDataFrame([("1",), ("2",)], "id string"), base, 3, "id", 2)
     assert versions.current_version(spark, base) == 3
     assert versions.read_version(spark, base).count() == 2
+    # A version without its mark was never finished: readers pass over it and a retry replaces it.
+    unfinished = spark.createDataFrame([("9",)], "id string")
+    unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{base}/version=4")
+    assert versions.current_version(spark, base) == 3
+    versions.publish_version(spark.createDataFrame([("5",)], "id string"), base, 4)
+    assert [r.id for r in versions.read_version(spark, base).collect()] == ["5"]
+
+
+def test_store_starts_with_existing_rows(spark, tmp_path):
+    out = str(tmp_path / "route")
+    rows = spark.createDataFrame([("DIM_U", "1", {"G": "F", "N": "a"}), ("DIM_U", "2", {"G": "M"})],
+                                 routing.STORE_SCHEMA)
+    routing.seed_store(rows, out)
+    updates = spark.createDataFrame([("dim_u", "1", {"g": "M"})], "sink_table string, id string, attrs map<string,string>")
+    routing.refresh_store_buckets(spark, updates, f"{out}/dimensions", 0)
+    routing.seed_store(rows, out)  # a restart
+    assert {r.id: r.attrs for r in routing.read_store(spark, out).collect()} == {"1": {"G": "M", "N": "a"}, "2": {"G": "M"}}
 
 
 def test_live_routing_matches_batch_and_replays(spark, data_dir, tmp_path):

@@ -62,8 +62,17 @@ def test_split_restart_and_retry(spark, tmp_path):
     run()  # nothing new: a restart must not repeat rows
     rows = split.read_split(spark, out).collect()
     assert sorted((r.record_id, r.is_new) for r in rows) == [(1, "1"), (3, "0")]
-    # Replaying a batch id replaces that batch's rows instead of adding to them.
+    # A job that follows the page output gets each row once, also when a finished batch is retried.
+    follow = str(tmp_path / "followed")
+
+    def follow_pages():
+        pages = jobs._page_stream(spark, out).select("record_id")
+        jobs._run(jobs._to_folder(pages, follow, f"{follow}-state"))
+        return sorted(r.record_id for r in spark.read.parquet(follow).collect())
+
+    assert follow_pages() == [1, 3]
     split.split_batch(first, 0, out)
+    assert follow_pages() == [1, 3]
     assert split.read_split(spark, out).count() == 2
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
     counters = spark.read.parquet(f"{out}/counters").groupBy("stage").sum("row_count").collect()

@@ -1,8 +1,9 @@
-"""Versioned tables: a new version per batch, published only when complete.
+"""Folders that are written once: versions of a table and the outputs of micro-batches.
 
-Each version is written to ``<base>/version=<n>``; the Parquet committer
-moves files into place only when the write job commits, so a reader that
-picks the greatest committed version never sees a half-written one.
+Spark marks a folder with ``_SUCCESS`` when its write job has committed.
+Readers of versions trust marked folders only, and a retried batch leaves a
+marked folder as it is, so jobs that follow it get no row twice.  Only a driver
+lost while finished files are moved into place can leave files to be read again.
 """
 
 from __future__ import annotations
@@ -11,9 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern; none if the folder does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or ()]
+
+
+def _write_once(df: DataFrame, folder: str, *partition_by: str) -> None:
+    if not _matching(df.sparkSession, f"{folder}/_SUCCESS"):
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+
+
+def publish_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Write the rows of one micro-batch; a retry of a finished one changes nothing."""
+    _write_once(df, f"{path}/batch_id={batch_id}", *partition_by)
+
+
 def publish_version(df: DataFrame, base: str, version: int, bucket_by: str | None = None,
                     buckets: int = 0) -> None:
-    """Write ``df`` as version ``version`` (overwriting a failed earlier try of it).
+    """Write ``df`` as version ``version``, unless that is complete already.
 
     With ``bucket_by`` the rows are hash-partitioned and sorted by the key
     into ``buckets`` files, so lookups and merges touch one bucket per key.
@@ -21,16 +39,18 @@ def publish_version(df: DataFrame, base: str, version: int, bucket_by: str | Non
     out = df
     if bucket_by and buckets:
         out = df.repartition(buckets, bucket_by).sortWithinPartitions(bucket_by)
-    out.write.mode("overwrite").parquet(f"{base}/version={version}")
+    _write_once(out, f"{base}/version={version}")
+
+
+def complete_versions(spark: SparkSession, base: str, before: int | None = None) -> list[int]:
+    """Numbers of the complete versions (below ``before``), in order."""
+    numbers = (int(path.split("/")[-2].split("=")[1]) for path in _matching(spark, f"{base}/version=*/_SUCCESS"))
+    return sorted(n for n in numbers if before is None or n < before)
 
 
 def current_version(spark: SparkSession, base: str) -> int | None:
-    """The greatest published version number (partition discovery only)."""
-    try:
-        row = spark.read.parquet(base).select(F.max("version")).first()
-    except Exception:  # nothing published yet
-        return None
-    return row[0]
+    """The greatest complete version number."""
+    return max(complete_versions(spark, base), default=None)
 
 
 def read_version(spark: SparkSession, base: str, version: int | None = None) -> DataFrame | None:
@@ -46,32 +66,17 @@ def bucket_of(key_cols, buckets: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
 
 
-def _latest_per_bucket(spark: SparkSession, base: str, before: int | None) -> dict[int, int]:
-    try:
-        parts = spark.read.parquet(base).select("version", "bucket").distinct()
-    except Exception:  # nothing published yet
-        return {}
-    if before is not None:
-        parts = parts.filter(F.col("version") < before)
-    latest = parts.groupBy("bucket").agg(F.max("version").alias("version"))
-    return {r.bucket: r.version for r in latest.collect()}  # at most one row per bucket
-
-
 def read_buckets(spark: SparkSession, base: str, buckets=None, before: int | None = None) -> DataFrame | None:
-    """Current rows of a bucketed store: per bucket its latest version (below ``before``).
+    """Current rows of a bucketed store: per bucket its latest complete version (below ``before``).
 
-    Only the chosen buckets' folders are read (partition pruning).
+    Only the folders of the chosen buckets are read.
     """
-    latest = _latest_per_bucket(spark, base, before)
-    if buckets is not None:
-        latest = {b: v for b, v in latest.items() if b in set(buckets)}
-    if not latest:
-        return None
-    cond = None
-    for b, v in latest.items():
-        c = (F.col("bucket") == b) & (F.col("version") == v)
-        cond = c if cond is None else cond | c
-    return spark.read.parquet(base).filter(cond).drop("version")
+    latest = {}
+    for version in complete_versions(spark, base, before):
+        for path in _matching(spark, f"{base}/version={version}/bucket=*"):
+            latest[int(path.rsplit("=", 1)[1])] = path
+    paths = [path for bucket, path in latest.items() if buckets is None or bucket in set(buckets)]
+    return spark.read.option("basePath", base).parquet(*paths).drop("version") if paths else None
 
 
 def publish_buckets(df: DataFrame, base: str, version: int) -> None:
@@ -79,4 +84,4 @@ def publish_buckets(df: DataFrame, base: str, version: int) -> None:
 
     Untouched buckets keep their earlier versions and are not rewritten.
     """
-    df.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/version={version}")
+    _write_once(df, f"{base}/version={version}", "bucket")

@@ -186,9 +186,7 @@ def _order_wide_to(spark: SparkSession, base_dir: str, folder: str) -> str:
             "province_3166_2_code": "ISO_3166_2"})
         j = orders.enrich_products(dimensions.lookup(j, provinces, "province_id"), dims)
         wide = j.withColumn("split_feight_fee", F.lit(None).cast(orders.MONEY)).select(*orders.WIDE_COLUMNS)
-        (orders.encode_json(wide).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        versions.publish_batch(orders.encode_json(wide), path, batch_id)
 
     q = (joined.writeStream.foreachBatch(enrich).option("checkpointLocation", f"{folder}/ckpt")
          .trigger(availableNow=True).start())
@@ -213,8 +211,12 @@ def outage_alert_stream(spark: SparkSession, base_dir: str, every: str | None =
 
 
 def routed_fact_topics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live routing of captured changes; returns the fact changes delivered per topic."""
+    """Live routing of captured changes; returns the fact changes delivered per topic.
+
+    Dimension changes update a store that starts with the present dimension rows.
+    """
     folder = run_folder(spark, "cdc-routing")
+    routing.seed_store(read_table(spark, base_dir, "dim_rows"), f"{folder}/out")
     q = routing.start_routing(stream_table(spark, base_dir, "db_changes"),
                               lambda: read_table(spark, base_dir, "table_routes"),
                               f"{folder}/out", f"{folder}/ckpt")
@@ -228,25 +230,17 @@ def poll_rules(spark: SparkSession, polled: DataFrame, snapshot_base: str, batch
     An empty or partial poll removes nothing; the merged set is published as
     version ``batch_id`` so that a retried batch sees the same rules.
     """
-    prior = None
-    try:
-        last = (spark.read.parquet(snapshot_base).filter(F.col("version") < batch_id)
-                .select(F.max("version")).first()[0])
-    except Exception:  # first poll
-        last = None
-    if last is not None:
-        prior = versions.read_version(spark, snapshot_base, last)
-    merged = polled if prior is None else polled.unionByName(
-        prior.select(*polled.columns).join(polled.select("id"), "id", "left_anti").select(*polled.columns))
+    merged, earlier = polled, versions.complete_versions(spark, snapshot_base, before=batch_id)
+    if earlier:
+        prior = versions.read_version(spark, snapshot_base, earlier[-1])
+        merged = polled.unionByName(prior.join(polled.select("id"), "id", "left_anti").select(*polled.columns))
     versions.publish_version(merged, snapshot_base, batch_id)
     return versions.read_version(spark, snapshot_base, batch_id)
 
 
 def _threshold_batch(batch: DataFrame, batch_id: int, polled: DataFrame, folder: str) -> None:
     rules = poll_rules(batch.sparkSession, polled, f"{folder}/rules", batch_id)
-    (alerts.dynamic_threshold_alerts(batch, rules).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(f"{folder}/alerts"))
+    versions.publish_batch(alerts.dynamic_threshold_alerts(batch, rules), f"{folder}/alerts", batch_id)
 
 
 def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -370,8 +364,7 @@ def product_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         named = products.name_products(batch, read_table(batch.sparkSession, base_dir, "dim_rows"))
-        (named.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        versions.publish_batch(named, path, batch_id)
 
     _run(agg.writeStream.outputMode("append").foreachBatch(enrich)
          .option("checkpointLocation", f"{folder}/ckpt_summary").trigger(availableNow=True).start())

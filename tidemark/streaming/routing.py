@@ -8,10 +8,10 @@ Each micro-batch runs in ``foreachBatch``:
 3. dimension upserts are merged into the store: only the hash buckets
    holding updated keys are read and rewritten, as version ``batch_id``;
    untouched buckets keep their earlier files;
-4. fact changes go to ``facts/topic=<t>/batch_id=<n>``.
+4. fact changes go to ``facts/batch_id=<n>/topic=<t>``.
 
-Replaying a batch id rebuilds the same version from the version before it
-and overwrites the same fact folders, so a replay changes nothing.
+Versions and fact folders that are complete are never written again, so a
+replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -45,6 +45,13 @@ def refresh_store_buckets(spark, updates: DataFrame, base: str, batch_id: int) -
                              base, batch_id)
 
 
+def seed_store(dim_rows: DataFrame, out_dir: str) -> None:
+    """Start the store with existing dimension rows, as the version before the first batch."""
+    rows = dim_rows.select("dim_table", "id", "attrs",
+                           versions.bucket_of(["dim_table", "id"], STORE_BUCKETS).alias("bucket"))
+    versions.publish_buckets(rows, f"{out_dir}/dimensions", -1)
+
+
 def provision(spark, layout: DataFrame, base: str) -> None:
     """Create each dimension table's layout once; existing ones are left as they are."""
     for (table,) in layout.select("sink_table").distinct().collect():  # one row per dimension table
@@ -57,9 +64,7 @@ def route_batch(batch: DataFrame, batch_id: int, rules: DataFrame, out_dir: str)
     try:
         provision(spark, dimensions.provision_layout(rules), f"{out_dir}/layouts")
         refresh_store_buckets(spark, dimensions.upsert_rows(routed), f"{out_dir}/dimensions", batch_id)
-        facts = cdc.routed_facts(routed).withColumn("batch_id", F.lit(batch_id))
-        (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("topic", "batch_id").parquet(f"{out_dir}/facts"))
+        versions.publish_batch(cdc.routed_facts(routed), f"{out_dir}/facts", batch_id, "topic")
     finally:
         routed.unpersist()
 

@@ -2,9 +2,9 @@
 
 Each micro-batch runs in ``foreachBatch``.  Device state (which devices
 already claimed to be new) is an append-only table with one folder per batch
-id; outputs are written to ``kind=<k>/batch_id=<n>`` folders with dynamic
-partition overwrite.  A retried batch therefore replaces exactly its own
-rows, and a restart from the checkpoint neither loses nor repeats records.
+id, and so is each output.  A finished folder is never written again, so a
+retried batch adds nothing, here or in the jobs that follow the outputs, and a
+restart from the checkpoint neither loses nor repeats records.
 """
 
 from __future__ import annotations
@@ -13,25 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import applog
-
+from tidemark.sources.versions import publish_batch
 
 # The page topic read by the live summaries: page records with their common fields.
 PAGE_LOG_COLUMNS = ["record_id", "mid", "ts", "vc", "ch", "ar", "is_new", "page_id", "last_page_id", "item",
                     "item_type", "during_time"]
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
 def _claimed_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    schema = "mid string, batch_id long"
-    try:
-        seen = spark.read.schema(schema).parquet(state_dir)
-    except Exception:  # no state written yet
+    if batch_id == 0:  # every batch writes its state, so all later ones find some
         return spark.createDataFrame([], "mid string")
+    seen = spark.read.schema("mid string, batch_id long").parquet(state_dir)
     return seen.filter(F.col("batch_id") < batch_id).select("mid")
 
 
@@ -40,10 +32,10 @@ def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
     decoded = applog.decode_lines(batch).persist()
     try:
-        _write_partition(decoded.filter(~F.col("is_record")).select("record_id", "line"),
+        publish_batch(decoded.filter(~F.col("is_record")).select("record_id", "line"),
                          f"{out_dir}/quarantine", batch_id)
         # Operational counters of this batch, from the cached decode.
-        _write_partition(applog.stage_counts_of(decoded), f"{out_dir}/counters", batch_id)
+        publish_batch(applog.stage_counts_of(decoded), f"{out_dir}/counters", batch_id)
         recs = decoded.filter(F.col("is_record")).drop("is_record")
         state_dir = f"{out_dir}/_device_state"
         claims = recs.filter(F.col("claimed") == "1")
@@ -54,18 +46,16 @@ def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         firsts = (claims.groupBy("mid")
                   .agg(F.min(F.struct("arrived_at", "record_id")).alias("_f"))
                   .select("mid", F.col("_f.record_id").alias("record_id")))
-        _write_partition(firsts.select("mid"), state_dir, batch_id)
+        publish_batch(firsts.select("mid"), state_dir, batch_id)
         keep = firsts.select("record_id", F.lit(True).alias("_first"))
         corrected = recs.join(keep, "record_id", "left").withColumn(
             "is_new", F.when(F.col("claimed") == "1",
                              F.when(F.col("_first"), F.lit("1")).otherwise(F.lit("0")))
             .otherwise(F.col("claimed"))).drop("_first")
         page_log = applog.pages(corrected).select(*PAGE_LOG_COLUMNS)
-        _write_partition(page_log, f"{out_dir}/page_log", batch_id)
+        publish_batch(page_log, f"{out_dir}/page_log", batch_id)
         out = applog.split_records(corrected)
-        (out.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("kind", "batch_id").parquet(f"{out_dir}/split"))
+        publish_batch(out, f"{out_dir}/split", batch_id, "kind")
     finally:
         decoded.unpersist()
 
