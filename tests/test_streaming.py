@@ -8,8 +8,11 @@ import json
 import pytest
 
 import models as M
-from compare import assert_same
+from pyspark.sql import functions as F
+
+from compare import as_bag, assert_same
 from tidemark.plans import clickstream as C
+from tidemark.plans import monitoring
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import jobs, split
 
@@ -79,11 +82,34 @@ def test_split_restart_and_retry(spark, tmp_path):
     assert {r[0]: r[1] for r in counters} == {"lines": 3, "bad": 1, "start": 0, "page": 2, "display": 0}
 
 
-@pytest.mark.parametrize("job", ["visitor_summary_stream", "keyword_summary_stream", "order_wide_stream",
-                                 "outage_alert_stream", "unique_visit_stream"])
-def test_live_jobs_run(spark, data_dir, job):
-    out = getattr(jobs, job)(spark, f"{data_dir}/sf0.001")
-    assert out.count() >= 0
+def test_live_keywords_are_batch_keywords(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    batch = C.keyword_summary(spark, base)
+    live = as_bag(jobs.keyword_summary_stream(spark, base).select(*batch.columns).collect())
+    # Windows still open when the input ends stay unemitted; the rest agree row for row.
+    assert not live - as_bag(batch.collect())
+    assert sum(live.values()) > 0.9 * batch.count()
+
+
+def test_live_visitor_measures(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    measures = ["pv_ct", "sv_ct", "dur_sum"]
+
+    def windows(summary):  # over all visitors: new ones are told by arrival in the live job, by time in the other
+        return as_bag(summary.groupBy("stt").agg(*[F.sum(m).alias(m) for m in measures]).collect())
+
+    live, batch = windows(jobs.visitor_summary_stream(spark, base)), windows(C.visitor_summary(spark, base))
+    assert not live - batch
+    assert sum(live.values()) > 0.9 * sum(batch.values())
+
+
+@pytest.mark.parametrize("live,batch", [("first_rule_alert_stream", monitoring.threshold_alerts),
+                                        ("error_log_alert_stream", monitoring.error_log_alerts)])
+def test_live_alerts_match_batch(spark, data_dir, live, batch):
+    base = f"{data_dir}/sf0.01"
+    want = batch(spark, base).collect()
+    assert want
+    assert_same(getattr(jobs, live)(spark, base).collect(), want)
 
 
 def test_live_visits_match_batch(spark, data_dir):
@@ -96,7 +122,6 @@ def test_live_visits_match_batch(spark, data_dir):
 def test_live_province_and_payments_match_batch(spark, data_dir):
     from tidemark.plans import warehouse
     base = f"{data_dir}/sf0.01"
-    from compare import as_bag
     live = as_bag(jobs.province_summary_stream(spark, base).collect())
     batch = as_bag(warehouse.province_summary(spark, base).collect())
     # Append mode emits a window once the watermark passes it, so only the last window may still be open.
@@ -108,8 +133,6 @@ def test_live_province_and_payments_match_batch(spark, data_dir):
 
 
 def test_live_outages_are_batch_outages(spark, data_dir):
-    from compare import as_bag
-    from tidemark.plans import monitoring
     base = f"{data_dir}/sf0.1"
     cols = ["type", "cluster_name", "host_ip", "trigger_time", "alert_no", "fired_at", "recover", "recover_time",
             "cpu_used", "mem_used", "swap_used", "load5"]
@@ -124,7 +147,6 @@ def test_live_outages_are_batch_outages(spark, data_dir):
 
 
 def test_live_products_are_batch_products(spark, data_dir):
-    from compare import as_bag
     from tidemark.plans import warehouse
     base = f"{data_dir}/sf0.01"
     live = as_bag(jobs.product_summary_stream(spark, base).collect())

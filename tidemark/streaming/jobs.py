@@ -243,17 +243,42 @@ def _threshold_batch(batch: DataFrame, batch_id: int, polled: DataFrame, folder:
     versions.publish_batch(alerts.dynamic_threshold_alerts(batch, rules), f"{folder}/alerts", batch_id)
 
 
-def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live threshold alerts; the rule table is re-read for every micro-batch."""
+def threshold_alert_stream(spark: SparkSession, base_dir: str, every: str | None = None) -> DataFrame:
+    """Live threshold alerts; the rule table is re-read for every micro-batch.
+
+    With ``every="60 seconds"`` the job keeps running and new rules apply within a minute.
+    """
     folder = run_folder(spark, "threshold-alerts")
     path = f"{folder}/alerts"
-    q = (stream_table(spark, base_dir, "host_metrics").writeStream
-         .foreachBatch(lambda df, bid: _threshold_batch(df, bid, read_table(spark, base_dir, "alert_rules"), folder))
-         .option("checkpointLocation", f"{folder}/ckpt").trigger(availableNow=True).start())
-    _run(q)
+    _run(_trigger(
+        stream_table(spark, base_dir, "host_metrics").writeStream
+        .foreachBatch(lambda df, bid: _threshold_batch(df, bid, read_table(spark, base_dir, "alert_rules"), folder))
+        .option("checkpointLocation", f"{folder}/ckpt"), every).start())
     return spark.read.parquet(path).drop("batch_id")
 
 
+def first_rule_alert_stream(spark: SparkSession, base_dir: str, every: str | None = None) -> DataFrame:
+    """Live alerts by the first rule of each metric, looked up for every micro-batch."""
+    folder = run_folder(spark, "first-rule-alerts")
+    path = f"{folder}/alerts"
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        rules = read_table(batch.sparkSession, base_dir, "alert_rules")
+        versions.publish_batch(alerts.threshold_alerts(batch, rules), path, batch_id)
+
+    _run(_trigger(stream_table(spark, base_dir, "host_metrics").writeStream.foreachBatch(check)
+                  .option("checkpointLocation", f"{folder}/ckpt"), every).start())
+    return spark.read.parquet(path).drop("batch_id")
+
+
+def error_log_alert_stream(spark: SparkSession, base_dir: str, every: str | None = None) -> DataFrame:
+    """Live alerts for service log events at level error."""
+    folder = run_folder(spark, "error-log-alerts")
+    errors = alerts.error_logs(stream_table(spark, base_dir, "service_logs"))
+    _run(_to_folder(errors, f"{folder}/alerts", f"{folder}/ckpt", every=every))
+    return spark.read.parquet(f"{folder}/alerts")
+
+
 _WIDE_SCHEMA = ", ".join(
     f"{c} {t}" for c, t in [
         ("detail_id", "bigint"), ("order_id", "bigint"), ("sku_id", "bigint"), ("order_price", orders.MONEY),
