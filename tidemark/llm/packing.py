@@ -11,7 +11,7 @@ each range of the curve can need padding.
 from __future__ import annotations
 
 import base64
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,20 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import Memo, chunks
+from tidemark.llm.batches import chunks
 from tidemark.session import materialize
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-#: Places where no pre-token of PATTERN goes on: a single space between two words.
-BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-UNEVEN_SPACE = re.compile(r"\s |\s$| (?:\s|$)|^\s")
 
 DIMENSIONS, BITS = 4, 12
 
 
-class WordEncoder:
-    """Token ids of texts; each distinct word is encoded once and remembered."""
+class TextEncoder:
+    """Token ids of texts, and their points."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
@@ -43,29 +40,25 @@ class WordEncoder:
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={END_OF_TEXT: len(ranks)})
         self.dtype = np.dtype("<u2" if len(ranks) < 1 << 16 else "<u4")
-        self.known = Memo(self._encode)
-        self.after_space = Memo(lambda word: self._encode(" " + word))
         signs = np.random.default_rng(7).integers(0, 2, (len(ranks) + 1, DIMENSIONS), np.int8)
-        self.signs = (2 * signs - 1).astype(np.int8)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), self.dtype).tobytes()
+        # Tokens with the same signs are counted together: each has the number of its row in ``corners``.
+        self.corner = (signs @ (1 << np.arange(DIMENSIONS))).astype(np.uint8)
+        self.corners = 2 * (np.arange(1 << DIMENSIONS)[:, None] >> np.arange(DIMENSIONS) & 1) - 1
 
     def __call__(self, text: str) -> bytes:
-        if UNEVEN_SPACE.search(text):
-            return b"".join(map(self.known.__getitem__, BETWEEN_WORDS.split(text)))
-        first, *rest = text.split(" ")
-        return self.known[first] + b"".join(map(self.after_space.__getitem__, rest))
+        # An array takes a list of small numbers several times faster than NumPy does.
+        ids = array("H" if self.dtype.itemsize == 2 else "I", self.encoding.encode(text, allowed_special="all"))
+        return ids.tobytes()
 
     def point(self, ids: bytes) -> np.ndarray:
         """Sums of hashed signs, scaled so that long and short texts compare."""
         tokens = np.frombuffer(ids, self.dtype)
-        return self.signs[tokens].sum(axis=0, dtype=np.int64) / max(1, len(tokens)) ** 0.5
+        return np.bincount(self.corner[tokens], minlength=len(self.corners)) @ self.corners / max(1, len(tokens)) ** 0.5
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def _encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
 
 def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
