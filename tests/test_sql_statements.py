@@ -6,15 +6,15 @@ import duckdb
 import pytest
 
 from compare import assert_same
-from tidemark.plans import changes, clickstream, monitoring, sql_statements, warehouse
+from tidemark.plans import changes, clickstream, monitoring, sales, sql_statements, warehouse
 
 TABLES = ["app_log", "order_info", "order_detail", "payment_info", "dim_rows", "host_metrics", "service_logs",
-          "alert_rules", "db_changes", "table_routes", "sku_actions"]
+          "alert_rules", "db_changes", "table_routes", "sku_actions", "trade_changes"]
 STATEMENTS = sql_statements()
 
 
 def _job(name):
-    for module in (clickstream, changes, warehouse, monitoring):
+    for module in (clickstream, changes, warehouse, monitoring, sales):
         fn = getattr(module, name, None)
         if fn is not None and fn.__module__ == module.__name__:
             return fn
