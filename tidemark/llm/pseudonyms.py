@@ -137,7 +137,7 @@ def pseudonymize(text: Column, key: str) -> Column:
     between = F.split(text, ANY, -1)
     whole = _let(new, lambda found: F.array_join(F.flatten(F.transform(
         between, lambda part, i: F.array(part, F.coalesce(F.get(found, i), F.lit(""))))), ""))
-    return F.when(text.rlike(r"@|\d{4}|\d\.\d"), whole).otherwise(text)
+    return F.when(text.rlike(ANY), whole).otherwise(text)
 
 
 def replace_personal_data(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
