@@ -18,7 +18,7 @@ PATTERNS = {
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\1\d{4})(?![./-]?\d)",
-    "secret": r"(?<![0-9A-Za-z])(?=[a-f]*\d)[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4})(?!\d)",
 }
 ANY = "|".join(PATTERNS.values())
@@ -122,13 +122,15 @@ def _date(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of PATTERNS, or the value itself if it is not valid."""
     digest = F.sha2(F.concat(F.lit(f"{key}|"), F.lower(value)), 256)
+    secret = F.substring(digest, F.lit(1), F.length(value))
     return (F.when(value.contains("@"), F.concat(F.lit("u"), F.substring(digest, 1, 15),
                                                  F.regexp_extract(value, "@.*$", 0)))
             .when(value.startswith("+"), _phone(value, key))
             .when(value.rlike(r"^\d+(\.\d+){3}$"), _address(value, key))
             .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})$"), _date(value, key))
             .when(value.rlike(r"^[0-9]+([ -][0-9]+)*$") & (F.length(_digits(value)) < 20), _card(value, key))
-            .otherwise(F.substring(digest, F.lit(1), F.length(value))))
+            .when(value.rlike("[A-F]") & ~value.rlike("[a-f]"), F.upper(secret))
+            .otherwise(secret))
 
 
 def pseudonymize(text: Column, key: str) -> Column:
