@@ -89,6 +89,16 @@ def test_side_by_side_merges_equal_single_ones():
             assert np.frombuffer(ids, "<i4").tolist() == pieces.merge(unit, dropout, 9), repr(unit)
 
 
+def test_every_occurrence_is_drawn_anew(spark):
+    path = f"{FOLDER}/piece_bpe_32k.model"
+    docs = spark.createDataFrame([(i, "segmentation " * 500) for i in range(4)], "doc_id int, text string")
+    runs = [{r.doc_id: r.ids for r in encode_varied(docs.repartition(n), path).collect()} for n in (1, 3)]
+    assert runs[0] == runs[1] and len(set(map(tuple, runs[0].values()))) == 4
+    model = SentencePieceProcessor(model_file=path)
+    words = "|".join(map(model.id_to_piece, runs[0][0])).split("|▁")
+    assert len(set(words)) > 10
+
+
 def test_varied_segmentations_are_lossless(spark):
     path = f"{FOLDER}/piece_bpe_32k.model"
     out = decode_ids(encode_varied(rows(spark), path, dropout=0.4, seed=3), path).collect()

@@ -1,9 +1,9 @@
 """Varied subword segmentation with seeded merge dropout, and its decoding.
 
 Pieces are merged best score first, as the model file orders them, but a keyed
-hash skips some of the candidate merges.  Models that see a text several times
-then see several segmentations of it, every run repeats them exactly, and all
-of them decode to the same text.
+hash skips some of the candidate merges, drawn anew for every occurrence of a
+word.  Models that see a word often then see many segmentations of it, every
+run repeats them exactly, and all of them decode to the same text.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ UNIT = re.compile(r" *[^ ]+| +")
 #: Units up to the last length are merged side by side, in classes of similar length and so many at once.
 CLASSES, ROWS = (6, 8, 10, 12, 16, 32), 4096
 REMEMBERED = 80_000
+#: Odd factors that spread the ends of a span, and the draws, over 64 bits.
+SPAN, MIX = (0x9E3779B1, 0x85EBCA77), 0x9E3779B97F4A7C15
 
 
 class Pieces:
@@ -57,13 +59,12 @@ class Pieces:
         # A mark in the text itself is written in bytes, or it would come back as a space.
         self.letters[ord(" ")], self.letters[ord(SPACE_MARK)] = self.letters[ord(SPACE_MARK)], n
 
-    def merge(self, unit: str, dropout: float, seed: int) -> list[int]:
-        """Ids of one unit.  A candidate merge is named by the characters it spans."""
+    def merge(self, unit: str, dropout: float, key: int) -> list[int]:
+        """Ids of one unit.  ``key`` and the characters that a candidate merge spans decide whether it is skipped."""
         symbols = ["" if c == SPACE_MARK else SPACE_MARK if c == " " else c for c in unit]
         raw = {i: unit[i] for i, s in enumerate(symbols) if s not in self.ids}
         end = list(range(1, len(unit) + 1))  # of the symbol that starts here
         begin = list(range(len(unit)))  # of the symbol that ends just behind here
-        key = _unit_key(unit, seed)
         limit = int(dropout * (1 << 32))
         scores = self.scores
 
@@ -73,8 +74,9 @@ class Pieces:
             if score is None or raw and (left in raw or right in raw):
                 return None
             stop = end[right]
-            drawn = (key ^ (left * 0x9E3779B1 + stop * 0x85EBCA77)) * 0xC2B2AE3D
-            return None if (drawn >> 30 & 0xFFFFFFFF) < limit else (score, left, right, stop, piece)
+            drawn = (key ^ (left * SPAN[0] + stop * SPAN[1])) * MIX & 0xFFFFFFFFFFFFFFFF
+            drawn = (drawn ^ drawn >> 32) * MIX & 0xFFFFFFFFFFFFFFFF
+            return None if drawn >> 32 < limit else (score, left, right, stop, piece)
 
         agenda = [c for i in range(len(unit) - 1) if (c := candidate(i, i + 1))]
         heapify(agenda)
@@ -96,32 +98,44 @@ class Pieces:
             at = end[at]
         return out
 
-    def merge_many(self, units: list[str], dropout: float, seed: int) -> Iterator[tuple[str, bytes]]:
-        """Units with their ids as ``merge`` gives them, little-endian 32-bit.
+    def merge_many(self, units: list[str], dropout: float, key: int | np.ndarray) -> Iterator[tuple[str, bytes]]:
+        """Units with their ids as ``merge`` gives them, little-endian 32-bit; ``key`` is one for all or one for each.
 
         The agenda of each unit is one row of a table; every step takes the
         best candidate of all rows at once.  Long units are merged one by one.
         """
+        keys, found = np.broadcast_to(np.asarray(key, np.uint64), len(units)), [b""] * len(units)
+        sizes = np.searchsorted(CLASSES, np.fromiter(map(len, units), np.int64, len(units)))
+        for i in np.flatnonzero(sizes == len(CLASSES)):
+            found[i] = np.array(self.merge(units[i], dropout, int(keys[i])), "<i4").tobytes()
+        for size, width in enumerate(CLASSES):
+            members = np.flatnonzero(sizes == size)
+            for at in range(0, len(members), ROWS):
+                rows = members[at:at + ROWS]
+                ids, _ = self._merge_class([units[i] for i in rows], width, keys[rows], int(dropout * (1 << 32)))
+                for i, unit_ids in zip(rows.tolist(), ids):
+                    found[i] = unit_ids
+        return zip(units, found)
+
+    def plain(self, units: list[str]) -> Iterator[tuple[str, tuple[bytes, bytes]]]:
+        """Units up to the last length of CLASSES with their ids without dropout, and the spans of all merges made."""
         classes = defaultdict(list)
         for unit in units:
             classes[bisect_left(CLASSES, len(unit))].append(unit)
-        for unit in classes.pop(len(CLASSES), ()):
-            yield unit, np.array(self.merge(unit, dropout, seed), "<i4").tobytes()
         for i, members in classes.items():
             for at in range(0, len(members), ROWS):
-                yield from self._merge_class(members[at:at + ROWS], CLASSES[i], dropout, seed)
+                some = members[at:at + ROWS]
+                yield from zip(some, zip(*self._merge_class(some, CLASSES[i], np.zeros(len(some), np.uint64), 0)))
 
-    def _merge_class(self, units: list[str], width: int, dropout: float, seed: int) -> Iterator[tuple[str, bytes]]:
+    def _merge_class(self, units: list[str], width: int, keys: np.ndarray, limit: int) -> tuple[list, list]:
         text = "".join([u.ljust(width) for u in units]).encode("utf-32-le", "surrogatepass")
         symbols = self.letters[np.frombuffer(text, "<u4").reshape(-1, width)]
         length = np.array([len(u) for u in units])
-        keys = np.array([_unit_key(u, seed) for u in units], np.uint64)
-        merged, left = self._merge_rows(symbols, length, keys, int(dropout * (1 << 32)))
-        ids, ends = merged.astype("<i4").tobytes(), (4 * (np.arange(len(units)) * width + left)).tolist()
-        found = [ids[i:end] for i, end in zip(range(0, len(ids), 4 * width), ends)]
+        merged, left, spans = self._merge_rows(symbols, length, keys, limit)
+        found, made = _rows(merged.astype("<i4"), left), _rows(spans, length - left)
         for i in np.flatnonzero((merged == self.unknown).any(axis=1)):
             found[i] = self._in_bytes(units[i], merged[i, :left[i]].tolist())
-        return zip(units, found)
+        return found, made
 
     def _in_bytes(self, unit: str, ids: list[int]) -> bytes:
         """``ids`` with each unknown character in bytes, as ids."""
@@ -130,22 +144,22 @@ class Pieces:
         return np.array([i for part in spelled for i in part], "<i4").tobytes()
 
     def _merge_rows(self, symbols: np.ndarray, length: np.ndarray, keys: np.ndarray,
-                    limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of every row after all merges, and how many they are."""
+                    limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols of every row after all merges, how many they are, and the spans of the merges."""
         rows, width = symbols.shape
         out, left = symbols.copy(), length.copy()
         column = np.arange(width)
         start = np.tile(np.arange(width + 1), (rows, 1))  # of each symbol, and the end of the last one
         which = np.arange(rows)
+        spans = np.zeros((rows, width), np.uint64)
 
         def candidates(row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Cost and result of joining the symbols ``at`` and ``at + 1``; infinite if they can't be."""
             pair = symbols[row, at].astype(np.int64) * self.size + symbols[row, at + 1]
             found = np.searchsorted(self.pairs, pair)
-            span = start[row, at] * 0x9E3779B1 + start[row, at + 2] * 0x85EBCA77
-            drawn = (keys[which[row]] ^ span.astype(np.uint64)) * np.uint64(0xC2B2AE3D)
-            skipped = (drawn >> np.uint64(30) & np.uint64(0xFFFFFFFF)) < np.uint64(limit)
-            no = (self.pairs[found] != pair) | (at + 1 >= left[which[row]]) | skipped
+            no = (self.pairs[found] != pair) | (at + 1 >= left[which[row]])
+            if limit:
+                no |= _skipped(keys[which[row]], _span(start[row, at], start[row, at + 2]), limit)
             return np.where(no, np.inf, self.costs[found]), self.results[found]
 
         costs, results = np.full((rows, width), np.inf, np.float32), np.zeros((rows, width), np.int32)
@@ -157,6 +171,7 @@ class Pieces:
             out[which[~go]] = symbols[~go]
             which, best = which[go], best[go]
             row = np.arange(len(which))
+            spans[which, length[which] - left[which]] = _span(start[go][row, best], start[go][row, best + 2])
             # The two symbols become one, and all behind them move up.
             take = column + (column > best[:, None])
             joined = results[go][row, best]
@@ -170,11 +185,23 @@ class Pieces:
                 inside = np.flatnonzero((near >= 0) & (near < width - 1))
                 at = near[inside]
                 costs[inside, at], results[inside, at] = candidates(inside, at)
-        return out, left
+        return out, left, spans
+
+
+def _rows(table: np.ndarray, used: np.ndarray) -> list[bytes]:
+    """The first ``used`` cells of each row."""
+    data, size = table.tobytes(), table.itemsize
+    starts = np.arange(len(table)) * table.shape[1]
+    return [data[i:end] for i, end in zip((size * starts).tolist(), (size * (starts + used)).tolist())]
+
+
+def _span(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    return (start * SPAN[0] + stop * SPAN[1]).astype(np.uint64)
 
 
-def _unit_key(unit: str, seed: int) -> int:
-    return xxhash.xxh64_intdigest(unit.encode("utf-8", "surrogatepass"), seed)
+def _skipped(keys: np.ndarray, spans: np.ndarray, limit: int) -> np.ndarray:
+    drawn = (keys ^ spans) * np.uint64(MIX)
+    return (drawn ^ drawn >> np.uint64(32)) * np.uint64(MIX) >> np.uint64(32) < np.uint64(limit)
 
 
 @lru_cache(maxsize=2)
@@ -190,43 +217,65 @@ def _spelling(path: str) -> list[bytes]:
             for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
 
 
-@lru_cache(maxsize=16)
-def _known_units(path: str, dropout: float, seed: int) -> dict[str, bytes]:
-    """Ids of the units that this worker has met."""
+@lru_cache(maxsize=2)
+def _known_units(path: str) -> dict[str, tuple[bytes, bytes]]:
+    """What ``Pieces.plain`` gives for the units that this worker has met."""
     return {}
 
 
-def encode_texts(texts: list[str | None], path: str, dropout: float = 0.1, seed: int = 0) -> list[np.ndarray]:
-    """Ids of each text; without dropout those that the model's own library gives."""
-    known = _known_units(path, dropout, seed)
-    units = [UNIT.findall(" " + text) if text else [] for text in texts]
-    used = set().union(*units)
-    if len(known) > REMEMBERED:  # the words in use again are the frequent ones
-        for unit in known.keys() - used:
-            del known[unit]
-    known.update(_pieces(path).merge_many(list(used - known.keys()), dropout, seed))
-    return [np.frombuffer(b"".join(map(known.__getitem__, u)), "<i4") for u in units]
+def _occurrence_keys(texts: list[str | None], keys: list, seed: int, counts: np.ndarray) -> np.ndarray:
+    """A key for each unit of each text, from the text, its own key and the place of the unit."""
+    first = np.array([xxhash.xxh64_intdigest(f"{key}|{text}".encode("utf-8", "surrogatepass"), seed)
+                      for key, text in zip(keys, texts)], np.uint64)
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    mixed = (np.repeat(first, counts) + place.astype(np.uint64)) * np.uint64(MIX)
+    return (mixed ^ mixed >> np.uint64(29)) * np.uint64(MIX)
+
 
+def encode_texts(texts: list[str | None], path: str, dropout: float = 0.1, seed: int = 0,
+                 keys: list | None = None) -> list[np.ndarray]:
+    """Ids of each text; without dropout those that the model's own library gives.
 
-def encode_varied(docs: DataFrame, path: str, dropout: float = 0.1, seed: int = 0, variants: int = 2,
-                  key: str = "doc_id") -> DataFrame:
+    Equal texts with different ``keys`` are segmented differently.
+    """
+    pieces, known = _pieces(path), _known_units(path)
+    by_text = [UNIT.findall(" " + text) if text else [] for text in texts]
+    counts = np.array([len(u) for u in by_text], np.int64)
+    units = [unit for part in by_text for unit in part]
+    numbers: dict[str, int] = {}
+    number = np.array([numbers.setdefault(u, len(numbers)) for u in units], np.int64)
+    if len(known) > REMEMBERED:  # the words in use again are the frequent ones
+        for unit in known.keys() - numbers.keys():
+            del known[unit]
+    known.update(pieces.plain([u for u in numbers if u not in known and len(u) <= CLASSES[-1]]))
+    ids = [known[u][0] if u in known else b"" for u in units]
+    # The plain segmentation holds wherever none of its merges is skipped; all other occurrences are merged anew.
+    spans = [known[u][1] if u in known else b"" for u in numbers]
+    merges = np.array([len(s) // 8 for s in spans], np.int64)
+    drawn = merges[number]
+    at = np.arange(drawn.sum()) + np.repeat((np.cumsum(merges) - merges)[number] - np.cumsum(drawn) + drawn, drawn)
+    own = _occurrence_keys(texts, keys or [None] * len(texts), seed, counts)
+    skipped = _skipped(np.repeat(own, drawn), np.frombuffer(b"".join(spans), np.uint64)[at], int(dropout * (1 << 32)))
+    anew = np.array([u not in known for u in numbers], bool)[number]
+    anew[np.repeat(np.arange(len(units)), drawn)[skipped]] = True
+    anew = np.flatnonzero(anew)
+    for i, (_, found) in zip(anew.tolist(), pieces.merge_many([units[i] for i in anew], dropout, own[anew])):
+        ids[i] = found
+    ends = np.cumsum(counts)
+    return [np.frombuffer(b"".join(ids[end - n:end]), "<i4") for n, end in zip(counts.tolist(), ends.tolist())]
+
+
+def encode_varied(docs: DataFrame, path: str, dropout: float = 0.1, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """``key``, ``text`` and ``ids`` of every row of ``docs``.
 
     ``dropout`` is the share of candidate merges to skip, ``seed`` the pass
-    over the corpus.  In one pass, a text's hash picks one of ``variants``
-    segmentations for its words.  ``path`` is a model file that every worker
-    can read.  Null and empty texts have no ids; repeated rows come back as
-    often; other columns are ignored.
+    over the corpus.  ``path`` is a model file that every worker can read.
+    Null and empty texts have no ids; repeated rows come back as often; other
+    columns are ignored.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            texts = batch.column("text").to_pylist()
-            variant = np.array([_unit_key(t or "", seed) % variants for t in texts])
-            ids = [None] * len(texts)
-            for v in range(variants):
-                chosen = np.flatnonzero(variant == v)
-                for i, found in zip(chosen, encode_texts([texts[i] for i in chosen], path, dropout, seed * variants + v)):
-                    ids[i] = found
+            ids = encode_texts(batch.column("text").to_pylist(), path, dropout, seed, batch.column("key").to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["key", "text", "ids"])
