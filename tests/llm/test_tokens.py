@@ -46,6 +46,13 @@ def test_ids_equal_library(ids):
         assert np.frombuffer(encode(text) if text else b"", encode.dtype).tolist() == want[:-1], repr(text)
 
 
+def test_endless_white_space():
+    library, encode = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json"), _encoder(f"{FOLDER}/byte_bpe_50k.tiktoken")
+    for space in " \n":
+        text = f"a{space * 1_200_000}b <|endoftext|>"
+        assert np.frombuffer(encode(text), encode.dtype).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_every_id_in_one_piece(spark, ids):
     pieces = pack_documents(rows(spark), f"{FOLDER}/byte_bpe_50k.tiktoken", length=64).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)

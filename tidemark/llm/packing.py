@@ -14,6 +14,7 @@ import base64
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import splitext
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm.batches import chunks
 from tidemark.session import materialize
@@ -35,6 +37,7 @@ class TextEncoder:
     """Token ids of texts, and their points."""
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
@@ -46,9 +49,12 @@ class TextEncoder:
         self.corners = 2 * (np.arange(1 << DIMENSIONS)[:, None] >> np.arange(DIMENSIONS) & 1) - 1
 
     def __call__(self, text: str) -> bytes:
+        try:
+            ids = self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # its pattern engine gives up on about a million spaces in a row
+            ids = _patient_encoder(self.path).encode(text, add_special_tokens=False).ids
         # An array takes a list of small numbers several times faster than NumPy does.
-        ids = array("H" if self.dtype.itemsize == 2 else "I", self.encoding.encode(text, allowed_special="all"))
-        return ids.tobytes()
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
     def point(self, ids: bytes) -> np.ndarray:
         """Sums of hashed signs, scaled so that long and short texts compare."""
@@ -56,6 +62,12 @@ class TextEncoder:
         return np.bincount(self.corner[tokens], minlength=len(self.corners)) @ self.corners / max(1, len(tokens)) ** 0.5
 
 
+@lru_cache(maxsize=2)
+def _patient_encoder(path: str) -> Tokenizer:
+    """A slower encoder with the same ids, which takes any text."""
+    return Tokenizer.from_file(f"{splitext(path)[0]}.json")
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
@@ -111,7 +123,7 @@ def pack_documents(docs: DataFrame, path: str, length: int = 2048, end_id: int =
     Returns ``key``, ``start`` (tokens of the document before the piece),
     ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id``
     and ``offset`` in the sequence.  ``path`` is a rank file that every worker
-    can read.  Null and empty texts are the single token ``end_id``; repeated
+    can read, with the same vocabulary as a .json file beside it.  Null and empty texts are the single token ``end_id``; repeated
     rows are packed as often; other columns are ignored.
     """
     # Written once: the range sort reads its input twice, to sample it and to sort it.
