@@ -23,6 +23,14 @@ def test_ratios_tell_menus_from_prose():
     assert main_text(page) == f"Head\n\n{PROSE}\n\n{PROSE}"
 
 
+def test_wrappers_with_misleading_names():
+    side = "<div class='sidebar'><p>Also new, this week.</p></div>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='has-sidebar'", "form action='/'"):
+        for inner in ("article", "main", "div"):
+            page = f"<body><{wrapper}><{inner}><p>{PROSE}</p><p>{PROSE}</p></{inner}>{side}</{wrapper.split()[0]}></body>"
+            assert main_text(page) == f"{PROSE}\n\n{PROSE}", page
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "<", "just text, no markup.", f"<article><p>{PROSE}", "<nav>menu</nav>", "<p>&#233;&lt;b&gt; &bogus;",
              "<div>" * 3000 + "deep" + "</div>" * 3000, "<!-- never closed <p>x</p>", "<script>x"]

@@ -37,8 +37,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that a new element of the same kind ends.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
-#: Elements that never hold the article, and words that say so in a class, id or role.
-ASIDE = set("nav footer aside form menu dialog button head".split())
+#: Elements that never hold the article, and words that speak against it in a class, id or role, as a form does.
+ASIDE = set("nav footer aside menu dialog button head".split())
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
     r"|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*"
@@ -53,9 +53,17 @@ class Block(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """Blocks of text outside menus, forms, notices and the like, in page order."""
+    """Blocks of text outside menus, forms, notices and the like, in page order.
+
+    A form or a name can also belong to a wrapper of the whole page.  So they
+    don't count around the page's first article or main element, nor, on pages
+    without one, around most of the prose.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, holds no article
+    marks: list[tuple[int, ...]] = []  # for each block, the elements around it whose name or form speaks against it
+    wrappers: set[int] = set()
+    has_article = False
+    stack: list[tuple[str, int, bool, tuple]] = [("", 0, False, ())]  # tag, number, holds no article, marks
     parts: list[str] = []
     number = linked = link = at = 0
 
@@ -64,7 +72,8 @@ def page_blocks(html: str) -> list[Block]:
         text = SPACES.sub(" ", unescape("".join(parts))).strip() if parts else ""
         if text and not stack[-1][2]:
             leaf = stack[-1][0] in ("p", "li", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6")
-            blocks.append(Block(text, tuple(t for t, _, _ in stack[1:]), stack[-2 if leaf else -1][1], linked))
+            blocks.append(Block(text, tuple(t for t, *_ in stack[1:]), stack[-2 if leaf else -1][1], linked))
+            marks.append(stack[-1][3])
         parts.clear()
         linked = 0
 
@@ -99,16 +108,29 @@ def page_blocks(html: str) -> list[Block]:
             if opening not in VOID:
                 number += 1
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4]))
-                inside = any(t in ("article", "main") for t, _, _ in stack)
-                aside = (stack[-1][2] or opening in ASIDE or opening == "header" and not inside
-                         or opening not in ("html", "body", "article", "main") and bool(ASIDE_WORDS.search(names)))
-                stack.append((opening, number, aside))
+                inside = any(t in ("article", "main") for t, *_ in stack)
+                aside = stack[-1][2] or opening in ASIDE or opening == "header" and not inside
+                named, around = bool(ASIDE_WORDS.search(names)), stack[-1][3]
+                if opening in ("article", "main"):
+                    if not (has_article or aside or around and named):
+                        has_article = True
+                        wrappers.update(around)
+                elif opening == "form" or named and opening not in ("html", "body"):
+                    around += (number,)
+                stack.append((opening, number, aside, around))
         elif opening == "br" or token[1]:
             parts.append(" ")
     if at < len(html) and not html.startswith("<", at):
         text_between(html[at:])
     end_block()
-    return blocks
+    if not has_article:
+        prose: dict[int, int] = defaultdict(int)
+        for block, around in zip(blocks, marks):
+            if PUNCTUATION.search(block.text):
+                for mark in (0, *around):
+                    prose[mark] += max(0, len(block.text) - 2 * block.linked)
+        wrappers.update(mark for mark, size in prose.items() if 2 * size > prose[0])
+    return [block for block, around in zip(blocks, marks) if wrappers.issuperset(around)]
 
 
 def content_blocks(blocks: list[Block], share: float = 0.15) -> list[Block]:
