@@ -31,6 +31,16 @@ def test_wrappers_with_misleading_names():
             assert main_text(page) == f"{PROSE}\n\n{PROSE}", page
 
 
+def test_tables_and_terms_stay_with_the_article():
+    cells = [str(i) for i in range(12)]
+    table = "<table><tbody>" + "".join(f"<tr><td>{c}</td></tr>" for c in cells) + "</tbody></table>"
+    terms = "<dl>" + "".join(f"<dt>t{c}<dd>{c}" for c in cells) + "</dl>"
+    figure = "<figure><img src='a.png'><figcaption>Map</figcaption></figure>"
+    page = f"<article><p>{PROSE}</p>{table}{terms}{figure}{figure}<p>{PROSE}</p></article>"
+    want = [PROSE, *cells, *(x for c in cells for x in (f"t{c}", c)), "Map", "Map", PROSE]
+    assert main_text(page) == "\n\n".join(want)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "<", "just text, no markup.", f"<article><p>{PROSE}", "<nav>menu</nav>", "<p>&#233;&lt;b&gt; &bogus;",
              "<div>" * 3000 + "deep" + "</div>" * 3000, "<!-- never closed <p>x</p>", "<script>x"]

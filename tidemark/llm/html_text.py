@@ -37,6 +37,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that a new element of the same kind ends.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
+#: Parts of a table, list of terms or figure, which belong to the text around the whole.
+PARTS, WHOLES = set("td th tr caption table dt dd dl figcaption figure".split()), {"table", "dl", "figure"}
 #: Elements that never hold the article, and words that speak against it in a class, id or role, as a form does.
 ASIDE = set("nav footer aside menu dialog button head".split())
 ASIDE_WORDS = re.compile(
@@ -48,7 +50,7 @@ ASIDE_WORDS = re.compile(
 class Block(NamedTuple):
     text: str
     path: tuple[str, ...]  # tags from the root to the block
-    holder: int  # the element around it
+    holder: int  # the element around it, or around its table or list of terms
     linked: int  # characters inside links
 
 
@@ -71,8 +73,12 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = SPACES.sub(" ", unescape("".join(parts))).strip() if parts else ""
         if text and not stack[-1][2]:
-            leaf = stack[-1][0] in ("p", "li", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6")
-            blocks.append(Block(text, tuple(t for t, *_ in stack[1:]), stack[-2 if leaf else -1][1], linked))
+            top = len(stack) - 1
+            if stack[top][0] in PARTS:
+                top = next((i for i in range(top, 0, -1) if stack[i][0] in WHOLES), top) - 1
+            elif stack[top][0] in ("p", "li", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"):
+                top -= 1
+            blocks.append(Block(text, tuple(t for t, *_ in stack[1:]), stack[top][1], linked))
             marks.append(stack[-1][3])
         parts.clear()
         linked = 0
