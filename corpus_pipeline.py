@@ -31,8 +31,13 @@ def _with_text(rows: DataFrame, text: str, like: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without any language; fill in missing language labels."""
+    """Drop documents without any language; fill in missing language labels.
+
+    If no document has a label to learn from, all texts with letters stay, without one.
+    """
     languages = learn_languages(docs)
+    if not languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     found = identify_languages(docs.select(_others(docs).alias("rest"), "text"), languages, "rest")
     named = found.where(F.col("lang_pred") != UNDETERMINED).withColumn(
         "rest", F.col("rest").withField("lang", F.coalesce("rest.lang", "lang_pred")))
