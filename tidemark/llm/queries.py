@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import SPACE
 from tidemark.llm.html_text import extract_main_text
 from tidemark.llm.language_id import identify_languages, learn_languages
+from tidemark.llm.lexical_search import search
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.pseudonyms import replace_personal_data
 from tidemark.llm.quality_rules import measure_quality
@@ -91,3 +92,8 @@ def html_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def ranked_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
