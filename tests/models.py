@@ -468,28 +468,28 @@ def image(text):
             for k, v in o.items()}
 
 
-def cdc_normalize(base):
+def cdc_normalize(base, changes="db_changes", read="read"):
     seen = {}
-    for r in rows(base, "db_changes"):
+    for r in rows(base, changes):
         seen[r["change_id"]] = r
     out = []
     for cid, r in seen.items():
         parts = r["topic"].split(".")
         op = r["op"].lower()
         out.append((cid, parts[1] if len(parts) > 1 else None, parts[2] if len(parts) > 2 else None,
-                    "insert" if op == "create" else op, image(r["after"]), image(r["before"])))
+                    {"create": "insert", "read": read}.get(op, op), image(r["after"]), image(r["before"])))
     return out
 
 
-def cdc_routing(base):
+def cdc_routing(base, changes="db_changes", routes="table_routes", read="read"):
     rules = {}
-    for ru in rows(base, "table_routes"):
+    for ru in rows(base, routes):
         k = (ru["source_table"], ru["operate_type"])
         if k not in rules or (ru["updated_at"], ru["sink_table"], ru["sink_columns"]) > (
                 rules[k]["updated_at"], rules[k]["sink_table"], rules[k]["sink_columns"]):
             rules[k] = ru
     out = []
-    for cid, db, table, typ, data, before in cdc_normalize(base):
+    for cid, db, table, typ, data, before in cdc_normalize(base, changes, read):
         if not data:
             continue
         ru = rules.get((table, typ))
@@ -554,9 +554,12 @@ def _big(text):
 
 
 def order_wide(base):
-    dm = dims(base)
+    return order_wide_rows(order_wide_keys(base), dims(base))
+
+
+def order_wide_rows(pairs, dm):
     out = []
-    for d, o in order_wide_keys(base):
+    for d, o in pairs:
         u = dm["DIM_USER_INFO"].get(str(o["user_id"])) if o["user_id"] is not None else None
         p = dm["DIM_BASE_PROVINCE"].get(str(o["province_id"])) if o["province_id"] is not None else None
         s = dm["DIM_SKU_INFO"].get(str(d["sku_id"])) if d["sku_id"] is not None else None
@@ -576,6 +579,43 @@ def order_wide(base):
     return out
 
 
+def captured_order_wide(base):
+    """Replays the dimension changes up to each pair's time."""
+    captured = {r["change_id"]: r["captured_at"] for r in rows(base, "trade_changes")}
+    types = {t: pq.read_schema(f"{base}/{t}.parquet") for t in ("order_info", "order_detail")}
+
+    def value(text, kind):
+        if text is None or str(kind) == "string":
+            return text
+        return int(text) if str(kind) == "int64" else Decimal(text).quantize(Decimal("0.01"))
+
+    facts, updates = {"dwd_order_info": [], "dwd_order_detail": []}, []
+    for cid, _, _, sink, target, pk, data in cdc_routing(base, "trade_changes", "trade_routes", "insert"):
+        if sink == "hbase" and data.get(pk or "id") is not None:
+            updates.append((captured[cid], cid, target.upper(), data[pk or "id"], data))
+        elif target in facts:
+            schema = types[target.removeprefix("dwd_")]
+            facts[target].append({"_cid": cid} | {f.name: value(data.get(f.name), f.type) for f in schema})
+    updates.sort(key=lambda u: u[:2])
+    by = defaultdict(list)
+    for o in facts["dwd_order_info"]:
+        by[o["id"]].append(o)
+    pairs = []
+    for d in facts["dwd_order_detail"]:
+        for o in by[d["order_id"]]:
+            lt, ot = parse_local(d["create_time"]), parse_local(o["create_time"])
+            if lt is not None and ot is not None and abs(lt - ot) <= 5000:
+                pairs.append((max(captured[d["_cid"]], captured[o["_cid"]]), o["_cid"], d["_cid"], d, o))
+    dm, done, out = dims(base), 0, []
+    for at, o_cid, d_cid, d, o in sorted(pairs, key=lambda p: p[:3]):
+        while done < len(updates) and updates[done][0] <= at:
+            _, _, table, key, data = updates[done]
+            dm[table].setdefault(key, {}).update({k.upper(): v for k, v in data.items() if v is not None})
+            done += 1
+        out.append((o_cid, d_cid, *order_wide_rows([(d, o)], dm)[0]))
+    return out
+
+
 def payment_wide(base):
     by = defaultdict(list)
     for w in order_wide(base):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.jsonvalues import exact_text_map, json_integer, parse_json_object
 from tidemark.functions.numbers import decimal_text_to_double
 from tidemark.functions.times import PATTERNS, format_local, parse_local
-from tidemark.operators import alerts, lateness
+from tidemark.operators import alerts, applog, lateness
 from tidemark.streaming import routing
 
 
@@ -34,6 +34,13 @@ def test_no_text_after_numbers_and_times(spark):
 def test_numbers_as_written(spark):
     got = values(spark, ['{"o":{"price":1.10},"price":2.50,"zero":-0,"n":10000000.00}'], exact_text_map("t"))[0]
     assert (got["price"], got["zero"], got["n"]) == ("2.50", "-0", "10000000.00")
+    same = ['{"o":{"price":1.1},"price":1.10}', '{"o":[{"x":["}",{"price":1.1}]}],"t":"{\\"price\\":1.1","price":1.10}']
+    assert [m["price"] for m in values(spark, same, exact_text_map("t"))] == ["1.10", "1.10"]
+
+
+def test_records_may_repeat_a_key(spark):
+    raw = spark.createDataFrame([(1, '{"common":{"mid":"a","mid":"b"},"ts":1,"ts":5}')], "record_id bigint, line string")
+    assert [tuple(r) for r in applog.records(raw, ["mid", "ts"]).select("mid", "ts").collect()] == [("b", 5)]
 
 
 def test_every_pattern_reads_back(spark):

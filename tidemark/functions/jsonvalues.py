@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # JSON whitespace before the opening brace of an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _nested(depth: int) -> str:
+    """Pattern of an object or array that holds others down to ``depth``."""
+    inner = f"|{_nested(depth - 1)}" if depth else ""
+    return rf'[{{\[](?:[^{{}}\[\]"]++|{_STRING}{inner})*+[}}\]]'
+
+
+# Strings, which stay, or nested values, which go; row images are flat or nearly so.
+_STRING_OR_NESTED = f"({_STRING})|{_nested(9)}"
 # An unquoted JSON number following an object key, as raw text.
 _KEYED_NUMBER = r'[{,][ \t\n\r]*"([^"\\]*)"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'
 
@@ -86,13 +97,14 @@ def exact_text_map(text) -> Column:
     gives an empty map.  ``from_json`` reformats decimals through a double, so
     the raw text of every unquoted number is recovered with one regular
     expression over the same line and overlaid on the values that a double may
-    have changed.  A nested object can hold the same key, so key and value
-    must both agree.
+    have changed.  Nested values are cut out first, since they can hold the same keys.
     """
     t = _col(text)
     parsed = F.from_json(t, "map<string,string>")
-    keys = F.regexp_extract_all(t, F.lit(_KEYED_NUMBER), 1)
-    nums = F.regexp_extract_all(t, F.lit(_KEYED_NUMBER), 2)
+    own = F.when(t.rlike(r"^[^{]*\{[^{\[]*\z"), t).otherwise(
+        F.concat(F.lit("{"), F.regexp_replace(F.regexp_replace(t, _OBJECT_START, ""), _STRING_OR_NESTED, "$1")))
+    keys = F.regexp_extract_all(own, F.lit(_KEYED_NUMBER), 1)
+    nums = F.regexp_extract_all(own, F.lit(_KEYED_NUMBER), 2)
     pairs = F.arrays_zip(keys.alias("k"), nums.alias("n"))
 
     def fix(k, v):

@@ -52,8 +52,10 @@ def decode_lines(raw: DataFrame, fields=None) -> DataFrame:
     as ``is_record``) stay above the parse instead of being pushed below it,
     which would inline a fresh parse into every predicate.  Asking only for
     the fields a job needs skips the work of the others (display arrays are
-    the costly ones).
+    the costly ones).  An object may repeat a key; its last value counts, for which
+    the session's JSON parser is told to accept such objects.
     """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = [c for c in RAW_COLUMNS if c in raw.columns]
     parsed = raw.select(*keep, J.parse_json_object("line").alias("_v"))
     v = F.col("_v")

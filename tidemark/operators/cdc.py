@@ -8,6 +8,8 @@ per source table and operation, whether a change feeds a dimension table
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,20 +24,22 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def normalize(changes: DataFrame) -> DataFrame:
+def normalize(changes: DataFrame, snapshot_type: str = "read", keep: Sequence[str] = ()) -> DataFrame:
     """``{database, table_name, type, data, before}`` from raw change records.
 
-    ``type`` is the lower-cased operation with ``create`` renamed ``insert``;
-    images become maps of exact value text, a missing image an empty map.
+    ``type`` is the lower-cased operation with ``create`` renamed ``insert`` and
+    ``read``, a row of the first snapshot, ``snapshot_type``; images become maps of
+    exact value text, a missing image an empty map.  Columns of ``keep`` stay.
     """
     op = F.lower(F.col("op"))
     return distinct_changes(changes).select(
         "change_id",
         F.split_part(F.col("topic"), F.lit("."), F.lit(2)).alias("database"),
         F.split_part(F.col("topic"), F.lit("."), F.lit(3)).alias("table_name"),
-        F.when(op == "create", F.lit("insert")).otherwise(op).alias("type"),
+        F.when(op == "create", F.lit("insert")).when(op == "read", F.lit(snapshot_type)).otherwise(op).alias("type"),
         exact_text_map("after").alias("data"),
         exact_text_map("before").alias("before"),
+        *keep,
     )
 
 
@@ -54,7 +58,7 @@ def current_routes(routes: DataFrame) -> DataFrame:
                     "sink_pk", "sink_extend"))
 
 
-def route(changes: DataFrame, routes: DataFrame) -> DataFrame:
+def route(changes: DataFrame, routes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Attach the current rule by ``(table_name, type)``; drop unrouted changes and
     rules whose sink is neither a dimension nor a fact topic.
 
@@ -66,20 +70,21 @@ def route(changes: DataFrame, routes: DataFrame) -> DataFrame:
         F.broadcast(rules),
         (changes["table_name"] == rules["source_table"]) & (changes["type"] == rules["operate_type"]))
     return joined.select("change_id", "table_name", "type", "sink_type", "sink_table", "sink_columns",
-                         "sink_pk", "data")
+                         "sink_pk", "data", *keep)
 
 
-def prune_columns(routed: DataFrame) -> DataFrame:
+def prune_columns(routed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Keep the payload fields the rule lists (exact, case-sensitive, untrimmed)."""
     listed = F.split(F.col("sink_columns"), ",")
     return routed.select(
         "change_id", "table_name", "type", "sink_type", "sink_table", "sink_pk",
-        F.map_filter("data", lambda k, v: F.array_contains(listed, k)).alias("data"))
+        F.map_filter("data", lambda k, v: F.array_contains(listed, k)).alias("data"), *keep)
 
 
-def routing(changes: DataFrame, routes: DataFrame) -> DataFrame:
+def routing(changes: DataFrame, routes: DataFrame, snapshot_type: str = "read",
+            keep: Sequence[str] = ()) -> DataFrame:
     """The routing job: normalize, drop empty images, route and prune."""
-    return prune_columns(route(drop_empty(normalize(changes)), routes))
+    return prune_columns(route(drop_empty(normalize(changes, snapshot_type, keep)), routes, keep), keep)
 
 
 def routed_facts(routed: DataFrame) -> DataFrame:
@@ -88,6 +93,16 @@ def routed_facts(routed: DataFrame) -> DataFrame:
             .select(F.col("sink_table").alias("topic"), "change_id", F.col("data").alias("value")))
 
 
+def typed_facts(routed: DataFrame, topic: str, columns: Mapping[str, str]) -> DataFrame:
+    """Facts of one topic as typed ``columns`` (name to type), with their change and capture time.
+
+    Fields that are missing or cannot be read as their type are null.
+    """
+    rows = routed.filter((F.col("sink_type") == FACT_SINK) & (F.col("sink_table") == topic))
+    return rows.select("change_id", "captured_at",
+                       *[F.col("data")[name].try_cast(kind).alias(name) for name, kind in columns.items()])
+
+
 def current_tables(changes: DataFrame, database: str | None = None) -> DataFrame:
     """Current rows per captured table, from the snapshot plus ongoing changes.
 

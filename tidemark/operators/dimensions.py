@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import DIMENSION_SINK
+from tidemark.operators.sequence import carry_forward
 
 
 def provision_layout(routes: DataFrame) -> DataFrame:
@@ -85,6 +86,45 @@ def lookup(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return joined.drop("_dim_id")
 
 
+def store_history(stored: DataFrame, routed: DataFrame) -> DataFrame:
+    """Everything ever written to the dimension store: ``(dim_table, id, at, change_id, attrs)``.
+
+    ``at`` is the capture time of a routed dimension change in microseconds; the
+    rows stored at first count as written at 0.  Names are those of the store.
+    """
+    dims = routed.filter(F.col("sink_type") == DIMENSION_SINK)
+    key = F.col("data")[F.coalesce(F.col("sink_pk"), F.lit("id"))]
+    changes = dims.select(F.upper("sink_table").alias("dim_table"), key.alias("id"),
+                          F.unix_micros("captured_at").alias("at"), "change_id",
+                          F.transform_keys("data", lambda k, v: F.upper(k)).alias("attrs"))
+    first = F.lit(0).cast("bigint")
+    return changes.filter(F.col("id").isNotNull()).unionByName(
+        stored.select("dim_table", "id", first.alias("at"), F.lit(-1).cast("bigint").alias("change_id"), "attrs"))
+
+
+_HISTORY_BUCKET_US = 600_000_000
+
+
+def rows_as_of(history: DataFrame, table: str, wanted: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Dimension rows as they stood at given times.
+
+    ``wanted`` holds the keys (as text) and times, two columns of any name, which
+    the result has too, with ``{output: ATTRIBUTE}`` values.  Of each attribute the
+    latest non-null value written at or before the time counts, so partial updates
+    add up.  Keys and times are carried through in order rather than joined by
+    range: neither a busy key nor a row that changes often is compared with all of
+    the other side.
+    """
+    key, at = wanted.columns
+    written = history.filter(F.col("dim_table") == table).select(
+        F.col("id").alias(key), F.col("at").alias(at), "change_id",
+        *[F.col("attrs")[attr].alias(out) for out, attr in columns.items()])
+    events = written.unionByName(wanted.filter(F.col(key).isNotNull()).distinct(), allowMissingColumns=True)
+    one_a_time = events.groupBy(key, at).agg(*[
+        F.max_by(out, F.when(F.col(out).isNotNull(), F.col("change_id"))).alias(out) for out in columns])
+    return carry_forward(one_a_time, [key], at, list(columns), _HISTORY_BUCKET_US)
+
+
 def camel_case(name) -> F.Column:
     """``SKU_NAME`` → ``skuName``: lower-case, then capitalize after each underscore."""
     parts = F.split(F.lower(name), "_")

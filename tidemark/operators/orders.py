@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import local_ntz, parse_local
-from tidemark.operators.dimensions import dimension, lookup
+from tidemark.operators.cdc import typed_facts
+from tidemark.operators.dimensions import dimension, lookup, rows_as_of, store_history
+from tidemark.session import materialize
 from tidemark.settings import (AGE_AS_OF, ORDER_LINE_AFTER_MS, ORDER_LINE_BEFORE_MS,
                                PAYMENT_ORDER_AFTER_MS, PAYMENT_ORDER_BEFORE_MS)
 
@@ -39,18 +43,31 @@ ORDER_COLUMNS = ["province_id", "order_status", "user_id", "total_amount", "acti
                  "create_time", "operate_time"]
 
 
+# Column types of captured orders and lines, whose images are text.
+ORDER_TYPES = {"id": "bigint", "province_id": "bigint", "order_status": "string", "user_id": "bigint",
+               "total_amount": MONEY, "activity_reduce_amount": MONEY, "coupon_reduce_amount": MONEY,
+               "original_total_amount": MONEY, "feight_fee": MONEY, "expire_time": "string", "create_time": "string",
+               "operate_time": "string"}
+LINE_TYPES = {"id": "bigint", "order_id": "bigint", "sku_id": "bigint", "order_price": MONEY, "sku_num": "bigint",
+              "sku_name": "string", "create_time": "string", "split_total_amount": MONEY,
+              "split_activity_amount": MONEY, "split_coupon_amount": MONEY}
+ORDER_TOPIC, LINE_TOPIC = "dwd_order_info", "dwd_order_detail"
+
+
 def join_lines(orders: DataFrame, lines: DataFrame, before_ms: int = ORDER_LINE_BEFORE_MS,
-               after_ms: int = ORDER_LINE_AFTER_MS) -> DataFrame:
+               after_ms: int = ORDER_LINE_AFTER_MS, keep: Sequence[str] = ()) -> DataFrame:
     """Order lines joined to their order when ``order - before <= line <= order + after``.
 
+    Columns of ``keep`` stay, named ``order_<column>`` and ``detail_<column>``.
+
     An equi-join on the order id with a range condition; unparseable times
     never match.  Both sides shuffle on the order id, which is evenly spread.
     """
-    o = orders.select(F.col("id").alias("_oid"), *ORDER_COLUMNS,
-                      parse_local("create_time").alias("_order_ms"))
+    o = orders.select(F.col("id").alias("_oid"), *ORDER_COLUMNS, parse_local("create_time").alias("_order_ms"),
+                      *[F.col(c).alias(f"order_{c}") for c in keep])
     d = lines.select(F.col("id").alias("detail_id"), "order_id", "sku_id", "order_price", "sku_num",
                      "sku_name", "split_total_amount", "split_activity_amount", "split_coupon_amount",
-                     parse_local("create_time").alias("_line_ms"))
+                     parse_local("create_time").alias("_line_ms"), *[F.col(c).alias(f"detail_{c}") for c in keep])
     cond = ((d["order_id"] == o["_oid"])
             & (d["_line_ms"] >= o["_order_ms"] - F.lit(before_ms))
             & (d["_line_ms"] <= o["_order_ms"] + F.lit(after_ms)))
@@ -101,14 +118,56 @@ def order_wide(orders: DataFrame, lines: DataFrame, dim_rows: DataFrame,
     joined = order_time_parts(join_lines(orders, lines)).drop("create_ts")
     users = dimension(dim_rows, "DIM_USER_INFO", {"user_gender": "GENDER", "_birthday": "BIRTHDAY"})
     out = lookup(joined, users, "user_id").withColumn("user_age", ages("_birthday", as_of)).drop("_birthday")
-    provinces = dimension(dim_rows, "DIM_BASE_PROVINCE", {
-        "province_name": "NAME", "province_area_code": "AREA_CODE", "province_iso_code": "ISO_CODE",
-        "province_3166_2_code": "ISO_3166_2"})
-    out = lookup(out, provinces, "province_id")
+    out = lookup(out, dimension(dim_rows, "DIM_BASE_PROVINCE", _PROVINCE), "province_id")
     out = enrich_products(out, dim_rows)
     return out.withColumn("split_feight_fee", F.lit(None).cast(MONEY)).select(*WIDE_COLUMNS)
 
 
+_PROVINCE = {"province_name": "NAME", "province_area_code": "AREA_CODE", "province_iso_code": "ISO_CODE",
+             "province_3166_2_code": "ISO_3166_2"}
+_SKU_IDS = {"spu_id": "SPU_ID", "tm_id": "TM_ID", "category3_id": "CATEGORY3_ID"}
+_SKU_NAMES = {"spu_id": ("DIM_SPU_INFO", {"spu_name": "SPU_NAME"}),
+              "tm_id": ("DIM_BASE_TRADEMARK", {"tm_name": "TM_NAME"}),
+              "category3_id": ("DIM_BASE_CATEGORY3", {"category3_name": "NAME"})}
+
+
+def captured_order_wide(routed: DataFrame, dim_rows: DataFrame, as_of: str = AGE_AS_OF) -> DataFrame:
+    """Wide order lines from routed changes, with the dimensions of their own time.
+
+    ``routed`` are pruned changes with ``captured_at``, read several times, so save
+    them first.  A pair of an order and a line sees ``dim_rows`` with all changes up
+    to the moment when the later of the two was captured, in whatever order records
+    were delivered.  The pairs, and the products at their times,
+    are saved once, as each feeds several lookups.
+    """
+    history = store_history(dim_rows, routed)
+    pairs = order_time_parts(join_lines(typed_facts(routed, ORDER_TOPIC, ORDER_TYPES),
+                                        typed_facts(routed, LINE_TOPIC, LINE_TYPES), keep=["change_id", "captured_at"]))
+    at = F.unix_micros(F.greatest("order_captured_at", "detail_captured_at"))
+    pairs = materialize(pairs.withColumn("_at", at), "captured-pairs")
+
+    def at_their_times(rows: DataFrame, key: str, table: str, columns: dict[str, str]) -> DataFrame:
+        wanted = rows.select(F.col(key).cast("string").alias("_key"), "_at")
+        return rows_as_of(history, table, wanted, columns).withColumnsRenamed({"_key": f"_{key}", "_at": f"_{key}_at"})
+
+    def add(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+        same = (rows[key].cast("string") == found[f"_{key}"]) & (rows["_at"] == found[f"_{key}_at"])
+        return rows.join(found, same, "left").drop(f"_{key}", f"_{key}_at")
+
+    ids = at_their_times(pairs, "sku_id", "DIM_SKU_INFO", _SKU_IDS)
+    skus = materialize(ids.select(F.col("_sku_id"), F.col("_sku_id_at").alias("_at"), *[
+        F.col(c).try_cast("bigint").alias(c) for c in _SKU_IDS]), "captured-products")
+    products = skus
+    for key, (table, columns) in _SKU_NAMES.items():
+        products = add(products, at_their_times(skus, key, table, columns), key)
+    wide = add(pairs, products.withColumnRenamed("_at", "_sku_id_at"), "sku_id")
+    users = {"user_gender": "GENDER", "_birthday": "BIRTHDAY"}
+    wide = add(wide, at_their_times(pairs, "user_id", "DIM_USER_INFO", users), "user_id")
+    wide = add(wide, at_their_times(pairs, "province_id", "DIM_BASE_PROVINCE", _PROVINCE), "province_id")
+    return wide.withColumn("user_age", ages("_birthday", as_of)).withColumn(
+        "split_feight_fee", F.lit(None).cast(MONEY)).select("order_change_id", "detail_change_id", *WIDE_COLUMNS)
+
+
 PAYMENT_WIDE_COLUMNS = (["payment_id", "subject", "payment_type", "payment_create_time", "callback_time"]
                         + [c for c in WIDE_COLUMNS if c not in ("create_time", "create_date", "create_hour",
                                                                   "expire_time", "operate_time")])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.jsonvalues import exact_text_map
 from tidemark.functions.times import parse_local, timestamp_to_ms
-from tidemark.operators import applog, columns, dimensions, orders, products
+from tidemark.operators import applog, cdc, columns, dimensions, orders, products
 from tidemark.plans.clickstream import decoded_records
 from tidemark.session import materialize
 from tidemark.sources.tables import read_table
@@ -27,6 +27,13 @@ def order_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return _order_wide(spark, base_dir)
 
 
+def captured_order_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide order lines from the captured changes of the trade tables, each with the dimensions of its time."""
+    routed = cdc.routing(_t(spark, base_dir, "trade_changes"), _t(spark, base_dir, "trade_routes"),
+                         snapshot_type="insert", keep=["captured_at"])
+    return orders.captured_order_wide(materialize(routed, "trade-changes"), _t(spark, base_dir, "dim_rows"))
+
+
 def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments joined to wide order lines ordered within fifteen minutes before."""
     return orders.payment_wide(_t(spark, base_dir, "payment_info"), _order_wide(spark, base_dir))
