@@ -10,8 +10,9 @@ import pytest
 
 import models as M
 from compare import assert_same
-from tidemark.operators import cdc, orders
+from tidemark.operators import cdc, dimensions, orders
 from tidemark.plans import warehouse
+from tidemark.streaming import jobs
 
 CHANGE = "change_id long, topic string, op string, before string, after string, captured_at timestamp"
 ROUTE = ("source_table string, operate_type string, sink_type string, sink_table string, sink_columns string, "
@@ -27,6 +28,11 @@ def test_equals_a_replay(spark, data_dir, folder):
     assert_same(warehouse.captured_order_wide(spark, base).collect(), want)
 
 
+def test_live_job_equals_batch(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    assert_same(jobs.captured_order_wide_stream(spark, base).collect(), M.captured_order_wide(base))
+
+
 def changes(spark, rows, seed=None):
     """Records of (seconds after the start, table, image), delivered in any order and partly twice."""
     records = [(i + 1, f"srv.shopdb.{table}", "CREATE", None, json.dumps(image), START + dt.timedelta(seconds=s))
@@ -53,6 +59,8 @@ def test_a_changed_user_shows_from_the_next_order_on(spark):
              (35, "user_info", {"id": "7", "gender": "X"}), (35, "user_info", {"id": 7, "gender": "F"})]
     for seed in range(3):
         routed = cdc.routing(changes(spark, rows, seed), routes, "insert", ["captured_at"])
-        got = orders.captured_order_wide(routed, stored).orderBy("order_id").collect()
+        pairs = orders.captured_pairs(cdc.routed_facts(routed, ["captured_at"]))
+        history = dimensions.store_history(stored, dimensions.dimension_changes(routed))
+        got = orders.enrich_as_of(pairs, history).orderBy("order_id").collect()
         assert [(r.user_gender, r.user_age) for r in got] == [("F", 26), ("M", 26), ("M", 26), ("M", 36), ("F", 36)]
         assert all(r.province_name is r.spu_name is r.total_amount is None for r in got)

@@ -61,17 +61,6 @@ def test_versions_publish_and_read(spark, tmp_path):
     assert [r.id for r in versions.read_version(spark, base).collect()] == ["5"]
 
 
-def test_store_starts_with_existing_rows(spark, tmp_path):
-    out = str(tmp_path / "route")
-    rows = spark.createDataFrame([("DIM_U", "1", {"G": "F", "N": "a"}), ("DIM_U", "2", {"G": "M"})],
-                                 routing.STORE_SCHEMA)
-    routing.seed_store(rows, out)
-    updates = spark.createDataFrame([("dim_u", "1", {"g": "M"})], "sink_table string, id string, attrs map<string,string>")
-    routing.refresh_store_buckets(spark, updates, f"{out}/dimensions", 0)
-    routing.seed_store(rows, out)  # a restart
-    assert {r.id: r.attrs for r in routing.read_store(spark, out).collect()} == {"1": {"G": "M", "N": "a"}, "2": {"G": "M"}}
-
-
 def test_live_routing_matches_batch_and_replays(spark, data_dir, tmp_path):
     base = f"{data_dir}/sf0.01"
     facts = jobs.routed_fact_topics_stream(spark, base)
@@ -79,35 +68,13 @@ def test_live_routing_matches_batch_and_replays(spark, data_dir, tmp_path):
     out = str(tmp_path / "route")
     batch = spark.read.parquet(f"{base}/db_changes.parquet")
     rules = spark.read.parquet(f"{base}/table_routes.parquet")
+    routing.seed_store(spark.read.parquet(f"{base}/dim_rows.parquet"), out)
     routing.route_batch(batch, 0, rules, out)
     first = routing.read_store(spark, out).collect()
     routing.route_batch(batch, 0, rules, out)
     assert_same(routing.read_store(spark, out).collect(), first)
     assert routing.read_facts(spark, out).count() == facts.count()
-    upserts = {(r.dim_table, r.id) for r in first}
-    assert upserts == {(r.sink_table.upper(), r.id) for r in CH.dim_upsert(spark, base).collect()}
-
-
-def test_store_rewrites_only_touched_buckets(spark, tmp_path):
-    # Made-up changes: batch 0 creates two users, batch 1 updates one of them.
-    at = dt.datetime(2026, 6, 17, 12, 0, tzinfo=dt.timezone.utc)
-    schema = "change_id long, topic string, op string, before string, after string, captured_at timestamp"
-    rules = spark.createDataFrame(
-        [("u", op, "hbase", "dim_u", "id,g", "id", None, at) for op in ("insert", "update")],
-        "source_table string, operate_type string, sink_type string, sink_table string, sink_columns string, "
-        "sink_pk string, sink_extend string, updated_at timestamp")
-    out = str(tmp_path / "route")
-    b0 = spark.createDataFrame([(1, "s.d.u", "CREATE", None, '{"id":1,"g":"F"}', at),
-                                (2, "s.d.u", "CREATE", None, '{"id":2,"g":"M"}', at)], schema)
-    routing.route_batch(b0, 0, rules, out)
-    b1 = spark.createDataFrame([(3, "s.d.u", "UPDATE", None, '{"id":2,"g":"F"}', at)], schema)
-    routing.route_batch(b1, 1, rules, out)
-    store = {r.id: r.attrs for r in routing.read_store(spark, out).collect()}
-    assert store == {"1": {"ID": "1", "G": "F"}, "2": {"ID": "2", "G": "F"}}
-    key = spark.createDataFrame([("DIM_U", "2")], "dim_table string, id string")
-    (touched,) = key.select(versions.bucket_of(["dim_table", "id"], routing.STORE_BUCKETS)).first()
-    rewritten = spark.read.parquet(f"{out}/dimensions").filter(F.col("version") == 1)
-    assert {r.bucket for r in rewritten.select("bucket").distinct().collect()} == {touched}
+    assert_same(first, CH.dim_store_refresh(spark, base).collect())
 
 
 def test_live_thresholds_match_batch(spark, data_dir):
@@ -148,6 +115,8 @@ def test_redelivered_changes_route_once(spark, tmp_path):
     first.write.mode("append").parquet(str(src))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ck")
 
+    routing.seed_store(spark.createDataFrame([], "dim_table string, id string, attrs map<string,string>"), out)
+
     def run():
         routing.start_routing(stream_table(spark, str(tmp_path), "db_changes"), lambda: rules, out, ckpt) \
             .awaitTermination()

@@ -55,8 +55,8 @@ def test_split_restart_and_retry(spark, tmp_path):
     base = str(tmp_path)
 
     def run():
-        q = split.start_split(stream_table(spark, base, "app_log"), out, ckpt)
-        q.awaitTermination()
+        split.start_split(stream_table(spark, base, "app_log"), out, ckpt).awaitTermination()
+        split.start_claims(spark, out, f"{ckpt}-claims").awaitTermination()
 
     run()
     second = spark.createDataFrame([(3, 0, 2, at, line("d", 1, "1"))], RAW)
@@ -82,13 +82,20 @@ def test_split_restart_and_retry(spark, tmp_path):
     assert {r[0]: r[1] for r in counters} == {"lines": 3, "bad": 1, "start": 0, "page": 2, "display": 0}
 
 
+def test_new_visitors_do_not_depend_on_files(spark, data_dir, tmp_path):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/app_log.parquet")
+    flags = _arrival_model(f"{data_dir}/sf0.001")
+    middle = raw.agg(F.percentile("record_id", 0.5)).first()[0]
+    for part in (F.col("record_id") > middle, F.col("record_id") <= middle):  # later arrivals first
+        raw.filter(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "app_log.parquet"))
+    rows = jobs.app_log_split_stream(spark, str(tmp_path)).collect()
+    assert {(r.record_id, r.is_new) for r in rows} == {(i, new) for i, new in flags.items()}
+
+
 def test_live_keywords_are_batch_keywords(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     batch = C.keyword_summary(spark, base)
-    live = as_bag(jobs.keyword_summary_stream(spark, base).select(*batch.columns).collect())
-    # Windows still open when the input ends stay unemitted; the rest agree row for row.
-    assert not live - as_bag(batch.collect())
-    assert sum(live.values()) > 0.9 * batch.count()
+    assert_same(jobs.keyword_summary_stream(spark, base).select(*batch.columns).collect(), batch.collect())
 
 
 def test_live_visitor_measures(spark, data_dir):
@@ -98,9 +105,7 @@ def test_live_visitor_measures(spark, data_dir):
     def windows(summary):  # over all visitors: new ones are told by arrival in the live job, by time in the other
         return as_bag(summary.groupBy("stt").agg(*[F.sum(m).alias(m) for m in measures]).collect())
 
-    live, batch = windows(jobs.visitor_summary_stream(spark, base)), windows(C.visitor_summary(spark, base))
-    assert not live - batch
-    assert sum(live.values()) > 0.9 * sum(batch.values())
+    assert windows(jobs.visitor_summary_stream(spark, base)) == windows(C.visitor_summary(spark, base))
 
 
 @pytest.mark.parametrize("live,batch", [("first_rule_alert_stream", monitoring.threshold_alerts),
@@ -122,12 +127,7 @@ def test_live_visits_match_batch(spark, data_dir):
 def test_live_province_and_payments_match_batch(spark, data_dir):
     from tidemark.plans import warehouse
     base = f"{data_dir}/sf0.01"
-    live = as_bag(jobs.province_summary_stream(spark, base).collect())
-    batch = as_bag(warehouse.province_summary(spark, base).collect())
-    # Append mode emits a window once the watermark passes it, so only the last window may still be open.
-    assert not live - batch
-    last = max(row[0] for row in batch)
-    assert all(row[0] == last for row in batch - live)
+    assert_same(jobs.province_summary_stream(spark, base).collect(), warehouse.province_summary(spark, base).collect())
     paid = jobs.payment_wide_stream(spark, base)
     assert paid.count() == warehouse.payment_wide(spark, base).count()
 
@@ -149,8 +149,4 @@ def test_live_outages_are_batch_outages(spark, data_dir):
 def test_live_products_are_batch_products(spark, data_dir):
     from tidemark.plans import warehouse
     base = f"{data_dir}/sf0.01"
-    live = as_bag(jobs.product_summary_stream(spark, base).collect())
-    batch = as_bag(warehouse.product_summary(spark, base).collect())
-    # Windows still open when the input ends stay unemitted; the rest agree row for row.
-    assert sum(live.values()) > 0.9 * sum(batch.values())
-    assert not live - batch
+    assert_same(jobs.product_summary_stream(spark, base).collect(), warehouse.product_summary(spark, base).collect())

@@ -189,3 +189,49 @@ def rule_snapshot(rules: DataFrame) -> DataFrame:
 def error_logs(logs: DataFrame) -> DataFrame:
     """Service log events whose level is exactly ``error``."""
     return logs.filter(F.col("level") == "error").select("type", "timestamp", "level", "message", "tags")
+
+
+INCIDENT_KEYS = ["type", *HOST]
+INCIDENT_GAP_MS = 60_000
+_INCIDENT_BUCKET_MS = 3_600_000
+
+
+def all_alerts(thresholds: DataFrame, outages: DataFrame, errors: DataFrame) -> DataFrame:
+    """Threshold, outage and error-log alerts as one feed: type, host and time ``at``.
+
+    Recoveries and alerts that do not name their host are left out.
+    """
+    parts = [(thresholds.filter(~F.col("recover")), F.col("type"), "trigger_time"),
+             (errors, F.lit("error"), "timestamp")]
+    tagged = [df.select(kind.alias("type"), tag("cluster_name").alias("cluster_name"), tag("host_ip").alias("host_ip"),
+                        F.col(at).alias("at")) for df, kind, at in parts]
+    outage = outages.filter(~F.col("recover")).select(F.lit("outage").alias("type"), *HOST, F.col("fired_at").alias("at"))
+    return (tagged[0].unionByName(tagged[1]).unionByName(outage)
+            .filter(F.col("cluster_name").isNotNull() & F.col("host_ip").isNotNull()))
+
+
+def _joined(rows: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    """Join stretches of time of equal ``keys`` that lie at most ``gap_ms`` apart."""
+    w = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
+    before = F.max("ended_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    first = rows.withColumn("_new", F.when(F.col("started_at") - before <= gap_ms, 0).otherwise(1))
+    numbered = first.withColumn("_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_no").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                                              F.sum("alert_ct").alias("alert_ct")).drop("_no")
+
+
+def incidents(alerts: DataFrame, gap_ms: int = INCIDENT_GAP_MS) -> DataFrame:
+    """Alerts of one type and host that follow each other within ``gap_ms``, as one incident each.
+
+    First within hours, where a busy host's alerts spread over as many tasks, then
+    across their borders; the second step sees no more than the incidents found.
+    """
+    counted = alerts.groupBy(*INCIDENT_KEYS, F.col("at").alias("started_at")).agg(F.count("*").alias("alert_ct"))
+    hour = F.floor(F.col("started_at") / _INCIDENT_BUCKET_MS).alias("_hour")
+    return merge_incidents(_joined(counted.select("*", F.col("started_at").alias("ended_at"), hour),
+                                   [*INCIDENT_KEYS, "_hour"], gap_ms).drop("_hour"), gap_ms)
+
+
+def merge_incidents(found: DataFrame, gap_ms: int = INCIDENT_GAP_MS) -> DataFrame:
+    """Incidents from parts of them, in any order; a late part may join two into one."""
+    return _joined(found, INCIDENT_KEYS, gap_ms).select(*INCIDENT_KEYS, "started_at", "ended_at", "alert_ct")

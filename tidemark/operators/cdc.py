@@ -87,20 +87,19 @@ def routing(changes: DataFrame, routes: DataFrame, snapshot_type: str = "read",
     return prune_columns(route(drop_empty(normalize(changes, snapshot_type, keep)), routes, keep), keep)
 
 
-def routed_facts(routed: DataFrame) -> DataFrame:
+def routed_facts(routed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fact changes as ``(topic, change_id, value)`` rows."""
     return (routed.filter(F.col("sink_type") == FACT_SINK)
-            .select(F.col("sink_table").alias("topic"), "change_id", F.col("data").alias("value")))
+            .select(F.col("sink_table").alias("topic"), "change_id", F.col("data").alias("value"), *keep))
 
 
-def typed_facts(routed: DataFrame, topic: str, columns: Mapping[str, str]) -> DataFrame:
+def typed_facts(facts: DataFrame, topic: str, columns: Mapping[str, str]) -> DataFrame:
     """Facts of one topic as typed ``columns`` (name to type), with their change and capture time.
 
     Fields that are missing or cannot be read as their type are null.
     """
-    rows = routed.filter((F.col("sink_type") == FACT_SINK) & (F.col("sink_table") == topic))
-    return rows.select("change_id", "captured_at",
-                       *[F.col("data")[name].try_cast(kind).alias(name) for name, kind in columns.items()])
+    return facts.filter(F.col("topic") == topic).select("change_id", "captured_at", *[
+        F.col("value")[name].try_cast(kind).alias(name) for name, kind in columns.items()])
 
 
 def current_tables(changes: DataFrame, database: str | None = None) -> DataFrame:

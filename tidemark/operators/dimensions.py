@@ -86,20 +86,58 @@ def lookup(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return joined.drop("_dim_id")
 
 
-def store_history(stored: DataFrame, routed: DataFrame) -> DataFrame:
-    """Everything ever written to the dimension store: ``(dim_table, id, at, change_id, attrs)``.
+def dimension_changes(routed: DataFrame) -> DataFrame:
+    """Routed dimension changes as writes to the store: ``(dim_table, id, at, change_id, attrs)``.
 
-    ``at`` is the capture time of a routed dimension change in microseconds; the
-    rows stored at first count as written at 0.  Names are those of the store.
+    ``at`` is the capture time in microseconds; names are those of the store.
     """
     dims = routed.filter(F.col("sink_type") == DIMENSION_SINK)
     key = F.col("data")[F.coalesce(F.col("sink_pk"), F.lit("id"))]
-    changes = dims.select(F.upper("sink_table").alias("dim_table"), key.alias("id"),
-                          F.unix_micros("captured_at").alias("at"), "change_id",
-                          F.transform_keys("data", lambda k, v: F.upper(k)).alias("attrs"))
-    first = F.lit(0).cast("bigint")
-    return changes.filter(F.col("id").isNotNull()).unionByName(
-        stored.select("dim_table", "id", first.alias("at"), F.lit(-1).cast("bigint").alias("change_id"), "attrs"))
+    return dims.select(F.upper("sink_table").alias("dim_table"), key.alias("id"),
+                       F.unix_micros("captured_at").alias("at"), "change_id",
+                       F.transform_keys("data", lambda k, v: F.upper(k)).alias("attrs")).filter(F.col("id").isNotNull())
+
+
+def store_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Everything ever written to the store; the rows stored at first count as written at time 0."""
+    first, before = F.lit(0).cast("bigint"), F.lit(-1).cast("bigint")
+    return changes.unionByName(stored.select("dim_table", "id", first.alias("at"), before.alias("change_id"), "attrs"))
+
+
+# A stored row: each attribute with the change that set it, and the last version that held a change of the row.
+STORED_ROW = ("dim_table string, id string, cells map<string,struct<value:string,change_id:bigint>>, "
+              "row_version int")
+
+
+def first_rows(dim_rows: DataFrame) -> DataFrame:
+    """Existing dimension rows as rows of the store's version 0."""
+    cell = F.transform_values("attrs", lambda k, v: F.struct(v.alias("value"), F.lit(-1).cast("bigint").alias("change_id")))
+    return dim_rows.select("dim_table", "id", cell.alias("cells"), F.lit(0).alias("row_version"))
+
+
+def changed_rows(changes: DataFrame, version: int) -> DataFrame:
+    """What one batch of dimension changes sets: per row and attribute the latest non-null value."""
+    cells = (changes.select("dim_table", "id", "change_id", F.explode("attrs").alias("name", "value"))
+             .filter(F.col("value").isNotNull()).groupBy("dim_table", "id", "name")
+             .agg(F.max(F.struct("change_id", "value")).alias("_last")))
+    cell = F.struct("name", F.struct("_last.value", "_last.change_id").alias("cell"))
+    return cells.groupBy("dim_table", "id").agg(F.map_from_entries(F.collect_list(cell)).alias("cells"),
+                                                F.lit(version).alias("row_version"))
+
+
+def merge_stored(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Stored rows with changed ones applied; the later change of an attribute wins, whichever arrived first."""
+    new = changed.select("dim_table", "id", F.col("cells").alias("_new"), F.col("row_version").alias("_version"))
+    later = F.map_zip_with("cells", "_new", lambda k, old, new: F.when(
+        old.isNull() | (new["change_id"] >= old["change_id"]), new).otherwise(old))
+    return stored.join(new, ["dim_table", "id"], "full").select(
+        "dim_table", "id", F.when(F.col("cells").isNull(), F.col("_new")).when(F.col("_new").isNull(), F.col("cells"))
+        .otherwise(later).alias("cells"), F.coalesce("_version", "row_version").alias("row_version"))
+
+
+def plain_attrs(cells: str = "cells") -> F.Column:
+    """The attributes of a stored row without the changes that set them."""
+    return F.transform_values(cells, lambda k, cell: cell["value"])
 
 
 _HISTORY_BUCKET_US = 600_000_000

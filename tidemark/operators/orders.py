@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import local_ntz, parse_local
 from tidemark.operators.cdc import typed_facts
-from tidemark.operators.dimensions import dimension, lookup, rows_as_of, store_history
+from tidemark.operators.dimensions import dimension, lookup, rows_as_of
 from tidemark.session import materialize
 from tidemark.settings import (AGE_AS_OF, ORDER_LINE_AFTER_MS, ORDER_LINE_BEFORE_MS,
                                PAYMENT_ORDER_AFTER_MS, PAYMENT_ORDER_BEFORE_MS)
@@ -131,20 +131,21 @@ _SKU_NAMES = {"spu_id": ("DIM_SPU_INFO", {"spu_name": "SPU_NAME"}),
               "category3_id": ("DIM_BASE_CATEGORY3", {"category3_name": "NAME"})}
 
 
-def captured_order_wide(routed: DataFrame, dim_rows: DataFrame, as_of: str = AGE_AS_OF) -> DataFrame:
-    """Wide order lines from routed changes, with the dimensions of their own time.
+def captured_pairs(facts: DataFrame) -> DataFrame:
+    """Captured order lines joined to their orders, with the changes that brought both and their capture times."""
+    return join_lines(typed_facts(facts, ORDER_TOPIC, ORDER_TYPES), typed_facts(facts, LINE_TOPIC, LINE_TYPES),
+                      keep=["change_id", "captured_at"])
 
-    ``routed`` are pruned changes with ``captured_at``, read several times, so save
-    them first.  A pair of an order and a line sees ``dim_rows`` with all changes up
-    to the moment when the later of the two was captured, in whatever order records
-    were delivered.  The pairs, and the products at their times,
-    are saved once, as each feeds several lookups.
+
+def enrich_as_of(pairs: DataFrame, history: DataFrame, as_of: str = AGE_AS_OF) -> DataFrame:
+    """Wide order lines whose dimensions are those of their own time.
+
+    A pair sees the dimension store as it stood when the later of order and line
+    was captured, in whatever order records were delivered.  The pairs, and the
+    products at their times, are saved once, as each feeds several lookups.
     """
-    history = store_history(dim_rows, routed)
-    pairs = order_time_parts(join_lines(typed_facts(routed, ORDER_TOPIC, ORDER_TYPES),
-                                        typed_facts(routed, LINE_TOPIC, LINE_TYPES), keep=["change_id", "captured_at"]))
     at = F.unix_micros(F.greatest("order_captured_at", "detail_captured_at"))
-    pairs = materialize(pairs.withColumn("_at", at), "captured-pairs")
+    pairs = materialize(order_time_parts(pairs).withColumn("_at", at), "captured-pairs")
 
     def at_their_times(rows: DataFrame, key: str, table: str, columns: dict[str, str]) -> DataFrame:
         wanted = rows.select(F.col(key).cast("string").alias("_key"), "_at")

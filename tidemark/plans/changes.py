@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc, dimensions
+from tidemark.session import materialize, run_folder
+from tidemark.sources.store import BucketStore
 from tidemark.sources.tables import read_table
 
 SOURCE_DATABASE = "shopdb"
@@ -60,6 +62,24 @@ def dim_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return dimensions.refresh_store(read_table(spark, base_dir, "dim_rows"), updates)
 
 
+STORE_BATCH_US = 600_000_000
+
+
+def dim_store_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of the dimension store, written batch by batch of ten minutes of capture time."""
+    routed = cdc.routing(_changes(spark, base_dir), _routes(spark, base_dir), keep=["captured_at"])
+    batch = F.floor(F.col("at") / STORE_BATCH_US)
+    changes = materialize(dimensions.dimension_changes(routed).withColumn("batch", batch), "dimension-changes", "batch")
+    store = BucketStore(spark, run_folder(spark, "dimension-store"), dimensions.STORED_ROW, ["dim_table", "id"])
+    store.publish(dimensions.first_rows(read_table(spark, base_dir, "dim_rows")), 0)
+    batches = [r.batch for r in changes.select("batch").distinct().orderBy("batch").collect()]
+    for version, number in enumerate(batches, 1):
+        store.update(dimensions.changed_rows(changes.filter(F.col("batch") == number), version), version,
+                     dimensions.merge_stored)
+    return store.every_version().select("version", "dim_table", "id", dimensions.plain_attrs().alias("attrs"),
+                                        "row_version", "bucket", "bucket_version")
+
+
 def cdc_current_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rows of every captured source table."""
     return cdc.current_tables(_changes(spark, base_dir), SOURCE_DATABASE)

@@ -68,6 +68,12 @@ def error_log_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.error_logs(read_table(spark, base_dir, "service_logs"))
 
 
+def alert_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts of all kinds, gathered into incidents per type and host."""
+    return alerts.incidents(alerts.all_alerts(threshold_alerts(spark, base_dir), host_outage_alerts(spark, base_dir),
+                                              error_log_alerts(spark, base_dir)))
+
+
 def blank_text_filter(spark: SparkSession, base_dir: str, word: str = "timeout") -> DataFrame:
     """Service log events flagged blank and mentioning ``word``."""
     logs = read_table(spark, base_dir, "service_logs")

@@ -31,7 +31,9 @@ def captured_order_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide order lines from the captured changes of the trade tables, each with the dimensions of its time."""
     routed = cdc.routing(_t(spark, base_dir, "trade_changes"), _t(spark, base_dir, "trade_routes"),
                          snapshot_type="insert", keep=["captured_at"])
-    return orders.captured_order_wide(materialize(routed, "trade-changes"), _t(spark, base_dir, "dim_rows"))
+    routed = materialize(routed, "trade-changes")
+    history = dimensions.store_history(_t(spark, base_dir, "dim_rows"), dimensions.dimension_changes(routed))
+    return orders.enrich_as_of(orders.captured_pairs(cdc.routed_facts(routed, ["captured_at"])), history)
 
 
 def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:

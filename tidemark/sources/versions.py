@@ -9,7 +9,6 @@ lost while finished files are moved into place can leave files to be read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -19,14 +18,15 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or ()]
 
 
-def _write_once(df: DataFrame, folder: str, *partition_by: str) -> None:
+def write_once(df: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write ``df`` to ``folder`` unless that is complete already."""
     if not _matching(df.sparkSession, f"{folder}/_SUCCESS"):
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
 
 
 def publish_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Write the rows of one micro-batch; a retry of a finished one changes nothing."""
-    _write_once(df, f"{path}/batch_id={batch_id}", *partition_by)
+    write_once(df, f"{path}/batch_id={batch_id}", *partition_by)
 
 
 def publish_version(df: DataFrame, base: str, version: int, bucket_by: str | None = None,
@@ -39,7 +39,7 @@ def publish_version(df: DataFrame, base: str, version: int, bucket_by: str | Non
     out = df
     if bucket_by and buckets:
         out = df.repartition(buckets, bucket_by).sortWithinPartitions(bucket_by)
-    _write_once(out, f"{base}/version={version}")
+    write_once(out, f"{base}/version={version}")
 
 
 def complete_versions(spark: SparkSession, base: str, before: int | None = None) -> list[int]:
@@ -59,29 +59,3 @@ def read_version(spark: SparkSession, base: str, version: int | None = None) ->
     if v is None:
         return None
     return spark.read.parquet(f"{base}/version={v}")
-
-
-def bucket_of(key_cols, buckets: int):
-    """Stable hash bucket of the key columns."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
-
-
-def read_buckets(spark: SparkSession, base: str, buckets=None, before: int | None = None) -> DataFrame | None:
-    """Current rows of a bucketed store: per bucket its latest complete version (below ``before``).
-
-    Only the folders of the chosen buckets are read.
-    """
-    latest = {}
-    for version in complete_versions(spark, base, before):
-        for path in _matching(spark, f"{base}/version={version}/bucket=*"):
-            latest[int(path.rsplit("=", 1)[1])] = path
-    paths = [path for bucket, path in latest.items() if buckets is None or bucket in set(buckets)]
-    return spark.read.option("basePath", base).parquet(*paths).drop("version") if paths else None
-
-
-def publish_buckets(df: DataFrame, base: str, version: int) -> None:
-    """Write the touched buckets of ``df`` (which has a ``bucket`` column) as ``version``.
-
-    Untouched buckets keep their earlier versions and are not rewritten.
-    """
-    _write_once(df, f"{base}/version={version}", "bucket")

@@ -10,6 +10,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +19,15 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.text import keyword_tokens
 from tidemark.functions.times import local_ntz, parse_local, window_labels
-from tidemark.operators import alerts, dimensions, orders, products
+from tidemark.operators import alerts, cdc, dimensions, orders, products
 from tidemark.session import run_folder
 from tidemark.settings import (ORDER_LINE_AFTER_MS, ORDER_LINE_BEFORE_MS, PAYMENT_ORDER_AFTER_MS,
                                PAYMENT_ORDER_BEFORE_MS, SUMMARY_WINDOW_MS)
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.sources.topics import sql_view
 from tidemark.sources import versions
-from tidemark.streaming import routing, split, state
+from tidemark.sources.store import BucketStore
+from tidemark.streaming import clock, routing, split, state
 
 _EVENT = "event_time"
 
@@ -55,6 +58,7 @@ def _to_folder(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
 def _split(spark: SparkSession, base_dir: str, folder: str) -> str:
     out = f"{folder}/split_out"
     _run(split.start_split(stream_table(spark, base_dir, "app_log", 1), out, f"{folder}/ckpt_split"))
+    _run(split.start_claims(spark, out, f"{folder}/ckpt_claims"))
     return out
 
 
@@ -66,7 +70,7 @@ def app_log_split_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _page_stream(spark: SparkSession, split_out: str) -> DataFrame:
     schema = spark.read.parquet(f"{split_out}/page_log").schema
-    return spark.readStream.schema(schema).parquet(f"{split_out}/page_log")
+    return split.corrected(spark, spark.readStream.schema(schema).parquet(f"{split_out}/page_log"), split_out)
 
 
 def _unique_visits_to(spark, base_dir, split_out, folder) -> str:
@@ -104,21 +108,19 @@ def visitor_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     bounces_path = _bounces_to(spark, base_dir, split_out, folder)
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
     dims = ["vc", "ch", "ar", "is_new"]
-    pages = (_event_time(_page_stream(spark, split_out), "ts")
-             .withWatermark(_EVENT, "10 seconds")
-             .select(*dims, "ts", _EVENT, zero.alias("uv_ct"), one.alias("pv_ct"),
-                     F.when(F.col("last_page_id").isNull(), one).otherwise(zero).alias("sv_ct"),
-                     zero.alias("uj_ct"), F.coalesce(F.col("during_time"), zero).alias("dur_sum")))
-    v_schema = spark.read.parquet(visits_path).schema
-    b_schema = spark.read.parquet(bounces_path).schema
-    visits = (_event_time(spark.readStream.schema(v_schema).parquet(visits_path), "ts")
-              .withWatermark(_EVENT, "10 seconds")
-              .select(*dims, "ts", _EVENT, one.alias("uv_ct"), zero.alias("pv_ct"), zero.alias("sv_ct"),
-                      zero.alias("uj_ct"), zero.alias("dur_sum")))
-    bounced = (_event_time(spark.readStream.schema(b_schema).parquet(bounces_path), "ts")
-               .withWatermark(_EVENT, "10 seconds")
-               .select(*dims, "ts", _EVENT, zero.alias("uv_ct"), zero.alias("pv_ct"), zero.alias("sv_ct"),
-                       one.alias("uj_ct"), zero.alias("dur_sum")))
+    ticks = clock.new_clock(spark, f"{folder}/clock")
+
+    def measured(rows: DataFrame, **given) -> DataFrame:
+        counts = [given.get(m, zero).alias(m) for m in ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]]
+        return clock.watermarked(_event_time(rows, "ts").select(*dims, "ts", _EVENT, *counts), "10 seconds", ticks)
+
+    def followed(path: str) -> DataFrame:
+        return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+
+    pages = measured(_page_stream(spark, split_out), pv_ct=one, dur_sum=F.coalesce(F.col("during_time"), zero),
+                     sv_ct=F.when(F.col("last_page_id").isNull(), one).otherwise(zero))
+    visits = measured(followed(visits_path), uv_ct=one)
+    bounced = measured(followed(bounces_path), uj_ct=one)
     measures = pages.unionByName(visits).unionByName(bounced)
     summary = (measures.groupBy(F.window(_EVENT, "10 seconds").alias("_win"), *dims)
                .agg(*[F.sum(m).cast("bigint").alias(m) for m in ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]],
@@ -127,7 +129,7 @@ def visitor_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     stt, edt = window_labels("_w")
     out = summary.select(stt, edt, *dims, "uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum", "ts")
     path = f"{folder}/summary"
-    _run(_to_folder(out, path, f"{folder}/ckpt_summary"))
+    clock.run_to_end(spark, ticks, lambda: _to_folder(out, path, f"{folder}/ckpt_summary"))
     return spark.read.parquet(path)
 
 
@@ -135,7 +137,8 @@ def keyword_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live keyword summary: the page output as a SQL table with a zero-delay watermark."""
     folder = run_folder(spark, "keyword-summary")
     split_out = _split(spark, base_dir, folder)
-    pages = _event_time(_page_stream(spark, split_out), "ts").withWatermark(_EVENT, "1 millisecond")
+    ticks = clock.new_clock(spark, f"{folder}/clock")
+    pages = clock.watermarked(_event_time(_page_stream(spark, split_out), "ts"), "1 millisecond", ticks)
     words = (pages.filter((F.col("last_page_id") == "search") & (F.col("item_type") == "keyword")
                           & F.col("item").isNotNull())
              .select("ts", _EVENT, F.explode(keyword_tokens("item")).alias("keyword")))
@@ -149,7 +152,7 @@ def keyword_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     stt, edt = window_labels("_w")
     out = summary.select("keyword", "ct", "source", stt, edt, "ts")
     path = f"{folder}/summary"
-    _run(_to_folder(out, path, f"{folder}/ckpt_summary"))
+    clock.run_to_end(spark, ticks, lambda: _to_folder(out, path, f"{folder}/ckpt_summary"))
     return spark.read.parquet(path)
 
 
@@ -159,23 +162,34 @@ def order_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(_order_wide_to(spark, base_dir, folder)).select("detail_id", "order_id", "value")
 
 
+def live_pairs(ordered: DataFrame, lines: DataFrame, delay: str, keep=()) -> DataFrame:
+    """Streams of orders and lines joined within five seconds; state is kept for ``delay`` beyond that.
+
+    Columns of ``keep`` stay, named ``order_<column>`` and ``detail_<column>``.
+    """
+    def timed(rows: DataFrame, at: str) -> DataFrame:
+        return rows.withColumn(at, F.timestamp_millis(parse_local("create_time"))).filter(
+            F.col(at).isNotNull()).withWatermark(at, delay)
+
+    d = timed(lines, "_det").select(
+        F.col("id").alias("detail_id"), "order_id", "sku_id", "order_price", "sku_num", "sku_name",
+        "split_total_amount", "split_activity_amount", "split_coupon_amount", "_det",
+        *[F.col(c).alias(f"detail_{c}") for c in keep])
+    o = timed(ordered, "_oet").select(F.col("id").alias("_oid"), *orders.ORDER_COLUMNS, "_oet",
+                                      *[F.col(c).alias(f"order_{c}") for c in keep])
+    return d.join(o, F.expr(f"order_id = _oid AND _det BETWEEN _oet - INTERVAL {ORDER_LINE_BEFORE_MS} MILLISECONDS "
+                            f"AND _oet + INTERVAL {ORDER_LINE_AFTER_MS} MILLISECONDS")).drop("_oid", "_oet", "_det")
+
+
 def _order_wide_to(spark: SparkSession, base_dir: str, folder: str) -> str:
     o = stream_table(spark, base_dir, "order_info")
     d = stream_table(spark, base_dir, "order_detail")
-    o = (o.withColumn("_order_ms", parse_local("create_time")).filter(F.col("_order_ms").isNotNull())
-         .withColumn("_oet", F.timestamp_millis("_order_ms")).withWatermark("_oet", "1 millisecond"))
-    d = (d.withColumn("_line_ms", parse_local("create_time")).filter(F.col("_line_ms").isNotNull())
-         .withColumn("_det", F.timestamp_millis("_line_ms")).withWatermark("_det", "1 millisecond"))
-    od = d.select(F.col("id").alias("detail_id"), "order_id", "sku_id", "order_price", "sku_num", "sku_name",
-                  "split_total_amount", "split_activity_amount", "split_coupon_amount", "_det")
-    oo = o.select(F.col("id").alias("_oid"), *orders.ORDER_COLUMNS, "_oet")
-    joined = od.join(oo, F.expr(f"order_id = _oid AND _det BETWEEN _oet - INTERVAL {ORDER_LINE_BEFORE_MS} "
-                                f"MILLISECONDS AND _oet + INTERVAL {ORDER_LINE_AFTER_MS} MILLISECONDS"))
+    joined = live_pairs(o, d, "1 millisecond")
     path = f"{folder}/wide"
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         dims = read_table(batch.sparkSession, base_dir, "dim_rows")
-        j = batch.drop("_oid", "_oet", "_det")
+        j = batch
         ntz = local_ntz(parse_local("create_time"))
         j = j.withColumn("create_date", F.date_format(ntz, "yyyy-MM-dd")).withColumn(
             "create_hour", F.date_format(ntz, "HH"))
@@ -194,20 +208,51 @@ def _order_wide_to(spark: SparkSession, base_dir: str, folder: str) -> str:
     return path
 
 
+def captured_order_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live wide orders from captured changes.
+
+    Changes are routed to fact topics and to the dimension store; orders and lines
+    are then joined from their topics, and each pair sees all dimension changes
+    routed so far that were captured before it.
+    """
+    folder = run_folder(spark, "captured-orders")
+    out, dims = f"{folder}/out", read_table(spark, base_dir, "dim_rows")
+    routing.seed_store(dims, out)
+    _run(routing.start_routing(stream_table(spark, base_dir, "trade_changes"),
+                               lambda: read_table(spark, base_dir, "trade_routes"), out, f"{folder}/ckpt_routing",
+                               snapshot_type="insert"))
+    facts = spark.readStream.schema(spark.read.parquet(f"{out}/facts").schema).parquet(f"{out}/facts")
+    path = f"{folder}/wide"
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        wide = orders.enrich_as_of(batch, routing.read_history(batch.sparkSession, out, dims))
+        versions.publish_batch(wide, path, batch_id)
+
+    pairs = live_pairs(cdc.typed_facts(facts, orders.ORDER_TOPIC, orders.ORDER_TYPES),
+                       cdc.typed_facts(facts, orders.LINE_TOPIC, orders.LINE_TYPES), "30 minutes",
+                       ["change_id", "captured_at"])
+    _run(pairs.writeStream.foreachBatch(enrich).option("checkpointLocation", f"{folder}/ckpt_wide")
+         .trigger(availableNow=True).start())
+    return spark.read.parquet(path).drop("batch_id")
+
+
 def outage_alert_stream(spark: SparkSession, base_dir: str, every: str | None = None) -> DataFrame:
     """Live outage alerting: per-host state with event-time timers and a 5 s watermark.
 
     Run continuously with ``every="10 seconds"`` to checkpoint state every ten seconds.
     """
-    folder = run_folder(spark, "outage-alerts")
+    return spark.read.parquet(_outages_to(spark, base_dir, run_folder(spark, "outage-alerts"), every))
+
+
+def _outages_to(spark: SparkSession, base_dir: str, folder: str, every: str | None = None) -> str:
     beats = alerts.heartbeats(stream_table(spark, base_dir, "host_metrics"))
     beats = _event_time(beats, "timestamp").withWatermark(_EVENT, "5 seconds")
     events = (beats.groupBy("cluster_name", "host_ip")
               .applyInPandasWithState(state.outages, state.OUTAGE_OUT, state.OUTAGE_STATE, "append",
                                       GroupStateTimeout.EventTimeTimeout))
-    path = f"{folder}/alerts"
-    _run(_to_folder(events.select(F.lit("outage").alias("type"), "*"), path, f"{folder}/ckpt", every=every))
-    return spark.read.parquet(path)
+    path = f"{folder}/outages"
+    _run(_to_folder(events.select(F.lit("outage").alias("type"), "*"), path, f"{folder}/ckpt_outages", every=every))
+    return path
 
 
 def routed_fact_topics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,24 +304,65 @@ def threshold_alert_stream(spark: SparkSession, base_dir: str, every: str | None
 
 def first_rule_alert_stream(spark: SparkSession, base_dir: str, every: str | None = None) -> DataFrame:
     """Live alerts by the first rule of each metric, looked up for every micro-batch."""
-    folder = run_folder(spark, "first-rule-alerts")
-    path = f"{folder}/alerts"
+    path = _first_rule_alerts_to(spark, base_dir, run_folder(spark, "first-rule-alerts"), every)
+    return spark.read.parquet(path).drop("batch_id")
+
+
+def _first_rule_alerts_to(spark: SparkSession, base_dir: str, folder: str, every: str | None = None) -> str:
+    path = f"{folder}/thresholds"
 
     def check(batch: DataFrame, batch_id: int) -> None:
         rules = read_table(batch.sparkSession, base_dir, "alert_rules")
         versions.publish_batch(alerts.threshold_alerts(batch, rules), path, batch_id)
 
     _run(_trigger(stream_table(spark, base_dir, "host_metrics").writeStream.foreachBatch(check)
-                  .option("checkpointLocation", f"{folder}/ckpt"), every).start())
-    return spark.read.parquet(path).drop("batch_id")
+                  .option("checkpointLocation", f"{folder}/ckpt_thresholds"), every).start())
+    return path
 
 
 def error_log_alert_stream(spark: SparkSession, base_dir: str, every: str | None = None) -> DataFrame:
     """Live alerts for service log events at level error."""
-    folder = run_folder(spark, "error-log-alerts")
+    return spark.read.parquet(_errors_to(spark, base_dir, run_folder(spark, "error-log-alerts"), every))
+
+
+def _errors_to(spark: SparkSession, base_dir: str, folder: str, every: str | None = None) -> str:
     errors = alerts.error_logs(stream_table(spark, base_dir, "service_logs"))
-    _run(_to_folder(errors, f"{folder}/alerts", f"{folder}/ckpt", every=every))
-    return spark.read.parquet(f"{folder}/alerts")
+    _run(_to_folder(errors, f"{folder}/errors", f"{folder}/ckpt_errors", every=every))
+    return f"{folder}/errors"
+
+
+INCIDENT = "type string, cluster_name string, host_ip string, started_at bigint, ended_at bigint, alert_ct bigint"
+
+
+def alert_incident_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live incidents: threshold, outage and error-log alerts in one output, grouped as they arrive.
+
+    Every micro-batch of alerts is merged into the incidents of its hosts, so an
+    alert counts however late it is, and may join two incidents into one.
+    """
+    folder = run_folder(spark, "incidents")
+    feeds = [spark.readStream.schema(spark.read.parquet(path).schema).parquet(path) for path in (
+        _first_rule_alerts_to(spark, base_dir, folder), _outages_to(spark, base_dir, folder),
+        _errors_to(spark, base_dir, folder))]
+    store = incident_store(spark, f"{folder}/incidents")
+    _run(alerts.all_alerts(*feeds).writeStream
+         .foreachBatch(lambda df, bid: gather_incidents(df, bid, store, f"{folder}/alerts"))
+         .option("checkpointLocation", f"{folder}/ckpt").trigger(availableNow=True).start())
+    return store.read().select(*[c.split()[0] for c in INCIDENT.split(", ")])
+
+
+def incident_store(spark: SparkSession, path: str) -> BucketStore:
+    """An empty store of incidents by type and host."""
+    store = BucketStore(spark, path, INCIDENT, alerts.INCIDENT_KEYS)
+    store.publish(spark.createDataFrame([], INCIDENT), 0)
+    return store
+
+
+def gather_incidents(batch: DataFrame, batch_id: int, store: BucketStore, feed: str) -> None:
+    """Append one micro-batch of alerts to the feed and to the incidents of its hosts."""
+    versions.publish_batch(batch, feed, batch_id)
+    found = alerts.incidents(batch.sparkSession.read.parquet(f"{feed}/batch_id={batch_id}"))
+    store.update(found, batch_id + 1, lambda stored, new: alerts.merge_incidents(stored.unionByName(new)))
 
 
 _WIDE_SCHEMA = ", ".join(
@@ -310,22 +396,29 @@ def province_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live province summary: the wide-order topic as a SQL table with event time, windowed in SQL."""
     folder = run_folder(spark, "province-summary")
     wide_path = _order_wide_to(spark, base_dir, folder)
+    ticks = clock.new_clock(spark, f"{folder}/clock")
+    wide = _wide_topic(spark, wide_path).select(F.from_json("value", _WIDE_SCHEMA).alias("_r")).select("_r.*")
     view = f"wide_orders_{folder.rsplit('-', 1)[-1]}"
-    sql_view(_wide_topic(spark, wide_path), view, _WIDE_SCHEMA, parse_local(F.col("create_time")))
+    clock.watermarked(wide.withColumn(_EVENT, F.timestamp_millis(parse_local("create_time"))), "1 millisecond",
+                      ticks).createOrReplaceTempView(view)
+    # First one row per order, then their sums: no state holds a set of orders.
     summary = spark.sql(f"""
-        SELECT unix_millis(window.start) AS _w, province_id, province_name, province_area_code,
-               province_iso_code, province_3166_2_code,
-               CAST(sum(total_amount) AS DECIMAL(16,2)) AS order_amount,
-               CAST(size(collect_set(order_id)) AS BIGINT) AS order_count,
-               max(unix_millis(event_time)) AS ts
-        FROM {view}
-        GROUP BY window(event_time, '{SUMMARY_WINDOW_MS // 1000} seconds'), province_id, province_name,
-                 province_area_code, province_iso_code, province_3166_2_code""")
+        WITH ordered AS (
+          SELECT window(event_time, '{SUMMARY_WINDOW_MS // 1000} seconds') AS win, order_id, province_id, province_name,
+                 province_area_code, province_iso_code, province_3166_2_code, sum(total_amount) AS amount,
+                 max(unix_millis(event_time)) AS ts
+          FROM {view}
+          GROUP BY ALL)
+        SELECT unix_millis(win.start) AS _w, province_id, province_name, province_area_code,
+               province_iso_code, province_3166_2_code, CAST(sum(amount) AS DECIMAL(16,2)) AS order_amount,
+               count(order_id) AS order_count, max(ts) AS ts
+        FROM ordered
+        GROUP BY win, province_id, province_name, province_area_code, province_iso_code, province_3166_2_code""")
     stt, edt = window_labels("_w")
     out = summary.select(stt, edt, "province_id", "province_name", "province_area_code", "province_iso_code",
                          "province_3166_2_code", "order_amount", "order_count", "ts")
     path = f"{folder}/summary"
-    _run(_to_folder(out, path, f"{folder}/ckpt_summary"))
+    clock.run_to_end(spark, ticks, lambda: _to_folder(out, path, f"{folder}/ckpt_summary"))
     return spark.read.parquet(path)
 
 
@@ -373,17 +466,15 @@ def product_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = [products.traffic_measures(page_recs, shown),
              products.action_measures(stream_table(spark, base_dir, "sku_actions")),
              products.order_measures(wide), products.payment_measures(paid)]
-    measures = None
-    for part in parts:
-        part = _event_time(part, "ts").withWatermark(_EVENT, "1 second")
-        measures = part if measures is None else measures.unionByName(part)
-    agg = (measures.groupBy(F.window(_EVENT, "10 seconds").alias("_win"), "sku_id")
-           .agg(*[F.sum(m).cast("bigint").alias(m) for m in products.COUNTS],
-                *[F.sum(m).cast(orders.MONEY).alias(m) for m in products.AMOUNTS],
-                F.size(F.collect_set("_order_oid")).cast("bigint").alias("order_ct"),
-                F.size(F.collect_set("_paid_oid")).cast("bigint").alias("paid_order_ct"),
-                F.size(F.collect_set("_refund_oid")).cast("bigint").alias("refund_order_ct"),
-                F.max("ts").alias("ts"))
+    ticks = clock.new_clock(spark, f"{folder}/clock")
+    measures = reduce(DataFrame.unionByName,
+                      [clock.watermarked(_event_time(part, "ts"), "1 second", ticks) for part in parts])
+    # First one row per order, payment or refund and product, then their sums: no state holds a set of orders.
+    oids = {"order_ct": "_order_oid", "paid_order_ct": "_paid_oid", "refund_order_ct": "_refund_oid"}
+    sums = ([F.sum(m).cast("bigint").alias(m) for m in products.COUNTS]
+            + [F.sum(m).cast(orders.MONEY).alias(m) for m in products.AMOUNTS] + [F.max("ts").alias("ts")])
+    ordered = measures.groupBy(F.window(_EVENT, "10 seconds").alias("_win"), "sku_id", *oids.values()).agg(*sums)
+    agg = (ordered.groupBy("_win", "sku_id").agg(*sums, *[F.count(oid).alias(c) for c, oid in oids.items()])
            .withColumn("_w", F.unix_millis(F.col("_win.start"))).drop("_win"))
     path = f"{folder}/summary"
 
@@ -391,6 +482,6 @@ def product_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         named = products.name_products(batch, read_table(batch.sparkSession, base_dir, "dim_rows"))
         versions.publish_batch(named, path, batch_id)
 
-    _run(agg.writeStream.outputMode("append").foreachBatch(enrich)
-         .option("checkpointLocation", f"{folder}/ckpt_summary").trigger(availableNow=True).start())
+    clock.run_to_end(spark, ticks, lambda: agg.writeStream.outputMode("append").foreachBatch(enrich)
+                     .option("checkpointLocation", f"{folder}/ckpt_summary").trigger(availableNow=True).start())
     return spark.read.parquet(path).drop("batch_id")

@@ -5,9 +5,10 @@ Each micro-batch runs in ``foreachBatch``:
 1. the routing rules are re-read, so rule changes apply to later changes;
 2. missing dimension tables get their layout from the rule that first names
    them (written once, never altered);
-3. dimension upserts are merged into the store: only the hash buckets
-   holding updated keys are read and rewritten, as version ``batch_id``;
-   untouched buckets keep their earlier files;
+3. dimension changes are merged into the store: only the hash buckets that hold
+   changed keys are read and rewritten, as the batch's version, and its manifest
+   names the earlier files of all others; the changes are also kept as a log, from
+   which lookups get the rows of any time;
 4. fact changes go to ``facts/batch_id=<n>/topic=<t>``.
 
 Versions and fact folders that are complete are never written again, so a
@@ -23,33 +24,16 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import cdc, dimensions
 from tidemark.sources import versions
+from tidemark.sources.store import BucketStore
 
-STORE_SCHEMA = "dim_table string, id string, attrs map<string,string>"
-
-
-STORE_BUCKETS = 16
-
-
-def refresh_store_buckets(spark, updates: DataFrame, base: str, batch_id: int) -> None:
-    """Merge upserted rows into the bucketed dimension store as version ``batch_id``."""
-    upd = (updates.withColumn("dim_table_", F.upper("sink_table"))
-           .withColumn("bucket", versions.bucket_of(["dim_table_", "id"], STORE_BUCKETS)))
-    touched = [r.bucket for r in upd.select("bucket").distinct().collect()]  # at most STORE_BUCKETS values
-    if not touched:
-        return
-    prior = versions.read_buckets(spark, base, touched, before=batch_id)
-    if prior is None:
-        prior = spark.createDataFrame([], STORE_SCHEMA)
-    merged = dimensions.refresh_store(prior.select("dim_table", "id", "attrs"), upd.drop("bucket", "dim_table_"))
-    versions.publish_buckets(merged.withColumn("bucket", versions.bucket_of(["dim_table", "id"], STORE_BUCKETS)),
-                             base, batch_id)
+def dimension_store(spark, out_dir: str, buckets: int = 64) -> BucketStore:
+    """The store that live jobs keep below ``out_dir``; version ``n + 1`` follows micro-batch ``n``."""
+    return BucketStore(spark, f"{out_dir}/dimensions", dimensions.STORED_ROW, ["dim_table", "id"], buckets)
 
 
 def seed_store(dim_rows: DataFrame, out_dir: str) -> None:
-    """Start the store with existing dimension rows, as the version before the first batch."""
-    rows = dim_rows.select("dim_table", "id", "attrs",
-                           versions.bucket_of(["dim_table", "id"], STORE_BUCKETS).alias("bucket"))
-    versions.publish_buckets(rows, f"{out_dir}/dimensions", -1)
+    """Start the store with existing dimension rows, as version 0."""
+    dimension_store(dim_rows.sparkSession, out_dir).publish(dimensions.first_rows(dim_rows), 0)
 
 
 def provision(spark, layout: DataFrame, base: str) -> None:
@@ -58,19 +42,22 @@ def provision(spark, layout: DataFrame, base: str) -> None:
         layout.filter(F.col("sink_table") == table).write.mode("ignore").parquet(f"{base}/{table}")
 
 
-def route_batch(batch: DataFrame, batch_id: int, rules: DataFrame, out_dir: str) -> None:
+def route_batch(batch: DataFrame, batch_id: int, rules: DataFrame, out_dir: str, snapshot_type: str = "read") -> None:
     spark = batch.sparkSession
-    routed = cdc.routing(batch, rules).persist()
+    routed = cdc.routing(batch, rules, snapshot_type, ["captured_at"]).persist()
     try:
         provision(spark, dimensions.provision_layout(rules), f"{out_dir}/layouts")
-        refresh_store_buckets(spark, dimensions.upsert_rows(routed), f"{out_dir}/dimensions", batch_id)
-        versions.publish_batch(cdc.routed_facts(routed), f"{out_dir}/facts", batch_id, "topic")
+        changes = dimensions.dimension_changes(routed)
+        dimension_store(spark, out_dir).update(dimensions.changed_rows(changes, batch_id + 1), batch_id + 1,
+                                               dimensions.merge_stored)
+        versions.publish_batch(changes, f"{out_dir}/dimension_changes", batch_id)
+        versions.publish_batch(cdc.routed_facts(routed, ["captured_at"]), f"{out_dir}/facts", batch_id, "topic")
     finally:
         routed.unpersist()
 
 
 def start_routing(changes: DataFrame, load_rules: Callable[[], DataFrame], out_dir: str, checkpoint: str,
-                  available_now: bool = True):
+                  available_now: bool = True, snapshot_type: str = "read"):
     """Start routing a stream of raw change records; ``load_rules`` is called per batch.
 
     Each change is routed once, however late it or its copies (same
@@ -79,15 +66,20 @@ def start_routing(changes: DataFrame, load_rules: Callable[[], DataFrame], out_d
     """
     unique = changes.dropDuplicates(["change_id"])
     w = (unique.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: route_batch(df, bid, load_rules(), out_dir)))
+         .foreachBatch(lambda df, bid: route_batch(df, bid, load_rules(), out_dir, snapshot_type)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
     return w.start()
 
 
-def read_store(spark, out_dir: str) -> DataFrame | None:
-    """The current dimension store (latest version of every bucket)."""
-    found = versions.read_buckets(spark, f"{out_dir}/dimensions")
-    return None if found is None else found.select("dim_table", "id", "attrs")
+def read_store(spark, out_dir: str) -> DataFrame:
+    """The current dimension rows."""
+    return dimension_store(spark, out_dir).read().select("dim_table", "id", dimensions.plain_attrs().alias("attrs"))
+
+
+def read_history(spark, out_dir: str, dim_rows: DataFrame) -> DataFrame:
+    """All writes to the store so far, for lookups as of a time; it began with ``dim_rows``."""
+    changes = spark.read.parquet(f"{out_dir}/dimension_changes").drop("batch_id")
+    return dimensions.store_history(dim_rows, changes)
 
 
 def read_facts(spark, out_dir: str) -> DataFrame:

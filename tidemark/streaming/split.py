@@ -1,10 +1,14 @@
-"""Live log split: quarantine, new-visitor correction in arrival order, three outputs.
+"""Live log split: quarantine, three outputs, and new-visitor correction in arrival order.
 
-Each micro-batch runs in ``foreachBatch``.  Device state (which devices
-already claimed to be new) is an append-only table with one folder per batch
-id, and so is each output.  A finished folder is never written again, so a
-retried batch adds nothing, here or in the jobs that follow the outputs, and a
-restart from the checkpoint neither loses nor repeats records.
+The split itself keeps nothing between micro-batches.  Claims to be a new visitor
+go to an output of their own; a second query keeps the earliest arrival of each
+device in Spark's state store and writes it whenever it changes.  A record counts
+as new if it is its device's earliest claim, so a claim that arrived earlier but
+is read later corrects the one that held its place, and results do not depend on
+how the log is cut into files or in which order they are read.
+
+A finished output folder is never written again, so a retried batch adds nothing,
+here or in the jobs that follow the outputs.
 """
 
 from __future__ import annotations
@@ -16,17 +20,10 @@ from tidemark.operators import applog
 from tidemark.sources.versions import publish_batch
 
 # The page topic read by the live summaries: page records with their common fields.
-PAGE_LOG_COLUMNS = ["record_id", "mid", "ts", "vc", "ch", "ar", "is_new", "page_id", "last_page_id", "item",
+PAGE_LOG_COLUMNS = ["record_id", "mid", "ts", "vc", "ch", "ar", "claimed", "page_id", "last_page_id", "item",
                     "item_type", "during_time"]
 
 
-def _claimed_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    if batch_id == 0:  # every batch writes its state, so all later ones find some
-        return spark.createDataFrame([], "mid string")
-    seen = spark.read.schema("mid string, batch_id long").parquet(state_dir)
-    return seen.filter(F.col("batch_id") < batch_id).select("mid")
-
-
 def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Process one micro-batch of raw app log rows."""
     spark = batch.sparkSession
@@ -37,25 +34,11 @@ def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         # Operational counters of this batch, from the cached decode.
         publish_batch(applog.stage_counts_of(decoded), f"{out_dir}/counters", batch_id)
         recs = decoded.filter(F.col("is_record")).drop("is_record")
-        state_dir = f"{out_dir}/_device_state"
-        claims = recs.filter(F.col("claimed") == "1")
-        # Only the state rows of devices claiming in this batch matter: a semi-join
-        # against the batch's (small) device set keeps the growing state unshuffled.
-        seen = _claimed_before(spark, state_dir, batch_id).join(claims.select("mid").distinct(), "mid", "left_semi")
-        claims = claims.join(seen, "mid", "left_anti")
-        firsts = (claims.groupBy("mid")
-                  .agg(F.min(F.struct("arrived_at", "record_id")).alias("_f"))
-                  .select("mid", F.col("_f.record_id").alias("record_id")))
-        publish_batch(firsts.select("mid"), state_dir, batch_id)
-        keep = firsts.select("record_id", F.lit(True).alias("_first"))
-        corrected = recs.join(keep, "record_id", "left").withColumn(
-            "is_new", F.when(F.col("claimed") == "1",
-                             F.when(F.col("_first"), F.lit("1")).otherwise(F.lit("0")))
-            .otherwise(F.col("claimed"))).drop("_first")
-        page_log = applog.pages(corrected).select(*PAGE_LOG_COLUMNS)
-        publish_batch(page_log, f"{out_dir}/page_log", batch_id)
-        out = applog.split_records(corrected)
-        publish_batch(out, f"{out_dir}/split", batch_id, "kind")
+        claims = recs.filter(F.col("claimed") == "1").select("mid", "arrived_at", "record_id")
+        publish_batch(claims, f"{out_dir}/claims", batch_id)
+        publish_batch(applog.pages(recs).select(*PAGE_LOG_COLUMNS), f"{out_dir}/page_log", batch_id)
+        publish_batch(applog.split_records(recs.withColumn("is_new", F.col("claimed"))), f"{out_dir}/split", batch_id,
+                      "kind")
     finally:
         decoded.unpersist()
 
@@ -72,6 +55,27 @@ def start_split(raw_stream: DataFrame, out_dir: str, checkpoint: str, available_
     return writer.start()
 
 
+def start_claims(spark: SparkSession, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Follow the claims of a split and write each device's earliest one when it is found or changes."""
+    schema = spark.read.parquet(f"{out_dir}/claims").schema
+    claims = spark.readStream.schema(schema).parquet(f"{out_dir}/claims")
+    first = claims.groupBy("mid").agg(F.min(F.struct("arrived_at", "record_id")).alias("first"))
+    writer = (first.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: publish_batch(df, f"{out_dir}/first_claims", bid)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def corrected(spark: SparkSession, rows: DataFrame, out_dir: str, claimed: str = "claimed") -> DataFrame:
+    """``rows`` of a split output with ``is_new`` by the earliest claims known now."""
+    schema = "mid string, first struct<arrived_at:timestamp,record_id:bigint>"
+    first = spark.read.schema(schema).parquet(f"{out_dir}/first_claims").groupBy("mid").agg(F.min("first").alias("first"))
+    found = rows.join(first.select(F.col("first.record_id").alias("record_id"), F.lit("1").alias("_first")),
+                      "record_id", "left")
+    is_new = F.when(F.col(claimed) == "1", F.coalesce("_first", F.lit("0"))).otherwise(F.col(claimed))
+    return found.withColumn("is_new", is_new).drop("_first")
+
+
 def read_split(spark: SparkSession, out_dir: str) -> DataFrame:
     """The split outputs written so far, as one tagged table."""
-    return spark.read.parquet(f"{out_dir}/split").select(*applog.SPLIT_COLUMNS)
+    return corrected(spark, spark.read.parquet(f"{out_dir}/split"), out_dir, "is_new").select(*applog.SPLIT_COLUMNS)
