@@ -41,6 +41,25 @@ def test_tables_and_terms_stay_with_the_article():
     assert main_text(page) == "\n\n".join(want)
 
 
+def test_articles_in_sidebars_and_comments():
+    teaser = f"<div class='sidebar'><article><p>{PROSE}</p></article></div>"
+    comments = f"<div class='comments'>{f'<article class=comment><p>Well: {PROSE}</p></article>' * 2}</div>"
+    for tag in ("article", "div", "main", "section"):
+        post = f"<{tag}><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></{tag}>"
+        assert main_text(f"<body>{teaser}{post}{comments}</body>") == f"Title\n\n{PROSE}\n\n{PROSE}", tag
+
+
+def test_nothing_of_the_article_is_dropped():
+    links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(4))
+    inner = (f"<h1>Title</h1><div class='byline'>By A. Writer</div><div><p>{PROSE}</p><pre>x = 1</pre><p>{PROSE}</p>"
+             f"<section class='related-work'><p>{PROSE}</p></section><section class='notice'><p>{PROSE}</p></section>"
+             f"<ul>{links}</ul></div><button>Share</button><div class='related'><a href='/x'>More</a></div>")
+    want = ["Title", "By A. Writer", PROSE, "x = 1", PROSE, PROSE, PROSE, "Link 0", "Link 1", "Link 2", "Link 3"]
+    assert main_text(f"<body><nav>Menu</nav><article>{inner}</article></body>") == "\n\n".join(want)
+    bare = main_text(f"<body><nav>Menu</nav><div>{inner}</div></body>")
+    assert bare == "\n\n".join(want[:1] + want[2:])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "<", "just text, no markup.", f"<article><p>{PROSE}", "<nav>menu</nav>", "<p>&#233;&lt;b&gt; &bogus;",
              "<div>" * 3000 + "deep" + "</div>" * 3000, "<!-- never closed <p>x</p>", "<script>x"]

@@ -36,9 +36,18 @@ def test_odd_rows(spark):
     rows += [(30, None, "x", 1), (31, "abc", None, 1), (None, "zzz", "y", 1)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, score int")
     languages = learn_languages(docs)
-    texts = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "abcd"), (4, "ZYX " * 50_000)],
+    texts = spark.createDataFrame([(1, None), (2, ""), (3, "12 !? ½²③"), (4, "abcd"), (4, "ZYX " * 50_000)],
                                   "doc_id int, text string")
     got = sorted((r.doc_id, r.lang_pred) for r in identify_languages(texts, languages).collect())
     assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "x"), (4, "y")]
     assert identify_languages(texts.limit(0), languages).collect() == []
     assert {r.lang_pred for r in identify_languages(texts, learn_languages(docs.limit(0))).collect()} == {"und"}
+
+
+def test_whole_texts_are_learned(spark):
+    """A language that shows only far behind in its texts is still known; copies of a key count once."""
+    texts = [("x", "abcd " * 9000 + "qrst " * 9000), ("y", "wxyz " * 18000)]
+    rows = [(key, text, lang) for lang, text in texts for key in (None, None, 1, 2)]
+    languages = learn_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    unknown = spark.createDataFrame([(1, "qrst qrst"), (2, "wxyz")], "doc_id int, text string")
+    assert sorted((r.doc_id, r.lang_pred) for r in identify_languages(unknown, languages).collect()) == [(1, "x"), (2, "y")]

@@ -1,11 +1,12 @@
 """Main text of web pages by tag-path ratios.
 
 Every block of text belongs to a root-to-leaf path of tags.  Over a page, the
-characters and the punctuation of a path, per block, are high where prose
-lies and low in menus and labels.  The two ratios are smoothed along the
-page, fused, and gathered for the element that holds the blocks; elements far
-below the best one are dropped with all their blocks, and headings and short
-paragraphs stay with the article they belong to.
+characters and the punctuation of a path, per block, are high where prose lies and
+low in menus and labels.  The two ratios are smoothed along the page and fused;
+blocks near the best one are prose.  The article is the element that holds most of
+the prose, with its title, lists and code.  Names such as "comments" or "sidebar"
+only weigh against an element while there is prose elsewhere: a wrapper of the
+whole page may have any name.
 """
 
 from __future__ import annotations
@@ -38,48 +39,42 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
 #: Parts of a table, list of terms or figure, which belong to the text around the whole.
-PARTS, WHOLES = set("td th tr caption table dt dd dl figcaption figure".split()), {"table", "dl", "figure"}
-#: Elements that never hold the article, and words that speak against it in a class, id or role, as a form does.
-ASIDE = set("nav footer aside menu dialog button head".split())
-ASIDE_WORDS = re.compile(
+PARTS = set("td th tr tbody thead tfoot caption table dt dd dl figcaption figure ul ol".split())
+#: Elements that never hold the article.
+ASIDE = set("nav footer aside menu dialog head".split())
+#: Words in a class, id or role that speak against an element, and those that do so only without prose in it.
+_AGAINST = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
-    r"|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*"
-    r"|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|pager|pagination|popup|promo\w*|replies"
+    r"|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+_DOUBTFUL = re.compile(r"(?:^|[\s_-])(?:notice|related|search|toolbar|widget)(?:$|[\s_-])", re.I)
+LINES = set("p li pre blockquote h1 h2 h3 h4 h5 h6".split())
+#: The least share of the best ratio that makes a block prose.
+PROSE = 0.15
 
 
 class Block(NamedTuple):
     text: str
     path: tuple[str, ...]  # tags from the root to the block
-    holder: int  # the element around it, or around its table or list of terms
+    chain: tuple[int, ...]  # the numbers of these elements; 0 is the page
     linked: int  # characters inside links
+    marks: tuple[int, ...]  # elements around it whose name, or being a form, speaks against it
+    doubts: tuple[int, ...]  # elements around it whose name is doubtful
 
 
 def page_blocks(html: str) -> list[Block]:
-    """Blocks of text outside menus, forms, notices and the like, in page order.
-
-    A form or a name can also belong to a wrapper of the whole page.  So they
-    don't count around the page's first article or main element, nor, on pages
-    without one, around most of the prose.
-    """
+    """Blocks of text outside menus, footers and the like, in page order."""
     blocks: list[Block] = []
-    marks: list[tuple[int, ...]] = []  # for each block, the elements around it whose name or form speaks against it
-    wrappers: set[int] = set()
-    has_article = False
-    stack: list[tuple[str, int, bool, tuple]] = [("", 0, False, ())]  # tag, number, holds no article, marks
+    stack: list[tuple[str, int, bool, tuple, tuple]] = [("", 0, False, (), ())]  # tag, number, aside, marks, doubts
     parts: list[str] = []
-    number = linked = link = at = 0
+    number = linked = link = muted = at = 0
 
     def end_block() -> None:
         nonlocal linked
         text = SPACES.sub(" ", unescape("".join(parts))).strip() if parts else ""
         if text and not stack[-1][2]:
-            top = len(stack) - 1
-            if stack[top][0] in PARTS:
-                top = next((i for i in range(top, 0, -1) if stack[i][0] in WHOLES), top) - 1
-            elif stack[top][0] in ("p", "li", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"):
-                top -= 1
-            blocks.append(Block(text, tuple(t for t, *_ in stack[1:]), stack[top][1], linked))
-            marks.append(stack[-1][3])
+            blocks.append(Block(text, tuple(t for t, *_ in stack[1:]), tuple(n for _, n, *_ in stack), linked,
+                                *stack[-1][3:]))
         parts.clear()
         linked = 0
 
@@ -93,8 +88,9 @@ def page_blocks(html: str) -> list[Block]:
 
     def text_between(text: str) -> None:
         nonlocal linked
-        parts.append(text)
-        linked += len(text) if link else 0
+        if not muted:
+            parts.append(text)
+            linked += len(text) if link else 0
 
     for token in TOKEN.finditer(html):
         if token.start() > at:
@@ -103,11 +99,15 @@ def page_blocks(html: str) -> list[Block]:
         closing, opening = (token[2] or "").lower(), (token[3] or "").lower()
         if closing == "a" or opening == "a":
             link = int(bool(opening))
+        if closing == "button" or opening == "button":
+            muted = int(bool(opening))
         if closing in BLOCKS:
             end_block()
             close({closing})
+            muted = 0
         elif opening in BLOCKS:
             end_block()
+            muted = 0
             close({"p"}, BLOCKS - {"p"})
             if opening in CLOSED_BY:
                 close(CLOSED_BY[opening], {"ul", "ol", "dl", "table"})
@@ -115,51 +115,100 @@ def page_blocks(html: str) -> list[Block]:
                 number += 1
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4]))
                 inside = any(t in ("article", "main") for t, *_ in stack)
-                aside = stack[-1][2] or opening in ASIDE or opening == "header" and not inside
-                named, around = bool(ASIDE_WORDS.search(names)), stack[-1][3]
-                if opening in ("article", "main"):
-                    if not (has_article or aside or around and named):
-                        has_article = True
-                        wrappers.update(around)
-                elif opening == "form" or named and opening not in ("html", "body"):
-                    around += (number,)
-                stack.append((opening, number, aside, around))
+                _, _, aside, marks, doubts = stack[-1]
+                if opening == "form" or opening not in ("html", "body") and _AGAINST.search(names):
+                    marks += (number,)
+                elif _DOUBTFUL.search(names):
+                    doubts += (number,)
+                stack.append((opening, number, aside or opening in ASIDE or opening == "header" and not inside,
+                              marks, doubts))
         elif opening == "br" or token[1]:
             parts.append(" ")
     if at < len(html) and not html.startswith("<", at):
         text_between(html[at:])
     end_block()
-    if not has_article:
-        prose: dict[int, int] = defaultdict(int)
-        for block, around in zip(blocks, marks):
-            if PUNCTUATION.search(block.text):
-                for mark in (0, *around):
-                    prose[mark] += max(0, len(block.text) - 2 * block.linked)
-        wrappers.update(mark for mark, size in prose.items() if 2 * size > prose[0])
-    return [block for block, around in zip(blocks, marks) if wrappers.issuperset(around)]
-
-
-def content_blocks(blocks: list[Block], share: float = 0.15) -> list[Block]:
-    """Blocks whose holder has at least ``share`` of the best holder's fused ratio."""
-    if not blocks:
-        return []
+    return blocks
+
+
+def prose_sizes(blocks: list[Block]) -> np.ndarray:
+    """The characters of each block that is prose by the fused ratios of its tag path, 0 for all others."""
     length = np.array([max(0, len(b.text) - 2 * b.linked) for b in blocks], float)
-    marks = np.array([len(PUNCTUATION.findall(b.text)) for b in blocks], float)
+    signs = np.array([len(PUNCTUATION.findall(b.text)) for b in blocks], float)
     paths: dict[tuple, list[int]] = defaultdict(list)
-    holders: dict[int, list[int]] = defaultdict(list)
     for i, block in enumerate(blocks):
         paths[block.path].append(i)
-        holders[block.holder].append(i)
     ratios = np.zeros((2, len(blocks)))
     for members in paths.values():
-        ratios[0, members], ratios[1, members] = length[members].mean(), marks[members].mean()
+        ratios[0, members], ratios[1, members] = length[members].mean(), signs[members].mean()
     padded = np.pad(ratios, ((0, 0), (1, 1)), mode="edge")
     smooth = padded[:, :-2] / 4 + padded[:, 1:-1] / 2 + padded[:, 2:] / 4
     fused = np.sqrt(smooth[0] * (smooth[1] + 0.1))
-    # The best ratio inside a holder speaks for all its blocks, so headings stay with their text.
-    best = {holder: fused[members].max() if length[members].sum() else 0.0 for holder, members in holders.items()}
-    least = share * max(best.values())
-    return [b for b in blocks if best[b.holder] >= least]
+    return np.where(fused >= PROSE * fused.max(), length, 0.0)
+
+
+def _wrappers(blocks: list[Block], prose: np.ndarray) -> set[int]:
+    """Elements whose names don't count, as hardly any prose lies outside of named elements otherwise."""
+    wrappers: set[int] = set()
+    while True:
+        inside: dict[int, float] = defaultdict(float)  # by the outermost named element
+        for block, size in zip(blocks, prose):
+            inside[next((m for m in block.marks if m not in wrappers), 0)] += size
+        free = inside.pop(0, 0.0)
+        if not inside or free > 0.1 * prose.sum():
+            return wrappers
+        wrappers.add(max(inside, key=inside.get))
+
+
+def _article(blocks: list[Block], prose: np.ndarray) -> int:
+    """The number of the innermost element with most of the prose, or of the article or main element around it."""
+    held: dict[int, float] = defaultdict(float)
+    for block, size in zip(blocks, prose):
+        if size:
+            for tag, n in zip(("", *block.path), block.chain):
+                if tag not in LINES and tag not in PARTS:
+                    held[n] += size
+    core = max((n for n, size in held.items() if 2 * size > prose.sum()), default=0)
+    block = next((b for b in blocks if core in b.chain), None)
+    if block:
+        around = [(tag, n) for tag, n in zip(block.path, block.chain[1:]) if n <= core]
+        for kind in ("article", "main"):
+            for tag, n in reversed(around):
+                if tag == kind:
+                    return n
+    return core
+
+
+def content_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the article."""
+    if not blocks:
+        return []
+    prose = prose_sizes(blocks)
+    wrappers = _wrappers(blocks, prose)
+    free = np.array([wrappers.issuperset(b.marks) for b in blocks])
+    prose = np.where(free, prose, 0.0)
+    if not prose.any():
+        return [b for b, f in zip(blocks, free) if f and len(b.text) > 2 * b.linked]
+    root = _article(blocks, prose)
+    depth = next(b.chain.index(root) for b in blocks if root in b.chain)
+    tag = next(("", *b.path)[depth] for b in blocks if root in b.chain)
+    # What lies side by side in the root: around an article without element of its own there may be other parts.
+    parts, doubtful = defaultdict(float), defaultdict(float)
+    direct = 0.0
+    for block, size in zip(blocks, prose):
+        for n in block.doubts:
+            doubtful[n] += size
+        if root in block.chain:
+            parts[block.chain[depth + 1:depth + 2]] += size
+            direct += size * (len(block.chain) <= depth + 1 or block.path[depth] in LINES)
+    tight = tag in ("article", "main") or 2 * direct >= prose.sum()
+    kept = [f and root in b.chain and (tight or parts[b.chain[depth + 1:depth + 2]] > 0 or "h1" in b.path)
+            and all(doubtful[n] for n in b.doubts) for b, f in zip(blocks, free)]
+    first = kept.index(True) if True in kept else 0
+    if not any("h1" in b.path for b, k in zip(blocks, kept) if k):  # the title may stand before the article's element
+        title = next((i for i in range(first - 1, -1, -1) if free[i] and "h1" in blocks[i].path), None)
+        if title is not None:
+            kept[title] = True
+    return [b for b, k in zip(blocks, kept) if k]
 
 
 def main_text(html: str | None) -> str:
@@ -171,8 +220,12 @@ def extract_main_text(pages: DataFrame, column: str = "html", name: str = "text"
     """``pages`` with the main text of ``column`` as ``name`` in its place.
 
     Null and empty pages, and pages without an article, have an empty text.
-    Broken markup is read as far as it goes; all other columns and rows stay.
+    Broken markup is read as far as it goes; all other columns and rows stay, but
+    for a column that is called ``name`` already.
     """
+    if name != column:
+        pages = pages.drop(name)
+
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, column):
             texts = pa.array(list(map(main_text, batch.column(column).to_pylist())), pa.string())

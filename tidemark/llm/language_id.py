@@ -9,20 +9,20 @@ the whole text in the fewest bits wins.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from math import log2
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import SPACE, Memo, chunks, words
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 ORDER = 4
 
 
@@ -81,19 +81,21 @@ class LanguageCoder:
         return np.array([self.words[word] for word in text]).sum(axis=0)
 
 
-def learn_languages(labelled: DataFrame, per_language: int = 400, words_per_text: int = 5000,
-                    key: str = "doc_id") -> dict[str, dict]:
+def learn_languages(labelled: DataFrame, per_language: int = 400, key: str = "doc_id") -> dict[str, dict]:
     """A context tree for each value of ``lang``, learned from a bounded sample of labelled rows.
 
-    The sample holds ``per_language`` texts of each language, drawn by a hash of
-    their key, and the first ``words_per_text`` words of each.  Rows without a
-    language or text are ignored.
+    The sample holds the whole texts of ``per_language`` keys of each language,
+    drawn by a hash of the key before any text is read; of rows with the same key
+    and language one counts.  Rows without a language or text are ignored.
     """
-    drawn = (labelled.select("lang", "text", F.xxhash64(labelled[key], F.lit("sample")).alias("draw"))
-             .where("lang is not null and text is not null")
-             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-             .where(F.col("rank") <= per_language))
-    counted = (drawn.select("lang", F.explode(F.slice(F.split(F.lower("text"), SPACE), 1, words_per_text)).alias("word"))
+    draws = labelled.where("lang is not null and text is not null").withColumn(
+        "draw", F.xxhash64(labelled[key], F.lit("sample")))
+    # All but the least draws of each task are dropped before they are sent on.
+    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
+    last = (draws.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+            .groupBy("lang").agg(F.max("draw").alias("last")))
+    drawn = draws.join(last, "lang").where("draw <= last").groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    counted = (drawn.select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
                .where("word != ''").groupBy("lang", "word").count())
     counts: dict[str, dict] = defaultdict(dict)
     for lang, word, n in counted.collect():

@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,11 @@ from tidemark.llm.batches import chunks
 SPACE_MARK = "▁"
 #: Merges never join a word to a space behind it, so these units are independent.
 UNIT = re.compile(r" *[^ ]+| +")
+#: Units that the model's library reads as they are.
+SIMPLE = re.compile(r" [!-~\u00a1-\u02ff]+")
 #: Units up to the last length are merged side by side, in classes of similar length and so many at once.
 CLASSES, ROWS = (6, 8, 10, 12, 16, 32), 4096
-REMEMBERED = 80_000
+REMEMBERED, VARIANTS, FREQUENT = 80_000, 200_000, 4
 #: Odd factors that spread the ends of a span, and the draws, over 64 bits.
 SPAN, MIX = (0x9E3779B1, 0x85EBCA77), 0x9E3779B97F4A7C15
 
@@ -58,6 +61,32 @@ class Pieces:
                 self.letters[ord(piece)] = i
         # A mark in the text itself is written in bytes, or it would come back as a space.
         self.letters[ord(" ")], self.letters[ord(SPACE_MARK)] = self.letters[ord(SPACE_MARK)], n
+        # The model's own library is faster without dropout.  The merges behind a piece are those of the piece alone.
+        self.model, self.lengths = model, np.zeros(n, np.int64)
+        self.step_counts = np.zeros(n, np.int64)
+        self._learn_steps()
+
+    def _learn_steps(self) -> None:
+        """The length of each piece and the spans of the merges that make it, as if it stood at the start of a unit."""
+        steps = [()] * len(self.lengths)
+        pieces = sorted(self.ids, key=len)
+        classes = defaultdict(list)
+        for piece in pieces:
+            self.lengths[self.ids[piece]] = len(piece)
+            if len(piece) <= CLASSES[-1]:
+                classes[bisect_left(CLASSES, len(piece))].append(piece.replace(SPACE_MARK, " "))
+        for i, members in classes.items():
+            for at in range(0, len(members), ROWS):
+                some = members[at:at + ROWS]
+                ids, merged = self._merge_class(some, CLASSES[i], np.zeros(len(some), np.uint64), 0)
+                for unit, found, spans in zip(some, ids, merged):
+                    own = self.ids[unit.replace(" ", SPACE_MARK)]
+                    if found == own.to_bytes(4, "little"):
+                        steps[own] = np.frombuffer(spans, np.uint64)
+                    else:
+                        self.lengths[own] = 0  # never comes out of merges
+        self.step_counts[:] = list(map(len, steps))
+        self.steps = np.concatenate([np.array(s, np.uint64) for s in steps])
 
     def merge(self, unit: str, dropout: float, key: int) -> list[int]:
         """Ids of one unit.  ``key`` and the characters that a candidate merge spans decide whether it is skipped."""
@@ -119,14 +148,42 @@ class Pieces:
 
     def plain(self, units: list[str]) -> Iterator[tuple[str, tuple[bytes, bytes]]]:
         """Units up to the last length of CLASSES with their ids without dropout, and the spans of all merges made."""
+        rest = []
+        for at in range(0, len(units), ROWS):
+            some = [u for u in units[at:at + ROWS] if SIMPLE.fullmatch(u)]
+            rest += [u for u in units[at:at + ROWS] if not SIMPLE.fullmatch(u)]
+            ids = self.model.encode([u[1:] for u in some], num_threads=1)
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
+            lengths, steps = self.lengths[flat], self.step_counts[flat]
+            starts = np.cumsum(lengths) - lengths  # of each piece in its unit
+            starts -= np.repeat((starts[np.cumsum(counts) - counts]), counts)
+            first = (np.cumsum(self.step_counts) - self.step_counts)[flat]
+            inner = np.arange(steps.sum()) + np.repeat(first - np.cumsum(steps) + steps, steps)
+            # Moving a span moves both of its ends.
+            spans = self.steps[inner] + (np.repeat(starts, steps) * sum(SPAN)).astype(np.uint64)
+            of_unit = np.add.reduceat(steps, np.cumsum(counts) - counts) if len(counts) else counts
+            known = np.logical_and.reduceat(lengths > 0, np.cumsum(counts) - counts) if len(counts) else counts
+            found = zip(some, known.tolist(), _cut(flat.astype("<i4"), counts), _cut(spans, of_unit))
+            for unit, whole, own, merged in found:
+                if whole:
+                    yield unit, (own, merged)
+                else:
+                    rest.append(unit)
         classes = defaultdict(list)
-        for unit in units:
+        for unit in rest:
             classes[bisect_left(CLASSES, len(unit))].append(unit)
         for i, members in classes.items():
             for at in range(0, len(members), ROWS):
                 some = members[at:at + ROWS]
                 yield from zip(some, zip(*self._merge_class(some, CLASSES[i], np.zeros(len(some), np.uint64), 0)))
 
+    def spans(self, unit: str) -> bytes:
+        """The spans of all merges that could ever be candidates in a unit: those that give a piece."""
+        text = unit.replace(" ", SPACE_MARK)
+        ends = [(i, j) for i in range(len(text) - 1) for j in range(i + 2, len(text) + 1) if text[i:j] in self.scores]
+        return _span(*np.array(ends, np.int64).reshape(-1, 2).T).tobytes()
+
     def _merge_class(self, units: list[str], width: int, keys: np.ndarray, limit: int) -> tuple[list, list]:
         text = "".join([u.ljust(width) for u in units]).encode("utf-32-le", "surrogatepass")
         symbols = self.letters[np.frombuffer(text, "<u4").reshape(-1, width)]
@@ -195,6 +252,12 @@ def _rows(table: np.ndarray, used: np.ndarray) -> list[bytes]:
     return [data[i:end] for i, end in zip((size * starts).tolist(), (size * (starts + used)).tolist())]
 
 
+def _cut(values: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """Runs of ``counts`` values each, as bytes."""
+    data, ends = values.tobytes(), np.cumsum(counts) * values.itemsize
+    return [data[i:end] for i, end in zip((ends - counts * values.itemsize).tolist(), ends.tolist())]
+
+
 def _span(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     return (start * SPAN[0] + stop * SPAN[1]).astype(np.uint64)
 
@@ -223,6 +286,20 @@ def _known_units(path: str) -> dict[str, tuple[bytes, bytes]]:
     return {}
 
 
+@lru_cache(maxsize=2)
+def _known_variants(path: str) -> dict[str, tuple[bytes, dict[int, bytes]]]:
+    """For frequent units the spans of all their possible merges, and the ids by what was skipped of these."""
+    return {}
+
+
+def _spans_of(units: list[bytes], number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of every occurrence ``number`` of a unit, one after the other, and how many each has."""
+    sizes = np.array([len(s) // 8 for s in units], np.int64)
+    each = sizes[number]
+    at = np.arange(each.sum()) + np.repeat((np.cumsum(sizes) - sizes)[number] - np.cumsum(each) + each, each)
+    return np.frombuffer(b"".join(units), np.uint64)[at], each
+
+
 def _occurrence_keys(texts: list[str | None], keys: list, seed: int, counts: np.ndarray) -> np.ndarray:
     """A key for each unit of each text, from the text, its own key and the place of the unit."""
     first = np.array([xxhash.xxh64_intdigest(f"{key}|{text}".encode("utf-8", "surrogatepass"), seed)
@@ -242,25 +319,47 @@ def encode_texts(texts: list[str | None], path: str, dropout: float = 0.1, seed:
     by_text = [UNIT.findall(" " + text) if text else [] for text in texts]
     counts = np.array([len(u) for u in by_text], np.int64)
     units = [unit for part in by_text for unit in part]
-    numbers: dict[str, int] = {}
-    number = np.array([numbers.setdefault(u, len(numbers)) for u in units], np.int64)
+    numbers = {u: i for i, u in enumerate(dict.fromkeys(units))}
+    number = np.fromiter(map(numbers.__getitem__, units), np.int64, len(units))
     if len(known) > REMEMBERED:  # the words in use again are the frequent ones
         for unit in known.keys() - numbers.keys():
             del known[unit]
     known.update(pieces.plain([u for u in numbers if u not in known and len(u) <= CLASSES[-1]]))
-    ids = [known[u][0] if u in known else b"" for u in units]
+    own, limit = _occurrence_keys(texts, keys or [None] * len(texts), seed, counts), int(dropout * (1 << 32))
+    plain = [known[u][0] if u in known else b"" for u in numbers]
+    ids = [plain[i] for i in number.tolist()]
     # The plain segmentation holds wherever none of its merges is skipped; all other occurrences are merged anew.
-    spans = [known[u][1] if u in known else b"" for u in numbers]
-    merges = np.array([len(s) // 8 for s in spans], np.int64)
-    drawn = merges[number]
-    at = np.arange(drawn.sum()) + np.repeat((np.cumsum(merges) - merges)[number] - np.cumsum(drawn) + drawn, drawn)
-    own = _occurrence_keys(texts, keys or [None] * len(texts), seed, counts)
-    skipped = _skipped(np.repeat(own, drawn), np.frombuffer(b"".join(spans), np.uint64)[at], int(dropout * (1 << 32)))
+    spans, each = _spans_of([known[u][1] if u in known else b"" for u in numbers], number)
     anew = np.array([u not in known for u in numbers], bool)[number]
-    anew[np.repeat(np.arange(len(units)), drawn)[skipped]] = True
+    anew[np.repeat(np.arange(len(units)), each)[_skipped(np.repeat(own, each), spans, limit)]] = True
+    # But ids depend on nothing except which possible merges are skipped; frequent units are remembered by these.
+    variants = _known_variants(path)
+    if sum(len(ids_of) for _, ids_of in variants.values()) > VARIANTS:
+        variants.clear()
+    for unit, n in zip(numbers, np.bincount(number[anew], minlength=len(numbers)).tolist()):
+        if n >= FREQUENT and unit in known and unit not in variants:
+            variants[unit] = pieces.spans(unit), {}
+    often = np.flatnonzero(anew & np.array([u in variants for u in numbers], bool)[number])
+    spans, each = _spans_of([variants[u][0] if u in variants else b"" for u in numbers], number[often])
+    drawn = np.where(_skipped(np.repeat(own[often], each), spans, limit), (spans + np.uint64(1)) * np.uint64(MIX), 0)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(drawn ^ drawn >> np.uint64(31), dtype=np.uint64)])
+    ends = np.cumsum(each)
+    waiting = defaultdict(list)
+    for i, skipped in zip(often.tolist(), (sums[ends] - sums[ends - each]).tolist()):
+        found = variants[units[i]][1].get(skipped)
+        if found is None:
+            waiting[units[i], skipped].append(i)
+        else:
+            ids[i] = found
+    anew[often] = False
+    anew[[members[0] for members in waiting.values()]] = True
     anew = np.flatnonzero(anew)
     for i, (_, found) in zip(anew.tolist(), pieces.merge_many([units[i] for i in anew], dropout, own[anew])):
         ids[i] = found
+    for (unit, skipped), members in waiting.items():
+        variants[unit][1][skipped] = found = ids[members[0]]
+        for i in members:
+            ids[i] = found
     ends = np.cumsum(counts)
     return [np.frombuffer(b"".join(ids[end - n:end]), "<i4") for n, end in zip(counts.tolist(), ends.tolist())]
 
