@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import StructField, StructType
 
 #: The white space that separates words, as a Java pattern; everything else is part of a word.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -29,6 +30,11 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start)
 
 
+def fields(*parts: StructField | str) -> StructType:
+    """A schema of given fields, whatever their names and types, and of others in DDL."""
+    return StructType([f for part in parts for f in ([part] if isinstance(part, StructField) else StructType.fromDDL(part))])
+
+
 def words(text: str | None) -> list[bytes]:
     """UTF-8 words of a text; ``bytes.split`` splits at exactly the characters of SPACE."""
     return text.encode("utf-8", "surrogatepass").split() if text else []

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import chunks
+from tidemark.llm.batches import chunks, fields
 
 PART_FIELDS = {"kind": "string", "text": "string", "ref": "string", "width": "int", "height": "int",
                "seconds": "double", "pages": "int"}
@@ -158,6 +158,6 @@ def read_conversations(formatted: DataFrame, key: str, order: list[str]) -> Data
 
     rows = formatted.select(F.col(key).alias("key"), F.struct(*order).alias("at"), "formatted", "loss")
     rows = rows.repartition("key").sortWithinPartitions("key", "at", "formatted").drop("at")
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(digests, f"key {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
-                           "loss_sha256 string, formatted_chars bigint").withColumnRenamed("key", key)
+    return rows.mapInArrow(digests, fields(
+        rows.schema["key"], "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+                            "formatted_chars bigint")).withColumnRenamed("key", key)

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
-from tidemark.llm.batches import CHUNK_BYTES, chunks
+from tidemark.llm.batches import CHUNK_BYTES, chunks, fields
 
 BINS = 128
 #: An odd factor for each place in a phrase.
@@ -92,9 +93,8 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str], levels: int = 3)
                 batch = batch.append_column(name, pa.array(fingerprint_texts(batch.column(text).to_pylist(), levels)))
             yield batch
 
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-                       + [f"`{name}` string" for name in columns.values()])
-    return docs.mapInArrow(added, schema)
+    docs = docs.drop(*columns.values())
+    return docs.mapInArrow(added, fields(*docs.schema, *(StructField(name, StringType()) for name in columns.values())))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -20,8 +20,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField
 
-from tidemark.llm.batches import chunks
+from tidemark.llm.batches import chunks, fields
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -200,7 +201,7 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
         if root in block.chain:
             parts[block.chain[depth + 1:depth + 2]] += size
             direct += size * (len(block.chain) <= depth + 1 or block.path[depth] in LINES)
-    tight = tag in ("article", "main") or 2 * direct >= prose.sum()
+    tight = tag in ("article", "main") or 3 * direct >= prose.sum()
     kept = [f and root in b.chain and (tight or parts[b.chain[depth + 1:depth + 2]] > 0 or "h1" in b.path)
             and all(doubtful[n] for n in b.doubts) for b, f in zip(blocks, free)]
     first = kept.index(True) if True in kept else 0
@@ -231,5 +232,5 @@ def extract_main_text(pages: DataFrame, column: str = "html", name: str = "text"
             texts = pa.array(list(map(main_text, batch.column(column).to_pylist())), pa.string())
             yield batch.set_column(batch.schema.get_field_index(column), name, texts)
 
-    schema = ", ".join(f"`{name if f.name == column else f.name}` {f.dataType.simpleString()}" for f in pages.schema)
-    return pages.mapInArrow(extracted, schema)
+    return pages.mapInArrow(extracted, fields(*(
+        StructField(name, StringType()) if f.name == column else f for f in pages.schema)))

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import SPACE, Memo, chunks, words
+from tidemark.llm.batches import SPACE, Memo, chunks, fields, words
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -130,5 +130,5 @@ def identify_languages(docs: DataFrame, languages: dict[str, dict], key: str = "
                                              names=["key", "text", "lang_pred", "score"])
 
     rows = docs.select(docs[key].alias("key"), "text")
-    return rows.mapInArrow(identified, f"key {rows.schema['key'].dataType.simpleString()}, text string, "
-                                       "lang_pred string, score double").withColumnRenamed("key", key)
+    return rows.mapInArrow(identified, fields(rows.schema["key"], "text string, "
+                                       "lang_pred string, score double")).withColumnRenamed("key", key)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.batches import chunks
+from tidemark.llm.batches import chunks, fields
 from tidemark.session import materialize
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -113,7 +113,7 @@ def tokenized(docs: DataFrame, path: str, end_id: int, key: str) -> DataFrame:
                 names=["key", "place", "tokens"])
 
     rows = docs.select(docs[key].alias("key"), "text")
-    return rows.mapInArrow(encoded, f"key {rows.schema['key'].dataType.simpleString()}, place bigint, tokens binary")
+    return rows.mapInArrow(encoded, fields(rows.schema["key"], "place bigint, tokens binary"))
 
 
 def pack_documents(docs: DataFrame, path: str, length: int = 2048, end_id: int = 1,
@@ -150,6 +150,6 @@ def pack_documents(docs: DataFrame, path: str, length: int = 2048, end_id: int =
 
     order = ["place", "key", F.xxhash64("tokens")]
     return (rows.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "tokens")
-            .mapInArrow(packed, f"key {rows.schema['key'].dataType.simpleString()}, start bigint, length bigint, "
-                                "ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+            .mapInArrow(packed, fields(rows.schema["key"], "start bigint, length bigint, "
+                                "ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"))
             .withColumnRenamed("key", key))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.batches import chunks
+from tidemark.llm.batches import chunks, fields
 
 SPACE_MARK = "▁"
 #: Merges never join a word to a space behind it, so these units are independent.
@@ -380,7 +380,7 @@ def encode_varied(docs: DataFrame, path: str, dropout: float = 0.1, seed: int =
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["key", "text", "ids"])
 
     rows = docs.select(docs[key].alias("key"), "text")
-    return rows.mapInArrow(encoded, f"key {rows.schema['key'].dataType.simpleString()}, text string, ids array<int>"
+    return rows.mapInArrow(encoded, fields(rows.schema["key"], "text string, ids array<int>")
                            ).withColumnRenamed("key", key)
 
 
@@ -393,5 +393,5 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
             decoded = [b"".join(map(spell, ids))[1:].decode("utf-8", "surrogatepass") for ids in lists]
             yield batch.append_column("decoded", pa.array(decoded, pa.string()))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(texts, f"{schema}, decoded string")
+    encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(texts, fields(*encoded.schema, "decoded string"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import chunks
+from tidemark.llm.batches import chunks, fields
 from tidemark.llm.components import connected_components
 from tidemark.session import materialize
 
@@ -49,7 +49,7 @@ def _with_fingerprint(rows: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(prints.view(np.int64))],
                                              names=["row", "fingerprint"])
 
-    return rows.mapInArrow(hashed, f"row {rows.schema['row'].dataType.simpleString()}, fingerprint bigint")
+    return rows.mapInArrow(hashed, fields(rows.schema["row"], "fingerprint bigint"))
 
 
 def fingerprint_text(fingerprint: Column) -> Column:

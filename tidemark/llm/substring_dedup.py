@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import chunks, words
+from tidemark.llm.batches import chunks, fields, words
 from tidemark.session import materialize
 
 #: Odd multiplier of the rolling hash, and its inverse modulo 2**64.
@@ -226,5 +226,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor: int = 10
                   .alias("paths")))
     return base.join(spans, row, "left").mapInArrow(
         lambda batches: _cut(batches, window),
-        f"key {docs.schema[key].dataType.simpleString()}, text string, kept_text string, "
-        "n_words bigint, n_removed bigint").withColumnRenamed("key", key)
+        fields(base.schema["key"], "text string, kept_text string, "
+        "n_words bigint, n_removed bigint")).withColumnRenamed("key", key)

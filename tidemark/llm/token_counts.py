@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tidemark.llm.batches import Memo, chunks, words
+from tidemark.llm.batches import Memo, chunks, fields, words
 
 
 class WordCounter:
@@ -62,5 +62,5 @@ def count_tokens(docs: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
                                              names=["key", "text", "n_tokens"])
 
     rows = docs.select(docs[key].alias("key"), "text")
-    return rows.mapInArrow(counted, f"key {rows.schema['key'].dataType.simpleString()}, text string, n_tokens bigint"
+    return rows.mapInArrow(counted, fields(rows.schema["key"], "text string, n_tokens bigint")
                            ).withColumnRenamed("key", key)
