@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.batches import chunks, fields
+from tidemark.llm.batches import CHUNK_BYTES, chunks, fields
 
 SPACE_MARK = "▁"
 #: Merges never join a word to a space behind it, so these units are independent.
@@ -31,7 +31,7 @@ UNIT = re.compile(r" *[^ ]+| +")
 SIMPLE = re.compile(r" [!-~\u00a1-\u02ff]+")
 #: Units up to the last length are merged side by side, in classes of similar length and so many at once.
 CLASSES, ROWS = (6, 8, 10, 12, 16, 32), 4096
-REMEMBERED, VARIANTS, FREQUENT = 80_000, 200_000, 4
+REMEMBERED, VARIANTS, FREQUENT = 50_000, 60_000, 4
 #: Odd factors that spread the ends of a span, and the draws, over 64 bits.
 SPAN, MIX = (0x9E3779B1, 0x85EBCA77), 0x9E3779B97F4A7C15
 
@@ -373,7 +373,7 @@ def encode_varied(docs: DataFrame, path: str, dropout: float = 0.1, seed: int =
     columns are ignored.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=CHUNK_BYTES // 2):
             ids = encode_texts(batch.column("text").to_pylist(), path, dropout, seed, batch.column("key").to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
