@@ -94,7 +94,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, key: str = "do
     rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
     last = (draws.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
             .groupBy("lang").agg(F.max("draw").alias("last")))
-    drawn = draws.join(last, "lang").where("draw <= last").groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    # One row a language, so texts stay where they are until they are drawn.
+    drawn = draws.join(F.broadcast(last), "lang").where("draw <= last").groupBy("lang", "draw").agg(F.min("text").alias("text"))
     counted = (drawn.select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
                .where("word != ''").groupBy("lang", "word").count())
     counts: dict[str, dict] = defaultdict(dict)
