@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from tidemark.plans import changes as CH
+from tidemark.plans import clickstream
 from tidemark.sources import jdbc, topics, versions
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import jobs, routing
@@ -24,6 +25,17 @@ def test_archive_appends_per_day(spark, tmp_path):
     assert sorted(r.value for r in spark.read.text(f"{path}/ingest_date=2026-06-17").collect()) == ["a"]
 
 
+def test_archive_keeps_every_byte(spark, data_dir, tmp_path):
+    odd = ["two\nlines", "a\\n", "\\\n\r\\", "", "\\", "\\\\n", "tab\t é\u2028x"]
+    topics.archive_lines(spark.createDataFrame([(t, "2026-06-17") for t in odd], "line string, ingest_date string"),
+                         str(tmp_path / "archive"))
+    got = topics.read_archive(spark, str(tmp_path / "archive")).collect()
+    assert sorted(r.line for r in got) == sorted(odd) and {r.ingest_date for r in got} == {"2026-06-17"}
+    base = f"{data_dir}/sf0.01"
+    batch = clickstream.raw_log_archive(spark, base).select("line", "ingest_date")
+    assert_same(jobs.raw_log_archive_stream(spark, base).collect(), batch.collect())
+
+
 def test_topic_folder_sink_routes_by_topic(spark, tmp_path, data_dir):
     src = str(tmp_path / "src")
     spark.createDataFrame([("t1", "x"), ("t2", "y")], "topic string, value string").write.parquet(src)

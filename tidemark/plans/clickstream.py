@@ -92,6 +92,14 @@ def search_keyword_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens.select("record_id", "token_pos", "ts", "keyword")
 
 
+def dictionary_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search phrases in the words of a dictionary, here the words that users set apart themselves."""
+    phrases = materialize(keywords.search_phrases(_pages(spark, base_dir, SEARCH_FIELDS))
+                          .select("record_id", "ts", "phrase"), "search-phrases")
+    words = keywords.dictionary_words(phrases, keywords.phrase_dictionary(phrases))
+    return words.select("record_id", "word_pos", "ts", "keyword", "in_dictionary")
+
+
 def keyword_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword occurrences per ten-second window."""
     tokens = keywords.split_keywords(keywords.search_phrases(_pages(spark, base_dir, SEARCH_FIELDS)))

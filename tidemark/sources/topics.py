@@ -73,15 +73,31 @@ def write_topic_stream(df: DataFrame, target: str, checkpoint: str, kafka_server
     return w.start()
 
 
+def _framed(line) -> F.Column:
+    """A line of text without line breaks; backslashes are doubled, so that ``read_archive`` can tell them apart."""
+    for character, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        line = F.replace(line, F.lit(character), F.lit(written))
+    return line
+
+
 def archive_lines(lines: DataFrame, path: str, checkpoint: str | None = None):
-    """Keep raw lines verbatim as text, one folder per ``ingest_date``.
+    """Keep raw lines as text, one record per line and one folder per ``ingest_date``.
 
     Appends only: a finished day's files are never rewritten.  A stream is
     written through the file sink (exactly once), a batch with append mode.
     """
-    out = lines.select("line", "ingest_date")
+    out = lines.select(_framed(F.col("line")).alias("line"), "ingest_date")
     if lines.isStreaming:
         return (out.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
-                .partitionBy("ingest_date").start())
+                .partitionBy("ingest_date").trigger(availableNow=True).start())
     out.write.mode("append").partitionBy("ingest_date").text(path)
     return None
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Archived lines, byte for byte as they came, with their ``ingest_date``."""
+    # Between doubled backslashes a single one can only begin a line break.
+    parts = F.transform(F.split("value", r"\\\\"), lambda p: F.replace(F.replace(
+        p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    rows = spark.read.schema("value string, ingest_date string").text(path)
+    return rows.select(F.array_join(parts, "\\").alias("line"), "ingest_date")

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.text import keyword_tokens
-from tidemark.functions.times import local_ntz, parse_local, window_labels
+from tidemark.functions.times import local_date, local_ntz, parse_local, window_labels
 from tidemark.operators import alerts, cdc, dimensions, orders, products
 from tidemark.session import run_folder
 from tidemark.settings import (ORDER_LINE_AFTER_MS, ORDER_LINE_BEFORE_MS, PAYMENT_ORDER_AFTER_MS,
                                PAYMENT_ORDER_BEFORE_MS, SUMMARY_WINDOW_MS)
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.sources.topics import sql_view
+from tidemark.sources.topics import archive_lines, read_archive, sql_view
 from tidemark.sources import versions
 from tidemark.sources.store import BucketStore
 from tidemark.streaming import clock, routing, split, state
@@ -68,6 +68,15 @@ def app_log_split_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return split.read_split(spark, _split(spark, base_dir, folder))
 
 
+def raw_log_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live archive of every raw log line as text, one folder per local arrival day, read back from there."""
+    folder = run_folder(spark, "log-archive")
+    raw = stream_table(spark, base_dir, "app_log")
+    _run(archive_lines(raw.select("line", local_date(F.unix_millis("arrived_at")).alias("ingest_date")),
+                       f"{folder}/archive", f"{folder}/ckpt"))
+    return read_archive(spark, f"{folder}/archive")
+
+
 def _page_stream(spark: SparkSession, split_out: str) -> DataFrame:
     schema = spark.read.parquet(f"{split_out}/page_log").schema
     return split.corrected(spark, spark.readStream.schema(schema).parquet(f"{split_out}/page_log"), split_out)
