@@ -150,3 +150,12 @@ def test_live_products_are_batch_products(spark, data_dir):
     from tidemark.plans import warehouse
     base = f"{data_dir}/sf0.01"
     assert_same(jobs.product_summary_stream(spark, base).collect(), warehouse.product_summary(spark, base).collect())
+
+
+def test_live_join_with_changing_users(spark, data_dir):
+    from tidemark.plans import warehouse
+    base = f"{data_dir}/sf0.01"
+    readable = warehouse.order_time_parts(spark, base).filter("create_ts IS NOT NULL").select("id")
+    want = warehouse.dim_join_changing(spark, base).join(readable, "id").select("id", "user_gender").collect()
+    assert len({r.user_gender for r in want}) > 2
+    assert_same(jobs.dim_join_changing_stream(spark, base).collect(), want)

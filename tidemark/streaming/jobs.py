@@ -10,6 +10,7 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark import cloudpickle
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tidemark.functions.jsonvalues import exact_text_map
 from tidemark.functions.text import keyword_tokens
 from tidemark.functions.times import local_date, local_ntz, parse_local, window_labels
 from tidemark.operators import alerts, cdc, dimensions, orders, products
@@ -27,12 +29,13 @@ from tidemark.sources.tables import read_table, stream_table
 from tidemark.sources.topics import archive_lines, read_archive, sql_view
 from tidemark.sources import versions
 from tidemark.sources.store import BucketStore
-from tidemark.streaming import clock, routing, split, state
+from tidemark.streaming import asof, clock, routing, split, state
 
 _EVENT = "event_time"
 
 # Ship the state functions with each task by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(state)
+cloudpickle.register_pickle_by_value(asof)
 
 
 def _event_time(df: DataFrame, ms: str) -> DataFrame:
@@ -171,6 +174,15 @@ def order_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(_order_wide_to(spark, base_dir, folder)).select("detail_id", "order_id", "value")
 
 
+def user_changes(changes: DataFrame) -> DataFrame:
+    """Each captured version of a user as ``(key, at, change_id, value)``: the gender, null once the user is deleted."""
+    deleted = F.upper("op") == "DELETE"
+    image = exact_text_map(F.when(deleted, F.col("before")).otherwise(F.col("after")))
+    return (changes.filter(F.split_part("topic", F.lit("."), F.lit(3)) == "user_info")
+            .select(image["id"].alias("key"), F.unix_micros("captured_at").alias("at"), "change_id",
+                    F.when(~deleted, image["gender"]).alias("value")).filter("key IS NOT NULL"))
+
+
 def live_pairs(ordered: DataFrame, lines: DataFrame, delay: str, keep=()) -> DataFrame:
     """Streams of orders and lines joined within five seconds; state is kept for ``delay`` beyond that.
 
@@ -245,6 +257,28 @@ def captured_order_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def dim_join_changing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live orders with the user's gender as of the order's time, while users keep changing."""
+    path = genders_to(spark, base_dir, run_folder(spark, "gender-join"))
+    return spark.read.parquet(path).select(F.col("fact_id").alias("id"), F.col("value").alias("user_gender"))
+
+
+def genders_to(spark: SparkSession, base_dir: str, folder: str) -> str:
+    """Join all orders that have arrived and return the folder of the results; run it again for later ones."""
+    ticks = clock.new_clock(spark, f"{folder}/clock")
+    changes = user_changes(stream_table(spark, base_dir, "db_changes"))
+    facts = stream_table(spark, base_dir, "order_info").dropDuplicates(["id"]).select(
+        F.col("user_id").cast("string").alias("key"), (parse_local("create_time") * 1000).alias("at"),
+        F.col("id").alias("fact_id")).filter("at IS NOT NULL")
+    rows = [clock.watermarked(df.withColumn(_EVENT, F.timestamp_micros("at")), "30 minutes", ticks)
+            for df in (changes, facts)]
+    joined = asof.join_as_of(rows[0].unionByName(rows[1], allowMissingColumns=True))
+    with asof.state_on_disk(spark):
+        clock.run_to_end(spark, ticks, lambda: _to_folder(joined, f"{folder}/joined", f"{folder}/ckpt"),
+                         timedelta(hours=1))
+    return f"{folder}/joined"
+
+
 def outage_alert_stream(spark: SparkSession, base_dir: str, every: str | None = None) -> DataFrame:
     """Live outage alerting: per-host state with event-time timers and a 5 s watermark.
 
