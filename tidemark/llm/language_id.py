@@ -9,7 +9,7 @@ the whole text in the fewest bits wins.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log2
 
@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import SPACE, Memo, chunks, fields, words
+from tidemark.llm.batches import Memo, chunks, fields, words
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -81,6 +81,16 @@ class LanguageCoder:
         return np.array([self.words[word] for word in text]).sum(axis=0)
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each text and how often they occur in it."""
+    for batch in chunks(batches):
+        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+            counts = Counter(words(text.lower()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(counts), pa.string()), pa.array(counts.keys(), pa.binary()),
+                 pa.array(counts.values(), pa.int64())], names=["lang", "word", "n"])
+
+
 def learn_languages(labelled: DataFrame, per_language: int = 400, key: str = "doc_id") -> dict[str, dict]:
     """A context tree for each value of ``lang``, learned from a bounded sample of labelled rows.
 
@@ -96,11 +106,11 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, key: str = "do
             .groupBy("lang").agg(F.max("draw").alias("last")))
     # One row a language, so texts stay where they are until they are drawn.
     drawn = draws.join(F.broadcast(last), "lang").where("draw <= last").groupBy("lang", "draw").agg(F.min("text").alias("text"))
-    counted = (drawn.select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
-               .where("word != ''").groupBy("lang", "word").count())
+    counted = drawn.select("lang", "text").mapInArrow(_count_words, "lang string, word binary, n bigint").groupBy(
+        "lang", "word").agg(F.sum("n"))
     counts: dict[str, dict] = defaultdict(dict)
     for lang, word, n in counted.collect():
-        counts[lang][word.encode("utf-8", "surrogatepass")] = n
+        counts[lang][bytes(word)] = n
     return {lang: context_tree(counts[lang]) for lang in sorted(counts)}
 
 
