@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import decimal_text_to_double
-from tidemark.operators.sequence import carry_forward, with_next
+from tidemark.operators.sequence import carry_forward, running_sums, with_next
 from tidemark.settings import HEARTBEAT_FIELDS, OUTAGE_DELAY_MS, OUTAGE_LIMIT
 
 HOST = ["cluster_name", "host_ip"]
@@ -66,6 +66,44 @@ def outage_firings(times: DataFrame, horizon, delay_ms: int = OUTAGE_DELAY_MS,
             .withColumn("fired_at", F.col("trigger_time") + F.col("alert_no").cast("bigint") * F.lit(delay_ms)))
 
 
+def cluster_outages(times: DataFrame, horizon, delay_ms: int = OUTAGE_DELAY_MS) -> DataFrame:
+    """Unbroken periods in which at least one host of a cluster was down, with how many were.
+
+    A host is down from ``delay_ms`` after a heartbeat until its next one.
+    ``ended_at`` is null while a host is still down at ``horizon``.  During
+    ``all_down_ms`` every host that had reported by then was down.
+
+    All hosts may belong to one cluster, so the number of hosts down is summed
+    over its changes, time bucket by time bucket.
+    """
+    cluster = ["cluster_name"]
+    down = (_with_next_time(times.select(*HOST, "timestamp"))
+            .select(*HOST, (F.col("timestamp") + F.lit(delay_ms)).alias("ts"), F.col("next_timestamp").alias("until"))
+            .where(F.col("ts") < F.coalesce("until", horizon + 1)))
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    known = times.groupBy(*HOST).agg(F.min("timestamp").alias("ts"))
+    changes = (known.select(*cluster, "ts", zero.alias("down"), one.alias("hosts"))
+               .unionByName(down.select(*cluster, "ts", one.alias("down"), zero.alias("hosts")))
+               .unionByName(down.where("until is not null").select(*cluster, F.col("until").alias("ts"), (-one).alias("down"),
+                                                                   zero.alias("hosts")))
+               .groupBy(*cluster, "ts").agg(F.sum("down").alias("down"), F.sum("hosts").alias("hosts")))
+    states = running_sums(changes, cluster, "ts", ["down", "hosts"], _HOST_BUCKET_MS)
+    # A period begins where nothing was down just before.
+    begins = (F.col("total_down") > 0) & (F.col("total_down") == F.col("down"))
+    states = carry_forward(states.withColumn("started_at", F.when(begins, F.col("ts"))), cluster, "ts", ["started_at"],
+                           _HOST_BUCKET_MS)
+    states = with_next(states, cluster, "ts", ["ts"], ["ts"], _HOST_BUCKET_MS).where("total_down > 0")
+    lasted = F.coalesce("next_ts", horizon) - F.col("ts")
+    periods = states.groupBy(*cluster, "started_at").agg(
+        F.when(F.count("next_ts") == F.count("*"), F.max("next_ts")).alias("ended_at"),
+        F.max("total_down").alias("max_down"),
+        F.sum(F.when(F.col("total_down") == F.col("total_hosts"), lasted).otherwise(0)).alias("all_down_ms"))
+    hit = (down.join(states.select(*cluster, "ts", "started_at"), [*cluster, "ts"])
+           .select(*HOST, "started_at").distinct().groupBy(*cluster, "started_at").agg(F.count("*").alias("hosts_hit")))
+    return periods.join(hit, [*cluster, "started_at"]).select(
+        *cluster, "started_at", "ended_at", "hosts_hit", "max_down", "all_down_ms")
+
+
 def outage_recoveries(times: DataFrame, delay_ms: int = OUTAGE_DELAY_MS) -> DataFrame:
     """One recovery per silence longer than ``delay_ms``, at the next heartbeat."""
     seq = _with_next_time(times.select(*HOST, "timestamp"))

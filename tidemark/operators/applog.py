@@ -24,6 +24,7 @@ def _field_exprs(v) -> dict:
     return {
         "mid": J.json_string(v, "$.common.mid"),
         "uid": J.json_text(v, "$.common.uid"),
+        "sid": J.json_text(v, "$.common.sid"),
         "claimed": J.json_text(v, "$.common.is_new"),
         "vc": J.json_text(v, "$.common.vc"),
         "ch": J.json_text(v, "$.common.ch"),
@@ -36,11 +37,14 @@ def _field_exprs(v) -> dict:
         "item_type": J.json_text(v, "$.page.item_type"),
         "during_time": J.json_integer(v, "$.page.during_time"),
         "displays": F.transform(J.json_array(v, "$.displays"), _display),
+        "action_ids": F.transform(J.json_array(v, "$.actions"), lambda a: J.json_string(a, "$.action_id")),
     }
 
 
 FIELDS = ["mid", "uid", "claimed", "vc", "ch", "ar", "ts", "has_start", "page_id", "last_page_id", "item",
           "item_type", "during_time", "displays"]
+#: Further fields, decoded only for jobs that name them.
+VISIT_FIELDS = ["sid", "action_ids"]
 
 
 def decode_lines(raw: DataFrame, fields=None) -> DataFrame:
@@ -62,7 +66,7 @@ def decode_lines(raw: DataFrame, fields=None) -> DataFrame:
     exprs = _field_exprs(v)
     mid, ts = exprs["mid"], exprs["ts"]
     is_record = v.isNotNull() & mid.isNotNull() & (mid != "") & ts.isNotNull()
-    wanted = FIELDS if fields is None else [f for f in FIELDS if f in fields]
+    wanted = FIELDS if fields is None else [f for f in FIELDS + VISIT_FIELDS if f in fields]
     record = F.struct(F.coalesce(is_record, F.lit(False)).alias("is_record"),
                       *[exprs[f].alias(f) for f in wanted])
     return parsed.select(*keep, F.inline(F.array(record)))

@@ -11,11 +11,15 @@ from tidemark.session import materialize
 from tidemark.settings import KEYWORD_SOURCE, SUMMARY_WINDOW_MS
 
 
+def is_search() -> F.Column:
+    """A search-result page that names the phrase typed."""
+    return (F.col("last_page_id") == "search") & (F.col("item_type") == "keyword") & F.col("item").isNotNull()
+
+
 def search_phrases(page_recs: DataFrame) -> DataFrame:
     """Phrases typed on search-result pages, exactly as sent."""
     return (page_recs
-            .filter((F.col("last_page_id") == "search") & (F.col("item_type") == "keyword")
-                    & F.col("item").isNotNull())
+            .filter(is_search())
             .select("record_id", "mid", "ts", F.col("item").alias("phrase")))
 
 

@@ -189,6 +189,32 @@ def payment_wide(payments: DataFrame, wide: DataFrame, before_ms: int = PAYMENT_
     return payment_columns(w.join(p, cond))
 
 
+def lost_trade_rows(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Order lines and payments that find no place in ``order_wide`` and ``payment_wide``, and why.
+
+    ``reason`` is ``no_order``, ``bad_time`` (unreadable), ``out_of_range`` (too
+    far from the order's time) or, for payments, ``no_line`` (no line of the
+    order came through).  ``lag_s`` says how long after its order a row was made.
+    """
+    o = orders.select(F.col("id").alias("order_id"), parse_local("create_time").alias("_order_ms"), F.lit(True).alias("_order"))
+
+    def judged(rows: DataFrame, kind: str, amount: str, earliest_ms: int, latest_ms: int) -> DataFrame:
+        lag = F.col("_ms") - F.col("_order_ms")
+        reason = (F.when(F.col("_order").isNull(), "no_order").when(lag.isNull(), "bad_time")
+                  .when(~lag.between(earliest_ms, latest_ms), "out_of_range"))
+        return (rows.select("id", "order_id", F.col(amount).alias("amount"), parse_local("create_time").alias("_ms"))
+                .join(o, "order_id", "left")
+                .select(F.lit(kind).alias("kind"), "id", "order_id", "amount", reason.alias("reason"),
+                        F.floor(lag / 1000).cast("bigint").alias("lag_s")))
+
+    of_lines = judged(lines, "line", "split_total_amount", -ORDER_LINE_BEFORE_MS, ORDER_LINE_AFTER_MS)
+    of_payments = judged(payments, "payment", "total_amount", -PAYMENT_ORDER_AFTER_MS, PAYMENT_ORDER_BEFORE_MS)
+    wide = of_lines.where("reason is null").select("order_id", F.lit(True).alias("_wide")).distinct()
+    no_line = F.when(F.col("_wide").isNull(), "no_line")
+    of_payments = of_payments.join(wide, "order_id", "left").withColumn("reason", F.coalesce("reason", no_line)).drop("_wide")
+    return of_lines.unionByName(of_payments).where("reason is not null")
+
+
 def payment_payload(payments: DataFrame) -> DataFrame:
     """Payment fields renamed for the join with wide order lines."""
     return payments.select(

@@ -44,23 +44,25 @@ def with_next(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str],
-                  bucket_ms: int) -> DataFrame:
+                  bucket_ms: int, order: Sequence[str] | None = None) -> DataFrame:
     """Replace each column of ``values`` by the key's latest non-null value so far.
 
-    ``df`` must hold one row per ``(key, ts)``.  Inside a bucket a running
+    ``df`` must hold one row per ``(key, ts)``, or per key and ``order``, which
+    then starts with ``ts``.  Inside a bucket a running
     ``last(ignorenulls)`` does the work; the value entering a bucket comes
     from a running ``last`` over one summary row per ``(key, bucket)``.
     """
     keys = list(keys)
     b = "_bkt"
+    order = list(order or [ts])
     base = df.withColumn(b, _bucket(ts, bucket_ms))
-    w = (Window.partitionBy(*keys, b).orderBy(ts)
+    w = (Window.partitionBy(*keys, b).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     data = base
     for c in values:
         data = data.withColumn(c, F.last(c, ignorenulls=True).over(w))
     ends = base.groupBy(*keys, b).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ts))).alias(c) for c in values])
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c) for c in values])
     wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     before = ends.select(*keys, b, *[F.last(c, ignorenulls=True).over(wb).alias("_in_" + c)
                                      for c in values])
@@ -68,3 +70,22 @@ def carry_forward(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[
     return joined.select(*[
         F.coalesce(F.col(c), F.col("_in_" + c)).alias(c) if c in values else F.col(c)
         for c in df.columns])
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str], bucket_ms: int,
+                 prefix: str = "total_") -> DataFrame:
+    """Add ``total_<c>`` for each column of ``values``: its sum over the key's rows up to this one.
+
+    ``df`` must hold one row per ``(key, ts)``.  The sum of all earlier buckets
+    comes from one summary row per ``(key, bucket)``.
+    """
+    keys = list(keys)
+    b = "_bkt"
+    base = df.withColumn(b, _bucket(ts, bucket_ms))
+    inside = Window.partitionBy(*keys, b).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    sums = base.groupBy(*keys, b).agg(*[F.sum(c).alias(c) for c in values])
+    before = sums.select(*keys, b, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias("_in_" + c) for c in values])
+    data = base.select("*", *[F.sum(c).over(inside).alias("_own_" + c) for c in values])
+    return data.join(before, keys + [b]).select(
+        *[data[c] for c in df.columns], *[(F.col("_own_" + c) + F.col("_in_" + c)).alias(prefix + c) for c in values])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import local_date, timestamp_to_ms, window_labels, window_start
-from tidemark.operators import applog, keywords, lateness, visitors
+from tidemark.operators import applog, keywords, lateness, visitors, visits
 from tidemark.settings import APP_LOG_TOPIC, SUMMARY_WINDOW_MS
 from tidemark.session import materialize
 from tidemark.sources.tables import read_table
@@ -100,6 +100,23 @@ def dictionary_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.select("record_id", "word_pos", "ts", "keyword", "in_dictionary")
 
 
+def visit_pages(spark: SparkSession, base_dir: str, fields: list[str]) -> DataFrame:
+    """Page records for jobs on whole visits: equal lines once, with their ``session``, written once."""
+    sent = visits.sent_once(_pages(spark, base_dir, fields))
+    return materialize(visits.with_session(sent), "visit-pages")
+
+
+def search_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often searches for a word lead to a product or the cart, or end the visit."""
+    page_recs = visit_pages(spark, base_dir, ["mid", "sid", "ts", "page_id", "last_page_id", "item_type", "item", "action_ids"])
+    return visits.search_outcomes(materialize(visits.searches(page_recs), "searches"))
+
+
+def visitor_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person behind each device, found through common logins."""
+    return visits.visitor_identities(_records(spark, base_dir, ["mid", "uid"]))
+
+
 def keyword_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword occurrences per ten-second window."""
     tokens = keywords.split_keywords(keywords.search_phrases(_pages(spark, base_dir, SEARCH_FIELDS)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import is_blank, mentions
 from tidemark.functions.times import PATTERNS, TEXT_PATTERN, format_local, parse_local, window_start
 from tidemark.operators import alerts, meters
+from tidemark.session import materialize
 from tidemark.settings import SUMMARY_WINDOW_MS
 from tidemark.sources.tables import read_table
 
@@ -37,6 +38,13 @@ def outage_recoveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.outage_recoveries(alerts.host_times(alerts.heartbeats(_metrics(spark, base_dir))))
 
 
+def cluster_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When hosts of a cluster were down, how many, and for how long all of them."""
+    m = _metrics(spark, base_dir)
+    times = materialize(alerts.host_times(alerts.heartbeats(m)).select(*alerts.HOST, "timestamp"), "host-times")
+    return alerts.cluster_outages(times, _horizon(m))
+
+
 def host_last_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest known readings per host at every heartbeat time."""
     return alerts.last_readings(alerts.host_times(alerts.heartbeats(_metrics(spark, base_dir))))

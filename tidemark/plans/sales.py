@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import applog, orders, sales
+from tidemark.operators import applog, orders, sales, visits
 from tidemark.plans import warehouse
+from tidemark.plans.clickstream import visit_pages
 from tidemark.sources.tables import read_table
 
 
@@ -37,3 +38,14 @@ def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_keyword_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keywords from the names of products that were clicked, carted and ordered."""
     return sales.product_keyword_summary(warehouse.product_summary(spark, base_dir))
+
+
+def visit_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders credited to the app visit that led to them, by channel and landing page."""
+    page_recs = visit_pages(spark, base_dir, ["mid", "sid", "uid", "ts", "ch", "page_id"])
+    return visits.visit_sales(page_recs, _distinct(spark, base_dir, "order_info"))
+
+
+def lost_trade_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines and payments missing from the wide tables, with the reason."""
+    return orders.lost_trade_rows(*[_distinct(spark, base_dir, t) for t in ("order_info", "order_detail", "payment_info")])
