@@ -1,8 +1,9 @@
 """Keyed-state functions for ``applyInPandasWithState``.
 
-Each function receives one key's new rows of a micro-batch, sorts them by
-event time and advances a small per-key state.  Only the state of one key is
-held at a time; Spark's state store checkpoints it.
+Each function receives one key's new rows of a micro-batch in chunks, in any
+order, and advances a small per-key state that Spark's state store checkpoints.
+One device can send a large share of all rows, so each chunk is reduced to what
+the result needs before the next one is read.
 """
 
 from __future__ import annotations
@@ -13,11 +14,16 @@ import pandas as pd
 
 from tidemark.settings import BOUNCE_TIMEOUT_MS, DAY_MS, LOCAL_OFFSET_MS, OUTAGE_DELAY_MS, OUTAGE_LIMIT
 
+
 def _set_timeout(state, at_ms: int) -> None:
     """Event-time timeout, never at or below the current watermark."""
     state.setTimeoutTimestamp(max(int(at_ms), state.getCurrentWatermarkMs() + 1))
 
 
+def _is_entry(rows: pd.DataFrame) -> pd.Series:
+    return rows["last_page_id"].isna() | (rows["last_page_id"] == "")
+
+
 VISIT_OUT = "mid string, visit_date string, record_id long, ts long, vc string, ch string, ar string, is_new string"
 VISIT_STATE = "dates string, expires long"
 
@@ -35,23 +41,22 @@ def unique_visits(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
             if item:
                 d, written = item.split("@")
                 seen[d] = int(written)
-    rows = pd.concat(list(batches)).sort_values(["ts", "record_id"])
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.last_page_id not in (None, "") and not pd.isna(r.last_page_id):
-            continue
-        day = pd.Timestamp(int(r.ts) + LOCAL_OFFSET_MS, unit="ms").strftime("%Y-%m-%d")
-        if day in seen:
-            continue
-        seen[day] = int(r.ts)
-        out.append((mid, day, int(r.record_id), int(r.ts), r.vc, r.ch, r.ar, r.is_new))
+    first = None  # the first entry page of each day so far
+    for rows in batches:
+        entries = rows[_is_entry(rows)]
+        day = pd.to_datetime(entries["ts"] + LOCAL_OFFSET_MS, unit="ms").dt.strftime("%Y-%m-%d")
+        entries = entries.assign(mid=mid, visit_date=day)
+        first = entries if first is None else pd.concat([first, entries])
+        first = first.sort_values(["ts", "record_id"]).drop_duplicates("visit_date")
+    new = first[~first["visit_date"].isin(list(seen))]
+    seen.update(zip(new["visit_date"], new["ts"].astype(int)))
     if seen:
         latest = max(seen.values())
         seen = {d: w for d, w in seen.items() if w + DAY_MS > latest}
         state.update((",".join(f"{d}@{w}" for d, w in seen.items()), latest + DAY_MS))
         _set_timeout(state, latest + DAY_MS)
-    if out:
-        yield pd.DataFrame(out, columns=["mid", "visit_date", "record_id", "ts", "vc", "ch", "ar", "is_new"])
+    if len(new):
+        yield new[["mid", "visit_date", "record_id", "ts", "vc", "ch", "ar", "is_new"]]
 
 
 BOUNCE_OUT = "record_id long, mid string, ts long, page_id string, vc string, ch string, ar string, is_new string"
@@ -60,30 +65,35 @@ _BOUNCE_COLS = ["record_id", "mid", "ts", "page_id", "vc", "ch", "ar", "is_new"]
 
 
 def bounces(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Entry pages followed by another entry page, or by nothing within 10 s of event time."""
+    """Entry pages followed by another entry page, or by nothing within 10 s of event time.
+
+    Of pages that are no entries, only their place in time is held.
+    """
     (mid,) = key
-    out = []
-    pending = state.get if state.exists else None
+    waiting = [pd.DataFrame([(state.get[0], mid, *state.get[1:])], columns=_BOUNCE_COLS)] if state.exists else []
     if state.hasTimedOut:
-        if pending is not None:
-            out.append((pending[0], mid, *pending[1:]))
         state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=_BOUNCE_COLS)
+        yield from waiting
         return
-    rows = pd.concat(list(batches)).sort_values(["ts", "record_id"])
-    for r in rows.itertuples(index=False):
-        entry = r.last_page_id is None or pd.isna(r.last_page_id) or r.last_page_id == ""
-        if pending is not None and (int(r.ts) - pending[1] >= BOUNCE_TIMEOUT_MS or entry):
-            out.append((pending[0], mid, *pending[1:]))
-        pending = (int(r.record_id), int(r.ts), r.page_id, r.vc, r.ch, r.ar, r.is_new) if entry else None
-    if pending is None:
-        state.remove()
+    places, entries = [], list(waiting)
+    for rows in batches:
+        entry = _is_entry(rows)
+        places.append(rows[["ts", "record_id"]].assign(entry=entry))
+        entries.append(rows.loc[entry].assign(mid=mid)[_BOUNCE_COLS])
+    # The page that still waits comes first, even before pages that arrive late.
+    pages = pd.concat([*(w[["ts", "record_id"]].assign(entry=True) for w in waiting),
+                       pd.concat(places).sort_values(["ts", "record_id"])], ignore_index=True)
+    following = pages.shift(-1)
+    left = pages["entry"] & ((following["ts"] - pages["ts"] >= BOUNCE_TIMEOUT_MS) | following["entry"].eq(True))
+    entries = pd.concat(entries)
+    if pages["entry"].iloc[-1]:
+        last = entries[entries["record_id"] == pages["record_id"].iloc[-1]].iloc[-1]
+        state.update((int(last["record_id"]), int(last["ts"]), *(None if pd.isna(last[c]) else last[c] for c in _BOUNCE_COLS[3:])))
+        _set_timeout(state, int(last["ts"]) + BOUNCE_TIMEOUT_MS)
     else:
-        state.update(pending)
-        _set_timeout(state, pending[1] + BOUNCE_TIMEOUT_MS)
-    if out:
-        yield pd.DataFrame(out, columns=_BOUNCE_COLS)
+        state.remove()
+    if left.any():
+        yield entries[entries["record_id"].isin(pages.loc[left, "record_id"])]
 
 
 OUTAGE_OUT = ("cluster_name string, host_ip string, trigger_time long, alert_no int, fired_at long, "
@@ -113,8 +123,8 @@ def outages(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
     if state.hasTimedOut:
         owe_until(state.getCurrentWatermarkMs())
     else:
-        rows = pd.concat(list(batches))
         # Several heartbeats at one time: the greatest reading of each kind counts.
+        rows = pd.concat([b.groupby("timestamp", as_index=False)[_READ].max() for b in batches])
         rows = rows.groupby("timestamp", as_index=False)[_READ].max().sort_values("timestamp")
         for r in rows.itertuples(index=False):
             t = int(r.timestamp)
