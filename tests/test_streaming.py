@@ -92,6 +92,18 @@ def test_new_visitors_do_not_depend_on_files(spark, data_dir, tmp_path):
     assert {(r.record_id, r.is_new) for r in rows} == {(i, new) for i, new in flags.items()}
 
 
+def test_waiting_log_files_are_split_together(spark, tmp_path):
+    """Files that wait share one micro-batch, so that all cores parse them and each output is written once."""
+    line = F.format_string('{"common": {"mid": "m%d", "is_new": "1"}, "page": {"page_id": "home"}, "ts": %d}', "id", "id")
+    raw = spark.range(0, 60, 1, 6).select(F.col("id").alias("record_id"), F.lit(0).alias("log_partition"), F.col("id").alias(
+        "log_offset"), F.timestamp_seconds("id").alias("arrived_at"), line.alias("line"))  # made-up lines in six files
+    raw.write.parquet(str(tmp_path / "app_log.parquet"))
+    out = jobs._split(spark, str(tmp_path), str(tmp_path / "run"))
+    pages = spark.read.parquet(f"{out}/page_log")
+    assert pages.count() == 60
+    assert pages.select("batch_id").distinct().count() == 1
+
+
 def test_live_keywords_are_batch_keywords(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     batch = C.keyword_summary(spark, base)

@@ -32,6 +32,8 @@ from tidemark.sources.store import BucketStore
 from tidemark.streaming import asof, clock, routing, split, state
 
 _EVENT = "event_time"
+#: Log files that one micro-batch of the split reads: enough to keep a cluster busy, few enough to cache once decoded.
+SPLIT_BYTES = 1 << 30
 
 # Ship the state functions with each task by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(state)
@@ -60,7 +62,7 @@ def _to_folder(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
 
 def _split(spark: SparkSession, base_dir: str, folder: str) -> str:
     out = f"{folder}/split_out"
-    _run(split.start_split(stream_table(spark, base_dir, "app_log", 1), out, f"{folder}/ckpt_split"))
+    _run(split.start_split(stream_table(spark, base_dir, "app_log", SPLIT_BYTES), out, f"{folder}/ckpt_split"))
     _run(split.start_claims(spark, out, f"{folder}/ckpt_claims"))
     return out
 
