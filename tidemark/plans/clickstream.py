@@ -100,7 +100,10 @@ def dictionary_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.select("record_id", "word_pos", "ts", "keyword", "in_dictionary")
 
 
-def visit_pages(spark: SparkSession, base_dir: str, fields: list[str]) -> DataFrame:
+SEARCH_VISIT_FIELDS = ["mid", "sid", "ts", "page_id", "last_page_id", "item_type", "item", "action_ids"]
+
+
+def visit_pages(spark: SparkSession, base_dir: str, fields: list[str] = SEARCH_VISIT_FIELDS) -> DataFrame:
     """Page records for jobs on whole visits: equal lines once, with their ``session``, written once."""
     sent = visits.sent_once(_pages(spark, base_dir, fields))
     return materialize(visits.with_session(sent), "visit-pages")
@@ -108,7 +111,7 @@ def visit_pages(spark: SparkSession, base_dir: str, fields: list[str]) -> DataFr
 
 def search_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often searches for a word lead to a product or the cart, or end the visit."""
-    page_recs = visit_pages(spark, base_dir, ["mid", "sid", "ts", "page_id", "last_page_id", "item_type", "item", "action_ids"])
+    page_recs = visit_pages(spark, base_dir)
     return visits.search_outcomes(materialize(visits.searches(page_recs), "searches"))
 
 

@@ -74,8 +74,10 @@ class BucketStore:
         """Write as ``version`` what ``merge(stored rows, changes)`` makes of the version before.
 
         Both sides of the merge are limited to the buckets that hold changed keys.
+        The first version of a store builds on nothing.
         """
-        kept = self.manifest(version - 1)
+        begun = complete_versions(self.spark, f"{self.base}/manifest", before=version)
+        kept = self.manifest(version - 1) if begun else {}
         touched = [r[0] for r in changes.select(self.bucket()).distinct().collect()]  # at most one row a bucket
-        stored = self.read(version - 1, touched).drop("bucket", "bucket_version")
+        stored = self._parts({(b, kept[b]) for b in kept.keys() & set(touched)}).drop("bucket", "bucket_version")
         self.publish(merge(stored, changes), version, kept)
