@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pandas as pd
 import pytest
@@ -85,3 +86,15 @@ def test_pages_that_arrive_late_follow_the_waiting_one():
     late = page | {"record_id": 1, "ts": 20_000, "last_page_id": "home"}
     assert run(live.bounces, [[waiting], [late]], 10) == []
     assert run(live.bounces, [[waiting], [late | {"last_page_id": ""}]], 10) == [(1, 20_000, "v"), (5, 50_000, "v")]
+
+
+@pytest.mark.parametrize("step", [live.unique_visits, live.bounces])
+def test_devices_with_few_pages_take_little_time(step):
+    """Most devices send a few pages, so the fixed cost of a device decides how long a large log takes."""
+    rows, _ = log(0, 1_000)
+    frame, best = pd.DataFrame(rows[:20]), float("inf")
+    for _ in range(50):
+        began = time.process_time()
+        list(step(("m",), iter([frame]), KeptState()))
+        best = min(best, time.process_time() - began)
+    assert best < 0.0012

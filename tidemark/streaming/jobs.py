@@ -88,7 +88,7 @@ def _page_stream(spark: SparkSession, split_out: str) -> DataFrame:
 
 
 def _unique_visits_to(spark, base_dir, split_out, folder) -> str:
-    pages = _event_time(_page_stream(spark, split_out), "ts")
+    pages = _event_time(_page_stream(spark, split_out), "ts").select(*state.VISIT_IN, _EVENT)
     visits = (pages.withWatermark(_EVENT, "10 seconds").groupBy("mid")
               .applyInPandasWithState(state.unique_visits, state.VISIT_OUT, state.VISIT_STATE, "append",
                                       GroupStateTimeout.EventTimeTimeout))
@@ -105,7 +105,7 @@ def unique_visit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _bounces_to(spark, base_dir, split_out, folder) -> str:
-    pages = _event_time(_page_stream(spark, split_out), "ts")
+    pages = _event_time(_page_stream(spark, split_out), "ts").select(*state.BOUNCE_IN, _EVENT)
     bounced = (pages.withWatermark(_EVENT, "1 second").groupBy("mid")
                .applyInPandasWithState(state.bounces, state.BOUNCE_OUT, state.BOUNCE_STATE, "append",
                                        GroupStateTimeout.EventTimeTimeout))

@@ -9,7 +9,10 @@ the result needs before the next one is read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date, timedelta
+from itertools import compress
 
+import numpy as np
 import pandas as pd
 
 from tidemark.settings import BOUNCE_TIMEOUT_MS, DAY_MS, LOCAL_OFFSET_MS, OUTAGE_DELAY_MS, OUTAGE_LIMIT
@@ -20,12 +23,20 @@ def _set_timeout(state, at_ms: int) -> None:
     state.setTimeoutTimestamp(max(int(at_ms), state.getCurrentWatermarkMs() + 1))
 
 
-def _is_entry(rows: pd.DataFrame) -> pd.Series:
-    return rows["last_page_id"].isna() | (rows["last_page_id"] == "")
+def _is_entry(last_page_id) -> bool:
+    """Whether a page has no page before it: none, an empty one or a missing value."""
+    return not last_page_id or last_page_id != last_page_id
+
+
+def _pages(rows: pd.DataFrame, columns: list[str]) -> Iterator[tuple]:
+    """Rows as plain tuples: most devices send a few pages, for which each step of pandas costs more than its work."""
+    return zip(*(rows[c].tolist() for c in columns))
 
 
 VISIT_OUT = "mid string, visit_date string, record_id long, ts long, vc string, ch string, ar string, is_new string"
 VISIT_STATE = "dates string, expires long"
+_VISIT_COLS = ["ts", "record_id", "vc", "ch", "ar", "is_new"]
+VISIT_IN = ["mid", "last_page_id", *_VISIT_COLS]
 
 
 def unique_visits(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -41,27 +52,29 @@ def unique_visits(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
             if item:
                 d, written = item.split("@")
                 seen[d] = int(written)
-    first = None  # the first entry page of each day so far
+    first: dict[int, tuple] = {}  # the first entry page of each day so far
     for rows in batches:
-        entries = rows[_is_entry(rows)]
-        day = pd.to_datetime(entries["ts"] + LOCAL_OFFSET_MS, unit="ms").dt.strftime("%Y-%m-%d")
-        entries = entries.assign(mid=mid, visit_date=day)
-        first = entries if first is None else pd.concat([first, entries])
-        first = first.sort_values(["ts", "record_id"]).drop_duplicates("visit_date")
-    new = first[~first["visit_date"].isin(list(seen))]
-    seen.update(zip(new["visit_date"], new["ts"].astype(int)))
+        for last_page_id, *page in _pages(rows, ["last_page_id", *_VISIT_COLS]):
+            if _is_entry(last_page_id):
+                day = (page[0] + LOCAL_OFFSET_MS) // DAY_MS
+                if day not in first or page[:2] < first[day][:2]:
+                    first[day] = page
+    dated = {(date(1970, 1, 1) + timedelta(days=day)).isoformat(): page for day, page in first.items()}
+    new = {d: page for d, page in dated.items() if d not in seen}
+    seen.update((d, int(page[0])) for d, page in new.items())
     if seen:
         latest = max(seen.values())
         seen = {d: w for d, w in seen.items() if w + DAY_MS > latest}
         state.update((",".join(f"{d}@{w}" for d, w in seen.items()), latest + DAY_MS))
         _set_timeout(state, latest + DAY_MS)
-    if len(new):
-        yield new[["mid", "visit_date", "record_id", "ts", "vc", "ch", "ar", "is_new"]]
+    if new:
+        yield pd.DataFrame([(mid, d, *page) for d, page in new.items()], columns=["mid", "visit_date", *_VISIT_COLS])
 
 
 BOUNCE_OUT = "record_id long, mid string, ts long, page_id string, vc string, ch string, ar string, is_new string"
 BOUNCE_STATE = ("record_id long, ts long, page_id string, vc string, ch string, ar string, is_new string")
-_BOUNCE_COLS = ["record_id", "mid", "ts", "page_id", "vc", "ch", "ar", "is_new"]
+_BOUNCE_COLS = ["record_id", "ts", "page_id", "vc", "ch", "ar", "is_new"]
+BOUNCE_IN = ["mid", "last_page_id", *_BOUNCE_COLS]
 
 
 def bounces(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -70,30 +83,36 @@ def bounces(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
     Of pages that are no entries, only their place in time is held.
     """
     (mid,) = key
-    waiting = [pd.DataFrame([(state.get[0], mid, *state.get[1:])], columns=_BOUNCE_COLS)] if state.exists else []
+    entries = [tuple(state.get)] if state.exists else []
+
+    def bounced(pages: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(pages, columns=_BOUNCE_COLS).assign(mid=mid)
+
     if state.hasTimedOut:
         state.remove()
-        yield from waiting
+        if entries:
+            yield bounced(entries)
         return
-    places, entries = [], list(waiting)
+    waiting = [(np.array([page[1]]), np.array([page[0]]), np.ones(1, bool)) for page in entries]
+    places = []
     for rows in batches:
-        entry = _is_entry(rows)
-        places.append(rows[["ts", "record_id"]].assign(entry=entry))
-        entries.append(rows.loc[entry].assign(mid=mid)[_BOUNCE_COLS])
+        entry = np.fromiter(map(_is_entry, rows["last_page_id"].tolist()), bool, len(rows))
+        places.append((rows["ts"].to_numpy(), rows["record_id"].to_numpy(), entry))
+        entries += compress(_pages(rows, _BOUNCE_COLS), entry)
+    ts, ids, entry = map(np.concatenate, zip(*places))
+    order = np.lexsort((ids, ts))
     # The page that still waits comes first, even before pages that arrive late.
-    pages = pd.concat([*(w[["ts", "record_id"]].assign(entry=True) for w in waiting),
-                       pd.concat(places).sort_values(["ts", "record_id"])], ignore_index=True)
-    following = pages.shift(-1)
-    left = pages["entry"] & ((following["ts"] - pages["ts"] >= BOUNCE_TIMEOUT_MS) | following["entry"].eq(True))
-    entries = pd.concat(entries)
-    if pages["entry"].iloc[-1]:
-        last = entries[entries["record_id"] == pages["record_id"].iloc[-1]].iloc[-1]
-        state.update((int(last["record_id"]), int(last["ts"]), *(None if pd.isna(last[c]) else last[c] for c in _BOUNCE_COLS[3:])))
-        _set_timeout(state, int(last["ts"]) + BOUNCE_TIMEOUT_MS)
+    ts, ids, entry = map(np.concatenate, zip(*waiting, (ts[order], ids[order], entry[order])))
+    left = np.append((np.diff(ts) >= BOUNCE_TIMEOUT_MS) | entry[1:], False) & entry
+    if entry[-1]:
+        last = next(page for page in reversed(entries) if page[0] == ids[-1])
+        state.update((int(last[0]), int(last[1]), *(None if pd.isna(v) else v for v in last[2:])))
+        _set_timeout(state, int(last[1]) + BOUNCE_TIMEOUT_MS)
     else:
         state.remove()
     if left.any():
-        yield entries[entries["record_id"].isin(pages.loc[left, "record_id"])]
+        found = set(ids[left].tolist())
+        yield bounced([page for page in entries if page[0] in found])
 
 
 OUTAGE_OUT = ("cluster_name string, host_ip string, trigger_time long, alert_no int, fired_at long, "
