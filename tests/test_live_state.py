@@ -8,6 +8,7 @@ import time
 import pandas as pd
 import pytest
 
+from tidemark.streaming import asof
 from tidemark.streaming import state as live
 
 DAY = 86_400_000
@@ -98,3 +99,31 @@ def test_devices_with_few_pages_take_little_time(step):
         list(step(("m",), iter([frame]), KeptState()))
         best = min(best, time.process_time() - began)
     assert best < 0.0012
+
+
+class Versions(dict):
+    """The map state of one key; counts the calls, each of which asks the state store."""
+
+    calls = 0
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.get(key)
+
+    def containsKey(self, key):
+        self.calls += 1
+        return key in self
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+
+def test_changes_at_one_time_ask_the_store_once():
+    join = asof.AsOfJoin()
+    join.versions = Versions()
+    changes = pd.DataFrame({"at": [5, 5, 5, 9], "change_id": [2, 3, 1, 4], "value": ["b", "c", "a", None],
+                            "fact_id": [None] * 4})
+    list(join.handleInputRows(("7",), iter([changes[:2], changes[2:]]), None))
+    assert join.versions == {(5,): (3, "c"), (9,): (4, None)}
+    assert join.versions.calls == 4  # one look and one update for each of the two times
