@@ -11,6 +11,7 @@ import models as M
 from pyspark.sql import functions as F
 
 from compare import as_bag, assert_same
+from tidemark.operators import applog
 from tidemark.plans import clickstream as C
 from tidemark.plans import monitoring
 from tidemark.sources.tables import stream_table
@@ -40,6 +41,25 @@ def test_split_stream_follows_arrival_order(spark, data_dir):
     assert_same(got, expected)
 
 
+def test_log_fields_are_read_in_one_walk(spark):
+    # Made-up log line; a look-up by path for each field takes most of the time of the split.
+    raw = spark.createDataFrame([(1, '{"common": {"mid": "d"}, "ts": 5}')], "record_id long, line string")
+    decoded = applog.decode_lines(raw)
+    assert "$.common" not in decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert decoded.select("is_record", "mid", "ts", "vc", "has_start").collect() == [(True, "d", 5, None, False)]
+
+
+def test_new_visitors_are_joined_only_where_used(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "d", "1"), (2, "d", "1"), (3, "e", "0")],
+                                  "record_id long, mid string, claimed string")
+    pages.filter("record_id = 1").selectExpr(
+        "mid", "struct(timestamp'2026-06-17' AS arrived_at, record_id) AS first").write.parquet(
+            str(tmp_path / "first_claims"))
+    rows = split.corrected(spark, pages, str(tmp_path))
+    assert "Join" not in rows.select("mid")._jdf.queryExecution().optimizedPlan().toString()
+    assert_same(rows.select("record_id", "is_new").collect(), [(1, "1"), (2, "0"), (3, "0")])
+
+
 def test_split_restart_and_retry(spark, tmp_path):
     # Made-up log lines arriving in two files, with one device claiming twice.
     src = tmp_path / "app_log.parquet"

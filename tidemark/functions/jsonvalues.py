@@ -50,9 +50,26 @@ def parse_json_object(text) -> Column:
     return F.when(t.rlike(_OBJECT_START), F.get(whole, F.lit(0)))
 
 
+def parse_json_fields(text, fields: str) -> Column:
+    """Struct of the named ``fields`` of ``text`` when all of it is one JSON object, else null.
+
+    ``fields`` is a schema; what is missing or doesn't fit its type becomes
+    null, and a ``variant`` keeps its JSON type.  All fields are read in one
+    walk over the object: a look-up by path costs far more, most of all if nothing is there.
+    """
+    t = _col(text)
+    mark = F.concat(F.lit("end of "), F.octet_length(t).cast("string"))
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')))
+    # As in parse_json_object: the object is followed by the mark, and that by nothing.
+    read = F.transform(F.array(pair), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == mark, F.try_variant_get(v, "$", f"array<struct<{fields}>>")))
+    whole = F.filter(read, lambda elements: F.size(elements) == 2)
+    return F.when(t.rlike(_OBJECT_START), F.get(F.get(whole, F.lit(0)), F.lit(0)))
+
+
 def json_type(var, path: str = "$") -> Column:
     """JSON type name of the value at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>``...)."""
-    return F.schema_of_variant(F.try_variant_get(_col(var), path, "variant"))
+    return F.schema_of_variant(_col(var) if path == "$" else F.try_variant_get(_col(var), path, "variant"))
 
 
 def json_text(var, path: str) -> Column:
@@ -70,24 +87,13 @@ def json_integer(var, path: str) -> Column:
 
     Fractions, exponents, other text, JSON null and missing values give null.
     """
-    sub = F.try_variant_get(_col(var), path, "variant")
+    sub = _col(var) if path == "$" else F.try_variant_get(_col(var), path, "variant")
     kind = F.schema_of_variant(sub)
     text = F.try_variant_get(sub, "$", "string")
     return (F.when(kind.isin(_INTEGER_TYPES), F.try_variant_get(sub, "$", "bigint"))
             .when((kind == "STRING") & text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint")))
 
 
-def json_nonempty_object(var, path: str) -> Column:
-    """True when the value at ``path`` is an object with at least one field."""
-    m = F.try_variant_get(_col(var), path, "map<string,variant>")
-    return F.coalesce(F.size(m) > 0, F.lit(False))
-
-
-def json_array(var, path: str) -> Column:
-    """The array at ``path`` as ``array<variant>`` (null when missing or not an array)."""
-    return F.try_variant_get(_col(var), path, "array<variant>")
-
-
 def exact_text_map(text) -> Column:
     """A flat JSON object as ``map<string,string>`` keeping every value's exact text.
 

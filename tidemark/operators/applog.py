@@ -9,6 +9,8 @@ a non-empty object are launches; all others are page records, whose
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,32 +21,55 @@ RAW_COLUMNS = ["record_id", "log_partition", "log_offset", "arrived_at", "line"]
 PAGE_FIELDS = ["page_id", "last_page_id", "item", "item_type", "during_time"]
 
 
-def _field_exprs(v) -> dict:
-    """Typed record fields, each built from the parsed line ``v``."""
-    return {
-        "mid": J.json_string(v, "$.common.mid"),
-        "uid": J.json_text(v, "$.common.uid"),
-        "sid": J.json_text(v, "$.common.sid"),
-        "claimed": J.json_text(v, "$.common.is_new"),
-        "vc": J.json_text(v, "$.common.vc"),
-        "ch": J.json_text(v, "$.common.ch"),
-        "ar": J.json_text(v, "$.common.ar"),
-        "ts": J.json_integer(v, "$.ts"),
-        "has_start": J.json_nonempty_object(v, "$.start"),
-        "page_id": J.json_text(v, "$.page.page_id"),
-        "last_page_id": J.json_text(v, "$.page.last_page_id"),
-        "item": J.json_text(v, "$.page.item"),
-        "item_type": J.json_text(v, "$.page.item_type"),
-        "during_time": J.json_integer(v, "$.page.during_time"),
-        "displays": F.transform(J.json_array(v, "$.displays"), _display),
-        "action_ids": F.transform(J.json_array(v, "$.actions"), lambda a: J.json_string(a, "$.action_id")),
-    }
+#: Where each field stands in a line, the type it is read as, and what makes the field of it.
+_SOURCES = {
+    "mid": ("common.mid", "variant", lambda v: J.json_string(v, "$")),
+    "uid": ("common.uid", "string", None),
+    "sid": ("common.sid", "string", None),
+    "claimed": ("common.is_new", "string", None),
+    "vc": ("common.vc", "string", None),
+    "ch": ("common.ch", "string", None),
+    "ar": ("common.ar", "string", None),
+    "ts": ("ts", "variant", lambda v: J.json_integer(v, "$")),
+    "has_start": ("start", "map<string,string>", lambda m: F.coalesce(F.size(m) > 0, F.lit(False))),
+    "page_id": ("page.page_id", "string", None),
+    "last_page_id": ("page.last_page_id", "string", None),
+    "item": ("page.item", "string", None),
+    "item_type": ("page.item_type", "string", None),
+    "during_time": ("page.during_time", "variant", lambda v: J.json_integer(v, "$")),
+    "displays": ("displays", "array<struct<item:string,item_type:string,display_type:string,pos_id:variant>>",
+                 lambda shown: F.transform(shown, _display)),
+    "shown": ("displays", "array<struct<item:string,item_type:string>>", None),
+    "action_ids": ("actions", "array<struct<action_id:variant>>",
+                   lambda done: F.transform(done, lambda a: J.json_string(a["action_id"], "$"))),
+}
+
+
+def _line_schema(fields) -> str:
+    """Schema of the parts of a line that ``fields`` are made of."""
+    parts = defaultdict(list)
+    for field in fields:
+        path, kind, _ = _SOURCES[field]
+        parent, _, name = path.rpartition(".")
+        parts[parent].append(f"{name}:{kind}")
+    own = parts.pop("", [])
+    return ",".join(own + [f"{parent}:struct<{','.join(inner)}>" for parent, inner in parts.items()])
+
+
+def _field(v, name: str):
+    """The typed record field ``name`` from the parsed line ``v``."""
+    path, _, made = _SOURCES[name]
+    for part in path.split("."):
+        v = v[part]
+    return made(v) if made else v
 
 
 FIELDS = ["mid", "uid", "claimed", "vc", "ch", "ar", "ts", "has_start", "page_id", "last_page_id", "item",
           "item_type", "during_time", "displays"]
 #: Further fields, decoded only for jobs that name them.
 VISIT_FIELDS = ["sid", "action_ids"]
+#: What the outputs of the split need: ``shown`` stands for ``displays``, with the items only.
+SPLIT_FIELDS = ["mid", "claimed", "vc", "ch", "ar", "ts", "has_start", *PAGE_FIELDS, "shown"]
 
 
 def decode_lines(raw: DataFrame, fields=None) -> DataFrame:
@@ -61,23 +86,19 @@ def decode_lines(raw: DataFrame, fields=None) -> DataFrame:
     """
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = [c for c in RAW_COLUMNS if c in raw.columns]
-    parsed = raw.select(*keep, J.parse_json_object("line").alias("_v"))
-    v = F.col("_v")
-    exprs = _field_exprs(v)
-    mid, ts = exprs["mid"], exprs["ts"]
-    is_record = v.isNotNull() & mid.isNotNull() & (mid != "") & ts.isNotNull()
-    wanted = FIELDS if fields is None else [f for f in FIELDS + VISIT_FIELDS if f in fields]
-    record = F.struct(F.coalesce(is_record, F.lit(False)).alias("is_record"),
-                      *[exprs[f].alias(f) for f in wanted])
-    return parsed.select(*keep, F.inline(F.array(record)))
+    wanted = FIELDS if fields is None else [f for f in [*FIELDS, *VISIT_FIELDS, "shown"] if f in fields]
+    needed = list(dict.fromkeys(["mid", "ts", *wanted]))
+    parsed = raw.select(*keep, J.parse_json_fields("line", _line_schema(needed)).alias("_v"))
+    typed = parsed.select(*keep, *[_field(F.col("_v"), f).alias(f"_{f}") for f in needed])
+    is_record = F.coalesce((F.col("_mid") != "") & F.col("_ts").isNotNull(), F.lit(False))
+    record = F.struct(is_record.alias("is_record"), *[F.col(f"_{f}").alias(f) for f in wanted])
+    return typed.select(*keep, F.inline(F.array(record)))
 
 
 def _display(d):
     """One display element as a typed struct (item numbers become their digits)."""
-    return F.struct(J.json_text(d, "$.item").alias("item"),
-                    J.json_text(d, "$.item_type").alias("item_type"),
-                    J.json_text(d, "$.display_type").alias("display_type"),
-                    J.json_integer(d, "$.pos_id").alias("pos_id"))
+    return F.struct(d["item"].alias("item"), d["item_type"].alias("item_type"),
+                    d["display_type"].alias("display_type"), J.json_integer(d["pos_id"], "$").alias("pos_id"))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

@@ -27,7 +27,10 @@ PAGE_LOG_COLUMNS = ["record_id", "mid", "ts", "vc", "ch", "ar", "claimed", "page
 def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Process one micro-batch of raw app log rows."""
     spark = batch.sparkSession
-    decoded = applog.decode_lines(batch).persist()
+    # Only bad lines are needed again; without the others far less has to be cached.
+    bad = F.when(~F.col("is_record"), F.col("line"))
+    decoded = (applog.decode_lines(batch, applog.SPLIT_FIELDS).withColumn("line", bad)
+               .withColumnRenamed("shown", "displays").persist())
     try:
         publish_batch(decoded.filter(~F.col("is_record")).select("record_id", "line"),
                          f"{out_dir}/quarantine", batch_id)
@@ -70,8 +73,9 @@ def corrected(spark: SparkSession, rows: DataFrame, out_dir: str, claimed: str =
     """``rows`` of a split output with ``is_new`` by the earliest claims known now."""
     schema = "mid string, first struct<arrived_at:timestamp,record_id:bigint>"
     first = spark.read.schema(schema).parquet(f"{out_dir}/first_claims").groupBy("mid").agg(F.min("first").alias("first"))
-    found = rows.join(first.select(F.col("first.record_id").alias("record_id"), F.lit("1").alias("_first")),
-                      "record_id", "left")
+    # One row a record, and known to be so: Spark leaves the join out of jobs that don't use is_new.
+    first = first.select("first.record_id").distinct().withColumn("_first", F.lit("1"))
+    found = rows.join(first, "record_id", "left")
     is_new = F.when(F.col(claimed) == "1", F.coalesce("_first", F.lit("0"))).otherwise(F.col(claimed))
     return found.withColumn("is_new", is_new).drop("_first")
 
