@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -12,7 +13,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidemark.llm.packing import _encoder, hilbert_index, pack_documents
-from tidemark.llm.segmentation import CLASSES, UNIT, _pieces, decode_ids, encode_texts, encode_varied
+from tidemark.llm.segmentation import (CLASSES, UNIT, _occurrence_keys, _pieces, decode_ids, encode_texts,
+                                       encode_varied)
 from tidemark.llm.token_counts import count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -96,6 +98,32 @@ def test_side_by_side_merges_equal_single_ones():
             assert np.frombuffer(ids, "<i4").tolist() == pieces.merge(unit, dropout, 9), repr(unit)
 
 
+@pytest.mark.parametrize("dropout", [0.1, 0.6])
+def test_ids_are_those_of_merging_each_occurrence(dropout):
+    path, texts = f"{FOLDER}/piece_bpe_32k.model", [*TEXTS, "frequent words are merged together " * 40, "é中 " * 9]
+    units = [UNIT.findall(" " + t) if t else [] for t in texts]
+    drawn = iter(_occurrence_keys(texts, list(range(len(texts))), 3, np.array(list(map(len, units)))).tolist())
+    want = [[i for unit in part for i in _pieces(path).merge(unit, dropout, next(drawn))] for part in units]
+    assert [ids.tolist() for ids in encode_texts(texts, path, dropout, 3, list(range(len(texts))))] == want
+
+
+def test_rare_words_take_little_time():
+    """Large corpora bring many words that no worker has met; the library's own time is the measure."""
+    path, draw = f"{FOLDER}/piece_bpe_32k.model", random.Random(1)
+    model = SentencePieceProcessor(model_file=path)
+
+    def seconds(encode):
+        # Made-up words, new ones each time.
+        text = " ".join("".join(draw.choices(["th", "er", "on", "an", "re", "s", "t", "i"], k=7)) for _ in range(60_000))
+        began = time.process_time()
+        encode(text)
+        return time.process_time() - began
+
+    encode_texts(["warm"], path)
+    own = min(seconds(lambda text: model.encode(text.split(" "), num_threads=1)) for _ in range(3))
+    assert min(seconds(lambda text: encode_texts([text], path)) for _ in range(3)) < 4 * own
+
+
 def test_every_occurrence_is_drawn_anew(spark):
     path = f"{FOLDER}/piece_bpe_32k.model"
     docs = spark.createDataFrame([(i, "segmentation " * 500) for i in range(4)], "doc_id int, text string")
