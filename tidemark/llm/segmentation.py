@@ -178,7 +178,8 @@ class Pieces:
         codes, short = units.values, units.counts <= CLASSES[-1]
         # A space, then characters that the library reads as they are.
         odd = ~((codes > 0x20) & (codes < 0x7F) | (codes > 0xA0) & (codes < 0x300))
-        simple = np.flatnonzero(short & (units.counts > 1) & (np.add.reduceat(odd, units.ends - units.counts, dtype=int) == 1))
+        odd = np.add.reduceat(odd, units.ends - units.counts, dtype=int)
+        simple = np.flatnonzero(short & (units.counts > 1) & (odd == 1))
         text = units.chosen(simple)
         # It reads many units as one text; only the first piece of a unit begins with a space.
         cuts = [0, *text.ends[TOGETHER - 1:-1:TOGETHER].tolist(), len(text.values)]
@@ -230,10 +231,12 @@ class Pieces:
             left = np.bincount(row, minlength=len(left))
         return (ids, left), spans
 
-    def _merge_rows(self, symbols: np.ndarray, inside: np.ndarray, keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    def _merge_rows(self, symbols: np.ndarray, inside: np.ndarray, keys: np.ndarray,
+                    limit: int) -> tuple[np.ndarray, np.ndarray]:
         """Make all merges of every row in place; a merged symbol stays where its first character was.
 
-        ``inside`` tells where symbols are left.  Without a limit the spans of the merges are returned, and how many each row has.
+        ``inside`` tells where symbols are left.  Without a limit the spans of
+        the merges are returned, and how many each row has.
         """
         rows, wide = symbols.shape
         cells, left = symbols.reshape(-1), inside.reshape(-1)
@@ -361,7 +364,7 @@ def encode_texts(texts: list[str | None], path: str, dropout: float = 0.1, seed:
     spans, each = merged.take(number)
     anew = (units.counts > CLASSES[-1])[number]
     anew[np.repeat(np.arange(len(number)), each)[_skipped(np.repeat(own, each), spans, limit)]] = True
-    # But ids depend on nothing except which possible merges are skipped; frequent units are merged once for each such set.
+    # But ids depend on nothing except which possible merges are skipped; frequent units are merged once for each choice.
     often = np.bincount(number[anew], minlength=len(units.counts)) >= FREQUENT
     frequent = np.flatnonzero(often & (units.counts <= CLASSES[-1]))
     possible = [_possible_spans(path)[units.text(i)] for i in frequent.tolist()]
