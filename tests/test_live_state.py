@@ -101,6 +101,43 @@ def test_devices_with_few_pages_take_little_time(step):
     assert best < 0.0012
 
 
+class TimedState(KeptState):
+    """State that also knows how far event time has come."""
+
+    watermark = 0
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+
+@pytest.mark.parametrize("step,step_ms", [(live.unique_visits, DAY // 3), (live.bounces, 10_000)])
+def test_devices_of_a_group_do_not_mix(step, step_ms):
+    """Devices that share a state give the same rows, in the same micro-batches, as devices by themselves."""
+    names = ["a", "b", "c", "d"]
+    rows = sorted((r | {"mid": mid, "record_id": 1000 * i + r["record_id"]} for i, mid in enumerate(names)
+                   for r in log(i, step_ms)[0][:40 * i + 1]), key=lambda r: r["ts"])
+    batches = [rows[i:i + 9] for i in range(0, len(rows), 9)] + [[]]
+
+    def outputs(groups):
+        states, given, watermark = {group: TimedState() for group in groups}, [], 0
+        for batch in batches:
+            out = []
+            for group, state in states.items():
+                state.watermark = watermark
+                frame = pd.DataFrame([r for r in batch if r["mid"] in group])
+                state.hasTimedOut = frame.empty
+                if not frame.empty:
+                    out += step((group,), iter([frame[:5], frame[5:]] if len(frame) > 5 else [frame]), state)
+                elif state.exists and state.timeout < watermark:
+                    out += step((group,), iter([]), state)
+            given.append(sorted(r for part in out for r in part[["mid", "record_id", "ts"]].itertuples(index=False, name=None)))
+            watermark = max([watermark, *(r["ts"] - 1_000 for r in batch)])
+        return given
+
+    alone = outputs(names)
+    assert sum(map(len, alone)) > 10 and outputs(["abcd"]) == alone
+
+
 class Versions(dict):
     """The map state of one key; counts the calls, each of which asks the state store."""
 

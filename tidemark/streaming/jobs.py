@@ -88,8 +88,8 @@ def _page_stream(spark: SparkSession, split_out: str) -> DataFrame:
 
 
 def _unique_visits_to(spark, base_dir, split_out, folder) -> str:
-    pages = _event_time(_page_stream(spark, split_out), "ts").select(*state.VISIT_IN, _EVENT)
-    visits = (pages.withWatermark(_EVENT, "10 seconds").groupBy("mid")
+    pages = _event_time(_page_stream(spark, split_out), "ts").select(*state.VISIT_IN, _EVENT, state.device_group())
+    visits = (pages.withWatermark(_EVENT, "10 seconds").groupBy("device_group")
               .applyInPandasWithState(state.unique_visits, state.VISIT_OUT, state.VISIT_STATE, "append",
                                       GroupStateTimeout.EventTimeTimeout))
     path = f"{folder}/visits"
@@ -105,8 +105,8 @@ def unique_visit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _bounces_to(spark, base_dir, split_out, folder) -> str:
-    pages = _event_time(_page_stream(spark, split_out), "ts").select(*state.BOUNCE_IN, _EVENT)
-    bounced = (pages.withWatermark(_EVENT, "1 second").groupBy("mid")
+    pages = _event_time(_page_stream(spark, split_out), "ts").select(*state.BOUNCE_IN, _EVENT, state.device_group())
+    bounced = (pages.withWatermark(_EVENT, "1 second").groupBy("device_group")
                .applyInPandasWithState(state.bounces, state.BOUNCE_OUT, state.BOUNCE_STATE, "append",
                                        GroupStateTimeout.EventTimeTimeout))
     path = f"{folder}/bounces"

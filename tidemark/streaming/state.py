@@ -4,6 +4,10 @@ Each function receives one key's new rows of a micro-batch in chunks, in any
 order, and advances a small per-key state that Spark's state store checkpoints.
 One device can send a large share of all rows, so each chunk is reduced to what
 the result needs before the next one is read.
+
+Most devices send a few pages, while every call costs some milliseconds.  So the
+functions on pages take a group of devices at a time (see ``device_group``) and
+hold one entry for each device, with a timer of its own.
 """
 
 from __future__ import annotations
@@ -14,10 +18,21 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tidemark.settings import BOUNCE_TIMEOUT_MS, DAY_MS, LOCAL_OFFSET_MS, OUTAGE_DELAY_MS, OUTAGE_LIMIT
 
 
+#: Groups of devices; a checkpoint holds one state for each, so the number stays the same.
+DEVICE_GROUPS = 1024
+
+
+def device_group() -> Column:
+    """The group whose state holds a row's device."""
+    return F.pmod(F.xxhash64("mid"), F.lit(DEVICE_GROUPS)).alias("device_group")
+
+
 def _set_timeout(state, at_ms: int) -> None:
     """Event-time timeout, never at or below the current watermark."""
     state.setTimeoutTimestamp(max(int(at_ms), state.getCurrentWatermarkMs() + 1))
@@ -28,51 +43,71 @@ def _is_entry(last_page_id) -> bool:
     return not last_page_id or last_page_id != last_page_id
 
 
-def _pages(rows: pd.DataFrame, columns: list[str]) -> Iterator[tuple]:
-    """Rows as plain tuples: most devices send a few pages, for which each step of pandas costs more than its work."""
-    return zip(*(rows[c].tolist() for c in columns))
+def _timers(devices, state) -> int:
+    """The time before which devices are due; each of ``devices`` starts with its name and its timer.
+
+    A group has one timeout, that of its first device: once it has passed, that device is due.
+    """
+    now = state.getCurrentWatermarkMs()
+    return max(now, min(due for _, due, *_ in devices) + 1) if state.hasTimedOut else now
+
+
+def _keep(devices: list[tuple], state) -> None:
+    """Hold ``devices`` until the first of their timers."""
+    if devices:
+        state.update((devices,))
+        _set_timeout(state, min(due for _, due, *_ in devices))
+    else:
+        state.remove()
+
+
+def _devices(rows: pd.DataFrame, key) -> list:
+    """The device of each row; rows that don't name it are all of the device ``key``."""
+    return rows["mid"].tolist() if "mid" in rows else [key[0]] * len(rows)
 
 
 VISIT_OUT = "mid string, visit_date string, record_id long, ts long, vc string, ch string, ar string, is_new string"
-VISIT_STATE = "dates string, expires long"
+VISIT_STATE = "devices array<struct<mid:string,due:bigint,days:array<bigint>,marked:array<bigint>>>"
 _VISIT_COLS = ["ts", "record_id", "vc", "ch", "ar", "is_new"]
 VISIT_IN = ["mid", "last_page_id", *_VISIT_COLS]
 
 
 def unique_visits(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """First entry page per device and local day; a day's mark expires a day after it is set."""
-    (mid,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    seen: dict[str, int] = {}
-    if state.exists:
-        dates, _ = state.get
-        for item in (dates or "").split(","):
-            if item:
-                d, written = item.split("@")
-                seen[d] = int(written)
-    first: dict[int, tuple] = {}  # the first entry page of each day so far
+    held = state.get[0] if state.exists else []
+    before = _timers(held, state)
+    seen = {mid: (due, dict(zip(days, marked))) for mid, due, days, marked in held}
+    first: dict[tuple, tuple] = {}  # the first entry page of each device and day so far
+    sent = set()
     for rows in batches:
-        for last_page_id, *page in _pages(rows, ["last_page_id", *_VISIT_COLS]):
+        mids = _devices(rows, key)
+        sent.update(mids)
+        for mid, last_page_id, *page in zip(mids, *(rows[c].tolist() for c in ["last_page_id", *_VISIT_COLS])):
             if _is_entry(last_page_id):
-                day = (page[0] + LOCAL_OFFSET_MS) // DAY_MS
-                if day not in first or page[:2] < first[day][:2]:
-                    first[day] = page
-    dated = {(date(1970, 1, 1) + timedelta(days=day)).isoformat(): page for day, page in first.items()}
-    new = {d: page for d, page in dated.items() if d not in seen}
-    seen.update((d, int(page[0])) for d, page in new.items())
-    if seen:
-        latest = max(seen.values())
-        seen = {d: w for d, w in seen.items() if w + DAY_MS > latest}
-        state.update((",".join(f"{d}@{w}" for d, w in seen.items()), latest + DAY_MS))
-        _set_timeout(state, latest + DAY_MS)
+                visit = mid, (page[0] + LOCAL_OFFSET_MS) // DAY_MS
+                if visit not in first or page[:2] < first[visit][:2]:
+                    first[visit] = page
+    new = {(mid, day): page for (mid, day), page in first.items() if mid not in seen or day not in seen[mid][1]}
+    for (mid, day), page in new.items():
+        seen.setdefault(mid, (0, {}))[1][day] = int(page[0])
+    devices = []
+    for mid, (due, marks) in seen.items():
+        if mid in sent:
+            latest = max(marks.values())
+            marks = {day: at for day, at in marks.items() if at + DAY_MS > latest}
+            due = max(latest + DAY_MS, state.getCurrentWatermarkMs() + 1)
+        elif due < before:
+            continue
+        devices.append((mid, due, list(marks), list(marks.values())))
+    _keep(devices, state)
     if new:
-        yield pd.DataFrame([(mid, d, *page) for d, page in new.items()], columns=["mid", "visit_date", *_VISIT_COLS])
+        yield pd.DataFrame([(mid, (date(1970, 1, 1) + timedelta(days=day)).isoformat(), *page)
+                            for (mid, day), page in new.items()], columns=["mid", "visit_date", *_VISIT_COLS])
 
 
 BOUNCE_OUT = "record_id long, mid string, ts long, page_id string, vc string, ch string, ar string, is_new string"
-BOUNCE_STATE = ("record_id long, ts long, page_id string, vc string, ch string, ar string, is_new string")
+BOUNCE_STATE = ("devices array<struct<mid:string,due:bigint,record_id:bigint,ts:bigint,page_id:string,vc:string,"
+                "ch:string,ar:string,is_new:string>>")
 _BOUNCE_COLS = ["record_id", "ts", "page_id", "vc", "ch", "ar", "is_new"]
 BOUNCE_IN = ["mid", "last_page_id", *_BOUNCE_COLS]
 
@@ -82,37 +117,41 @@ def bounces(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
 
     Of pages that are no entries, only their place in time is held.
     """
-    (mid,) = key
-    entries = [tuple(state.get)] if state.exists else []
-
-    def bounced(pages: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(pages, columns=_BOUNCE_COLS).assign(mid=mid)
-
-    if state.hasTimedOut:
-        state.remove()
-        if entries:
-            yield bounced(entries)
-        return
-    waiting = [(np.array([page[1]]), np.array([page[0]]), np.ones(1, bool)) for page in entries]
-    places = []
+    held = [tuple(device) for device in state.get[0]] if state.exists else []
+    before = _timers(held, state)
+    numbers: dict[str, int] = {}  # of the devices that sent pages
+    entries, places = [], []
     for rows in batches:
+        mids = _devices(rows, key)
         entry = np.fromiter(map(_is_entry, rows["last_page_id"].tolist()), bool, len(rows))
-        places.append((rows["ts"].to_numpy(), rows["record_id"].to_numpy(), entry))
-        entries += compress(_pages(rows, _BOUNCE_COLS), entry)
-    ts, ids, entry = map(np.concatenate, zip(*places))
-    order = np.lexsort((ids, ts))
-    # The page that still waits comes first, even before pages that arrive late.
-    ts, ids, entry = map(np.concatenate, zip(*waiting, (ts[order], ids[order], entry[order])))
-    left = np.append((np.diff(ts) >= BOUNCE_TIMEOUT_MS) | entry[1:], False) & entry
-    if entry[-1]:
-        last = next(page for page in reversed(entries) if page[0] == ids[-1])
-        state.update((int(last[0]), int(last[1]), *(None if pd.isna(v) else v for v in last[2:])))
-        _set_timeout(state, int(last[1]) + BOUNCE_TIMEOUT_MS)
-    else:
-        state.remove()
-    if left.any():
-        found = set(ids[left].tolist())
-        yield bounced([page for page in entries if page[0] in found])
+        device = np.fromiter((numbers.setdefault(mid, len(numbers)) for mid in mids), np.int64, len(rows))
+        places.append((device, rows["ts"].to_numpy(), rows["record_id"].to_numpy(), entry))
+        entries += compress(zip(mids, *(rows[c].tolist() for c in _BOUNCE_COLS)), entry)
+    left = [(mid, *page) for mid, due, *page in held if mid not in numbers and due < before]
+    kept = [device for device in held if device[0] not in numbers and device[1] >= before]
+    if places:
+        waiting = [(mid, *page) for mid, _, *page in held if mid in numbers]
+        # The page that still waits comes first, even before pages that arrive late.
+        places.append((np.array([numbers[page[0]] for page in waiting], np.int64),
+                       np.array([page[2] for page in waiting], np.int64),
+                       np.array([page[1] for page in waiting], np.int64), np.ones(len(waiting), bool)))
+        device, ts, ids, entry = map(np.concatenate, zip(*places))
+        late = np.arange(len(ts)) < len(ts) - len(waiting)
+        order = np.lexsort((ids, ts, late, device))
+        device, ts, entry = device[order], ts[order], entry[order]
+        last = np.append(device[1:] != device[:-1], True)
+        follows = np.append((np.diff(ts) >= BOUNCE_TIMEOUT_MS) | entry[1:], False)
+        # Entry pages in the order in which they were read, as ``entries`` has them.
+        page_of = (np.cumsum(np.concatenate([p[3] for p in places])) - 1)[order]
+        entries += waiting
+        left += [entries[i] for i in page_of[entry & follows & ~last].tolist()]
+        for i in page_of[entry & last].tolist():
+            mid, record_id, at, *texts = entries[i]
+            due = max(at + BOUNCE_TIMEOUT_MS, state.getCurrentWatermarkMs() + 1)
+            kept.append((mid, due, record_id, at, *(None if pd.isna(v) else v for v in texts)))
+    _keep(kept, state)
+    if left:
+        yield pd.DataFrame(left, columns=["mid", *_BOUNCE_COLS])
 
 
 OUTAGE_OUT = ("cluster_name string, host_ip string, trigger_time long, alert_no int, fired_at long, "
