@@ -8,7 +8,7 @@ from math import log2
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.language_id import LanguageCoder, context_tree, identify_languages, learn_languages
+from tidemark.llm.language_id import LanguageCoder, byte_bits, context_tree, identify_languages, learn_languages
 
 
 def test_code_length():
@@ -19,6 +19,22 @@ def test_code_length():
     assert coder.bits([b"c"])[0] == pytest.approx(1 + log2(6 / 3) + 8 + log2(6 / 1))
 
 
+def test_equal_words_are_added_up_once(monkeypatch):
+    """Each word costs the sum of its runs, to the last bit, whatever else is in the text."""
+    rng = random.Random(2)
+    made = [bytes(rng.choices(b"abcdxyz", k=k)) for k in (*range(1, 60), 297, 298, 299, 300, 5000)]
+    coder = LanguageCoder([context_tree({word: 1 for word in made[i::3]}) for i in range(2)])
+    padded = [b" " + word + b" " for word in made]
+    right = [[sum(byte_bits(text[max(0, i - 4):i + 1], tree) for i in range(1, len(text))) for tree in coder.trees]
+             for text in padded]
+    added, add_up = [], LanguageCoder._different_bits
+    monkeypatch.setattr(LanguageCoder, "_different_bits",
+                        lambda self, words: added.extend(words.to_pylist()) or add_up(self, words))
+    assert coder.word_bits(made * 3).tolist() == right * 3
+    assert sorted(added) == sorted(set(made))
+    assert coder.word_bits([]).shape == (0, 2)
+
+
 def test_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2  # labels of the other part are partly wrong

op9_language_id: add up equal words of a batch once

Symptom: Telling the language of texts took 631 seconds of Python CPU time per GB of documents, nearly all of the job's cost.
Evidence: The cache of word costs held 400,000 words and then forgot them all, so on varied text each word was added up again and again, run by run in Python; turning the cached tuples of each text into an array cost much of the rest.
Fix: The different words of a batch are found by Arrow and added up together with NumPy, place by place; the cache of words is gone. Costs, and so scores, stay the same to the last bit.
Effect: at 0.6 GB of input CPU 720 -> 510 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 54 -> 31 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 5069 -> 3078 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 128 -> 68 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 354 -> 271 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -15,6 +15,7 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from tidemark.llm.batches import Memo, chunks, fields, words
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 ORDER = 4
+#: Longer words are added up one by one: too few words have a byte so far back to handle them together.
+LONG_WORD = 300
 
 
 def context_tree(counts: dict[bytes, int], order: int = ORDER) -> dict[bytes, dict]:
@@ -57,14 +60,13 @@ class LanguageCoder:
     """Code lengths in all languages at once.
 
     What a byte costs depends on the few bytes before it only, so each such
-    run is looked up in the trees once, and each word is added up once.  A
-    worker keeps what it has learned from one task to the next.
+    run is looked up in the trees once; a worker keeps these from one task to
+    the next.  Words are added up together, and equal ones only once.
     """
 
     def __init__(self, trees: list[dict[bytes, dict]], order: int = ORDER):
         self.trees, self.order = trees, order
         self.runs = Memo(self._run_bits)
-        self.words = Memo(self._word_bits)
 
     def __reduce__(self):
         return LanguageCoder, (self.trees, self.order)
@@ -72,13 +74,42 @@ class LanguageCoder:
     def _run_bits(self, run: bytes) -> tuple[float, ...]:
         return tuple(byte_bits(run, tree) for tree in self.trees)
 
-    def _word_bits(self, word: bytes) -> tuple[float, ...]:
-        text, runs, order = b" " + word + b" ", self.runs, self.order
+    def _long_word_bits(self, text: bytes) -> tuple[float, ...]:
+        runs, order = self.runs, self.order
         return tuple(map(sum, zip(*[runs[text[max(0, i - order):i + 1]] for i in range(1, len(text))])))
 
+    def _different_bits(self, different: pa.Array) -> np.ndarray:
+        """Bits of each word in each language, added up byte by byte for all words at once."""
+        texts = pc.binary_join_element_wise(b"", different, b"", b" ")
+        length = pc.binary_length(texts).to_numpy()
+        long = length > LONG_WORD
+        # For each place, the words that have a byte there, and the runs that end with it.
+        places = [np.flatnonzero((length > i) & ~long) for i in range(1, length.max(where=~long, initial=2))]
+        runs = pa.concat_arrays([pc.binary_slice(texts.take(pa.array(rows)), max(0, i - self.order), i + 1)
+                                 for i, rows in enumerate(places, 1)]).dictionary_encode()
+        run_bits = np.array([self.runs[run] for run in runs.dictionary.to_pylist()]).reshape(-1, len(self.trees))
+        total = np.zeros((len(texts), len(self.trees)))
+        lost = np.zeros_like(total)  # by rounding; added at the end, as sum() does
+        ends = np.cumsum([len(rows) for rows in places])
+        for rows, of_run in zip(places, np.split(runs.indices.to_numpy(), ends[:-1])):
+            old, more = total[rows], run_bits[of_run]
+            total[rows] = new = old + more
+            lost[rows] += np.where(np.abs(old) >= np.abs(more), (old - new) + more, (more - new) + old)
+        total += lost
+        for i in np.flatnonzero(long):
+            total[i] = self._long_word_bits(texts[i].as_py())
+        return total
+
+    def word_bits(self, text: list[bytes]) -> np.ndarray:
+        """Bits of each word in each language."""
+        encoded = pa.array(text, pa.binary()).dictionary_encode()
+        parts = chunks([pa.record_batch([encoded.dictionary], ["word"])], "word")
+        different = [self._different_bits(part.column("word")) for part in parts]
+        return np.concatenate([np.empty((0, len(self.trees))), *different])[encoded.indices.to_numpy()]
+
     def bits(self, text: list[bytes]) -> np.ndarray:
         """Bits of a whole text in each language."""
-        return np.array([self.words[word] for word in text]).sum(axis=0)
+        return self.word_bits(text).sum(axis=0)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,13 +158,17 @@ def identify_languages(docs: DataFrame, languages: dict[str, dict], key: str = "
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            best, scores = [], []
-            for text in batch.column("text").to_pylist():
-                if not (languages and text and LETTER.search(text)):
+            best, scores, end = [], [], 0
+            found = [words(text.lower()) if languages and text and LETTER.search(text) else []
+                     for text in batch.column("text").to_pylist()]
+            word_bits = coder.value.word_bits([word for text in found for word in text])
+            for text in found:
+                if not text:
                     best.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                bits = coder.value.bits(words(text.lower()))
+                start, end = end, end + len(text)
+                bits = word_bits[start:end].sum(axis=0)
                 lead = (bits - bits.min()) / 8  # neighbouring bytes tell much the same
                 best.append(names[int(bits.argmin())])
                 scores.append(float(1 / np.exp2(-np.minimum(lead, 1000)).sum()))
