@@ -142,6 +142,23 @@ def test_text_filter_and_times(spark):
     assert row.ms_text == "2026-06-18 00:00:00" and row.txt_ms == 1781712000000 and row.txt_ms_valid
 
 
+def test_times_are_cut_out_of_their_text(spark):
+    """Parts of a time are taken from their places; what isn't wholly a real time of the pattern is null."""
+    from tidemark.functions.times import PATTERNS, format_local, parse_local
+    day, minute, second, ms = 1781712000000, 1781758980000, 1781759022000, 1781759022345
+    right = dict(zip(PATTERNS, [day, day, second, minute, second, second, ms, ms, second]))
+    times = spark.createDataFrame([(ms,), (None,)], "ms long").select(
+        *(format_local("ms", p).alias(str(i)) for i, p in enumerate(PATTERNS)))
+    parsed = times.select(*(parse_local(f"`{i}`", p).alias(p.replace(".", "_")) for i, p in enumerate(PATTERNS)))
+    assert [list(row) for row in parsed.collect()] == [list(right.values()), [None] * len(PATTERNS)]
+    assert "regexp_replace" not in parsed._jdf.queryExecution().toString()
+    odd = ["", " ", "2026-06-18", "2026-02-30 10:00:00", "2026-06-18 24:00:00", "2026-06-18 10:00:0x",
+           "x2026-06-18 10:00:00", "2026-06-18 10:00:00\n", "2026/06/18 10:00:00", "20260618100000", "ab-cd"]
+    rows = spark.createDataFrame([(text,) for text in odd], "t string").select(parse_local("t").alias("ms"))
+    assert [row.ms for row in rows.collect()] == [None] * len(odd)
+    assert rows.where("ms is not null").count() == 0
+
+
 def test_observed_counters(spark):
     observed, obs = meters.observe_counts(spark.range(10), "ids", even=F.col("id") % 2 == 0)
     observed.write.format("noop").mode("overwrite").save()

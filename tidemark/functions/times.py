time_patterns: cut the parts of a time out of its text by place

Symptom: Reading times back from text took nearly all CPU time of the job, in a task that grows with the number of times.
Evidence: Formatting 2 million texts took 6 to 15 CPU seconds, formatting and parsing them over 60. The text was stripped to its digits by a regular expression again for each part of the time, up to seven times a text.
Fix: Each pattern has its parts at fixed places, so they are cut out of the text directly. The text must still match the whole pattern and name a real time. All jobs that read times from text use this function.
Effect: at 1 GB of input CPU 395 -> 264 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 673 -> 410 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 59 -> 32 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 405 -> 249 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -75,18 +75,14 @@ def parse_local_ntz(text, pattern: str = TEXT_PATTERN) -> Column:
     regex = PATTERNS.get(pattern)
     if regex is None:
         raise ValueError(f"unsupported parse pattern {pattern!r}")
-    digits = F.regexp_replace(t, r"[^0-9]", "")
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(digits, start, length).cast("int")
-
-    if "HH" in pattern:
-        value = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
-                                           part(13, 2) if "ss" in pattern else F.lit(0))
-        if ".SSS" in pattern:
-            value = F.timestamp_add("MILLISECOND", part(15, 3), value)
-    else:
-        value = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), F.lit(0), F.lit(0), F.lit(0))
+
+    def part(letters: str) -> Column:
+        # Every part has a fixed place, which is cheaper to cut out than to find by an expression.
+        return F.substring(t, pattern.index(letters) + 1, len(letters)).cast("int") if letters in pattern else F.lit(0)
+
+    value = F.try_make_timestamp_ntz(*(part(letters) for letters in ("yyyy", "MM", "dd", "HH", "mm", "ss")))
+    if "SSS" in pattern:
+        value = F.timestamp_add("MILLISECOND", part("SSS"), value)
     return F.when(t.rlike(regex), value)
 
 
